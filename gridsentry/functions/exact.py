@@ -29,7 +29,7 @@ def quotient(dividend: Column, divisor: Column | int) -> Column:
 
 def thousandths(value: str) -> Column:
     """A measurement with up to three decimal places as a whole number of thousandths."""
-    return F.rint(F.col(value).cast("double") * 1000).cast("long")
+    return F.expr(f"bigint(rint(double({value}) * 1000))")
 
 
 def from_thousandths(value: Column) -> Column:

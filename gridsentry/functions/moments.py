@@ -1,123 +1,114 @@
-"""Exact mean and deviation from sums that can be added and subtracted.
+"""Exact means and deviations from sums that can be added and subtracted.
 
 Values are whole thousandths. A set of them is described by its count ``n``, its sum ``S`` and
 its sum of squares ``Q``. ``Q`` outgrows 64 bits, and wide decimals are slow to sum, so it is
 kept as two integers: millions and remainder. That holds about 10^13 mains readings per set.
+
+Every function takes the name of a value column and reads the sums of :func:`moment_terms`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
 from fractions import Fraction
-from functools import cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridsentry.functions.exact import exact_ratio, from_thousandths, quotient
-
 COUNT = "window_count"
-WIDE = "decimal(38,0)"
-MILLION = 1_000_000
 
 # Floating point decides a comparison only if the two sides differ by more than this share.
-DOUBT = 1e-6
+DOUBT = 1e-12
+
 
+def moment_names(value: str) -> list[str]:
+    """The columns that hold the sum of ``value`` and the two parts of its sum of squares."""
+    return [f"{value}_sum", *_product_names(value, value)]
 
-def split_product(left: Column, right: Column) -> tuple[Column, Column]:
-    """A product as its millions and its remainder, each safe to sum in 64 bits."""
-    product = left * right
-    return quotient(product, MILLION), product % MILLION
 
+def moment_terms(values: Iterable[str]) -> dict[str, Column]:
+    """What one row adds to the count, and to each value's sum and sum of squares."""
+    terms = {COUNT: F.expr("1L")}
+    for value in values:
+        terms |= {f"{value}_sum": F.col(value), **product_terms(value, value)}
+    return terms
 
-def centred_product(
-    count: Column, left_sum: Column, right_sum: Column, millions: Column, remainder: Column
-) -> Column:
-    """``n * sum(x * y) - sum(x) * sum(y)`` without any rounding."""
-    products = millions.cast(WIDE) * MILLION + remainder
-    return products * count - left_sum.cast(WIDE) * right_sum
 
+def product_terms(left: str, right: str) -> dict[str, Column]:
+    """What one row adds to the two parts of the sum of ``left * right``."""
+    millions, remainder = _product_names(left, right)
+    return {
+        millions: F.expr(f"({left} * {right}) div 1000000"),
+        remainder: F.expr(f"({left} * {right}) % 1000000"),
+    }
 
-def moment_terms(metrics: Iterable[str]) -> dict[str, Column]:
-    """What one row adds to each sum, under the names that :meth:`Moments.of` reads."""
-    terms = {COUNT: F.lit(1).cast("long")}
-    for metric in metrics:
-        value = F.col(metric)
-        terms.update(zip(moment_names(metric), (value, *split_product(value, value))))
-    return terms
+
+def co_spread(left: str, right: str) -> Column:
+    """``n * sum(x * y) - sum(x) * sum(y)`` exactly: ``n(n - 1)`` times the sample covariance."""
+    return F.expr(_co_spread(left, right))
+
+
+def mean(value: str) -> Column:
+    """The unrounded mean in the measurement's own unit; null for an empty set."""
+    return F.expr(f"try_divide({value}_sum, {COUNT}) / 1000")
+
+
+def stddev(value: str) -> Column:
+    """The unrounded sample deviation: null below two values, exactly 0 for equal values."""
+    quick = _quick_spread(value, slack=0)
+    digits_survive = f"{_quick_spread(value, slack=1e-6)} > 0"
+    spread = f"if({digits_survive}, {quick}, double({_co_spread(value, value)}))"
+    return F.expr(f"sqrt(try_divide({spread}, double({COUNT}) * ({COUNT} - 1))) / 1000")
+
+
+def rounded_stddev(value: str) -> Column:
+    """The sample deviation of two or more values, rounded half up to whole thousandths.
+
+    ``round(s)`` equals ``(isqrt(floor(4 s^2)) + 1) div 2``, which needs only integers.
+    """
+    square = f"(({_co_spread(value, value)} * 4) div ({_wide(COUNT)} * ({COUNT} - 1)))"
+    nearest = f"bigint(rint(sqrt({square})))"
+    return F.expr(f"({nearest} - int({nearest} * {nearest} > {square}) + 1) div 2")
+
+
+def may_exceed(value: str, sigmas: float) -> Column:
+    """A cheap screen that is true wherever :func:`exceeds` is, and seldom elsewhere."""
+    gap = f"(double({COUNT}) * {value} - {value}_sum)"
+    return F.expr(f"{gap} * {gap} > {float(sigmas) ** 2}D * {_quick_spread(value, DOUBT)}")
+
+
+def exceeds(value: str, sigmas: float) -> Column:
+    """Whether the row's ``value`` lies strictly more than ``sigmas`` deviations from the mean.
+
+    That is ``(n - 1)(nx - S)^2 > k^2 n (nQ - S^2)``. Floating point settles the clear cases.
+    Near the limit the test runs on integers, arranged to keep the terms small.
+    """
+    limit = Fraction(str(sigmas)) ** 2
+    gap, spread = f"({_wide(COUNT)} * {value} - {value}_sum)", _co_spread(value, value)
+    ratio = (
+        f"try_divide(pow({gap}, 2) * ({COUNT} - 1), {float(limit)}D * {COUNT} * double({spread}))"
+    )
+    square = f"({gap} * {gap} * {limit.denominator})"
+    exact = f"({square} - {spread} * {limit.numerator}) * {COUNT} > {square}"
+    return F.expr(f"if(abs({ratio} - 1) <= {DOUBT}D, {exact}, nvl({ratio}, 0) > 1)")
+
+
+def _product_names(left: str, right: str) -> tuple[str, str]:
+    return f"{left}_{right}_millions", f"{left}_{right}_remainder"
+
+
+def _wide(column: str) -> str:
+    return f"CAST({column} AS decimal(38,0))"
+
+
+def _co_spread(left: str, right: str) -> str:
+    millions, remainder = _product_names(left, right)
+    products = f"({_wide(millions)} * 1000000 + {remainder})"
+    return f"({products} * {COUNT} - {_wide(f'{left}_sum')} * {right}_sum)"
 
 
-def moment_names(metric: str) -> tuple[str, str, str]:
-    """The columns that hold a metric's sum and the two parts of its sum of squares."""
-    return f"{metric}_sum", f"{metric}_millions", f"{metric}_remainder"
-
-
-@dataclass(frozen=True, eq=False)
-class Moments:
-    """The sums of one metric over a set of readings, and the statistics they determine."""
-
-    count: Column
-    total: Column
-    millions: Column
-    remainder: Column
-
-    @classmethod
-    def of(cls, metric: str) -> Moments:
-        """The moments held in the summed :func:`moment_terms` of ``metric``."""
-        return cls(F.col(COUNT), *map(F.col, moment_names(metric)))
-
-    @cached_property
-    def exact_spread(self) -> Column:
-        """``nQ - S^2``, which is ``n(n - 1)`` times the sample variance."""
-        return centred_product(self.count, self.total, self.total, self.millions, self.remainder)
-
-    @cached_property
-    def spread(self) -> Column:
-        """:attr:`exact_spread` as a double; decimals are used only where digits would cancel."""
-        total = self.total.cast("double")
-        squares = (self.millions.cast("double") * MILLION + self.remainder) * self.count
-        quick = squares - total * total
-        trusted = (squares < float(2**53)) | (quick > squares * DOUBT)
-        return F.when(trusted, quick).otherwise(self.exact_spread.cast("double"))
-
-    def mean(self) -> Column:
-        """The unrounded mean, in the metric's own unit."""
-        return self.total / self.count / 1000
-
-    def stddev(self) -> Column:
-        """The unrounded sample deviation: null for one value, exactly 0 for equal values."""
-        pairs = self.count.cast("double") * (self.count - 1)
-        return F.sqrt(F.try_divide(self.spread, pairs)) / 1000
-
-    def rounded_mean(self, result_type: str) -> Column:
-        """The mean, rounded half away from zero."""
-        return exact_ratio(from_thousandths(self.total), self.count, result_type)
-
-    def rounded_stddev(self, result_type: str) -> Column:
-        """The sample deviation of two or more values, rounded half up to thousandths.
-
-        ``round(s)`` equals ``(isqrt(floor(4 s^2)) + 1) div 2``, which needs only integers.
-        """
-        square = quotient(self.exact_spread * 4, self.count.cast(WIDE) * (self.count - 1))
-        nearest = F.rint(F.sqrt(square)).cast("long")
-        root = nearest - (nearest * nearest > square).cast("long")
-        return from_thousandths(quotient(root + 1, 2)).cast(result_type)
-
-    def sigmas_squared(self, value: Column) -> Column:
-        """The squared distance of ``value`` from the mean in deviations; null if none varies."""
-        gap = self.count.cast("double") * value - self.total
-        return F.try_divide(gap * gap * (self.count - 1), self.spread * self.count)
-
-    def exceeds(self, value: Column, sigmas_squared: Column, sigmas: float) -> Column:
-        """Whether ``value`` lies strictly more than ``sigmas`` deviations from the mean.
-
-        ``sigmas_squared`` settles the clear cases. Near the limit the test is
-        ``(n - 1)(nx - S)^2 > k^2 n (nQ - S^2)`` on integers, arranged to keep the terms small.
-        """
-        limit = Fraction(str(sigmas)) ** 2
-        gap = self.count.cast(WIDE) * value - self.total
-        gap_squared = gap * gap * limit.denominator
-        exact = (gap_squared - self.exact_spread * limit.numerator) * self.count > gap_squared
-        in_doubt = F.abs(sigmas_squared - float(limit)) <= DOUBT * float(limit)
-        return F.when(in_doubt, exact).otherwise(sigmas_squared > float(limit))
+def _quick_spread(value: str, slack: float) -> str:
+    """``(1 - slack) nQ - S^2`` in floating point."""
+    millions, remainder = _product_names(value, value)
+    squares = f"({millions} * 1e6 + {remainder}) * {COUNT} * {1.0 - slack}D"
+    return f"({squares} - double({value}_sum) * {value}_sum)"

@@ -21,6 +21,11 @@ def utc(text: str) -> datetime:
     return parsed if parsed.tzinfo else parsed.replace(tzinfo=timezone.utc)
 
 
+def wall_clock() -> datetime:
+    """The present instant."""
+    return datetime.now(timezone.utc)
+
+
 def micros(value: datetime | timedelta) -> int:
     """A duration, or an instant's distance from the epoch, in microseconds."""
     return (value - EPOCH if isinstance(value, datetime) else value) // MICROSECOND
@@ -80,4 +85,6 @@ def is_recent(time: str, now: datetime, lookback: timedelta) -> Column:
 
 def window_starts(pane: Column | str, length: timedelta, step: timedelta) -> Column:
     """One row per sliding window that covers the ``step``-long pane starting at ``pane``."""
+    if length % step:
+        raise ValueError("the window length must be a multiple of its step")
     return F.explode(F.array(*(shifted(pane, step, -back) for back in range(length // step))))

@@ -18,16 +18,24 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.functions.exact import from_thousandths, thousandths
-from gridsentry.functions.moments import COUNT, DOUBT, Moments, moment_names, moment_terms
+from gridsentry.functions import moments
+from gridsentry.functions.exact import exact_ratio, from_thousandths, thousandths
+from gridsentry.functions.moments import COUNT, moment_names, moment_terms
+from gridsentry.functions.shapes import any_of, row_per_metric
 from gridsentry.functions.times import HOUR, micros
 from gridsentry.operators.running import open_sums, trailing_sums
+from gridsentry.operators.slices import Slices
 from gridsentry.operators.visibility import ARRIVAL, AT, FLOOR, visible_sums
 from gridsentry.schemas import ALERT_NUMBER, CRITICAL, METRICS, WARNING
 
 # A sensor whose voltage does not vary at all has no usable history, and raises nothing.
 GATE_METRIC = "voltage"
 
+# What every alert says, however it was raised.
+ALERT_DETAILS = ("sensor_id", "metric", "value", "mean_1h", "stddev_1h", "severity")
+
+_BEFORE_ALL_BATCHES = -(2**63)
+
 
 @dataclass(frozen=True)
 class Detector:
@@ -47,28 +55,31 @@ class Detector:
             raise ValueError(f"metrics must be chosen from {METRICS}")
 
     @property
-    def summed_metrics(self) -> list[str]:
-        """The metrics that a baseline needs: the watched ones and the gate."""
-        return list(dict.fromkeys((GATE_METRIC, *self.metrics)))
+    def terms(self) -> dict[str, Column]:
+        """What a reading adds to a baseline, for the watched metrics and the gate."""
+        return moment_terms(dict.fromkeys((GATE_METRIC, *self.metrics)))
 
 
 STANDARD = Detector()
 
 
+def time_slices(readings: DataFrame) -> Slices:
+    """Where to cut the busy sensors. Several baselines of the same readings can share this."""
+    return Slices.plan(_points(readings), ["sensor_id"], AT)
+
+
 def trailing_baselines(
-    readings: DataFrame, detector: Detector = STANDARD, carry: Sequence[str] = ()
+    readings: DataFrame, detector: Detector = STANDARD, slices: Slices | None = None
 ) -> DataFrame:
     """Compare a reading at ``t`` with its sensor's readings in ``(t - lookback, t]``."""
-    points, terms = _points(readings, detector, carry), moment_terms(detector.summed_metrics)
-    return trailing_sums(points, ["sensor_id"], AT, micros(detector.lookback), terms)
+    slices = slices or time_slices(readings)
+    return trailing_sums(_points(readings), slices, micros(detector.lookback), detector.terms)
 
 
-def open_baselines(
-    readings: DataFrame, detector: Detector = STANDARD, carry: Sequence[str] = ()
-) -> DataFrame:
+def open_baselines(readings: DataFrame, detector: Detector = STANDARD) -> DataFrame:
     """Compare a reading at ``t`` with all its sensor's readings after ``t - lookback``."""
-    points, terms = _points(readings, detector, carry), moment_terms(detector.summed_metrics)
-    return open_sums(points, ["sensor_id"], AT, micros(detector.lookback), terms)
+    slices = time_slices(readings)
+    return open_sums(_points(readings), slices, micros(detector.lookback), detector.terms)
 
 
 def arrival_baselines(
@@ -80,78 +91,72 @@ def arrival_baselines(
     """Compare a reading with those after ``t - lookback`` in its own and earlier batches.
 
     Rows of ``history`` were stored before all of ``readings``; they count but are not scored.
+    The ``carry`` columns of the readings are passed through.
     """
-    points = _points(readings, detector, [F.col("batch_id").alias(ARRIVAL), *carry])
-    points = points.withColumn(FLOOR, F.col(AT) - micros(detector.lookback))
+    floor = F.unix_micros("time") - micros(detector.lookback)
+    points = _points(readings, F.col("batch_id").alias(ARRIVAL), floor.alias(FLOOR), *carry)
     if history is not None:
-        before_all = F.lit(-(2**63)).alias(ARRIVAL)
-        points = points.unionByName(
-            _points(history, detector, [before_all]), allowMissingColumns=True
-        )
-    terms = moment_terms(detector.summed_metrics)
-    return visible_sums(points, ["sensor_id"], terms).drop(ARRIVAL, FLOOR)
+        stored = _points(history, F.lit(_BEFORE_ALL_BATCHES).alias(ARRIVAL))
+        points = points.unionByName(stored, allowMissingColumns=True)
+    summed = visible_sums(points, ["sensor_id"], detector.terms)
+    return summed.withColumnRenamed(ARRIVAL, "batch_id").drop(FLOOR)
 
 
 def baseline_statistics(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:
     """The size, means and deviations of the baseline at each distinct sensor and time."""
     statistics = []
     for metric in detector.metrics:
-        moments = Moments.of(metric)
-        statistics.append(moments.mean().alias(f"mean_{metric}"))
-        statistics.append(moments.stddev().alias(f"stddev_{metric}"))
-    return (
-        baselines.dropDuplicates(["sensor_id", AT])
-        .select("sensor_id", F.timestamp_micros(AT).alias("time"), COUNT, *statistics)
+        statistics.append(moments.mean(metric).alias(f"mean_{metric}"))
+        statistics.append(moments.stddev(metric).alias(f"stddev_{metric}"))
+    return baselines.dropDuplicates(["sensor_id", AT]).select(
+        "sensor_id", F.timestamp_micros(AT).alias("time"), COUNT, *statistics
     )
 
 
-def outliers(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:
-    """One row per reading and metric beyond the warning limit, ready for :func:`beyond`."""
-    summed = detector.summed_metrics
-    scores = {f"_{name}_score": Moments.of(name).sigmas_squared(F.col(name)) for name in summed}
-    highest = F.greatest(F.lit(0.0), *(f"_{name}_score" for name in detector.metrics))
-    per_metric = [
-        F.struct(
-            F.lit(name).alias("metric"),
-            F.col(name).alias("value"),
-            F.col(f"_{name}_score").alias("score"),
-            *(F.col(own).alias(to) for own, to in zip(moment_names(name), moment_names("value"))),
-        )
-        for name in detector.metrics
-    ]
-    consumed = {AT, *scores, *summed, *(sum_ for name in summed for sum_ in moment_names(name))}
-    return (
-        baselines.withColumns(scores)
-        .where(highest >= detector.warning_sigmas**2 * (1 - DOUBT))
-        .where(F.col(f"_{GATE_METRIC}_score").isNotNull())
-        .select(
-            *(name for name in baselines.columns if name not in consumed),
-            F.timestamp_micros(AT).alias("time"),
-            F.inline(F.array(*per_metric)),
-        )
-        .where(beyond(detector.warning_sigmas))
-    )
+def outliers(baselines: DataFrame, metrics: Sequence[str], limits: Sequence[float]) -> DataFrame:
+    """One row per reading and metric beyond a limit; ``sigmas`` is the highest limit passed.
+
+    A floating-point screen discards most readings, and only the rest pay for exact arithmetic.
+    """
+    screens = {name: moments.may_exceed(name, min(limits)) for name in metrics}
 
+    def as_value(metric: str) -> dict[str, Column]:
+        sums = dict(zip(moment_names("value"), map(F.col, moment_names(metric))))
+        return {"_is_suspect": screens[metric], "value": F.col(metric), **sums}
 
-def beyond(sigmas: float) -> Column:
-    """Whether a row of :func:`outliers` lies strictly more than ``sigmas`` deviations out."""
-    return Moments.of("value").exceeds(F.col("value"), F.col("score"), sigmas)
+    highest = F.coalesce(
+        *(F.when(moments.exceeds("value", limit), limit) for limit in sorted(limits, reverse=True))
+    )
+    gated = F.when(moments.co_spread(GATE_METRIC, GATE_METRIC) > 0, highest)
+    consumed = [name for metric in METRICS for name in (metric, *moment_names(metric))]
+    return (
+        baselines.where(any_of(screens.values()))
+        .select("*", F.timestamp_micros(AT).alias("time"), row_per_metric(metrics, as_value))
+        .where("_is_suspect")
+        # A plain filter would be merged into the screen, and its arithmetic done twice.
+        .withColumn("_passed", F.array_compact(F.array(gated)))
+        .withColumn("sigmas", F.explode_outer("_passed"))
+        .where("sigmas IS NOT NULL")
+        .drop(AT, "_is_suspect", "_passed", *consumed)
+    )
 
 
 def raise_alerts(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:
     """The alerts that the readings raise, with the baseline each was judged against."""
-    moments = Moments.of("value")
+    limits = [detector.warning_sigmas, detector.critical_sigmas]
+    is_critical = F.col("sigmas") == detector.critical_sigmas
+    total = from_thousandths(F.col("value_sum"))
     return (
-        outliers(baselines, detector)
+        outliers(baselines, detector.metrics, limits)
         .withColumns(
             {
                 "value": from_thousandths(F.col("value")).cast(ALERT_NUMBER),
-                "mean_1h": moments.rounded_mean(ALERT_NUMBER),
-                "stddev_1h": moments.rounded_stddev(ALERT_NUMBER),
-                "severity": F.when(beyond(detector.critical_sigmas), CRITICAL).otherwise(WARNING),
+                "mean_1h": exact_ratio(total, F.col(COUNT), ALERT_NUMBER),
+                "stddev_1h": from_thousandths(moments.rounded_stddev("value")).cast(ALERT_NUMBER),
+                "severity": F.when(is_critical, CRITICAL).otherwise(WARNING),
             }
         )
-        .drop(COUNT, "score", *moment_names("value"))
+        .drop(COUNT, "sigmas", *moment_names("value"))
     )
 
 
@@ -171,15 +176,15 @@ def arrival_alerts(
     readings: DataFrame, history: DataFrame | None = None, detector: Detector = STANDARD
 ) -> DataFrame:
     """Alerts from scoring batch after batch, each dated by the arrival of its batch."""
-    carry = [name for name in ("batch_id", "received_at", "line_id") if name in readings.columns]
+    carry = [name for name in ("received_at", "line_id") if name in readings.columns]
     alerts = raise_alerts(arrival_baselines(readings, history, detector, carry), detector)
     return alerts.withColumnRenamed("received_at", "detected_at")
 
 
-def _points(readings: DataFrame, detector: Detector, carry: Sequence[Column | str]) -> DataFrame:
+def _points(readings: DataFrame, *more: Column | str) -> DataFrame:
     return readings.select(
         "sensor_id",
         F.unix_micros("time").alias(AT),
-        *(thousandths(metric).alias(metric) for metric in detector.summed_metrics),
-        *carry,
+        *(thousandths(metric).alias(metric) for metric in METRICS),
+        *more,
     )

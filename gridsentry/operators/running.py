@@ -1,4 +1,4 @@
-"""Running totals, neighbours and trailing sums over groups of any size.
+"""Running totals, neighbours and sums over time ranges, for groups of any size.
 
 Each is a window inside a slice, plus a correction computed from one summary row per slice.
 There are at most three slices per cut, so the corrections are small enough to broadcast.
@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridsentry.operators.slices import SLICE, Slices, on_cut, spread_ties
+from gridsentry.operators.slices import SLICE, Slices, on_cut, tie_salt
 
 
 class Span(Enum):
@@ -27,15 +27,15 @@ class Span(Enum):
 class Total(NamedTuple):
     """``aggregate`` (``F.sum``, ``F.min`` or ``F.max``) of ``value`` over ``span``."""
 
-    aggregate: Callable[[Column], Column]
-    value: Column
+    aggregate: Callable[[Column | str], Column]
+    value: Column | str
     span: Span = Span.UP_TO
 
 
 _COMBINE = {
-    F.sum: lambda left, right: F.coalesce(left + right, left, right),
-    F.min: F.least,
-    F.max: F.greatest,
+    F.sum: "coalesce({0} + {1}, {0}, {1})",
+    F.min: "least({0}, {1})",
+    F.max: "greatest({0}, {1})",
 }
 
 
@@ -45,14 +45,15 @@ def with_running(rows: DataFrame, slices: Slices, totals: Mapping[str, Total]) -
         return rows.withColumns(_windowed(totals, slices.keys, slices.position))
     finished = {}
     for name, total in totals.items():
-        local, carry = F.col(name), F.col(f"_carry_{name}")
+        carry = f"_carry_{name}"
         if total.span is Span.WHOLE:
-            finished[name] = F.coalesce(carry, local)
+            finished[name] = F.coalesce(carry, name)
         else:
-            combined = _COMBINE[total.aggregate](carry, local)
-            finished[name] = F.when(F.col("_on_cut"), carry).otherwise(combined)
+            combined = _COMBINE[total.aggregate].format(carry, name)
+            finished[name] = F.expr(f"if(_on_cut, {carry}, {combined})")
     return (
-        rows.withColumn("_salt", spread_ties())
+        rows.withColumn("_salt", tie_salt())
+        .repartition(*slices.groups, "_salt")
         .withColumns(_windowed(totals, [*slices.groups, "_salt"], slices.position))
         .join(F.broadcast(_carries(rows, slices, totals)), slices.groups, "left")
         .withColumns(finished)
@@ -82,7 +83,7 @@ def with_neighbours(rows: DataFrame, slices: Slices, columns: Sequence[str] = ()
         return linked
     across = Window.partitionBy(*slices.keys).orderBy(SLICE)
     edges = (
-        rows.where(F.col(SLICE).isNotNull())
+        _in_cut_groups(rows, slices)
         .groupBy(*slices.groups)
         .agg(F.min(point).alias("first"), F.max(point).alias("last"))
         .select(
@@ -101,69 +102,107 @@ def with_neighbours(rows: DataFrame, slices: Slices, columns: Sequence[str] = ()
 
 
 def trailing_sums(
-    rows: DataFrame, keys: Sequence[str], position: str, length: int, terms: Mapping[str, Column]
+    rows: DataFrame, slices: Slices, length: int, terms: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the sums of integer ``terms`` over the group's rows in ``(p - length, p]``."""
-    return _sums_after(rows, keys, position, length, terms, Span.UP_TO)
+    """Add the sums of integer ``terms`` over the group's rows in ``(p - length, p]``.
+
+    A sliding frame would add up every window anew. Each sum here is a difference of running
+    sums, so the work per row does not depend on how full the windows are. In a cut group a row
+    may expire in another slice than its own, so a negative twin is placed there.
+    """
+    so_far = Window.partitionBy(*slices.keys).orderBy(slices.position)
+    expired = so_far.rangeBetween(Window.unboundedPreceding, -length)
+    sums = {name: F.sum(term) for name, term in terms.items()}
+    whole = (
+        _whole_groups(rows, slices)
+        .withColumns(
+            {name: total.over(so_far) for name, total in sums.items()}
+            | {f"_expired_{name}": total.over(expired) for name, total in sums.items()}
+        )
+        .selectExpr(*rows.columns, *(f"{n} - nvl(_expired_{n}, 0) AS {n}" for n in terms))
+    )
+    if not slices.has_cuts:
+        return whole
+    sign = F.expr("if(_is_twin, -1, 1)")
+    totals = {name: Total(F.sum, term * sign) for name, term in terms.items()}
+    return whole.unionByName(_totals_with_twins(rows, slices, length, totals))
 
 
 def open_sums(
-    rows: DataFrame, keys: Sequence[str], position: str, length: int, terms: Mapping[str, Column]
+    rows: DataFrame, slices: Slices, length: int, terms: Mapping[str, Column]
 ) -> DataFrame:
-    """Add the sums of integer ``terms`` over all the group's rows after ``p - length``."""
-    return _sums_after(rows, keys, position, length, terms, Span.WHOLE)
+    """Add the sums of integer ``terms`` over all the group's rows after ``p - length``.
+
+    In a cut group a row is counted through a twin at the last position that still sees it.
+    """
+    newest_first = Window.partitionBy(*slices.keys).orderBy(F.desc(slices.position))
+    seen = newest_first.rangeBetween(Window.unboundedPreceding, length - 1)
+    whole = _whole_groups(rows, slices).withColumns(
+        {name: F.sum(term).over(seen) for name, term in terms.items()}
+    )
+    if not slices.has_cuts:
+        return whole
+    is_twin = F.col("_is_twin")
+    totals = {name: Total(F.sum, F.when(is_twin, term), Span.FROM) for name, term in terms.items()}
+    return whole.unionByName(_totals_with_twins(rows, slices, length - 1, totals))
 
 
-def _sums_after(
-    rows: DataFrame,
-    keys: Sequence[str],
-    position: str,
-    length: int,
-    terms: Mapping[str, Column],
-    span: Span,
+def period_sums(
+    rows: DataFrame, periods: DataFrame, key: str, terms: Mapping[str, Column]
 ) -> DataFrame:
-    """The sums over ``span`` without the rows that lie ``length`` or more behind.
+    """Add to each period the sums of integer ``terms`` over its key's rows timed within it.
 
-    A sliding frame would add up every window anew. Each sum here is a difference of running
-    sums, so the work per row does not depend on how full the windows are. In a cut group a row
-    may expire in another slice than its own, so a negative twin is placed there.
+    ``rows`` have a ``time``. ``periods`` are distinct and run from ``starts_at`` to just before
+    ``ends_at``. Running sums are read off at both ends, so no period is ever paired with its
+    rows, however long the periods are and however much they overlap.
     """
-    is_twin = F.col("_is_twin")
+    ends = periods.selectExpr(
+        key,
+        "struct(*) AS _period",
+        "stack(2, -1, starts_at, 1, greatest(starts_at, ends_at)) AS (_sign, _end)",
+    ).selectExpr(key, "unix_micros(_end) - 1 AS _at", "_period", "_sign")
+    points = rows.select(
+        key, F.unix_micros("time").alias("_at"), *(term.alias(name) for name, term in terms.items())
+    )
+    events = points.unionByName(ends, allowMissingColumns=True)
+    return (
+        running_totals(events, [key], "_at", {name: Total(F.sum, name) for name in terms})
+        .where("_sign IS NOT NULL")
+        .groupBy("_period")
+        .agg(*(F.expr(f"nvl(sum(_sign * {name}), 0) AS {name}") for name in terms))
+        .select("_period.*", *terms)
+    )
 
-    def with_twins(part: DataFrame) -> DataFrame:
-        pairs = part.withColumn("_is_twin", F.explode(F.lit([False, True])))
-        return pairs.withColumn(position, F.col(position) + F.when(is_twin, length).otherwise(0))
 
-    slices = Slices.plan(with_twins(rows), keys, position)
-    counted = _ordered(keys, position, span)
-    expired = _ordered(keys, position, Span.UP_TO).rangeBetween(Window.unboundedPreceding, -length)
-    differences = {
-        name: F.sum(term).over(counted) - F.coalesce(F.sum(term).over(expired), F.lit(0))
-        for name, term in terms.items()
-    }
-    # Shuffling first keeps the terms, which are wider than the rows, out of the shuffle.
-    whole = slices.whole_groups(rows).repartition(*keys).withColumns(differences)
-    if not slices.has_cuts:
-        return whole
+def _whole_groups(rows: DataFrame, slices: Slices) -> DataFrame:
+    # Shuffling here keeps the terms, which are wider than the rows, out of the shuffle.
+    return slices.whole_groups(rows).repartition(*slices.keys)
+
+
+def _in_cut_groups(rows: DataFrame, slices: Slices) -> DataFrame:
+    return slices.cut_groups(rows) if slices.keys else rows
 
-    pairs = slices.assign(with_twins(slices.cut_groups(rows)))
-    if span is Span.UP_TO:
-        totals = {
-            name: Total(F.sum, F.when(is_twin, -term).otherwise(term))
-            for name, term in terms.items()
-        }
-    else:
-        raise NotImplementedError
-    cut = with_running(pairs, slices, totals).where(~is_twin)
-    return whole.unionByName(cut.drop("_is_twin", SLICE))
+
+def _totals_with_twins(
+    rows: DataFrame, slices: Slices, offset: int, totals: Mapping[str, Total]
+) -> DataFrame:
+    """Totals for the rows of cut groups, over them and a twin ``offset`` further on for each."""
+    position = slices.position
+    pairs = (
+        slices.cut_groups(rows)
+        .withColumn("_is_twin", F.expr("explode(array(false, true))"))
+        .withColumn(position, F.expr(f"{position} + if(_is_twin, {offset}, 0)"))
+    )
+    summed = running_totals(pairs, slices.keys, position, totals)
+    return summed.where("NOT _is_twin").drop("_is_twin")
 
 
 def _ordered(groups: Sequence[str], position: str, span: Span) -> WindowSpec:
-    window = Window.partitionBy(*groups)
+    order = F.desc(position) if span is Span.FROM else F.asc(position)
+    window = Window.partitionBy(*groups).orderBy(order)
     if span is Span.WHOLE:
-        ordered = window.orderBy(position)
-        return ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return window.orderBy(F.desc(position) if span is Span.FROM else F.asc(position))
+        return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return window
 
 
 def _windowed(
@@ -180,18 +219,19 @@ def _windowed(
 def _carries(rows: DataFrame, slices: Slices, totals: Mapping[str, Total]) -> DataFrame:
     """What the other slices add to each slice's totals; on a cut, the complete total."""
     per_slice = (
-        rows.where(F.col(SLICE).isNotNull())
+        _in_cut_groups(rows, slices)
         .groupBy(*slices.groups)
         .agg(*(total.aggregate(total.value).alias(name) for name, total in totals.items()))
         .withColumn("_on_cut", on_cut())
     )
-    windows = {span: _ordered(slices.keys, SLICE, span) for span in Span}
-    carries = []
+    spans = {total.span for total in totals.values()}
+    including = {span: _ordered(slices.keys, SLICE, span) for span in spans}
+    excluding = {span: including[span].rowsBetween(Window.unboundedPreceding, -1) for span in spans}
+    is_on_cut, carries = F.col("_on_cut"), {}
     for name, total in totals.items():
-        aggregate, window = total.aggregate(F.col(name)), windows[total.span]
-        carry = aggregate.over(window)
+        aggregate = total.aggregate(name)
+        carry = aggregate.over(including[total.span])
         if total.span is not Span.WHOLE:
-            others = aggregate.over(window.rowsBetween(Window.unboundedPreceding, -1))
-            carry = F.when(F.col("_on_cut"), carry).otherwise(others)
-        carries.append(carry.alias(f"_carry_{name}"))
-    return per_slice.select(*slices.groups, "_on_cut", *carries)
+            carry = F.when(is_on_cut, carry).otherwise(aggregate.over(excluding[total.span]))
+        carries[f"_carry_{name}"] = carry
+    return per_slice.withColumns(carries).drop(*totals)

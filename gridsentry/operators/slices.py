@@ -1,10 +1,12 @@
 """Cutting oversized groups into ordered slices, so that no window gets a whole busy sensor.
 
-A window needs each of its groups in one task. A sample shows which groups are too large for
-that and where to cut them; all other groups stay whole and pay nothing. Slices are numbered in
-order. An even slice lies strictly between two cuts. An odd slice holds the rows exactly on a
-cut: they share one position, need no sorting, and can be spread over any number of tasks. A
-position that many rows share, such as a flood of copies, is sampled often and so becomes a cut.
+A window needs each of its groups in one task, and a random salt would destroy the order. So a
+sample shows which groups are too large and where to cut them; all other groups stay whole.
+
+Slices are numbered in order. An even slice lies strictly between two cuts. An odd slice holds
+the rows exactly on a cut: they share one position, need no sorting, and can be spread over any
+number of tasks. A position that many rows share, such as a flood of copies, is sampled often and
+so becomes a cut.
 
 Cuts only balance the work. Results are the same wherever they fall.
 """
@@ -16,33 +18,28 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
 SLICE_ROWS_SETTING = "spark.gridsentry.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
-# The bound on everything that is collected or broadcast here, however large the input.
-MAX_CUTS = 1_000_000
-SAMPLES_PER_SLICE = 32
-
-# Cuts are looked up from coarse to fine, this many at a time.
-FANOUT = 16
-STRIDES = tuple(FANOUT**level for level in range(6))
+# The bound on everything that is collected or broadcast per slice, however large the input.
+MAX_CUTS = 250_000
+SAMPLES_PER_SLICE = 64
 
-
-def slice_rows(spark: SparkSession) -> int:
-    """The size up to which a group is always left whole."""
-    return int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+# Cuts are looked up from coarse to fine, so a row never meets more than this many at once.
+FANOUT = 32
+STRIDES = tuple(FANOUT**level for level in range(4))
 
 
 def on_cut(slice_column: str = SLICE) -> Column:
     """Whether a row lies exactly on a cut."""
-    return (F.col(slice_column) % 2).eqNullSafe(1)
+    return F.expr(f"{slice_column} % 2 <=> 1")
 
 
-def spread_ties(slice_column: str = SLICE) -> Column:
+def tie_salt(slice_column: str = SLICE) -> Column:
     """A salt that keeps the rows on a cut as widely spread as they arrive.
 
     Unlike a random salt it comes out the same when a lost task is run again.
@@ -63,12 +60,13 @@ class Slices:
     def plan(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Slices:
         """Choose cuts for ``rows``, whose keys and position must not be null.
 
-        This counts and samples the rows. Slices grow with the square root of the input, so both
-        the slices and the table of slices stay small. The cuts are fixed once, so every stage
-        and every retry sees the same ones.
+        This counts and samples the rows, so they should be cheap to read again. Slices grow with
+        the square root of the input, which keeps both the slices and their number small. The cuts
+        are fixed here once, so every stage and every retry sees the same ones.
         """
-        count = rows.count()
-        size = max(slice_rows(rows.sparkSession), 4 * math.isqrt(count), count // MAX_CUTS)
+        spark, count = rows.sparkSession, rows.count()
+        smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
+        size = max(smallest, 4 * math.isqrt(count), count // MAX_CUTS)
         if count <= size:
             return cls(tuple(keys), position)
         sample = rows.select(*keys, position).sample(min(1.0, SAMPLES_PER_SLICE / size), seed=1)
@@ -76,7 +74,7 @@ class Slices:
         fixed = chosen.toArrow()
         if not fixed.num_rows:
             return cls(tuple(keys), position)
-        cuts = rows.sparkSession.createDataFrame(fixed, chosen.schema).drop("_highest")
+        cuts = spark.createDataFrame(fixed, chosen.schema).drop("_highest")
         return cls(tuple(keys), position, cuts, pc.max(fixed["_highest"]).as_py())
 
     @property
@@ -87,28 +85,35 @@ class Slices:
     @property
     def groups(self) -> list[str]:
         """The columns that identify a slice."""
-        return [*self.keys, SLICE]
+        return [*self.keys, SLICE] if self.has_cuts else list(self.keys)
 
     def assign(self, rows: DataFrame, position: str | None = None, name: str = SLICE) -> DataFrame:
         """Add each row's slice number as ``name``; it is null in groups that are not cut."""
         if not self.has_cuts:
-            return rows.withColumn(name, F.lit(None).cast("int"))
-        value = F.col(position or self.position)
+            return rows.withColumn(name, F.expr("int(NULL)"))
+        position = position or self.position
         rows, match = rows.withColumn("_passed", F.lit(0)), list(self.keys)
         for stride in reversed([stride for stride in STRIDES if stride <= self.most_cuts]):
-            level = self.cuts.where(F.col("_stride") == stride).select(*match, "_cuts")
-            rows = rows.drop("_cuts")
+            level = self.cuts.where(f"_stride = {stride}").select(*match, "_cuts")
             if match:
-                rows = rows.join(F.broadcast(level), match, "left")
+                rows = rows.drop("_cuts").join(F.broadcast(level), match, "left")
             else:
                 rows = rows.withColumn("_cuts", level.scalar())
-            below = _cuts_below(value, 0, min(FANOUT - 1, self.most_cuts // stride))
-            rows = rows.withColumn("_passed", F.col("_passed") + below * stride)
+            below = _cuts_below(position, 0, min(FANOUT - 1, self.most_cuts // stride))
+            rows = rows.withColumn("_passed", F.expr(f"_passed + {stride} * {below}"))
             match = [*self.keys, "_passed"]
-        is_cut = F.get("_cuts", F.col("_passed") % FANOUT).eqNullSafe(value)
-        in_cut_group = F.col("_cuts").isNotNull() | (F.col("_passed") > 0)
-        number = F.when(in_cut_group, F.col("_passed") * 2 + is_cut.cast("int"))
-        return rows.withColumn(name, number).drop("_cuts", "_passed")
+        number = f"_passed * 2 + int(get(_cuts, _passed % {FANOUT}) <=> {position})"
+        in_cut_group = "_cuts IS NOT NULL OR _passed > 0"
+        rows = rows.withColumn(name, F.expr(f"if({in_cut_group}, {number}, NULL)"))
+        return rows.drop("_cuts", "_passed")
+
+    def per_position(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
+        """Aggregate to one row per group and position, with its slice number.
+
+        If every group is known to be small, one shuffle serves this and the windows that follow.
+        """
+        placed = rows if self.has_cuts else rows.repartition(*self.keys)
+        return self.assign(placed.groupBy(*self.keys, self.position).agg(*aggregates))
 
     def cut_groups(self, rows: DataFrame) -> DataFrame:
         """The rows of the groups that are cut."""
@@ -119,33 +124,36 @@ class Slices:
         return self._filter(rows, "anti") if self.has_cuts else rows
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        first_cuts = self.cuts.where((F.col("_stride") == 1) & (F.col("_passed") == 0))
-        return rows.join(F.broadcast(first_cuts.select(*self.keys)), list(self.keys), how)
+        cut_keys = self.cuts.where("_stride = 1 AND _passed = 0").select(*self.keys)
+        return rows.join(F.broadcast(cut_keys), list(self.keys), how)
 
 
 def _cut_table(sample: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """For each group and stride, every ``_stride``-th cut after the first ``_passed`` cuts."""
-    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(position))
-    number, stride = F.col("_number"), F.col("_stride")
+    in_order = Window.partitionBy(*keys).orderBy(position)
+    more_to_come = F.lead(position, SAMPLES_PER_SLICE // 2).over(in_order).isNotNull()
     return (
-        sample.withColumn("_rank", rank)
-        .where(F.col("_rank") % SAMPLES_PER_SLICE == 0)
-        .withColumn("_number", (F.col("_rank") / SAMPLES_PER_SLICE).cast("int"))
-        .withColumn("_stride", F.explode(F.lit(list(STRIDES))))
-        .where(number % stride == 0)
-        .withColumn("_passed", number - 1 - (number - 1) % (stride * FANOUT))
+        sample.withColumns({"_rank": F.row_number().over(in_order), "_more": more_to_come})
+        .where(f"_rank % {SAMPLES_PER_SLICE} = 0 AND _more")
+        .selectExpr(
+            "*",
+            f"int(_rank div {SAMPLES_PER_SLICE}) AS _number",
+            f"explode(array{STRIDES}) AS _stride",
+        )
+        .where("_number % _stride = 0")
+        .withColumn("_passed", F.expr(f"_number - 1 - (_number - 1) % (_stride * {FANOUT})"))
         .groupBy(*keys, "_stride", "_passed")
         .agg(
-            F.sort_array(F.collect_list(position)).alias("_cuts"), F.max(number).alias("_highest")
+            F.expr(f"sort_array(collect_list({position})) AS _cuts"),
+            F.expr("max(_number) AS _highest"),
         )
     )
 
 
-def _cuts_below(value: Column, low: int, high: int) -> Column:
-    """How many of ``_cuts`` are below ``value``, by bisection between ``low`` and ``high``."""
+def _cuts_below(position: str, low: int, high: int) -> str:
+    """How many of ``_cuts`` are below ``position``, by bisection between ``low`` and ``high``."""
     if low == high:
-        return F.lit(low)
+        return str(low)
     middle = (low + high) // 2
-    return F.when(F.get("_cuts", middle) < value, _cuts_below(value, middle + 1, high)).otherwise(
-        _cuts_below(value, low, middle)
-    )
+    above, below = _cuts_below(position, middle + 1, high), _cuts_below(position, low, middle)
+    return f"if(get(_cuts, {middle}) < {position}, {above}, {below})"

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.operators.batches import run_bounds, starts_of_runs, whole_groups
-from gridsentry.operators.slices import Slices, on_cut, spread_ties
+from gridsentry.operators.slices import Slices, on_cut, tie_salt
+from gridsentry.session import checkpointed
 
 ARRIVAL, AT, FLOOR = "arrival", "at", "floor"
 
@@ -40,8 +41,8 @@ def visible_sums(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Colum
     cut = by_arrival.assign(by_arrival.cut_groups(rows), name="_turn")
     prepared = whole.unionByName(_with_earlier_slices(cut, keys, terms))
     summed = _sums_in_slices(prepared, keys, "_turn", terms)
-    totals = {name: F.col(name) + F.col(f"_earlier_{name}") for name in terms}
-    return summed.withColumns(totals).select(*rows.columns, *terms)
+    totals = (f"{name} + _earlier_{name} AS {name}" for name in terms)
+    return summed.selectExpr(*rows.columns, *totals)
 
 
 def _with_earlier_slices(
@@ -75,9 +76,8 @@ def _with_earlier_slices(
         {ARRIVAL: F.col("_own_arrival"), FLOOR: F.col("_own_floor")}
     )
     far = _whole_cell_sums(placed, keys, terms)
-    return near.join(far, [*keys, "_last_seen", "_floor_band"], "left").select(
-        *rows.columns,
-        *((F.col(name) + F.col(f"_far_{name}")).alias(f"_earlier_{name}") for name in terms),
+    return near.join(far, [*keys, "_last_seen", "_floor_band"], "left").selectExpr(
+        *rows.columns, *(f"{name} + _far_{name} AS _earlier_{name}" for name in terms)
     )
 
 
@@ -85,29 +85,24 @@ def _whole_cell_sums(
     placed: DataFrame, keys: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
     """``_far_<term>`` for each pair of last arrival slice seen and time slice of the floor."""
-    cells = (
-        placed.groupBy(*keys, "_turn", "_band", "_last_seen", "_floor_band")
-        .agg(*(F.sum(term).alias(f"_cell_{name}") for name, term in terms.items()))
-        .checkpoint()
-    )
-    contents = cells.drop("_last_seen", "_floor_band").withColumnsRenamed(
-        {"_turn": ARRIVAL, "_band": AT}
+    cell_sums = [f"_cell_{name}" for name in terms]
+    cells = checkpointed(
+        placed.groupBy(*keys, "_turn", "_band", "_last_seen", "_floor_band").agg(
+            *(F.sum(term).alias(f"_cell_{name}") for name, term in terms.items())
+        )
     )
-    corners = (
-        cells.select(*keys, F.col("_last_seen").alias(ARRIVAL), F.col("_floor_band").alias(FLOOR))
-        .distinct()
-        .withColumn(AT, F.col(FLOOR))
+    contents = cells.groupBy(*keys, F.col("_turn").alias(ARRIVAL), F.col("_band").alias(AT)).agg(
+        *(F.expr(f"sum({name}) AS {name}") for name in cell_sums)
     )
-    grid = contents.unionByName(corners, allowMissingColumns=True)
-    sums = {name: F.coalesce(f"_cell_{name}", F.lit(0)) for name in terms}
-    return (
-        visible_sums(grid, keys, sums)
-        .select(
-            *keys,
-            F.col(ARRIVAL).alias("_last_seen"),
-            F.col(FLOOR).alias("_floor_band"),
-            *(F.col(name).alias(f"_far_{name}") for name in terms),
-        )
+    corners = cells.selectExpr(
+        *keys, f"_last_seen AS {ARRIVAL}", f"_floor_band AS {FLOOR}", f"_floor_band AS {AT}"
+    ).distinct()
+    grid = contents.unionByName(corners, allowMissingColumns=True).fillna(0, cell_sums)
+    return visible_sums(grid, keys, dict(zip(terms, map(F.col, cell_sums)))).selectExpr(
+        *keys,
+        f"{ARRIVAL} AS _last_seen",
+        f"{FLOOR} AS _floor_band",
+        *(f"{name} AS _far_{name}" for name in terms),
     )
 
 
@@ -117,7 +112,7 @@ def _sums_in_slices(
     """Sums within each slice. Slices on a cut count as whole cells and add nothing here."""
     tied = on_cut(slice_column)
     untied = {name: F.when(tied, 0).otherwise(term) for name, term in terms.items()}
-    salted = rows.withColumn("_salt", spread_ties(slice_column))
+    salted = rows.withColumn("_salt", tie_salt(slice_column))
     return _sums_in_groups(salted, [*keys, slice_column, "_salt"], untied).drop("_salt")
 
 

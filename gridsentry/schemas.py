@@ -5,19 +5,20 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.functions.times import DAY, HOUR
+from gridsentry.functions.exact import TOTAL_TYPE
+from gridsentry.functions.times import DAY, HOUR, bucket_of
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Table:
     """A table's columns and layout.
 
     With a ``time_column`` its rows are stored in folders that each cover one ``chunk`` of time.
-    ``key`` identifies a row for upserts. ``origin`` columns say where a row came from; writers
-    that do not know may leave them out.
+    ``key`` identifies a row for upserts. ``bookkeeping`` columns serve the jobs rather than the
+    reader, such as where a row came from; writers that do not know them may leave them out.
     """
 
     name: str
@@ -25,23 +26,37 @@ class Table:
     key: tuple[str, ...] = ()
     time_column: str | None = None
     chunk: timedelta = DAY
-    origin: dict[str, str] = field(default_factory=dict)
+    bookkeeping: dict[str, str] = field(default_factory=dict)
 
     @property
     def ddl(self) -> str:
         """The schema as text for Spark's readers."""
-        return ", ".join(f"`{name}` {kind}" for name, kind in (self.columns | self.origin).items())
+        return ", ".join(f"`{name}` {kind}" for name, kind in self._stored_columns.items())
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly this table's columns, in order and cast to their types."""
-        unknown = self.origin.keys() - rows.columns
-        return rows.select(
+        unknown = self.bookkeeping.keys() - rows.columns
+        return rows.selectExpr(
             *(
-                F.expr(f"CAST({'NULL' if name in unknown else f'`{name}`'} AS {kind}) AS `{name}`")
-                for name, kind in (self.columns | self.origin).items()
+                f"CAST({'NULL' if name in unknown else f'`{name}`'} AS {kind}) AS `{name}`"
+                for name, kind in self._stored_columns.items()
             )
         )
 
+    def chunk_of_row(self) -> Column:
+        """The chunk that a row belongs to, named by the epoch second at which it starts."""
+        if self.time_column is None:
+            return F.lit(0).alias("chunk")
+        return F.unix_seconds(bucket_of(self.time_column, self.chunk)).alias("chunk")
+
+    def chunks_of(self, rows: DataFrame) -> list[int]:
+        """The chunks that ``rows`` fall into, oldest first. Time span bounds them, not traffic."""
+        return sorted(row.chunk for row in rows.select(self.chunk_of_row()).distinct().collect())
+
+    @property
+    def _stored_columns(self) -> dict[str, str]:
+        return self.columns | self.bookkeeping
+
 
 # What a sensor measures, with the stored precision: volts, amperes, degrees Celsius, ratio, hertz.
 MEASUREMENTS = {
@@ -55,6 +70,16 @@ MEASUREMENTS = {
 # The measurements that every reading has and that the detector watches.
 METRICS = ("voltage", "current", "temperature")
 
+# The measurements that summaries average.
+AVERAGED = (*METRICS, "power_factor")
+
+# Health figures are shown to two places.
+HEALTH_PRECISION = {
+    "voltage": "decimal(8,2)",
+    "current": "decimal(8,2)",
+    "temperature": "decimal(6,2)",
+}
+
 # The longest text allowed in each registry column, and in an alert's metric, in code points.
 REGISTRY_TEXT_LIMITS = {"sensor_id": 20, "location": 100, "grid_zone": 10, "sensor_type": 50}
 METRIC_TEXT_LIMIT = 20
@@ -62,6 +87,14 @@ METRIC_TEXT_LIMIT = 20
 WARNING = "warning"
 CRITICAL = "critical"
 ALERT_NUMBER = "decimal(10,3)"
+ALERT_NUMBERS = ("value", "mean_1h", "stddev_1h")
+
+_SENSOR_BUCKET = {"bucket": "timestamp", "sensor_id": "string"}
+_METRIC_MEANS = {f"avg_{name}": MEASUREMENTS[name] for name in METRICS}
+_METRIC_TOTALS = {f"{name}_total": TOTAL_TYPE for name in METRICS}
+_ALL_TOTALS = {**_METRIC_TOTALS, "power_factor_total": TOTAL_TYPE, "power_factor_count": "bigint"}
+
+# The monitoring tables.
 
 SENSORS = Table(
     "sensors",
@@ -87,7 +120,7 @@ READINGS = Table(
     },
     time_column="time",
     chunk=HOUR,
-    origin={"line_id": "bigint"},
+    bookkeeping={"line_id": "bigint"},
 )
 
 ALERTS = Table(
@@ -97,38 +130,38 @@ ALERTS = Table(
         "detected_at": "timestamp",
         "sensor_id": "string",
         "metric": "string",
-        "value": ALERT_NUMBER,
-        "mean_1h": ALERT_NUMBER,
-        "stddev_1h": ALERT_NUMBER,
+        **dict.fromkeys(ALERT_NUMBERS, ALERT_NUMBER),
         "severity": "string",
         "resolved": "boolean",
     },
     key=("alert_id",),
     time_column="detected_at",
-    origin={"time": "timestamp", "batch_id": "bigint", "line_id": "bigint", "import_id": "bigint"},
+    bookkeeping={
+        "time": "timestamp",
+        "batch_id": "bigint",
+        "line_id": "bigint",
+        "import_id": "bigint",
+    },
 )
 
 KPIS = Table(
     "kpi_summary",
     {
-        "bucket": "timestamp",
-        "sensor_id": "string",
-        "avg_voltage": "decimal(8,3)",
-        "avg_current": "decimal(8,3)",
-        "avg_temperature": "decimal(6,2)",
+        **_SENSOR_BUCKET,
+        **_METRIC_MEANS,
         "avg_power_factor": "decimal(4,3)",
         "reading_count": "int",
         "alert_count": "int",
     },
     key=("bucket", "sensor_id"),
     time_column="bucket",
+    chunk=HOUR,
 )
 
 HOURLY_SUMMARY = Table(
     "sensor_hourly_summary",
     {
-        "bucket": "timestamp",
-        "sensor_id": "string",
+        **_SENSOR_BUCKET,
         "avg_voltage": "decimal(8,3)",
         "min_voltage": "decimal(8,3)",
         "max_voltage": "decimal(8,3)",
@@ -140,6 +173,8 @@ HOURLY_SUMMARY = Table(
     },
     key=("bucket", "sensor_id"),
     time_column="bucket",
+    chunk=HOUR,
+    bookkeeping=_ALL_TOTALS,
 )
 
 ZONE_SUMMARY = Table(
@@ -147,9 +182,7 @@ ZONE_SUMMARY = Table(
     {
         "bucket": "timestamp",
         "grid_zone": "string",
-        "avg_voltage": "decimal(8,3)",
-        "avg_current": "decimal(8,3)",
-        "avg_temperature": "decimal(6,2)",
+        **_METRIC_MEANS,
         "reading_count": "bigint",
         "active_sensors": "bigint",
     },
@@ -157,6 +190,10 @@ ZONE_SUMMARY = Table(
     time_column="bucket",
 )
 
+CORE_TABLES = (SENSORS, READINGS, ALERTS, KPIS, HOURLY_SUMMARY, ZONE_SUMMARY)
+
+# Input that has not been checked yet.
+
 FEED = Table(
     "reading_feed",
     {"line_id": "bigint", "batch_id": "bigint", "received_at": "timestamp", "payload": "string"},
@@ -166,11 +203,7 @@ REGISTRATIONS = Table("sensor_registrations", {"registration_id": "bigint", **SE
 
 ALERT_IMPORTS = Table(
     "alert_imports",
-    {
-        "import_id": "bigint",
-        **ALERTS.columns,
-        **dict.fromkeys(("value", "mean_1h", "stddev_1h"), "decimal(14,4)"),
-    },
+    {"import_id": "bigint", **ALERTS.columns, **dict.fromkeys(ALERT_NUMBERS, "decimal(14,4)")},
 )
 
 HEALTH_REQUESTS = Table(
@@ -188,11 +221,18 @@ INSPECTIONS = Table(
     },
 )
 
+# What the loads set aside, and what they report.
+
 REJECTED_LINES = Table(
     "rejected_lines", {**FEED.columns, "reason": "string"}, time_column="received_at"
 )
+
 REJECTED_READINGS = Table("rejected_readings", {**READINGS.columns, "reason": "string"})
-REJECTED_ALERTS = Table("rejected_alerts", {**ALERT_IMPORTS.columns, "reason": "string"})
+
+REJECTED_ALERTS = Table(
+    "rejected_alerts", {**ALERT_IMPORTS.columns, "reason": "string"}, key=("import_id",)
+)
+
 REJECTED_REGISTRATIONS = Table(
     "rejected_registrations",
     {**REGISTRATIONS.columns, "outcome": "string", "bad_column": "string"},
@@ -205,4 +245,103 @@ BATCH_RECEIPTS = Table(
     key=("batch_id",),
 )
 
-CORE_TABLES = (SENSORS, READINGS, ALERTS, KPIS, HOURLY_SUMMARY, ZONE_SUMMARY)
+# Extracts and summaries for dashboards.
+
+ZONE_EXTRACT = Table(
+    "readings_with_zone",
+    {
+        "time": "timestamp",
+        "sensor_id": "string",
+        **MEASUREMENTS,
+        "grid_zone": "string",
+        "location": "string",
+        "sensor_type": "string",
+    },
+)
+
+EXPECTED_SIGNAL = Table(
+    "expected_signal",
+    {
+        "sensor_id": "string",
+        "grid_time": "timestamp",
+        **{name: MEASUREMENTS[name] for name in METRICS},
+        "voltage_spike": "boolean",
+        "temperature_spike": "boolean",
+    },
+)
+
+REPORTING_SKETCHES = Table(
+    "reporting_sketches",
+    {"bucket": "timestamp", "reading_count": "bigint", "sensors": "binary"},
+    key=("bucket",),
+)
+
+# Tables that streams keep current.
+
+SENSOR_DAY_TOTALS = Table(
+    "sensor_day_totals",
+    {**_SENSOR_BUCKET, "reading_count": "bigint", **_METRIC_TOTALS},
+    key=("bucket", "sensor_id"),
+    time_column="bucket",
+)
+
+KPI_TOTALS = Table(
+    "kpi_totals",
+    {**_SENSOR_BUCKET, "reading_count": "bigint", "alert_count": "bigint", **_ALL_TOTALS},
+    key=("bucket", "sensor_id"),
+    time_column="bucket",
+    chunk=HOUR,
+)
+
+SLIDING_HEALTH = Table(
+    "sliding_health",
+    {
+        "sensor_id": "string",
+        "window_start": "timestamp",
+        **{f"avg_{name}": kind for name, kind in HEALTH_PRECISION.items()},
+        "reading_count": "bigint",
+        "last_reading_at": "timestamp",
+    },
+    key=("sensor_id", "window_start"),
+    time_column="window_start",
+    chunk=HOUR,
+    bookkeeping=_METRIC_TOTALS,
+)
+
+LATEST_READINGS = Table(
+    "latest_readings",
+    {
+        "sensor_id": "string",
+        "last_reading_at": "timestamp",
+        **{name: MEASUREMENTS[name] for name in METRICS},
+        "last_received_at": "timestamp",
+        "reading_count": "bigint",
+    },
+    key=("sensor_id",),
+)
+
+OPEN_HOURS = Table(
+    "open_hours",
+    {**_SENSOR_BUCKET, "reading_count": "bigint", **_METRIC_TOTALS},
+    key=("bucket", "sensor_id"),
+)
+
+CLOSED_HOURS = Table(
+    "closed_hours",
+    {**_SENSOR_BUCKET, **_METRIC_MEANS, "reading_count": "bigint"},
+    key=("bucket", "sensor_id"),
+    time_column="bucket",
+)
+
+TOO_LATE_READINGS = Table("too_late_readings", READINGS.columns, time_column="received_at")
+
+LAST_HEARD = Table(
+    "last_heard", {"sensor_id": "string", "last_heard_at": "timestamp"}, key=("sensor_id",)
+)
+
+SILENCE_NOTICES = Table(
+    "silence_notices",
+    {**LAST_HEARD.columns, "raised_at": "timestamp", "resumed_at": "timestamp"},
+    key=("sensor_id", "last_heard_at"),
+    time_column="last_heard_at",
+)

@@ -1,25 +1,12 @@
-"""Spark sessions and the settings that the jobs work best with."""
+"""Spark sessions, the settings that the jobs work best with, and the shared checkpoint folder."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-
-def apply_defaults(spark: SparkSession) -> None:
-    """Set the preferred options that the session has left unset. No result depends on them."""
-    defaults = {
-        # Spark's default timestamp encoding has no min/max statistics to skip row groups by.
-        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Listing chunk folders takes one task per core instead of one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            spark.sparkContext.defaultParallelism
-        ),
-        # A small batch that touches many chunks is bound by opening files, so it needs all cores.
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-    }
-    for name, value in defaults.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, options: dict[str, str] | None = None) -> SparkSession:
@@ -27,6 +14,8 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     builder = (
         SparkSession.builder.appName("gridsentry")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=options or {})
@@ -34,3 +23,50 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
     spark = (builder.master(master) if master else builder).getOrCreate()
     apply_defaults(spark)
     return spark
+
+
+def apply_defaults(spark: SparkSession) -> None:
+    """Set the preferred options that the session has left unset. No result depends on them."""
+    cores = spark.sparkContext.defaultParallelism
+    defaults = {
+        # A join that is too large to broadcast splits a busy sensor over many tasks.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # A small batch that touches many chunks is bound by opening files, so it needs all cores.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Spark's default timestamp encoding has no min/max statistics to skip row groups by.
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Listing chunk folders takes one task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+    }
+    for name, value in defaults.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)
+
+
+def checkpoint_location(spark: SparkSession) -> str:
+    """The application's folder under ``spark.checkpoint.dir``, which every executor can reach.
+
+    Only a local session may leave that setting out.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        shared = spark.conf.get("spark.checkpoint.dir", None)
+        if not shared and context.master.partition("[")[0] != "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+        context.setCheckpointDir(shared or tempfile.mkdtemp(prefix="gridsentry-"))
+    return context.getCheckpointDir()
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``rows`` computed once and kept in the shared folder, so that they outlive any executor."""
+    checkpoint_location(rows.sparkSession)
+    return rows.checkpoint()
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` in executor memory while a block uses them more than once."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()

@@ -1,32 +1,85 @@
-"""A folder of exported tables, each a Parquet file or folder named ``<table>.parquet``."""
+"""Exported tables, and one way to open either an export or a store for reading."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import datetime
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from gridsentry.functions.times import in_range
 from gridsentry.schemas import Table
 from gridsentry.session import apply_defaults
+from gridsentry.sources.landing import arriving_rows
+from gridsentry.sources.store import MANIFESTS, Store
+
+
+class Tables(Protocol):
+    """Anything that tables can be read from."""
+
+    def read(
+        self, table: Table, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The table's rows timed in ``[start, end)``; a missing bound is open."""
+
+    def chunks(self, table: Table) -> list[int]:
+        """The chunks of time in which the table has rows, oldest first."""
+
+    def read_chunks(self, table: Table, chunks: Iterable[int]) -> DataFrame:
+        """The rows of the given chunks."""
 
 
 @dataclass(frozen=True)
 class Export:
-    """Reads exported tables with their declared schemas."""
+    """A folder in which each table is a Parquet file or folder named ``<table>.parquet``.
+
+    With ``received_by`` it shows only the rows that had arrived up to that instant.
+    """
 
     spark: SparkSession
     location: str
+    received_by: datetime | None = None
 
     def __post_init__(self) -> None:
         apply_defaults(self.spark)
 
-    def read(self, table: Table) -> DataFrame:
-        """All rows of the table."""
+    def read(
+        self, table: Table, start: datetime | None = None, end: datetime | None = None
+    ) -> DataFrame:
+        """The table's rows timed in ``[start, end)``, read with its declared schema."""
         path = f"{self.location}/{table.name}.parquet"
-        return self.spark.read.schema(table.ddl).parquet(path).drop(*table.origin)
+        rows = self.spark.read.schema(table.ddl).parquet(path).drop(*table.bookkeeping)
+        if self.received_by and "received_at" in table.columns:
+            rows = rows.where(F.col("received_at") <= self.received_by)
+        return rows.where(in_range(table.time_column, start, end)) if start or end else rows
+
+    def chunks(self, table: Table) -> list[int]:
+        """The chunks of time in which the table has rows, oldest first."""
+        return table.chunks_of(self.read(table))
+
+    def read_chunks(self, table: Table, chunks: Iterable[int]) -> DataFrame:
+        """The rows of the given chunks. Row groups that lie before all of them are skipped."""
+        chunks = sorted(chunks)
+        if not chunks:
+            return self.read(table).limit(0)
+        return (
+            self.read(table)
+            .where(f"{table.time_column} >= timestamp_seconds({chunks[0]})")
+            .select("*", table.chunk_of_row())
+            .where(f"chunk IN ({', '.join(map(str, chunks))})")
+            .drop("chunk")
+        )
 
     def stream(self, table: Table) -> DataFrame:
         """The table's files as a stream."""
         # A stream accepts a single file only when a pattern names it; the braces make one.
-        pattern = f"{self.location}/{{{table.name}.parquet}}"
-        return self.spark.readStream.schema(table.ddl).parquet(pattern).drop(*table.origin)
+        return arriving_rows(self.spark, table, f"{self.location}/{{{table.name}.parquet}}")
+
+
+def open_tables(spark: SparkSession, location: str) -> Tables:
+    """The current state of the store at ``location``, or else the export that lies there."""
+    store = Store(spark, location)
+    return store.snapshot() if store.folder.exists(MANIFESTS) else Export(spark, location)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
+from gridsentry.session import checkpoint_location
+
 
 class Folder:
     """A folder, addressed through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
         self.location = location.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         self._file_system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
@@ -20,14 +22,23 @@ class Folder:
         """The location of something inside this folder."""
         return "/".join((self.location, *parts))
 
+    def exists(self, *parts: str) -> bool:
+        """Whether there is such a file or subfolder."""
+        return self._file_system.exists(self._at(*parts))
+
     def names(self, *parts: str) -> list[str]:
         """The sorted names in a subfolder, without hidden ones; none if it does not exist."""
-        folder = self._at(*parts)
-        if not self._file_system.exists(folder):
+        if not self.exists(*parts):
             return []
-        names = (entry.getPath().getName() for entry in self._file_system.listStatus(folder))
+        entries = self._file_system.listStatus(self._at(*parts))
+        names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def mean_file_size(self, *parts: str) -> float:
+        """The mean size in bytes of the files in a subfolder."""
+        summary = self._file_system.getContentSummary(self._at(*parts))
+        return summary.getLength() / max(summary.getFileCount(), 1)
+
     def read_text(self, *parts: str) -> str:
         """The contents of a small file."""
         stream = self._file_system.open(self._at(*parts))
@@ -44,28 +55,29 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        target = self._at(*parts)
-        if not self._file_system.exists(target) and self._file_system.rename(draft, target):
+        if not self.exists(*parts) and self._file_system.rename(draft, self._at(*parts)):
             return True
         self._file_system.delete(draft, False)
+        if not self.exists(*parts):
+            raise OSError(f"could not create {self.path(*parts)}")
         return False
 
-    def new_subfolder(self, *parts: str) -> OwnFolder:
-        """Reserve a subfolder under a name that nothing else has."""
-        return OwnFolder(self, (*parts, uuid.uuid4().hex))
-
     def _at(self, *parts: str):
         return self._hadoop_path(self.path(*parts))
 
 
 class OwnFolder(Folder):
-    """A folder made by this run: the only kind from which the library ever removes anything."""
+    """A new folder with a random name: the only kind from which the library removes anything."""
+
+    def __init__(self, spark: SparkSession, parent: str) -> None:
+        self.name = uuid.uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
 
-    def __init__(self, parent: Folder, parts: tuple[str, ...]) -> None:
-        self.location = parent.path(*parts)
-        self.name = parts[-1]
-        self._hadoop_path = parent._hadoop_path
-        self._file_system = parent._file_system
+    def move(self, source: str, target: str) -> None:
+        """Move something inside this folder to another place inside it."""
+        self._file_system.mkdirs(self._at(target).getParent())
+        if not self._file_system.rename(self._at(source), self._at(target)):
+            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
 
     def remove(self, *parts: str) -> None:
         """Remove the folder, or something inside it."""
@@ -78,17 +90,7 @@ class OwnFolder(Folder):
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new folder that every executor can reach and that lasts as long as the application.
-
-    It lies in ``spark.checkpoint.dir``. Only a local session may leave that unset.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if context.master != "local" and not context.master.startswith("local["):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gridsentry-"))
-        shared = context.getCheckpointDir()
-    folder = Folder(spark, shared).new_subfolder("gridsentry")
+    """A new folder that every executor can reach and that lasts as long as the application."""
+    folder = OwnFolder(spark, checkpoint_location(spark))
     folder.remove_on_exit()
     return folder

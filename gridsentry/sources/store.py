@@ -3,27 +3,25 @@
 Spark writes each result to a new folder, ``<table>/<write>/chunk=<epoch second>``. A small
 manifest then names the folders that make up each table. Because only the manifest decides what
 readers see, a failed job changes nothing, readings and their alerts appear together, and
-dashboards keep reading while chunks are merged or expired.
+dashboards keep reading while chunks are merged or expired. Overwriting partitions in place
+offers none of that.
 """
 
 from __future__ import annotations
 
-import copy
 import json
 import threading
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
-from dataclasses import dataclass
 from datetime import datetime, timedelta
-from typing import Any
+from typing import Any, NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from gridsentry.functions.times import EPOCH, SECOND, bucket_of, in_range
+from gridsentry.functions.times import in_range
 from gridsentry.schemas import Table
-from gridsentry.session import apply_defaults
+from gridsentry.session import apply_defaults, cached
 from gridsentry.sources.files import Folder, OwnFolder, scratch_folder
 
 MANIFESTS = "_manifests"
@@ -33,47 +31,50 @@ class ConcurrentChange(RuntimeError):
     """Another job changed the same rows first. Nothing was published; run the job again."""
 
 
-def _chunk_name(start: datetime) -> str:
-    return f"chunk={(start - EPOCH) // SECOND}"
+class Part(NamedTuple):
+    """The files that one write put into one chunk of a table."""
 
+    table: str
+    chunk: int
+    write: str
 
-def _chunk_start(name: str) -> datetime:
-    return EPOCH + int(name.removeprefix("chunk=")) * SECOND
+    @property
+    def path(self) -> str:
+        """The part's folder, relative to the store."""
+        return f"{self.table}/{self.write}/chunk={self.chunk}"
 
 
 class Snapshot:
-    """The tables as one manifest lists them. Later changes do not show in it."""
+    """The tables as one manifest lists them. Later changes do not show in it.
 
-    def __init__(self, spark: SparkSession, folder: Folder, manifest: dict[str, Any]) -> None:
-        self.spark = spark
-        self.folder = folder
-        self.manifest = manifest
-
-    def table_names(self) -> list[str]:
-        """The tables that were created or written to."""
-        return sorted(self.manifest["schemas"])
+    ``marks`` are progress values, such as the last micro-batch applied, that jobs publish
+    together with their rows.
+    """
 
-    def mark(self, name: str, default: Any = None) -> Any:
-        """A progress value that a job published together with its rows."""
-        return self.manifest["marks"].get(name, default)
+    def __init__(
+        self, folder: Folder, schemas: dict[str, str], parts: Iterable[Part], marks: dict[str, Any]
+    ) -> None:
+        self.spark = folder.spark
+        self.folder = folder
+        self.schemas = dict(schemas)
+        self.parts = {Part(*part) for part in parts}
+        self.marks = dict(marks)
 
     def chunks(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
-    ) -> list[datetime]:
-        """The starts of the chunks that overlap ``[start, end)``, oldest first."""
+    ) -> list[int]:
+        """The chunks that overlap ``[start, end)``, oldest first."""
         return sorted(
             chunk
-            for chunk in map(_chunk_start, self._writes(table))
-            if (start is None or chunk > start - table.chunk) and (end is None or chunk < end)
+            for chunk in {part.chunk for part in self.parts if part.table == table.name}
+            if start is None or chunk + table.chunk.total_seconds() > start.timestamp()
+            if end is None or chunk < end.timestamp()
         )
 
-    def paths(self, table: Table, chunks: Iterable[datetime]) -> list[str]:
-        """The folders that hold the given chunks."""
-        return [
-            self.folder.path(table.name, write, name)
-            for name in map(_chunk_name, chunks)
-            for write in self._writes(table).get(name, ())
-        ]
+    def parts_in(self, table: Table, chunks: Iterable[int]) -> set[Part]:
+        """The parts that make up the given chunks."""
+        wanted = set(chunks)
+        return {part for part in self.parts if part.table == table.name and part.chunk in wanted}
 
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
@@ -82,150 +83,135 @@ class Snapshot:
         rows = self.read_chunks(table, self.chunks(table, start, end))
         return rows.where(in_range(table.time_column, start, end)) if start or end else rows
 
-    def read_chunks(self, table: Table, chunks: Iterable[datetime]) -> DataFrame:
+    def read_chunks(self, table: Table, chunks: Iterable[int]) -> DataFrame:
         """The rows of the given chunks."""
-        return _read(self.spark, table, self.paths(table, chunks))
-
-    def _writes(self, table: Table) -> dict[str, list[str]]:
-        return self.manifest["chunks"].get(table.name, {})
+        return self.read_parts(table, self.parts_in(table, chunks))
 
-
-@dataclass(frozen=True)
-class Staged:
-    """Rows that Spark has written to a folder of their own."""
-
-    spark: SparkSession
-    table: Table
-    folder: OwnFolder
-    chunks: list[datetime]
-
-    def read(self) -> DataFrame:
-        """The written rows."""
-        paths = [self.folder.path(_chunk_name(chunk)) for chunk in self.chunks]
-        return _read(self.spark, self.table, paths)
+    def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        """The rows of the given parts."""
+        paths = [self.folder.path(part.path) for part in sorted(parts)]
+        if not paths:
+            return self.spark.createDataFrame([], table.ddl).limit(0)
+        return self.spark.read.schema(table.ddl).parquet(*paths)
 
 
 class Change(Snapshot):
     """Edits to any number of tables that are published together. It reads its own edits."""
 
     def __init__(self, base: Snapshot) -> None:
-        super().__init__(base.spark, base.folder, copy.deepcopy(base.manifest))
+        super().__init__(base.folder, base.schemas, base.parts, base.marks)
         self.base = base
-        self.staged: list[Staged] = []
-        self._rewritten: set[tuple[str, str]] = set()
+        self.written: dict[OwnFolder, set[Part]] = {}
+        self._rewritten: list[tuple[Table, set[int]]] = []
+
+    @property
+    def is_empty(self) -> bool:
+        """Whether there is nothing to publish."""
+        base = self.base
+        return (self.schemas, self.parts, self.marks) == (base.schemas, base.parts, base.marks)
 
     def create(self, table: Table) -> None:
         """Declare an empty table, unless it exists."""
-        declared = self.manifest["schemas"].setdefault(table.name, table.ddl)
+        declared = self.schemas.setdefault(table.name, table.ddl)
         if declared != table.ddl:
             raise ValueError(f"{table.name} is stored with other columns: {declared}")
-        self.manifest["chunks"].setdefault(table.name, {})
-
-    def set_mark(self, name: str, value: Any) -> None:
-        """Record progress, such as the last micro-batch applied, together with the rows."""
-        self.manifest["marks"][name] = value
 
-    def stage(self, table: Table, rows: DataFrame, **filled: Column) -> Staged:
-        """Write rows without adding them to the table yet.
+    def append(self, table: Table, rows: DataFrame, **filled: Column) -> set[Part]:
+        """Add rows to a table, and return the parts that hold them.
 
-        Rebalancing gives a quiet chunk one file and splits a busy one over many tasks. The
-        ``filled`` columns are computed after that shuffle, by the task that writes the row.
+        Rebalancing gives a quiet chunk one file and splits a busy one over many tasks. Files are
+        sorted by sensor, so a lookup skips most row groups. The ``filled`` columns are computed
+        last, by the task that writes the row.
         """
         self.create(table)
-        folder = self.folder.new_subfolder(table.name)
+        folder = OwnFolder(self.spark, self.folder.path(table.name))
+        parts = self.written.setdefault(folder, set())
         rows = table.conform(rows)
         if table.time_column is None:
-            rows.withColumns(filled).write.parquet(folder.path(_chunk_name(EPOCH)))
+            rows.withColumns(filled).write.parquet(folder.path("chunk=0"))
         else:
             order = [name for name in ("sensor_id", table.time_column) if name in table.columns]
             (
-                rows.withColumn("chunk", F.unix_seconds(bucket_of(table.time_column, table.chunk)))
+                rows.select("*", table.chunk_of_row())
                 .hint("rebalance", "chunk")
                 .sortWithinPartitions("chunk", *order)
                 .withColumns(filled)
                 .write.partitionBy("chunk")
                 .parquet(folder.location)
             )
-        staged = Staged(self.spark, table, folder, sorted(map(_chunk_start, folder.names())))
-        self.staged.append(staged)
-        return staged
-
-    def add(self, staged: Staged, chunks: Iterable[datetime] | None = None) -> None:
-        """Add staged rows to their table: all of them, or only some chunks."""
-        for chunk in staged.chunks if chunks is None else chunks:
-            self._writes(staged.table).setdefault(_chunk_name(chunk), []).append(staged.folder.name)
-
-    def drop(self, table: Table, chunks: Iterable[datetime]) -> None:
-        """Take whole chunks out of a table without reading them."""
-        for name in map(_chunk_name, chunks):
-            self._writes(table).pop(name, None)
-            self._rewritten.add((table.name, name))
-
-    def append(self, table: Table, rows: DataFrame, **filled: Column) -> Staged:
-        """Add rows to a table."""
-        staged = self.stage(table, rows, **filled)
-        self.add(staged)
-        return staged
+        chunks = (int(name.removeprefix("chunk=")) for name in folder.names())
+        parts.update(Part(table.name, chunk, folder.name) for chunk in chunks)
+        self.parts |= parts
+        return parts
 
     def replace(
-        self, table: Table, rows: DataFrame, chunks: Iterable[datetime] | None = None
-    ) -> Staged:
-        """Put ``rows`` in place of the given chunks, or of the whole table."""
-        staged = self.stage(table, rows)
-        self.drop(table, [*(self.chunks(table) if chunks is None else chunks), *staged.chunks])
-        self.add(staged)
-        return staged
+        self, table: Table, rows: DataFrame, chunks: Iterable[int] | None = None
+    ) -> set[Part]:
+        """Put ``rows`` in place of the given chunks and their own, or of the whole table."""
+        replaced = set(self.chunks(table) if chunks is None else chunks)
+        parts = self.append(table, rows)
+        replaced |= {part.chunk for part in parts}
+        self.drop(self.parts_in(table, replaced) - parts)
+        self._rewritten.append((table, replaced))
+        return parts
 
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> Staged:
+    ) -> set[Part]:
         """Rewrite the chunks that ``rows`` fall into as ``combine(stored rows, rows)``."""
-        incoming = self.stage(table, rows)
-        if self.paths(table, incoming.chunks):
-            merged = combine(self.read_chunks(table, incoming.chunks), incoming.read())
-            return self.replace(table, merged, incoming.chunks)
-        self.drop(table, incoming.chunks)
-        self.add(incoming)
-        return incoming
-
-    def upsert(self, table: Table, rows: DataFrame) -> Staged:
+        if not self.chunks(table):
+            return self.replace(table, rows)
+        with cached(rows):
+            touched = table.chunks_of(rows)
+            if not touched:
+                return set()
+            return self.replace(table, combine(self.read_chunks(table, touched), rows), touched)
+
+    def upsert(self, table: Table, rows: DataFrame) -> set[Part]:
         """Insert rows, replacing the stored rows that have the same key."""
-        key = list(table.key)
-        return self.merge(table, rows, lambda old, new: old.join(new, key, "anti").unionByName(new))
-
-    def applied_to(self, latest: dict[str, Any]) -> dict[str, Any]:
-        """``latest`` with these edits. Appends always fit; rewrites need unchanged chunks."""
-        base, merged = self.base.manifest, copy.deepcopy(latest)
-        merged["version"] += 1
-        merged["schemas"].update(self.manifest["schemas"])
-        for name, value in self.manifest["marks"].items():
-            if value != base["marks"].get(name):
-                if latest["marks"].get(name) != base["marks"].get(name):
-                    raise ConcurrentChange(f"{name} has moved on")
-                merged["marks"][name] = value
-        for table, name in self._rewritten:
-            found = merged["chunks"].get(table, {}).pop(name, None)
-            if found != base["chunks"].get(table, {}).get(name):
-                raise ConcurrentChange(f"{table}/{name} has changed")
-        new_writes = {staged.folder.name for staged in self.staged}
-        for table, chunks in self.manifest["chunks"].items():
-            target = merged["chunks"].setdefault(table, {})
-            for name, writes in chunks.items():
-                for write in filter(new_writes.__contains__, writes):
-                    target.setdefault(name, []).append(write)
-        return merged
+
+        def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return stored.join(new, list(table.key), "anti").unionByName(new)
+
+        return self.merge(table, table.conform(rows), overlay)
+
+    def drop(self, parts: Iterable[Part]) -> None:
+        """Take parts out of their tables without reading them."""
+        self.parts.difference_update(parts)
+
+    def on_top_of(self, latest: Snapshot) -> dict[str, Any]:
+        """The manifest of ``latest`` with these edits, if no other job has got in their way."""
+        base, dropped = self.base, self.base.parts - self.parts
+        moved = {name: mark for name, mark in self.marks.items() if mark != base.marks.get(name)}
+        if any(latest.marks.get(name) != base.marks.get(name) for name in moved):
+            raise ConcurrentChange(f"another job has moved one of {sorted(moved)}")
+        if not dropped <= latest.parts or any(
+            latest.parts_in(*chunks) != base.parts_in(*chunks) for chunks in self._rewritten
+        ):
+            raise ConcurrentChange("another job has changed the same chunks")
+        return {
+            "schemas": latest.schemas | self.schemas,
+            "parts": sorted((latest.parts - dropped) | (self.parts - base.parts)),
+            "marks": latest.marks | moved,
+        }
 
 
 class Store:
-    """A set of tables under one location."""
+    """A set of tables under one location.
+
+    Any number of applications may read it. Several may write only where a rename refuses to
+    replace a file, as on HDFS; elsewhere the writing jobs must share one application.
+    """
+
+    _publishing = threading.Lock()
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._lock = threading.Lock()
-        self._own: list[Staged] = []
-        self._unused_since: dict[str, float] = {}
+        self._known_version = 0
+        self._written: dict[OwnFolder, set[Part]] = {}
+        self._unused_since: dict[Part, float] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Store:
@@ -234,12 +220,7 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as they are now."""
-        versions = self.folder.names(MANIFESTS)
-        if not versions:
-            empty = {"version": 0, "schemas": {}, "chunks": {}, "marks": {}}
-            return Snapshot(self.spark, self.folder, empty)
-        manifest = json.loads(self.folder.read_text(MANIFESTS, versions[-1]))
-        return Snapshot(self.spark, self.folder, manifest)
+        return self._load(self._latest_version())
 
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
@@ -253,11 +234,16 @@ class Store:
         change = Change(self.snapshot())
         try:
             yield change
-            if change.manifest != change.base.manifest:
+            if not change.is_empty:
                 self._publish(change)
         finally:
-            with self._lock:
-                self._own.extend(change.staged)
+            with self._publishing:
+                self._written |= {folder: set(parts) for folder, parts in change.written.items()}
+
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Publish ``rows`` as the table's whole contents."""
+        with self.change() as change:
+            change.replace(table, rows)
 
     def reclaim(self, grace: timedelta = timedelta(0)) -> None:
         """Remove the folders that this run wrote and that have been out of use for ``grace``.
@@ -265,44 +251,53 @@ class Store:
         The grace lets running queries finish. Folders of earlier runs are never removed; see
         :meth:`unused_folders`.
         """
-        with self._lock:
-            current, now = self.snapshot(), time.monotonic()
-            for staged in self._own:
-                used = set(current.paths(staged.table, staged.chunks))
-                for chunk in list(staged.chunks):
-                    path = staged.folder.path(_chunk_name(chunk))
-                    if path in used:
-                        continue
-                    if now - self._unused_since.setdefault(path, now) >= grace.total_seconds():
-                        staged.folder.remove(_chunk_name(chunk))
-                        staged.chunks.remove(chunk)
-                        del self._unused_since[path]
-                if not staged.chunks:
-                    staged.folder.remove()
-            self._own = [staged for staged in self._own if staged.chunks]
-
-    def unused_folders(self, table: Table) -> list[str]:
-        """The table's folders that hold no current rows, for the storage's own clean-up.
+        with self._publishing:
+            in_use, now = self.snapshot().parts, time.monotonic()
+            for folder, parts in list(self._written.items()):
+                for part in parts - in_use:
+                    if now - self._unused_since.setdefault(part, now) >= grace.total_seconds():
+                        folder.remove(f"chunk={part.chunk}")
+                        parts.remove(part)
+                        del self._unused_since[part]
+                if not parts:
+                    folder.remove()
+                    del self._written[folder]
+
+    def unused_folders(self) -> list[str]:
+        """The folders that hold no current rows, for the storage's own clean-up.
 
         A write that is still under way is among them, so act on the list only between jobs.
         """
-        found = [
-            self.folder.path(table.name, write, name)
-            for write in self.folder.names(table.name)
-            for name in self.folder.names(table.name, write)
-        ]
         current = self.snapshot()
-        return sorted(set(found) - set(current.paths(table, current.chunks(table))))
+        found = {
+            f"{table}/{write}/{chunk}"
+            for table in current.schemas
+            for write in self.folder.names(table)
+            for chunk in self.folder.names(table, write)
+        }
+        return sorted(map(self.folder.path, found - {part.path for part in current.parts}))
+
+    def _latest_version(self) -> int:
+        """Versions count up without gaps, so doubling strides find the last without a listing."""
+        version, stride = self._known_version, 1
+        while stride:
+            if self.folder.exists(MANIFESTS, f"{version + stride}.json"):
+                version, stride = version + stride, stride * 2
+            else:
+                stride //= 2
+        self._known_version = version
+        return version
+
+    def _load(self, version: int) -> Snapshot:
+        if not version:
+            return Snapshot(self.folder, {}, (), {})
+        manifest = json.loads(self.folder.read_text(MANIFESTS, f"{version}.json"))
+        return Snapshot(self.folder, **manifest)
 
     def _publish(self, change: Change) -> None:
-        with self._lock:
-            manifest = change.applied_to(self.snapshot().manifest)
-            name = f"{manifest['version']:012d}.json"
-            if not self.folder.create_text(json.dumps(manifest), MANIFESTS, name):
-                raise ConcurrentChange(f"another process published {name} first")
-
-
-def _read(spark: SparkSession, table: Table, paths: list[str]) -> DataFrame:
-    if paths:
-        return spark.read.schema(table.ddl).parquet(*paths)
-    return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{table.ddl}>>))").limit(0)
+        with self._publishing:
+            published = False
+            while not published:
+                version = self._latest_version()
+                manifest = json.dumps(change.on_top_of(self._load(version)))
+                published = self.folder.create_text(manifest, MANIFESTS, f"{version + 1}.json")
