@@ -5,13 +5,16 @@ from __future__ import annotations
 from datetime import datetime, timedelta
 
 from gridsentry.functions.times import DAY, HOUR, floor_instant, utc
-from gridsentry.schemas import READINGS, Table
+from gridsentry.schemas import ALERTS, BATCH_RECEIPTS, READINGS, REJECTED_LINES, Table
 from gridsentry.sources.store import Part, Snapshot, Store
 
 KEEP_READINGS = 90 * DAY
 CHUNKS_CLOSE_AFTER = 3 * HOUR
 SMALL_FILE_BYTES = 16 * 2**20
 
+# The tables to which every ingest adds a few more files.
+APPENDED_TABLES = (READINGS, ALERTS, REJECTED_LINES, BATCH_RECEIPTS)
+
 EXPIRED_BEFORE = "readings_expired_before"
 
 

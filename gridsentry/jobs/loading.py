@@ -86,4 +86,4 @@ def _insert_new_sensors(change: Change, sensors: DataFrame) -> None:
     def keep_registered(registered: DataFrame, offered: DataFrame) -> DataFrame:
         return registered.unionByName(offered.join(registered, "sensor_id", "anti"))
 
-    change.merge(SENSORS, SENSORS.conform(sensors), keep_registered)
+    change.merge(SENSORS, sensors, keep_registered)

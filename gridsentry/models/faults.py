@@ -51,7 +51,7 @@ def describe_periods(inspections: DataFrame, readings: DataFrame) -> DataFrame:
         "inspection_id",
         "sensor_id",
         F.stack(F.lit(len(spans)), *cells).alias("role", "starts_at", "ends_at"),
-    ).where("starts_at < ends_at")
+    )
     values = readings.withColumns({metric: thousandths(metric) for metric in METRICS})
     summed = period_sums(values, periods, "sensor_id", moments.moment_terms(METRICS))
 

@@ -48,7 +48,7 @@ def answer_requests(
     oldest = F.timestamp_micros(F.lit(micros(now) - longest * micros(MINUTE)))
 
     question = ["sensor_id", "lookback_mins"]
-    questions = requests.select(*question).distinct().withColumn("age", F.col("lookback_mins") - 1)
+    questions = requests.selectExpr(*question, "lookback_mins - 1L AS age").distinct()
     readings_by_age = totals(readings.where(F.col("time") > oldest), "sensor_id", _age("time", now))
     alerts_by_age = (
         alerts.where(F.col("detected_at") > oldest)

@@ -27,10 +27,7 @@ INSERTED = "inserted"
 
 
 def check_lines(lines: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add to each feed line its typed values, and the ``reason`` if it cannot be stored.
-
-    Only lines with a reason keep their ``payload``; the others are fully described without it.
-    """
+    """Add to each feed line its typed values, and the ``reason`` if it cannot be stored."""
     fields = ["time", "sensor_id", *MEASUREMENTS]
     raw = {name: f"_record.{name}" for name in fields}
     typed = {
@@ -49,11 +46,8 @@ def check_lines(lines: DataFrame, sensors: DataFrame) -> DataFrame:
         }
     )
     parsed = lines.withColumn("_record", records.parse_object(F.col("payload"), fields))
-    return (
-        _flag_known(parsed.withColumns(typed), sensors, "sensor_id", "_is_registered")
-        .select(*lines.columns, *fields, reason.alias("reason"))
-        .withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-    )
+    flagged = _flag_known(parsed.withColumns(typed), sensors, "sensor_id", "_is_registered")
+    return flagged.select(*lines.columns, *fields, reason.alias("reason"))
 
 
 def batch_tallies(checked: DataFrame) -> DataFrame:
@@ -106,7 +100,7 @@ def check_alert_imports(imports: DataFrame, alerts: DataFrame, sensors: DataFram
     checked = _flag_known(imports, sensors, "sensor_id", "_is_registered")
     checked = _flag_known(checked, alerts, "alert_id", "_is_logged").withColumn("reason", fault)
     firsts = _first_of_each(checked.where(F.isnull("reason")), "alert_id", "import_id")
-    repeated = F.when(F.col("import_id") > F.col("_first"), "id_repeated")
+    repeated = F.when(F.col("import_id") > F.col("_first"), "id_taken")
     return checked.join(firsts, "alert_id", "left").select(
         *imports.columns, F.coalesce("reason", repeated).alias("reason")
     )

@@ -125,7 +125,7 @@ def _sums_in_groups(
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_groups(batches, groups):
             asks = table[FLOOR].is_valid().to_numpy()
-            sums = _sums_above_floor(
+            sums = sums_above_floor(
                 starts_of_runs(table, groups),
                 starts_of_runs(table, [ARRIVAL]),
                 table[AT].to_numpy(),
@@ -147,7 +147,7 @@ def _sums_in_groups(
     return ordered.mapInArrow(add_up, ordered.schema)
 
 
-def _sums_above_floor(
+def sums_above_floor(
     new_group: np.ndarray,
     new_arrival: np.ndarray,
     times: np.ndarray,
@@ -177,7 +177,7 @@ def _sums_above_floor(
     sums = np.zeros((len(low), terms.shape[1]), dtype=np.int64)
     running = np.zeros((len(times) + 1, terms.shape[1]), dtype=np.int64)
     order = np.arange(len(times))
-    for bit in reversed(range(int(ranks.max()).bit_length())):
+    for bit in reversed(range(int(wanted.max(initial=ranks.max())).bit_length())):
         is_one = (ranks[order] >> bit & 1).astype(bool)
         zeros, ones = order[~is_one], order[is_one]
         ones_before = np.concatenate(([0], np.cumsum(is_one)))

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from gridsentry.functions.times import in_range
 from gridsentry.schemas import Table
-from gridsentry.session import apply_defaults, cached
+from gridsentry.session import apply_defaults
 from gridsentry.sources.files import Folder, OwnFolder, scratch_folder
 
 MANIFESTS = "_manifests"
@@ -158,14 +158,19 @@ class Change(Snapshot):
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> set[Part]:
-        """Rewrite the chunks that ``rows`` fall into as ``combine(stored rows, rows)``."""
-        if not self.chunks(table):
-            return self.replace(table, rows)
-        with cached(rows):
-            touched = table.chunks_of(rows)
-            if not touched:
-                return set()
-            return self.replace(table, combine(self.read_chunks(table, touched), rows), touched)
+        """Add ``rows``; where a chunk holds rows already, it becomes ``combine(stored, new)``.
+
+        Returns the parts that now make up the chunks which ``rows`` fell into.
+        """
+        occupied = set(self.chunks(table))
+        incoming = self.append(table, rows)
+        touched = {part.chunk for part in incoming}
+        self._rewritten.append((table, touched))
+        if meeting := self.parts_in(table, touched & occupied):
+            stored = self.read_parts(table, meeting - incoming)
+            new = self.read_parts(table, meeting & incoming)
+            self.replace(table, combine(stored, new), touched & occupied)
+        return self.parts_in(table, touched)
 
     def upsert(self, table: Table, rows: DataFrame) -> set[Part]:
         """Insert rows, replacing the stored rows that have the same key."""
@@ -173,7 +178,7 @@ class Change(Snapshot):
         def overlay(stored: DataFrame, new: DataFrame) -> DataFrame:
             return stored.join(new, list(table.key), "anti").unionByName(new)
 
-        return self.merge(table, table.conform(rows), overlay)
+        return self.merge(table, rows, overlay)
 
     def drop(self, parts: Iterable[Part]) -> None:
         """Take parts out of their tables without reading them."""

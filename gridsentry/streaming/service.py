@@ -11,9 +11,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridsentry.functions.times import HOUR, MINUTE, SECOND, floor_instant, utc, wall_clock
 from gridsentry.jobs import refresh
-from gridsentry.jobs.lifecycle import compact, expire_readings
+from gridsentry.jobs.lifecycle import APPENDED_TABLES, compact, expire_readings
 from gridsentry.operators.anomaly import STANDARD, Detector
-from gridsentry.schemas import ALERTS, READINGS, REJECTED_LINES
 from gridsentry.sources.store import ConcurrentChange, Store
 from gridsentry.streaming.ingest import follow_feed
 from gridsentry.streaming.runner import READER_GRACE
@@ -81,7 +80,7 @@ def run_upkeep(store: Store, now: datetime) -> None:
         refresh.upsert_kpis(store, refresh.last_completed_hour(previous)[0], now)
         expire_readings(store, now)
     if is_due(COMPACT_EVERY):
-        for table in (READINGS, ALERTS, REJECTED_LINES):
+        for table in APPENDED_TABLES:
             compact(store, table)
     with store.change() as change:
         change.marks[LAST_UPKEEP] = now.isoformat()
