@@ -5,6 +5,7 @@ its sum of squares ``Q``. ``Q`` outgrows 64 bits, and wide decimals are slow to
 kept as two integers: millions and remainder. That holds about 10^13 mains readings per set.
 
 Every function takes the name of a value column and reads the sums of :func:`moment_terms`.
+Floating point answers wherever its error cannot matter, and wide decimals settle the rest.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 COUNT = "window_count"
 
-# Floating point decides a comparison only if the two sides differ by more than this share.
-DOUBT = 1e-12
+# A generous bound on the relative error of a few floating-point operations.
+_DOUBT = 1e-12
 
 
 def moment_names(value: str) -> list[str]:
@@ -55,42 +56,52 @@ def mean(value: str) -> Column:
 
 def stddev(value: str) -> Column:
     """The unrounded sample deviation: null below two values, exactly 0 for equal values."""
-    quick = _quick_spread(value, slack=0)
-    digits_survive = f"{_quick_spread(value, slack=1e-6)} > 0"
-    spread = f"if({digits_survive}, {quick}, double({_co_spread(value, value)}))"
+    digits_survive = f"{_quick_spread(value, -1e-6)} > 0"
+    spread = f"if({digits_survive}, {_quick_spread(value)}, double({_co_spread(value, value)}))"
     return F.expr(f"sqrt(try_divide({spread}, double({COUNT}) * ({COUNT} - 1))) / 1000")
 
 
+def rounded_mean(value: str) -> Column:
+    """The mean, rounded half away from zero to whole thousandths."""
+    return F.expr(f"({value}_sum + bigint(sign({value}_sum)) * ({COUNT} div 2)) div {COUNT}")
+
+
 def rounded_stddev(value: str) -> Column:
     """The sample deviation of two or more values, rounded half up to whole thousandths.
 
-    ``round(s)`` equals ``(isqrt(floor(4 s^2)) + 1) div 2``, which needs only integers.
+    On integers, ``round(s)`` is ``(isqrt(floor(4 s^2)) + 1) div 2``.
     """
-    square = f"(({_co_spread(value, value)} * 4) div ({_wide(COUNT)} * ({COUNT} - 1)))"
-    nearest = f"bigint(rint(sqrt({square})))"
-    return F.expr(f"({nearest} - int({nearest} * {nearest} > {square}) + 1) div 2")
+    low, high = (
+        f"floor(sqrt({_quick_spread(value, error)} / {COUNT} / ({COUNT} - 1)) + 0.5)"
+        for error in (-_DOUBT, _DOUBT)
+    )
+    square = f"({_co_spread(value, value)} * 4) div ({_wide(COUNT)} * ({COUNT} - 1))"
+    nearest = "bigint(rint(sqrt(x)))"
+    exact = f"transform(array({square}), x -> ({nearest} + int({nearest} * {nearest} <= x)) div 2)"
+    return F.expr(f"if({low} = {high}, {low}, {exact}[0])")
+
+
+def varies(value: str) -> Column:
+    """Whether the values are not all equal."""
+    return F.expr(f"{_quick_spread(value, -_DOUBT)} > 0 OR {_co_spread(value, value)} > 0")
 
 
 def may_exceed(value: str, sigmas: float) -> Column:
     """A cheap screen that is true wherever :func:`exceeds` is, and seldom elsewhere."""
-    gap = f"(double({COUNT}) * {value} - {value}_sum)"
-    return F.expr(f"{gap} * {gap} > {float(sigmas) ** 2}D * {_quick_spread(value, DOUBT)}")
+    return F.expr(f"{_quick_distance(value)} > {sigmas**2}D * {_quick_spread(value, -_DOUBT)}")
 
 
 def exceeds(value: str, sigmas: float) -> Column:
     """Whether the row's ``value`` lies strictly more than ``sigmas`` deviations from the mean.
 
-    That is ``(n - 1)(nx - S)^2 > k^2 n (nQ - S^2)``. Floating point settles the clear cases.
-    Near the limit the test runs on integers, arranged to keep the terms small.
+    That is ``(n - 1)(nx - S)^2 > k^2 n (nQ - S^2)``, arranged to keep the exact terms small.
     """
     limit = Fraction(str(sigmas)) ** 2
-    gap, spread = f"({_wide(COUNT)} * {value} - {value}_sum)", _co_spread(value, value)
-    ratio = (
-        f"try_divide(pow({gap}, 2) * ({COUNT} - 1), {float(limit)}D * {COUNT} * double({spread}))"
-    )
+    clearly = f"{_quick_distance(value)} > {sigmas**2}D * {_quick_spread(value, _DOUBT)}"
+    gap = f"({_wide(COUNT)} * {value} - {value}_sum)"
     square = f"({gap} * {gap} * {limit.denominator})"
-    exact = f"({square} - {spread} * {limit.numerator}) * {COUNT} > {square}"
-    return F.expr(f"if(abs({ratio} - 1) <= {DOUBT}D, {exact}, nvl({ratio}, 0) > 1)")
+    exactly = f"({square} - {_co_spread(value, value)} * {limit.numerator}) * {COUNT} > {square}"
+    return F.when(may_exceed(value, sigmas), F.expr(f"{clearly} OR {exactly}")).otherwise(False)
 
 
 def _product_names(left: str, right: str) -> tuple[str, str]:
@@ -107,8 +118,13 @@ def _co_spread(left: str, right: str) -> str:
     return f"({products} * {COUNT} - {_wide(f'{left}_sum')} * {right}_sum)"
 
 
-def _quick_spread(value: str, slack: float) -> str:
-    """``(1 - slack) nQ - S^2`` in floating point."""
+def _quick_spread(value: str, error: float = 0) -> str:
+    """``nQ - S^2`` in floating point, as it would be if ``Q`` had the given relative error."""
     millions, remainder = _product_names(value, value)
-    squares = f"({millions} * 1e6 + {remainder}) * {COUNT} * {1.0 - slack}D"
-    return f"({squares} - double({value}_sum) * {value}_sum)"
+    squares = f"({millions} * 1e6 + {remainder}) * {COUNT} * {1 + error}D"
+    return f"greatest({squares} - double({value}_sum) * {value}_sum, 0)"
+
+
+def _quick_distance(value: str) -> str:
+    """``(nx - S)^2 (n - 1) / n`` in floating point."""
+    return f"pow(double({COUNT}) * {value} - {value}_sum, 2) * (1 - 1 / {COUNT})"

@@ -66,7 +66,7 @@ def as_instant(field: str) -> Column:
     """The ISO-8601 instant in a marked field, in UTC unless it has an offset; else null."""
     text = as_string(field)
     local = F.regexp_extract(text, rf"^({_LOCAL_TIME})(?:Z|{_OFFSET})?\z", 1)
-    offset = F.regexp_extract(text, rf"{_OFFSET}\z", 0).try_cast("interval hour to minute")
+    offset = F.regexp_substr(text, F.lit(rf"{_OFFSET}\z")).cast("interval hour to minute")
     offset_micros = F.coalesce(offset.cast("long"), F.lit(0)) * 60_000_000
     as_if_utc = F.concat(local, F.lit("Z")).try_cast("timestamp")
     return F.timestamp_micros(F.unix_micros(as_if_utc) - offset_micros)

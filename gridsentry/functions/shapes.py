@@ -20,7 +20,9 @@ def first_that_applies(conditions: Mapping[str, Column]) -> Column:
     return F.coalesce(*(F.when(condition, label) for label, condition in conditions.items()))
 
 
-def row_per_metric(metrics: Iterable[str], columns: Callable[[str], Mapping[str, Column]]) -> Column:
+def row_per_metric(
+    metrics: Iterable[str], columns: Callable[[str], Mapping[str, Column]]
+) -> Column:
     """Generate one row for each metric, with its name as ``metric`` and its own ``columns``."""
     rows = (
         F.struct(

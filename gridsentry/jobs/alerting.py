@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.functions.times import SECOND, shifted
-from gridsentry.operators.anomaly import STANDARD, Detector, arrival_alerts
+from gridsentry.functions.times import SECOND, micros
+from gridsentry.operators import anomaly
+from gridsentry.operators.anomaly import STANDARD, Detector
 from gridsentry.operators.validation import check_alert_imports
-from gridsentry.schemas import ALERTS, METRICS, READINGS, REJECTED_ALERTS, SENSORS
+from gridsentry.schemas import ALERTS, READINGS, REJECTED_ALERTS, SENSORS
 from gridsentry.session import cached
 from gridsentry.sources.store import Change, Store
 
@@ -23,8 +26,8 @@ _ROOM_FOR_ONE_WRITE = 2**54
 
 def store_and_score(change: Change, readings: DataFrame, detector: Detector = STANDARD) -> None:
     """Append whole batches of readings, and the alerts they raise against what is stored."""
-    with cached(_history_for(change, readings, detector)) as history:
-        log_alerts(change, arrival_alerts(readings, history, detector))
+    with _history_for(change, readings, detector) as history:
+        log_alerts(change, anomaly.arrival_alerts(readings, history, detector))
     change.append(READINGS, readings)
 
 
@@ -81,18 +84,18 @@ def _by_range(ids: list[int]) -> dict[int, int]:
     return {alert_id >> _RANGE_BITS: alert_id for alert_id in sorted(ids)}
 
 
-def _history_for(change: Change, readings: DataFrame, detector: Detector) -> DataFrame:
-    """The stored readings that the new ones can see. Older chunks are not opened."""
-    floors = readings.groupBy("sensor_id").agg(
-        shifted(F.min("time"), -detector.lookback).alias("floor")
-    )
-    chunks = change.chunks(READINGS)
-    oldest = floors.agg(F.min(F.unix_seconds("floor"))).first()[0] if chunks else None
-    length = READINGS.chunk // SECOND
-    needed = [] if oldest is None else [chunk for chunk in chunks if chunk + length > oldest]
-    return (
-        change.read_chunks(READINGS, needed)
-        .join(floors, "sensor_id")
-        .where("time > floor")
-        .select("sensor_id", "time", *METRICS)
-    )
+@contextmanager
+def _history_for(
+    change: Change, readings: DataFrame, detector: Detector
+) -> Iterator[DataFrame | None]:
+    """What the new readings can see of the stored ones. Older chunks are not opened."""
+    chunks, length = change.chunks(READINGS), READINGS.chunk // SECOND
+    if not chunks:
+        yield None
+        return
+    with cached(anomaly.lookback_starts(readings, detector)) as starts:
+        oldest = starts.agg(F.floor(F.min("first") / micros(SECOND))).first()[0]
+        needed = [chunk for chunk in chunks if oldest is not None and chunk + length > oldest]
+        stored = change.read_chunks(READINGS, needed)
+        with cached(anomaly.condensed_history(stored, starts, detector)) as history:
+            yield history

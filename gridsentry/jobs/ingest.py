@@ -10,7 +10,7 @@ from gridsentry.operators.anomaly import Detector
 from gridsentry.operators.running import Total, running_totals
 from gridsentry.operators.validation import batch_tallies, check_lines
 from gridsentry.schemas import BATCH_RECEIPTS, READINGS, REJECTED_LINES, SENSORS
-from gridsentry.session import cached
+from gridsentry.session import cached, on_all_cores
 from gridsentry.sources.store import Change, Store
 
 LINES_TAKEN = "lines_taken"
@@ -18,7 +18,11 @@ BATCH_REFUSED = "batch_refused"
 
 
 def ingest(
-    store: Store, lines: DataFrame, *, detector: Detector | None = None, all_or_nothing: bool = False
+    store: Store,
+    lines: DataFrame,
+    *,
+    detector: Detector | None = None,
+    all_or_nothing: bool = False,
 ) -> int:
     """Take in whole batches of feed lines, and return the number of readings stored.
 
@@ -27,8 +31,9 @@ def ingest(
     each batch are published together, and a batch that has a receipt is never taken again.
     """
     with store.change() as change:
-        waiting = lines.join(change.read(BATCH_RECEIPTS), "batch_id", "anti")
-        with cached(check_lines(waiting, change.read(SENSORS))) as checked:
+        waiting = on_all_cores(lines).join(change.read(BATCH_RECEIPTS), "batch_id", "anti")
+        checked = check_lines(waiting, change.read(SENSORS), keep_payloads=all_or_nothing)
+        with cached(checked):
             receipts = _write_receipts(change, checked, all_or_nothing)
             judged = _refuse_whole_batches(checked, receipts) if all_or_nothing else checked
             store_checked_lines(change, judged, detector)

@@ -21,6 +21,7 @@ from gridsentry.schemas import (
 )
 from gridsentry.session import cached
 from gridsentry.sources.exports import Export, Tables
+from gridsentry.sources.files import scratch_table
 from gridsentry.sources.store import Change, Store
 
 HISTORY_LOADED = "history_loaded"
@@ -43,9 +44,11 @@ def load_history(store: Store, sensors: DataFrame, readings: DataFrame) -> None:
         if change.marks.get(HISTORY_LOADED):
             return
         _insert_new_sensors(change, sensors)
-        registry = change.read(SENSORS)
-        change.append(READINGS, readings.join(registry, "sensor_id", "semi"))
-        strays = readings.join(registry, "sensor_id", "anti")
+        # The unregistered ids are usually few enough to broadcast, even where the registry is not.
+        senders = readings.select("sensor_id").distinct()
+        unregistered = scratch_table(senders.join(change.read(SENSORS), "sensor_id", "anti"))
+        change.append(READINGS, readings.join(unregistered, "sensor_id", "anti"))
+        strays = readings.join(unregistered, "sensor_id", "semi")
         change.append(REJECTED_READINGS, strays.withColumn("reason", F.lit(UNKNOWN_SENSOR)))
         change.marks[HISTORY_LOADED] = True
 

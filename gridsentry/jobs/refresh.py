@@ -104,7 +104,9 @@ def refresh_sketches(
         change.upsert(REPORTING_SKETCHES, hourly_sensor_sketches(readings))
 
 
-def repair_hourly(store: Store, received_after: datetime, source: Tables | None = None) -> DataFrame:
+def repair_hourly(
+    store: Store, received_after: datetime, source: Tables | None = None
+) -> DataFrame:
     """Recompute the sensor-hours that got readings after an instant, however old the hours are.
 
     Returns the changed rows, each with its ``previous_count`` and ``change_type``.

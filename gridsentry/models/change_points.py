@@ -1,4 +1,4 @@
-"""Lasting shifts in a sensor's voltage level, found by binary segmentation of its hourly medians."""
+"""Lasting shifts in a sensor's voltage, found by binary segmentation of its hourly medians."""
 
 from __future__ import annotations
 

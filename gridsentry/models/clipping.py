@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from gridsentry.functions import moments
 from gridsentry.functions.exact import thousandths
 from gridsentry.functions.shapes import row_per_metric
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.slices import Slices
 from gridsentry.schemas import METRICS
 from gridsentry.session import checkpointed
@@ -40,26 +41,26 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     """
     if sigmas < 1:
         raise ValueError("a limit below one deviation could remove every value")
-    busy = Slices.plan(readings, ["sensor_id"], "time")
+    by_size = Slices.plan(readings, ["sensor_id"], "time")
     quiet = (
-        busy.whole_groups(readings)
+        by_size.quiet_rows(readings)
         .groupBy("sensor_id")
         .agg(*(F.collect_list(thousandths(metric)).alias(metric) for metric in METRICS))
         .select("sensor_id", row_per_metric(METRICS, lambda metric: {"values": F.col(metric)}))
     )
     baselines = _clip_in_tasks(quiet, F.expr("array(1L)"), sigmas)
-    if not busy.has_cuts:
+    if not by_size.has_cuts:
         return baselines
 
     counted = checkpointed(
-        busy.cut_groups(readings)
+        by_size.busy_rows(readings)
         .select("sensor_id", row_per_metric(METRICS, lambda metric: {"value": thousandths(metric)}))
         .groupBy(*_KEYS, "value")
         .agg(F.count("*").alias("copies"))
     )
     varied = Slices.plan(counted, _KEYS, "value")
     histograms = (
-        varied.whole_groups(counted)
+        varied.quiet_rows(counted)
         .groupBy(*_KEYS)
         .agg(F.collect_list(F.struct("value", "copies")).alias("bars"))
         .withColumn("values", F.col("bars.value"))
@@ -67,7 +68,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     baselines = baselines.unionByName(_clip_in_tasks(histograms, F.col("bars.copies"), sigmas))
     if not varied.has_cuts:
         return baselines
-    return baselines.unionByName(_clip_by_aggregation(varied.cut_groups(counted), sigmas))
+    return baselines.unionByName(_clip_by_aggregation(varied.busy_rows(counted), sigmas))
 
 
 def _clip_in_tasks(groups: DataFrame, copies: Column, sigmas: float) -> DataFrame:
@@ -107,11 +108,10 @@ def _clip_by_aggregation(counted: DataFrame, sigmas: float) -> DataFrame:
         sums = kept.groupBy(*_KEYS).agg(
             *(F.sum(term * F.col("copies")).alias(name) for name, term in terms.items())
         )
-        verdicts = checkpointed(
-            kept.join(sums, _KEYS).groupBy(*sums.columns).agg(F.bool_or(is_outlier).alias("goes_on"))
-        )
+        judged = look_up(kept, sums, _KEYS).groupBy(*sums.columns)
+        verdicts = checkpointed(judged.agg(F.bool_or(is_outlier).alias("goes_on")))
         settled.append(verdicts.where("NOT goes_on").withColumn("rounds", F.lit(len(settled))))
-        survivors = kept.join(verdicts.where("goes_on"), _KEYS).where(~is_outlier)
+        survivors = look_up(kept, verdicts.where("goes_on"), _KEYS).where(~is_outlier)
         kept = checkpointed(survivors.select(*counted.columns))
     sizes = counted.groupBy(*_KEYS).agg(F.sum("copies").alias("size"))
     return (

@@ -12,6 +12,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.quantiles import hourly_voltage_levels
 from gridsentry.operators.rollups import with_zone
 
@@ -46,11 +47,9 @@ def correlated_sensors(
         return pairs[pairs["one"] < pairs["other"]] if left_block == right_block else pairs
 
     blocks = sensors.groupBy("grid_zone").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
-    series = (
-        with_zone(hourly_voltage_levels(readings), sensors)
-        .where(F.size("hours") >= min_shared_hours)
-        .join(blocks, "grid_zone")
-        .withColumn("block", F.pmod(F.xxhash64("sensor_id"), "blocks"))
+    levels = hourly_voltage_levels(readings).where(F.size("hours") >= min_shared_hours)
+    series = look_up(with_zone(levels, sensors), blocks, ["grid_zone"]).withColumn(
+        "block", F.pmod(F.xxhash64("sensor_id"), "blocks")
     )
     left = _meeting_others(series, low="block", high="explode(sequence(block, blocks - 1))")
     right = _meeting_others(series, low="explode(sequence(0, block))", high="block")

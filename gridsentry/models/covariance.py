@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from gridsentry.functions import moments
 from gridsentry.functions.exact import thousandths
 from gridsentry.schemas import METRICS
+from gridsentry.sources.files import scratch_table
 
 # The 99.9th percentile of the chi-squared distribution with three degrees of freedom.
 OUTLIER_DISTANCE_SQ = 16.27
@@ -91,7 +92,7 @@ def joint_outliers(
         + 2 * ((vt * ct - vc) * v * c + (vc * ct - vt) * v * t + (vc * vt - ct) * c * t)
     ) / determinant"""
     return (
-        readings.join(shapes, "sensor_id")
+        readings.join(scratch_table(shapes), "sensor_id")
         .withColumns(scores)
         .select("sensor_id", "time", *METRICS, F.expr(distance).alias("distance_sq"))
         .where(F.col("distance_sq") > limit)

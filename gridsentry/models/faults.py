@@ -18,6 +18,7 @@ from gridsentry.functions import moments
 from gridsentry.functions.exact import thousandths
 from gridsentry.functions.nominal import NOMINAL_VOLTS
 from gridsentry.functions.times import DAY, HOUR, shifted
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.running import period_sums
 from gridsentry.schemas import METRICS
 from gridsentry.session import checkpointed
@@ -65,7 +66,8 @@ def describe_periods(inspections: DataFrame, readings: DataFrame) -> DataFrame:
         figures.append(F.max(F.when(is_own, mean)).alias(metric))
         figures.append(F.avg(F.when(is_flank, mean)).alias(f"flank_{metric}"))
         figures.append(F.median(F.when(is_usual, mean)).alias(f"usual_{metric}"))
-    return inspections.join(summed.groupBy("inspection_id").agg(*figures), "inspection_id").selectExpr(
+    described = summed.groupBy("inspection_id").agg(*figures)
+    return inspections.join(described, "inspection_id").selectExpr(
         *inspections.columns,
         "reading_count",
         *(f"{formula} AS {name}" for name, formula in _FEATURES.items()),
@@ -96,7 +98,7 @@ def _fit_forest(training: DataFrame, trees: int) -> PipelineModel:
     # The forest draws its samples by position, so a fixed layout gives a repeatable model.
     tasks = training.sparkSession.sparkContext.defaultParallelism
     examples = (
-        labels.transform(training.join(weights, "finding"))
+        labels.transform(look_up(training, weights, ["finding"]))
         .repartition(tasks, "inspection_id")
         .sortWithinPartitions("inspection_id")
     )

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.functions.nominal import NOMINAL_RANGES
-from gridsentry.session import checkpointed
+from gridsentry.sources.files import scratch_table
 
 # The fleet's line weighs as much as this many of a sensor's own readings...
 PRIOR_READINGS = 2
@@ -21,7 +21,7 @@ PRIOR_SPREAD = 1.0
 
 def impute_power_factor(training: DataFrame, readings: DataFrame) -> DataFrame:
     """Add ``estimated_power_factor`` to ``readings``, and ``filled_power_factor`` without nulls."""
-    evidence = checkpointed(
+    evidence = scratch_table(
         training.selectExpr("sensor_id", "double(current) AS x", "double(power_factor) AS y")
         .groupBy("sensor_id")
         .agg(
@@ -44,7 +44,9 @@ def impute_power_factor(training: DataFrame, readings: DataFrame) -> DataFrame:
     own_level = F.col("mean_y") - slope * _relative_load("mean_x")
     trust = F.col("reports") / (F.col("reports") + PRIOR_READINGS)
     level = fleet_level + trust * (own_level - fleet_level)
-    lines = evidence.select("sensor_id", "usual_current", level.alias("level"), slope.alias("slope"))
+    lines = evidence.select(
+        "sensor_id", "usual_current", level.alias("level"), slope.alias("slope")
+    )
 
     on_line = F.col("level") + F.col("slope") * _relative_load("current")
     estimate = F.least(F.greatest(on_line, F.lit(0.0)), F.lit(1.0))

@@ -19,11 +19,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.functions import moments
-from gridsentry.functions.exact import exact_ratio, from_thousandths, thousandths
+from gridsentry.functions.exact import from_thousandths, thousandths
 from gridsentry.functions.moments import COUNT, moment_names, moment_terms
 from gridsentry.functions.shapes import any_of, row_per_metric
 from gridsentry.functions.times import HOUR, micros
-from gridsentry.operators.running import open_sums, trailing_sums
+from gridsentry.operators.joins import look_up
+from gridsentry.operators.running import open_sums, slices_for_sums, trailing_sums
 from gridsentry.operators.slices import Slices
 from gridsentry.operators.visibility import ARRIVAL, AT, FLOOR, visible_sums
 from gridsentry.schemas import ALERT_NUMBER, CRITICAL, METRICS, WARNING
@@ -63,22 +64,22 @@ class Detector:
 STANDARD = Detector()
 
 
-def time_slices(readings: DataFrame) -> Slices:
-    """Where to cut the busy sensors. Several baselines of the same readings can share this."""
-    return Slices.plan(_points(readings), ["sensor_id"], AT)
+def time_slices(readings: DataFrame, *lookbacks: timedelta) -> Slices:
+    """Where to cut the busy sensors, for baselines with any of the given lookbacks."""
+    return slices_for_sums(_points(readings), ["sensor_id"], AT, list(map(micros, lookbacks)))
 
 
 def trailing_baselines(
     readings: DataFrame, detector: Detector = STANDARD, slices: Slices | None = None
 ) -> DataFrame:
     """Compare a reading at ``t`` with its sensor's readings in ``(t - lookback, t]``."""
-    slices = slices or time_slices(readings)
+    slices = slices or time_slices(readings, detector.lookback)
     return trailing_sums(_points(readings), slices, micros(detector.lookback), detector.terms)
 
 
 def open_baselines(readings: DataFrame, detector: Detector = STANDARD) -> DataFrame:
     """Compare a reading at ``t`` with all its sensor's readings after ``t - lookback``."""
-    slices = time_slices(readings)
+    slices = time_slices(readings, detector.lookback)
     return open_sums(_points(readings), slices, micros(detector.lookback), detector.terms)
 
 
@@ -90,16 +91,44 @@ def arrival_baselines(
 ) -> DataFrame:
     """Compare a reading with those after ``t - lookback`` in its own and earlier batches.
 
-    Rows of ``history`` were stored before all of ``readings``; they count but are not scored.
+    ``history`` is the :func:`condensed_history` of what was stored before all of ``readings``.
     The ``carry`` columns of the readings are passed through.
     """
-    floor = F.unix_micros("time") - micros(detector.lookback)
+    floor, terms = F.unix_micros("time") - micros(detector.lookback), detector.terms
     points = _points(readings, F.col("batch_id").alias(ARRIVAL), floor.alias(FLOOR), *carry)
+    stored = {name: f"_stored_{name}" for name in terms}
     if history is not None:
-        stored = _points(history, F.lit(_BEFORE_ALL_BATCHES).alias(ARRIVAL))
-        points = points.unionByName(stored, allowMissingColumns=True)
-    summed = visible_sums(points, ["sensor_id"], detector.terms)
-    return summed.withColumnRenamed(ARRIVAL, "batch_id").drop(FLOOR)
+        earlier = history.withColumnsRenamed(stored).withColumn(ARRIVAL, F.lit(_BEFORE_ALL_BATCHES))
+        points = points.unionByName(earlier, allowMissingColumns=True)
+        terms = {name: F.coalesce(stored[name], term) for name, term in terms.items()}
+    summed = visible_sums(points, ["sensor_id"], terms)
+    return summed.withColumnRenamed(ARRIVAL, "batch_id").drop(FLOOR, *stored.values())
+
+
+def lookback_starts(readings: DataFrame, detector: Detector = STANDARD) -> DataFrame:
+    """Per sensor and hour, the ``first`` and ``last`` microsecond at which a lookback starts."""
+    start = F.unix_micros("time") - micros(detector.lookback)
+    per_hour = readings.groupBy("sensor_id", _hour_of(start))
+    return per_hour.agg(F.min(start).alias("first"), F.max(start).alias("last"))
+
+
+def condensed_history(
+    stored: DataFrame, starts: DataFrame, detector: Detector = STANDARD
+) -> DataFrame:
+    """The sums of stored readings, only as finely divided as the :func:`lookback_starts` need.
+
+    Readings that no start separates are seen by exactly the same new readings, so they are added
+    up on the map side. For a punctual batch that leaves a few rows per sensor to shuffle.
+    """
+    clamped = F.expr(f"nvl2(first, least(greatest({AT}, first), last + 1), hour) AS {AT}")
+    earliest = starts.groupBy("sensor_id").agg(F.min("first").alias("earliest"))
+    points = _points(stored, _hour_of(F.unix_micros("time")))
+    sums = (
+        look_up(points, starts, ["sensor_id", "hour"], "left")
+        .groupBy("sensor_id", clamped)
+        .agg(*(F.sum(term).alias(name) for name, term in detector.terms.items()))
+    )
+    return look_up(sums, earliest, ["sensor_id"]).where(f"{AT} > earliest").drop("earliest")
 
 
 def baseline_statistics(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:
@@ -127,13 +156,14 @@ def outliers(baselines: DataFrame, metrics: Sequence[str], limits: Sequence[floa
     highest = F.coalesce(
         *(F.when(moments.exceeds("value", limit), limit) for limit in sorted(limits, reverse=True))
     )
-    gated = F.when(moments.co_spread(GATE_METRIC, GATE_METRIC) > 0, highest)
+    gated = F.when(moments.varies(GATE_METRIC), highest)
     consumed = [name for metric in METRICS for name in (metric, *moment_names(metric))]
     return (
         baselines.where(any_of(screens.values()))
         .select("*", F.timestamp_micros(AT).alias("time"), row_per_metric(metrics, as_value))
         .where("_is_suspect")
-        # A plain filter would be merged into the screen, and its arithmetic done twice.
+        # Filtering on the expression itself would make Spark merge it into the screen, whose
+        # generated loop would then grow too large for the JVM to compile.
         .withColumn("_passed", F.array_compact(F.array(gated)))
         .withColumn("sigmas", F.explode_outer("_passed"))
         .where("sigmas IS NOT NULL")
@@ -145,17 +175,15 @@ def raise_alerts(baselines: DataFrame, detector: Detector = STANDARD) -> DataFra
     """The alerts that the readings raise, with the baseline each was judged against."""
     limits = [detector.warning_sigmas, detector.critical_sigmas]
     is_critical = F.col("sigmas") == detector.critical_sigmas
-    total = from_thousandths(F.col("value_sum"))
+    numbers = {
+        "value": F.col("value"),
+        "mean_1h": moments.rounded_mean("value"),
+        "stddev_1h": moments.rounded_stddev("value"),
+    }
     return (
         outliers(baselines, detector.metrics, limits)
-        .withColumns(
-            {
-                "value": from_thousandths(F.col("value")).cast(ALERT_NUMBER),
-                "mean_1h": exact_ratio(total, F.col(COUNT), ALERT_NUMBER),
-                "stddev_1h": from_thousandths(moments.rounded_stddev("value")).cast(ALERT_NUMBER),
-                "severity": F.when(is_critical, CRITICAL).otherwise(WARNING),
-            }
-        )
+        .withColumns({name: from_thousandths(n).cast(ALERT_NUMBER) for name, n in numbers.items()})
+        .withColumn("severity", F.when(is_critical, CRITICAL).otherwise(WARNING))
         .drop(COUNT, "sigmas", *moment_names("value"))
     )
 
@@ -188,3 +216,7 @@ def _points(readings: DataFrame, *more: Column | str) -> DataFrame:
         *(thousandths(metric).alias(metric) for metric in METRICS),
         *more,
     )
+
+
+def _hour_of(microsecond: Column) -> Column:
+    return (microsecond - F.pmod(microsecond, F.lit(micros(HOUR)))).alias("hour")

@@ -14,14 +14,25 @@ from gridsentry.functions.times import DAY, HOUR, bucket_of, elapsed, micros, sh
 from gridsentry.operators.quantiles import values_at
 from gridsentry.operators.rollups import bucket
 from gridsentry.schemas import MEASUREMENTS, READINGS, Table
+from gridsentry.sources.files import scratch_table
 
 
 def duplicate_readings(readings: DataFrame) -> DataFrame:
-    """Readings that are stored more than once, whichever batches brought them."""
+    """Readings that are stored more than once, whichever batches brought them.
+
+    A first pass shuffles only fingerprints, to find those that several rows share. If they are few
+    enough to broadcast, Spark applies them in the scan and hardly anything else is shuffled. If
+    not, it applies them after copies have been combined on the map side.
+    """
+    values = ["time", "sensor_id", *MEASUREMENTS]
+    marked = readings.withColumn("fingerprint", F.xxhash64(*values))
+    shared = scratch_table(marked.groupBy("fingerprint").count().where("count > 1").drop("count"))
+    per_batch = marked.groupBy("fingerprint", *values, "batch_id", "received_at").count()
     return (
-        readings.groupBy("time", "sensor_id", *MEASUREMENTS)
+        per_batch.join(shared, "fingerprint", "semi")
+        .groupBy(*values)
         .agg(
-            F.count("*").alias("copies"),
+            F.sum("count").alias("copies"),
             F.count_distinct("batch_id").alias("batch_count"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
@@ -66,7 +77,9 @@ def unregistered_sensors(contents: Mapping[Table, DataFrame], sensors: DataFrame
     return mentioned.join(sensors, "sensor_id", "anti").select(*mentioned.columns)
 
 
-def late_readings(readings: DataFrame, hourly_reach: timedelta, daily_reach: timedelta) -> DataFrame:
+def late_readings(
+    readings: DataFrame, hourly_reach: timedelta, daily_reach: timedelta
+) -> DataFrame:
     """Sensor-hours with readings that arrived after the refresh policies had moved on.
 
     A policy's reach is how long after its start a bucket can still be recomputed.

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gridsentry.operators.joins import look_up
 from gridsentry.session import checkpointed
 
 
@@ -31,13 +32,13 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Pass every node's higher neighbours on to its lowest neighbour."""
     lowest = _lowest_neighbours(links, "root")
-    return links.join(lowest, "root", "left").selectExpr("node", "nvl(lowest, root) AS root")
+    return look_up(links, lowest, ["root"], "left").selectExpr("node", "nvl(lowest, root) AS root")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of them."""
     return (
-        links.join(_lowest_neighbours(links, "node"), "node")
+        look_up(links, _lowest_neighbours(links, "node"), ["node"])
         .selectExpr("if(root = lowest, node, root) AS node", "lowest AS root")
         .distinct()
     )

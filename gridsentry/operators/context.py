@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsentry.functions.times import micros
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.running import Span, Total, running_totals
 
 _BLOCK = ["sensor_id", "block"]
@@ -30,7 +31,7 @@ def alert_context(alerts: DataFrame, readings: DataFrame, reach: timedelta) -> D
     alerts = _in_blocks(alerts.select("alert_id", "sensor_id", "detected_at"), "detected_at", reach)
     readings = _in_blocks(readings, "time", reach)
     return (
-        alerts.join(_last_in_earlier_blocks(alerts, readings), _BLOCK)
+        look_up(alerts, _last_in_earlier_blocks(alerts, readings), _BLOCK)
         .join(_nearby(alerts, readings, micros(reach)), "alert_id")
         .select(
             "alert_id",

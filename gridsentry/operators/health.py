@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from gridsentry.functions.exact import quotient
 from gridsentry.functions.times import MINUTE, is_recent, micros
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.rollups import totals, with_means
-from gridsentry.schemas import HEALTH_PRECISION, METRICS
+from gridsentry.schemas import HEALTH_PRECISION, HEALTH_REQUESTS, METRICS
 
 DEFAULT_LOOKBACK_MINS = 60
 
-_SNAPSHOT = [*(f"avg_{name}" for name in METRICS), "reading_count", "alert_count", "last_reading_at"]
+_MEANS = [f"avg_{name}" for name in METRICS]
+_SNAPSHOT = [*_MEANS, "reading_count", "alert_count", "last_reading_at"]
 
 
 def snapshots(
@@ -43,7 +45,7 @@ def answer_requests(
     question reads its answer off the running totals. So however busy a sensor is, and however
     often it is asked about, its window holds only a few rows per minute of lookback.
     """
-    requests = requests.fillna(DEFAULT_LOOKBACK_MINS, "lookback_mins")
+    requests = HEALTH_REQUESTS.conform(requests).fillna(DEFAULT_LOOKBACK_MINS, "lookback_mins")
     longest = requests.agg(F.max("lookback_mins")).first()[0] or 0
     oldest = F.timestamp_micros(F.lit(micros(now) - longest * micros(MINUTE)))
 
@@ -68,7 +70,7 @@ def answer_requests(
         )
         .where("reading_count > 0")
     )
-    return requests.join(_finished(answers, *question), question).select(
+    return look_up(requests, _finished(answers, *question), question).select(
         "request_id", *question, *_SNAPSHOT
     )
 

@@ -17,7 +17,9 @@ from gridsentry.functions.times import MINUTE, elapsed, in_range, micros, shifte
 from gridsentry.schemas import MEASUREMENTS
 
 
-def filled_grid(sensors: DataFrame, readings: DataFrame, start: datetime, end: datetime) -> DataFrame:
+def filled_grid(
+    sensors: DataFrame, readings: DataFrame, start: datetime, end: datetime
+) -> DataFrame:
     """Every point's mean voltage, with the last known one carried through empty minutes."""
     is_observed = F.col("point") == F.col("minute")
     return (

@@ -14,12 +14,13 @@ from gridsentry.functions.exact import exact_mean
 from gridsentry.functions.nominal import NOMINAL_RANGES, nominal_curves
 from gridsentry.functions.shapes import row_per_metric
 from gridsentry.functions.times import DAY, HOUR, MINUTE, bucket_of, elapsed, micros
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.quantiles import medians
 from gridsentry.operators.rollups import SENSOR_BUCKET, bucket, hourly_summary, with_zone
 from gridsentry.operators.running import with_neighbours
 from gridsentry.operators.slices import Slices
 from gridsentry.schemas import MEASUREMENTS, METRICS
-from gridsentry.session import checkpointed
+from gridsentry.sources.files import scratch_table
 
 QUARTER_HOUR = 15 * MINUTE
 
@@ -38,8 +39,9 @@ def quality_daily(readings: DataFrame, sensors: DataFrame) -> DataFrame:
 
     def tally(name: str) -> dict[str, Column]:
         sides = ("below", "within", "above", "missing")
+        counts = {f"{side}_count": F.col(f"{name}_{side}") for side in sides}
         share = F.expr(f"try_divide({name}_within, {name}_below + {name}_within + {name}_above)")
-        return {f"{side}_count": F.col(f"{name}_{side}") for side in sides} | {"within_share": share}
+        return counts | {"within_share": share}
 
     per_sensor = readings.groupBy(bucket(DAY), "sensor_id").agg(
         *(F.expr(f"count_if({test}) AS {name}") for name, test in tests.items())
@@ -108,10 +110,10 @@ def peer_deviations(
 ) -> DataFrame:
     """Sensor-hours whose mean voltage is more than ``limit_volts`` from their zone's median."""
     hourly = hourly_summary(readings).select(*SENSOR_BUCKET, "avg_voltage")
-    hourly = checkpointed(with_zone(hourly, sensors))
+    hourly = scratch_table(with_zone(hourly, sensors))
     zones = medians(hourly, ["bucket", "grid_zone"], "avg_voltage").where(F.col("n") >= min_sensors)
     return (
-        hourly.join(zones, ["bucket", "grid_zone"])
+        look_up(hourly, zones, ["bucket", "grid_zone"])
         .selectExpr(
             *SENSOR_BUCKET,
             "grid_zone",
@@ -127,7 +129,11 @@ def peer_deviations(
 def nominal_residuals(readings: DataFrame) -> DataFrame:
     """How far each sensor's metrics lay from the nominal curves, day by day."""
     curves = nominal_curves("time")
-    figures = {"bias": "avg({0})", "rmse": "sqrt(avg({0} * {0}))", "max_abs_residual": "max(abs({0}))"}
+    figures = {
+        "bias": "avg({0})",
+        "rmse": "sqrt(avg({0} * {0}))",
+        "max_abs_residual": "max(abs({0}))",
+    }
 
     def figures_of(metric: str) -> dict[str, Column]:
         own = {name: F.col(f"{metric}_{name}") for name in figures}

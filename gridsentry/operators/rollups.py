@@ -37,16 +37,17 @@ def bucket(step: timedelta, time: str = "time") -> Column:
     return bucket_of(time, step).alias("bucket")
 
 
-def totals(readings: DataFrame, *keys: Column | str) -> DataFrame:
+def totals(readings: DataFrame, *keys: Column | str, **more: Column) -> DataFrame:
     """The totals of the readings in each group. Spark computes only those that are used."""
     return readings.groupBy(*keys).agg(
-        F.expr("count(*) AS reading_count"),
+        F.expr("count(voltage) AS reading_count"),
         F.expr("count(power_factor) AS power_factor_count"),
         *(F.expr(f"sum({name}) AS {name}_total") for name in AVERAGED),
         F.expr("min(voltage) AS min_voltage"),
         F.expr("max(voltage) AS max_voltage"),
         F.expr("max(temperature) AS max_temperature"),
         F.expr("max(time) AS last_reading_at"),
+        *(aggregate.alias(name) for name, aggregate in more.items()),
     )
 
 

@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gridsentry.operators.slices import SLICE, Slices, on_cut, tie_salt
+from gridsentry.operators.slices import SALT, SLICE, Slices, on_cut
 
 
 class Span(Enum):
@@ -39,40 +39,22 @@ _COMBINE = {
 }
 
 
-def with_running(rows: DataFrame, slices: Slices, totals: Mapping[str, Total]) -> DataFrame:
-    """Add the named totals to ``rows``, which carry the slice numbers of ``slices``."""
-    if not slices.has_cuts:
-        return rows.withColumns(_windowed(totals, slices.keys, slices.position))
-    finished = {}
-    for name, total in totals.items():
-        carry = f"_carry_{name}"
-        if total.span is Span.WHOLE:
-            finished[name] = F.coalesce(carry, name)
-        else:
-            combined = _COMBINE[total.aggregate].format(carry, name)
-            finished[name] = F.expr(f"if(_on_cut, {carry}, {combined})")
-    return (
-        rows.withColumn("_salt", tie_salt())
-        .repartition(*slices.groups, "_salt")
-        .withColumns(_windowed(totals, [*slices.groups, "_salt"], slices.position))
-        .join(F.broadcast(_carries(rows, slices, totals)), slices.groups, "left")
-        .withColumns(finished)
-        .drop("_salt", "_on_cut", *(f"_carry_{name}" for name in totals))
-    )
-
-
 def running_totals(
     rows: DataFrame, keys: Sequence[str], position: str, totals: Mapping[str, Total]
 ) -> DataFrame:
     """Add totals within each group of ``keys`` in order of ``position``, slicing as needed."""
-    slices = Slices.plan(rows, keys, position)
-    return with_running(slices.assign(rows), slices, totals).drop(SLICE)
+    return _running(rows, Slices.plan(rows, keys, position), totals)
+
+
+def with_running(rows: DataFrame, slices: Slices, totals: Mapping[str, Total]) -> DataFrame:
+    """:func:`running_totals` for rows that come from :meth:`Slices.per_position`."""
+    return _add_totals(rows, rows, slices, totals)
 
 
 def with_neighbours(rows: DataFrame, slices: Slices, columns: Sequence[str] = ()) -> DataFrame:
     """Add structs ``previous`` and ``next`` with the position and ``columns`` of adjacent rows.
 
-    ``rows`` carry the slice numbers of ``slices`` and have one row per group and position.
+    ``rows`` come from :meth:`Slices.per_position`.
     """
     point = F.struct(slices.position, *columns)
     inside = Window.partitionBy(*slices.groups).orderBy(slices.position)
@@ -101,6 +83,19 @@ def with_neighbours(rows: DataFrame, slices: Slices, columns: Sequence[str] = ()
     )
 
 
+def slices_for_sums(
+    rows: DataFrame, keys: Sequence[str], position: str, lengths: Sequence[int]
+) -> Slices:
+    """Cuts for :func:`trailing_sums` and :func:`open_sums` over any of the given lengths.
+
+    Those place a twin of each row one length further on, so the cuts are chosen as if some of
+    the rows stood there.
+    """
+    offsets = f"array(0L, {', '.join(map(str, lengths))})[int(rand(0) * {len(lengths) + 1})]"
+    moved = rows.select(*keys, F.expr(f"{position} + {offsets} AS {position}"))
+    return Slices.plan(moved, keys, position)
+
+
 def trailing_sums(
     rows: DataFrame, slices: Slices, length: int, terms: Mapping[str, Column]
 ) -> DataFrame:
@@ -174,13 +169,40 @@ def period_sums(
     )
 
 
+def _running(rows: DataFrame, slices: Slices, totals: Mapping[str, Total]) -> DataFrame:
+    return _add_totals(slices.distribute(rows), slices.assign(rows), slices, totals)
+
+
+def _add_totals(
+    distributed: DataFrame, numbered: DataFrame, slices: Slices, totals: Mapping[str, Total]
+) -> DataFrame:
+    """Both inputs hold the same rows; the slices' summaries need no shuffle of ``numbered``."""
+    pieces = [*slices.groups, SALT] if SALT in distributed.columns else slices.groups
+    inside = distributed.withColumns(_windowed(totals, pieces, slices.position))
+    if not slices.has_cuts:
+        return inside
+    finished = {}
+    for name, total in totals.items():
+        carry = f"_carry_{name}"
+        if total.span is Span.WHOLE:
+            finished[name] = F.coalesce(carry, name)
+        else:
+            combined = _COMBINE[total.aggregate].format(carry, name)
+            finished[name] = F.expr(f"if(_on_cut, {carry}, {combined})")
+    return (
+        inside.join(F.broadcast(_carries(numbered, slices, totals)), slices.groups, "left")
+        .withColumns(finished)
+        .drop(SLICE, SALT, "_on_cut", *(f"_carry_{name}" for name in totals))
+    )
+
+
 def _whole_groups(rows: DataFrame, slices: Slices) -> DataFrame:
     # Shuffling here keeps the terms, which are wider than the rows, out of the shuffle.
-    return slices.whole_groups(rows).repartition(*slices.keys)
+    return slices.quiet_rows(rows).repartition(slices.tasks, *slices.keys)
 
 
 def _in_cut_groups(rows: DataFrame, slices: Slices) -> DataFrame:
-    return slices.cut_groups(rows) if slices.keys else rows
+    return slices.busy_rows(rows).where(f"{SLICE} IS NOT NULL")
 
 
 def _totals_with_twins(
@@ -189,11 +211,11 @@ def _totals_with_twins(
     """Totals for the rows of cut groups, over them and a twin ``offset`` further on for each."""
     position = slices.position
     pairs = (
-        slices.cut_groups(rows)
+        slices.busy_rows(rows)
         .withColumn("_is_twin", F.expr("explode(array(false, true))"))
         .withColumn(position, F.expr(f"{position} + if(_is_twin, {offset}, 0)"))
     )
-    summed = running_totals(pairs, slices.keys, position, totals)
+    summed = _running(pairs, slices, totals)
     return summed.where("NOT _is_twin").drop("_is_twin")
 
 

@@ -26,12 +26,13 @@ def sample_per_group(
         return -F.log((bits + 1) / float(2**53)) / (copies - number + 1)
 
     ticket = F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda at, n: at + gap_before(n))
+    lowest_first = Window.partitionBy(key).orderBy("_ticket", *columns)
     drawn = (
         rows.groupBy(*values)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_copy", F.expr(f"explode(sequence(1, int(least(_copies, {size}))))"))
         .withColumn("_ticket", F.when(copy == 1, gap_before(copy)).otherwise(ticket))
-        .withColumn("_rank", F.row_number().over(Window.partitionBy(key).orderBy("_ticket", *columns)))
+        .withColumn("_rank", F.row_number().over(lowest_first))
         .where(F.col("_rank") <= size)
     )
     populations = rows.groupBy(key).agg(F.count("*").alias("population"))

@@ -15,13 +15,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SLICE = "_slice"
+SALT = "_salt"
 SLICE_ROWS_SETTING = "spark.gridsentry.sliceRows"
 DEFAULT_SLICE_ROWS = 100_000
 
@@ -49,12 +50,19 @@ def tie_salt(slice_column: str = SLICE) -> Column:
 
 @dataclass(frozen=True, eq=False)
 class Slices:
-    """Where the groups of ``keys`` are cut along column ``position``."""
+    """Where the groups of ``keys`` are cut along column ``position``.
+
+    ``busy`` lists the values that the first key has in cut groups. ``has_floods`` says whether
+    some position alone holds too many rows for one task.
+    """
 
     keys: tuple[str, ...]
     position: str
+    tasks: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
+    busy: Sequence = ()
+    has_floods: bool = False
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Slices:
@@ -67,15 +75,22 @@ class Slices:
         spark, count = rows.sparkSession, rows.count()
         smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
         size = max(smallest, 4 * math.isqrt(count), count // MAX_CUTS)
+        tasks = max(spark.sparkContext.defaultParallelism, count // (2 * size))
+        uncut = cls(tuple(keys), position, tasks)
         if count <= size:
-            return cls(tuple(keys), position)
+            return uncut
         sample = rows.select(*keys, position).sample(min(1.0, SAMPLES_PER_SLICE / size), seed=1)
         chosen = _cut_table(sample, keys, position)
         fixed = chosen.toArrow()
         if not fixed.num_rows:
-            return cls(tuple(keys), position)
-        cuts = spark.createDataFrame(fixed, chosen.schema).drop("_highest")
-        return cls(tuple(keys), position, cuts, pc.max(fixed["_highest"]).as_py())
+            return uncut
+        return replace(
+            uncut,
+            cuts=spark.createDataFrame(fixed, chosen.schema),
+            most_cuts=pc.max(fixed["_highest"]).as_py(),
+            busy=fixed[keys[0]].unique().to_pylist() if keys else (),
+            has_floods=pc.any(fixed["_has_floods"]).as_py(),
+        )
 
     @property
     def has_cuts(self) -> bool:
@@ -107,34 +122,42 @@ class Slices:
         rows = rows.withColumn(name, F.expr(f"if({in_cut_group}, {number}, NULL)"))
         return rows.drop("_cuts", "_passed")
 
+    def distribute(self, rows: DataFrame) -> DataFrame:
+        """Number the slices and bring each into one task; rows on a cut get a ``SALT`` instead."""
+        if not self.has_cuts:
+            return rows.repartition(self.tasks, *self.keys) if self.keys else rows
+        if not self.has_floods:
+            return self.assign(rows).repartition(self.tasks, *self.groups)
+        salted = self.assign(rows).withColumn(SALT, tie_salt())
+        return salted.repartition(self.tasks, *self.groups, SALT)
+
     def per_position(self, rows: DataFrame, *aggregates: Column) -> DataFrame:
-        """Aggregate to one row per group and position, with its slice number.
+        """Aggregate to one row per group and position, distributed by slice.
 
-        If every group is known to be small, one shuffle serves this and the windows that follow.
+        Floods are combined before they are moved. Without any, one shuffle serves both this
+        aggregation and the windows that follow.
         """
-        placed = rows if self.has_cuts else rows.repartition(*self.keys)
-        return self.assign(placed.groupBy(*self.keys, self.position).agg(*aggregates))
-
-    def cut_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are cut."""
-        return self._filter(rows, "semi")
+        if not self.has_floods:
+            return self.distribute(rows).groupBy(*self.groups, self.position).agg(*aggregates)
+        combined = rows.groupBy(*self.keys, self.position).agg(*aggregates)
+        return replace(self, has_floods=False).distribute(combined)
 
-    def whole_groups(self, rows: DataFrame) -> DataFrame:
-        """The rows of the groups that are not cut."""
-        return self._filter(rows, "anti") if self.has_cuts else rows
+    def busy_rows(self, rows: DataFrame) -> DataFrame:
+        """The rows whose first key is busy. The filter reaches the scan, which skips the others."""
+        return rows.where(F.col(self.keys[0]).isin(*self.busy)) if self.keys else rows
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        cut_keys = self.cuts.where("_stride = 1 AND _passed = 0").select(*self.keys)
-        return rows.join(F.broadcast(cut_keys), list(self.keys), how)
+    def quiet_rows(self, rows: DataFrame) -> DataFrame:
+        """All other rows. None of their groups is cut."""
+        return rows.where(~F.col(self.keys[0]).isin(*self.busy)) if self.has_cuts else rows
 
 
 def _cut_table(sample: DataFrame, keys: Sequence[str], position: str) -> DataFrame:
     """For each group and stride, every ``_stride``-th cut after the first ``_passed`` cuts."""
     in_order = Window.partitionBy(*keys).orderBy(position)
-    more_to_come = F.lead(position, SAMPLES_PER_SLICE // 2).over(in_order).isNotNull()
+    half_a_slice_on = F.lead(position, SAMPLES_PER_SLICE // 2).over(in_order)
     return (
-        sample.withColumns({"_rank": F.row_number().over(in_order), "_more": more_to_come})
-        .where(f"_rank % {SAMPLES_PER_SLICE} = 0 AND _more")
+        sample.withColumns({"_rank": F.row_number().over(in_order), "_ahead": half_a_slice_on})
+        .where(f"_rank % {SAMPLES_PER_SLICE} = 0 AND _ahead IS NOT NULL")
         .selectExpr(
             "*",
             f"int(_rank div {SAMPLES_PER_SLICE}) AS _number",
@@ -146,6 +169,7 @@ def _cut_table(sample: DataFrame, keys: Sequence[str], position: str) -> DataFra
         .agg(
             F.expr(f"sort_array(collect_list({position})) AS _cuts"),
             F.expr("max(_number) AS _highest"),
+            F.expr(f"bool_or(_ahead = {position}) AS _has_floods"),
         )
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from gridsentry.functions.exact import exact_ratio
 from gridsentry.functions.times import MINUTE, elapsed, micros, window_starts
 from gridsentry.operators.components import lowest_connected
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.rollups import bucket, with_zone
 from gridsentry.session import checkpointed
 
@@ -52,9 +53,10 @@ def incidents(
     zones = sensors.select("sensor_id", "grid_zone")
     alerts = alerts.select("alert_id", "sensor_id", "metric", "detected_at")
     nodes = _with_lowest_in_chain(alerts, ["sensor_id"], sensor_gap, "alert_id", "node")
-    nodes = checkpointed(nodes.join(zones, "sensor_id", "left"))
+    nodes = checkpointed(look_up(nodes, zones, ["sensor_id"], "left"))
     links = _with_lowest_in_chain(nodes, ["grid_zone", "metric"], zone_gap, "node", "root")
-    members = nodes.join(lowest_connected(links.select("node", "root")), "node", "left").withColumn(
+    roots = lowest_connected(links.select("node", "root"))
+    members = look_up(nodes, roots, ["node"], "left").withColumn(
         "incident_id", F.coalesce("root", "node")
     )
     extent = members.groupBy("incident_id").agg(
@@ -63,7 +65,7 @@ def incidents(
         F.min("detected_at").alias("started_at"),
         F.max("detected_at").alias("ended_at"),
     )
-    return members.join(extent, "incident_id").select("alert_id", *extent.columns)
+    return look_up(members, extent, ["incident_id"]).select("alert_id", *extent.columns)
 
 
 def zone_storms(
@@ -134,10 +136,11 @@ def _chained_buckets(
     their number depends on the length of the history rather than on the number of alerts.
     """
     in_order = Window.partitionBy(*keys).orderBy("bucket")
+    ends = F.min("detected_at").alias("first_at"), F.max("detected_at").alias("last_at")
     continues = elapsed(F.lag("last_at").over(in_order), "first_at") <= micros(max_gap)
     return (
         alerts.groupBy(*keys, bucket(max_gap, "detected_at"))
-        .agg(F.min("detected_at").alias("first_at"), F.max("detected_at").alias("last_at"), *details)
+        .agg(*ends, *details)
         .withColumn("started_at", F.when(continues, None).otherwise(F.col("first_at")))
         .withColumn("started_at", F.max("started_at").over(in_order))
     )
@@ -152,4 +155,4 @@ def _with_lowest_in_chain(
         *keys, "bucket", F.min(name).over(chain).alias(name)
     )
     bucketed = alerts.select("*", bucket(max_gap, "detected_at"))
-    return bucketed.join(lowest, [*keys, "bucket"]).drop("bucket")
+    return look_up(bucketed, lowest, [*keys, "bucket"]).drop("bucket")

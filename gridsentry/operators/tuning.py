@@ -18,7 +18,7 @@ from gridsentry.operators.anomaly import (
 )
 from gridsentry.operators.running import period_sums
 from gridsentry.schemas import METRICS
-from gridsentry.session import checkpointed
+from gridsentry.sources.files import scratch_table
 
 
 def threshold_sweep(
@@ -27,7 +27,7 @@ def threshold_sweep(
     limits: Sequence[int] = (2, 3, 4),
 ) -> DataFrame:
     """Flagged readings and sensors for every lookback, limit in deviations and metric."""
-    slices = time_slices(readings)
+    slices = time_slices(readings, *(minutes * MINUTE for minutes in lookbacks_mins))
 
     def flagged(minutes: int) -> DataFrame:
         baselines = trailing_baselines(readings, Detector(lookback=minutes * MINUTE), slices)
@@ -63,7 +63,7 @@ def scorecard(
     limits = [detector.warning_sigmas, detector.critical_sigmas]
     flagged = outliers(trailing_baselines(readings, detector), detector.metrics, limits)
     events = readings.select("sensor_id", "time", F.lit(0).alias("sigmas")).unionByName(
-        checkpointed(flagged.select("sensor_id", "time", "sigmas"))
+        scratch_table(flagged.select("sensor_id", "time", "sigmas"))
     )
     levels = {"with_readings": 0, "with_alert": limits[0], "with_critical": limits[1]}
     terms = {name: (F.col("sigmas") >= level).cast("int") for name, level in levels.items()}

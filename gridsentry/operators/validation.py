@@ -1,8 +1,4 @@
-"""The store's constraints as checks on incoming rows. Each check keeps every row and labels it.
-
-The registry grows with the fleet, so no join here forces a broadcast. Spark broadcasts it while
-it is under the size threshold, and beyond that splits the partitions of busy sensors.
-"""
+"""The store's constraints as checks on incoming rows. Each check keeps every row and labels it."""
 
 from __future__ import annotations
 
@@ -11,6 +7,7 @@ from pyspark.sql import functions as F
 
 from gridsentry.functions import records
 from gridsentry.functions.shapes import any_of, first_that_applies
+from gridsentry.operators.joins import look_up
 from gridsentry.schemas import (
     ALERT_NUMBER,
     ALERT_NUMBERS,
@@ -26,8 +23,11 @@ UNKNOWN_SENSOR = "unknown_sensor"
 INSERTED = "inserted"
 
 
-def check_lines(lines: DataFrame, sensors: DataFrame) -> DataFrame:
-    """Add to each feed line its typed values, and the ``reason`` if it cannot be stored."""
+def check_lines(lines: DataFrame, sensors: DataFrame, keep_payloads: bool = False) -> DataFrame:
+    """Add to each feed line its typed values, and the ``reason`` if it cannot be stored.
+
+    A valid line no longer needs its bulky ``payload``, and keeps it only with ``keep_payloads``.
+    """
     fields = ["time", "sensor_id", *MEASUREMENTS]
     raw = {name: f"_record.{name}" for name in fields}
     typed = {
@@ -35,19 +35,23 @@ def check_lines(lines: DataFrame, sensors: DataFrame) -> DataFrame:
         "sensor_id": records.as_string(raw["sensor_id"]),
         **{name: records.as_decimal(raw[name], kind) for name, kind in MEASUREMENTS.items()},
     }
+    absences = (F.isnull(raw[name]) for name in ("time", "sensor_id", *METRICS))
+    overflows = (F.isnotnull(raw[name]) & F.isnull(name) for name in MEASUREMENTS)
     reason = first_that_applies(
         {
             "malformed": F.isnull("_record"),
-            "missing_field": any_of(F.isnull(raw[name]) for name in ("time", "sensor_id", *METRICS)),
+            "missing_field": any_of(absences),
             "bad_time": F.isnull("time"),
             "bad_number": any_of(~records.is_number(raw[name]) for name in MEASUREMENTS),
-            "out_of_range": any_of(F.isnotnull(raw[name]) & F.isnull(name) for name in MEASUREMENTS),
+            "out_of_range": any_of(overflows),
             UNKNOWN_SENSOR: F.isnull("_is_registered"),
         }
     )
     parsed = lines.withColumn("_record", records.parse_object(F.col("payload"), fields))
     flagged = _flag_known(parsed.withColumns(typed), sensors, "sensor_id", "_is_registered")
-    return flagged.select(*lines.columns, *fields, reason.alias("reason"))
+    return flagged.select(*lines.columns, *fields, reason.alias("reason")).withColumn(
+        "payload", F.when(F.isnotnull("reason") | keep_payloads, F.col("payload"))
+    )
 
 
 def batch_tallies(checked: DataFrame) -> DataFrame:
@@ -76,10 +80,9 @@ def check_registrations(registrations: DataFrame, sensors: DataFrame) -> DataFra
             INSERTED: F.lit(True),
         }
     )
-    return (
-        _flag_known(checked, sensors, "sensor_id", "_is_registered")
-        .join(firsts, "sensor_id", "left")
-        .select(*registrations.columns, outcome.alias("outcome"), "bad_column")
+    flagged = _flag_known(checked, sensors, "sensor_id", "_is_registered")
+    return look_up(flagged, firsts, ["sensor_id"], "left").select(
+        *registrations.columns, outcome.alias("outcome"), "bad_column"
     )
 
 
@@ -101,14 +104,14 @@ def check_alert_imports(imports: DataFrame, alerts: DataFrame, sensors: DataFram
     checked = _flag_known(checked, alerts, "alert_id", "_is_logged").withColumn("reason", fault)
     firsts = _first_of_each(checked.where(F.isnull("reason")), "alert_id", "import_id")
     repeated = F.when(F.col("import_id") > F.col("_first"), "id_taken")
-    return checked.join(firsts, "alert_id", "left").select(
+    return look_up(checked, firsts, ["alert_id"], "left").select(
         *imports.columns, F.coalesce("reason", repeated).alias("reason")
     )
 
 
 def _flag_known(rows: DataFrame, table: DataFrame, key: str, flag: str) -> DataFrame:
     """Add ``flag``: true where ``table``, whose ``key`` is unique, has the row's key, else null."""
-    return rows.join(table.select(key, F.lit(True).alias(flag)), key, "left")
+    return look_up(rows, table.select(key, F.lit(True).alias(flag)), [key], "left")
 
 
 def _first_of_each(rows: DataFrame, key: str, order: str) -> DataFrame:

@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.operators.batches import run_bounds, starts_of_runs, whole_groups
-from gridsentry.operators.slices import Slices, on_cut, tie_salt
+from gridsentry.operators.joins import look_up
+from gridsentry.operators.slices import SALT, Slices, on_cut, tie_salt
 from gridsentry.session import checkpointed
 
 ARRIVAL, AT, FLOOR = "arrival", "at", "floor"
@@ -34,15 +35,13 @@ def visible_sums(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Colum
     counts towards the sums of others but is not returned.
     """
     by_arrival = Slices.plan(rows, keys, ARRIVAL)
+    quiet = _sums_in_groups(by_arrival.quiet_rows(rows), keys, by_arrival.tasks, terms)
     if not by_arrival.has_cuts:
-        return _sums_in_groups(rows, keys, terms)
-    nothing_earlier = {f"_earlier_{name}": F.lit(0) for name in terms}
-    whole = by_arrival.whole_groups(rows).withColumns({"_turn": F.lit(0), **nothing_earlier})
-    cut = by_arrival.assign(by_arrival.cut_groups(rows), name="_turn")
-    prepared = whole.unionByName(_with_earlier_slices(cut, keys, terms))
-    summed = _sums_in_slices(prepared, keys, "_turn", terms)
+        return quiet
+    busy = by_arrival.assign(by_arrival.busy_rows(rows), name="_turn")
+    summed = _sums_in_slices(_with_earlier_slices(busy, keys, terms), by_arrival, "_turn", terms)
     totals = (f"{name} + _earlier_{name} AS {name}" for name in terms)
-    return summed.selectExpr(*rows.columns, *totals)
+    return quiet.unionByName(summed.selectExpr(*rows.columns, *totals))
 
 
 def _with_earlier_slices(
@@ -72,11 +71,11 @@ def _with_earlier_slices(
         }
     )
     offered = {name: F.when(asks, 0).otherwise(term) for name, term in terms.items()}
-    near = _sums_in_slices(roles, keys, "_band", offered).withColumns(
+    near = _sums_in_slices(roles, by_time, "_band", offered).withColumns(
         {ARRIVAL: F.col("_own_arrival"), FLOOR: F.col("_own_floor")}
     )
     far = _whole_cell_sums(placed, keys, terms)
-    return near.join(far, [*keys, "_last_seen", "_floor_band"], "left").selectExpr(
+    return look_up(near, far, [*keys, "_last_seen", "_floor_band"], "left").selectExpr(
         *rows.columns, *(f"{name} + _far_{name} AS _earlier_{name}" for name in terms)
     )
 
@@ -107,17 +106,18 @@ def _whole_cell_sums(
 
 
 def _sums_in_slices(
-    rows: DataFrame, keys: Sequence[str], slice_column: str, terms: Mapping[str, Column]
+    rows: DataFrame, slices: Slices, slice_column: str, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Sums within each slice. Slices on a cut count as whole cells and add nothing here."""
     tied = on_cut(slice_column)
     untied = {name: F.when(tied, 0).otherwise(term) for name, term in terms.items()}
-    salted = rows.withColumn("_salt", tie_salt(slice_column))
-    return _sums_in_groups(salted, [*keys, slice_column, "_salt"], untied).drop("_salt")
+    salted = rows.withColumn(SALT, tie_salt(slice_column))
+    pieces = [*slices.keys, slice_column, SALT]
+    return _sums_in_groups(salted, pieces, slices.tasks, untied).drop(SALT)
 
 
 def _sums_in_groups(
-    rows: DataFrame, groups: Sequence[str], terms: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], tasks: int, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Sums within groups that each fit a task."""
     groups, names = list(groups), list(terms)
@@ -140,7 +140,7 @@ def _sums_in_groups(
             yield from answered.to_batches()
 
     ordered = (
-        rows.repartition(*groups)
+        rows.repartition(tasks, *groups)
         .sortWithinPartitions(*groups, ARRIVAL)
         .withColumns({name: term.cast("long") for name, term in terms.items()})
     )

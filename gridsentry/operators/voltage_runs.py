@@ -26,7 +26,7 @@ def stuck_stretches(
     steady_voltage = F.when(F.min("voltage") == F.max("voltage"), F.min("voltage"))
     hottest = F.max("temperature").alias("temperature")
     return (
-        _runs(readings, steady_voltage, [hottest], max_gap)
+        _runs(readings, steady_voltage, [hottest], max_gap, singles=min_times < 2)
         .agg(
             F.max("time").alias("ended_at"),
             F.max("label").alias("voltage"),
@@ -62,12 +62,16 @@ def excursions(
 
 
 def _runs(
-    readings: DataFrame, label: Column, details: Sequence[Column], max_gap: timedelta
+    readings: DataFrame,
+    label: Column,
+    details: Sequence[Column],
+    max_gap: timedelta,
+    singles: bool = True,
 ) -> GroupedData:
     """Each sensor's distinct times, grouped into runs of one label without a gap of ``max_gap``.
 
     ``label`` and ``details`` aggregate the readings at one time. A time whose label is null ends
-    a run and belongs to none.
+    a run and belongs to none. Without ``singles``, runs of just one time may be left out.
     """
     slices = Slices.plan(readings, ["sensor_id"], "time")
     times = slices.per_position(
@@ -77,4 +81,6 @@ def _runs(
     continues = (F.col("previous.label") == F.col("label")) & is_close
     start = Total(F.max, F.when(continues, None).otherwise(F.col("time")))
     labelled = with_neighbours(times, slices, ["label"]).where("label IS NOT NULL")
+    if not singles:
+        labelled = labelled.where("label IN (previous.label, next.label)")
     return with_running(labelled, slices, {"started_at": start}).groupBy("sensor_id", "started_at")

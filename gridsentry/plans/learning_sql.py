@@ -3,8 +3,9 @@
 from gridsentry.plans.shared_sql import HOUR
 
 THERMAL_FITS = """
-WITH points AS (SELECT sensor_id, current::DOUBLE AS x, temperature::DOUBLE AS y FROM sensor_readings),
-lines AS (
+WITH points AS (
+    SELECT sensor_id, current::DOUBLE AS x, temperature::DOUBLE AS y FROM sensor_readings
+), lines AS (
     SELECT sensor_id, regr_slope(y, x) AS slope, regr_intercept(y, x) AS intercept,
            if(min(y) < max(y), regr_r2(y, x), NULL) AS r_squared
     FROM points GROUP BY ALL HAVING min(x) < max(x)

@@ -24,8 +24,9 @@ SELECT registration_id, sensor_id,
             WHEN too_long IS NOT NULL THEN 'too_long'
             WHEN sensor_id IN (SELECT sensor_id FROM sensors) THEN 'already_registered'
             WHEN EXISTS (
-                FROM checked e WHERE e.sensor_id = c.sensor_id
-                AND e.registration_id < c.registration_id AND coalesce(e.missing, e.too_long) IS NULL
+                FROM checked e
+                WHERE e.sensor_id = c.sensor_id AND e.registration_id < c.registration_id
+                  AND coalesce(e.missing, e.too_long) IS NULL
             ) THEN 'repeated'
             ELSE 'inserted'
        END AS outcome,
@@ -49,12 +50,16 @@ _NUMBERS = {
 }
 _REQUIRED = ("time", "sensor_id", "voltage", "current", "temperature")
 _LOCAL_TIME = r"\d{4}-\d\d-\d\dT([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d{1,6})?"
-_TYPED = ", ".join(f"TRY_CAST(j ->> '{name}' AS {kind}) AS {name}" for name, kind in _NUMBERS.items())
+_TYPED = ", ".join(
+    f"TRY_CAST(j ->> '{name}' AS {kind}) AS {name}" for name, kind in _NUMBERS.items()
+)
 _ANY_MISSING = " OR ".join(f"(j ->> '{name}') IS NULL" for name in _REQUIRED)
 _ANY_NOT_A_NUMBER = " OR ".join(
     f"json_type(j, '{name}') IN ('VARCHAR', 'BOOLEAN', 'ARRAY', 'OBJECT')" for name in _NUMBERS
 )
-_ANY_TOO_LARGE = " OR ".join(f"(j ->> '{name}') IS NOT NULL AND {name} IS NULL" for name in _NUMBERS)
+_ANY_TOO_LARGE = " OR ".join(
+    f"(j ->> '{name}') IS NOT NULL AND {name} IS NULL" for name in _NUMBERS
+)
 
 _CHECKED_LINES = rf"""
 WITH parsed AS MATERIALIZED (

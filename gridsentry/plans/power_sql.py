@@ -16,7 +16,8 @@ def _runs(label: str) -> str:
                max(voltage) AS highest, max(temperature) AS hottest
         FROM sensor_readings GROUP BY sensor_id, time
     ), linked AS (
-        SELECT *, lag(label) OVER w = label AND time < lag(time) OVER w + INTERVAL 1 HOUR AS goes_on,
+        SELECT *,
+               lag(label) OVER w = label AND time < lag(time) OVER w + INTERVAL 1 HOUR AS goes_on,
                lead(time) OVER w AS next_time, lead(label) OVER w AS next_label
         FROM times WINDOW w AS (PARTITION BY sensor_id ORDER BY time)
     )

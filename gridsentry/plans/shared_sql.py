@@ -1,4 +1,4 @@
-"""DuckDB fragments that several of the reference statements share.
+"""DuckDB fragments that several of the statements in this package share.
 
 The statements are written to be obviously right rather than fast: they use self-joins, whole-group
 windows and 128-bit integers, and share no code with the Spark jobs that they check.

@@ -16,7 +16,8 @@ WITH marked AS (
 )
 SELECT sensor_id, metric, min(detected_at) AS started_at, max(detected_at) AS ended_at,
        count(*) AS alert_count, count(*) FILTER (severity = 'critical') AS critical_count,
-       count(*) FILTER (NOT resolved) AS open_count, min(value) AS min_value, max(value) AS max_value
+       count(*) FILTER (NOT resolved) AS open_count,
+       min(value) AS min_value, max(value) AS max_value
 FROM numbered GROUP BY sensor_id, metric, episode"""
 
 ZONE_ALERT_STORMS = """

@@ -1,10 +1,14 @@
-"""Small-file access on whatever file system Spark itself reads: local, HDFS or a cloud store."""
+"""Small-file access on whatever file system Spark itself reads: local, HDFS or a cloud store.
+
+Nothing here can remove a file or folder that the same run did not make.
+"""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsentry.session import checkpoint_location
 
@@ -15,8 +19,9 @@ class Folder:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self.location = location.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         self._file_system = self._at().getFileSystem(spark._jsc.hadoopConfiguration())
+        self._created: set[tuple[str, ...]] = set()
 
     def path(self, *parts: str) -> str:
         """The location of something inside this folder."""
@@ -31,7 +36,10 @@ class Folder:
         if not self.exists(*parts):
             return []
         entries = self._file_system.listStatus(self._at(*parts))
-        names = (entry.getPath().getName() for entry in entries)
+        # Joining the paths in the JVM fetches them in one call instead of three for each.
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("scala.Predef").genericWrapArray(paths).mkString("\n")
+        names = (path.rpartition("/")[2] for path in listing.splitlines())
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def mean_file_size(self, *parts: str) -> float:
@@ -56,18 +64,28 @@ class Folder:
         finally:
             stream.close()
         if not self.exists(*parts) and self._file_system.rename(draft, self._at(*parts)):
+            self._created.add(parts)
             return True
         self._file_system.delete(draft, False)
         if not self.exists(*parts):
             raise OSError(f"could not create {self.path(*parts)}")
         return False
 
-    def _at(self, *parts: str):
+    def remove_own_text(self, *parts: str) -> None:
+        """Remove a file if :meth:`create_text` of this very object made it, and else nothing."""
+        if parts in self._created:
+            self._file_system.delete(self._at(*parts), False)
+            self._created.remove(parts)
+
+    def _at(self, *parts: str) -> JavaObject:
         return self._hadoop_path(self.path(*parts))
 
+    def _java_class(self, name: str) -> JavaClass:
+        return getattr(self.spark._jvm, name)
+
 
 class OwnFolder(Folder):
-    """A new folder with a random name: the only kind from which the library removes anything."""
+    """A new folder with a random name, so that all it ever holds was put there by this run."""
 
     def __init__(self, spark: SparkSession, parent: str) -> None:
         self.name = uuid.uuid4().hex
@@ -94,3 +112,14 @@ def scratch_folder(spark: SparkSession) -> OwnFolder:
     folder = OwnFolder(spark, checkpoint_location(spark))
     folder.remove_on_exit()
     return folder
+
+
+def scratch_table(rows: DataFrame) -> DataFrame:
+    """``rows`` written to a scratch folder and read back.
+
+    Spark then knows their true size before it plans a join. If they are small it broadcasts them
+    and leaves the other side unshuffled; if not, it shuffles both as usual.
+    """
+    location = scratch_folder(rows.sparkSession).path("rows")
+    rows.write.parquet(location)
+    return rows.sparkSession.read.schema(rows.schema).parquet(location)

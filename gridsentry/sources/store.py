@@ -25,6 +25,7 @@ from gridsentry.session import apply_defaults
 from gridsentry.sources.files import Folder, OwnFolder, scratch_folder
 
 MANIFESTS = "_manifests"
+MANIFESTS_KEPT = 50
 
 
 class ConcurrentChange(RuntimeError):
@@ -214,7 +215,7 @@ class Store:
         apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._known_version = 0
+        self._published: list[int] = []
         self._written: dict[OwnFolder, set[Part]] = {}
         self._unused_since: dict[Part, float] = {}
 
@@ -283,15 +284,8 @@ class Store:
         return sorted(map(self.folder.path, found - {part.path for part in current.parts}))
 
     def _latest_version(self) -> int:
-        """Versions count up without gaps, so doubling strides find the last without a listing."""
-        version, stride = self._known_version, 1
-        while stride:
-            if self.folder.exists(MANIFESTS, f"{version + stride}.json"):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        self._known_version = version
-        return version
+        names = self.folder.names(MANIFESTS)
+        return max((int(name.removesuffix(".json")) for name in names), default=0)
 
     def _load(self, version: int) -> Snapshot:
         if not version:
@@ -306,3 +300,6 @@ class Store:
                 version = self._latest_version()
                 manifest = json.dumps(change.on_top_of(self._load(version)))
                 published = self.folder.create_text(manifest, MANIFESTS, f"{version + 1}.json")
+            self._published.append(version + 1)
+            if len(self._published) > MANIFESTS_KEPT:
+                self.folder.remove_own_text(MANIFESTS, f"{self._published.pop(0)}.json")

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from gridsentry.functions.times import HOUR, MINUTE, SECOND, floor_instant, utc, wall_clock
 from gridsentry.jobs import refresh
@@ -29,35 +28,28 @@ def serve(
     interval: timedelta = 10 * SECOND,
     detector: Detector = STANDARD,
     clock: Callable[[], datetime] = wall_clock,
-    until: Callable[[StreamingQuery], bool] | None = None,
+    until: Callable[[], bool] = lambda: False,
 ) -> None:
     """Ingest and score the stream of ``lines``, and do the upkeep whenever it falls due.
 
-    This runs without end, unless ``until`` says to stop. It may be killed at any moment: started
+    This runs without end, unless ``until`` turns true. It may be killed at any moment: started
     again on the same store, it goes on where it was. Dashboards can read the store throughout.
     """
+    # The backlog comes first, so that the upkeep for the time spent down sees its readings.
+    follow_feed(store, lines, detector=detector).awaitTermination()
     stream = follow_feed(store, lines, interval, detector)
     try:
         while not stream.awaitTermination(interval.total_seconds()):
-            is_last_turn = until is not None and until(stream)
-            # After a restart the backlog comes first, so that the upkeep sees those readings.
-            if stream.lastProgress or is_caught_up(stream):
-                try:
-                    run_upkeep(store, clock())
-                except ConcurrentChange as conflict:
-                    log.warning("upkeep will be tried again: %s", conflict)
-            if is_last_turn:
+            try:
+                run_upkeep(store, clock())
+            except ConcurrentChange as conflict:
+                log.warning("upkeep will be tried again: %s", conflict)
+            if until():
                 break
     finally:
         stream.stop()
 
 
-def is_caught_up(stream: StreamingQuery) -> bool:
-    """Whether the stream has looked for new files and found none."""
-    status = stream.status
-    return status["message"].startswith("Waiting") and not status["isDataAvailable"]
-
-
 def run_upkeep(store: Store, now: datetime) -> None:
     """Run the refreshes, KPI run, compaction and retention whose period has turned.
 

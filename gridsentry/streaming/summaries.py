@@ -12,13 +12,14 @@ from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridsentry.functions.times import DAY, HOUR, MINUTE
 from gridsentry.operators import rollups
-from gridsentry.operators.kpis import hourly_alert_counts
 from gridsentry.operators.panels import latest_readings
 from gridsentry.schemas import (
+    AVERAGED,
     HEALTH_PRECISION,
     HOURLY_SUMMARY,
     KPI_TOTALS,
@@ -43,7 +44,7 @@ def follow_hourly_summary(
     def apply(change: Change, batch: DataFrame) -> None:
         _add_totals(change, HOURLY_SUMMARY, _per_sensor(batch, HOUR))
 
-    return follow(store, HOURLY_SUMMARY.name, readings, apply, interval)
+    return follow(store, HOURLY_SUMMARY.name, _measured(readings), apply, interval)
 
 
 def follow_zone_summary(
@@ -59,7 +60,7 @@ def follow_zone_summary(
         days = change.read_parts(SENSOR_DAY_TOTALS, parts)
         change.upsert(ZONE_SUMMARY, rollups.zone_summary(days, change.read(SENSORS)))
 
-    return follow(store, ZONE_SUMMARY.name, readings, apply, interval)
+    return follow(store, ZONE_SUMMARY.name, _measured(readings), apply, interval)
 
 
 def follow_kpis(
@@ -71,15 +72,14 @@ def follow_kpis(
     """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        reading_totals = _per_sensor(batch.where("alert_id IS NULL"), HOUR)
-        alert_counts = hourly_alert_counts(batch.where("alert_id IS NOT NULL"))
-        arrived = rollups.add_up(KPI_TOTALS.key, reading_totals, alert_counts)
+        hour, alert_count = rollups.bucket(HOUR), F.count("alert_id")
+        arrived = rollups.totals(batch, hour, "sensor_id", alert_count=alert_count)
         hours = change.read_parts(KPI_TOTALS, _add_totals(change, KPI_TOTALS, arrived))
         kpis = rollups.with_means(hours.where("reading_count > 0")).fillna(0, "alert_count")
         change.upsert(KPIS, kpis)
 
-    both = readings.unionByName(
-        alerts.select("alert_id", "sensor_id", "detected_at"), allowMissingColumns=True
+    both = _measured(readings).unionByName(
+        alerts.selectExpr("alert_id", "sensor_id", "detected_at AS time"), allowMissingColumns=True
     )
     return follow(store, KPIS.name, both, apply, interval)
 
@@ -97,7 +97,7 @@ def follow_sliding_health(
         windows = rollups.sliding_totals(batch, length, step)
         _add_totals(change, SLIDING_HEALTH, windows, HEALTH_PRECISION)
 
-    return follow(store, SLIDING_HEALTH.name, readings, apply, interval)
+    return follow(store, SLIDING_HEALTH.name, _measured(readings), apply, interval)
 
 
 def follow_latest_readings(
@@ -115,6 +115,11 @@ def follow_latest_readings(
     return follow(store, LATEST_READINGS.name, latest, apply, interval, output_mode="update")
 
 
+def _measured(readings: DataFrame) -> DataFrame:
+    """Spark cannot see which columns a micro-batch will need, so the stream is narrowed here."""
+    return readings.select("time", "sensor_id", *AVERAGED)
+
+
 def _per_sensor(readings: DataFrame, step: timedelta) -> DataFrame:
     return rollups.totals(readings, rollups.bucket(step), "sensor_id")
 
@@ -125,4 +130,4 @@ def _add_totals(
     def add(stored: DataFrame, arrived: DataFrame) -> DataFrame:
         return rollups.with_means(rollups.add_up(table.key, stored, arrived), precision)
 
-    return change.merge(table, table.conform(rollups.with_means(totals, precision)), add)
+    return change.merge(table, rollups.with_means(totals, precision), add)

@@ -68,7 +68,8 @@ def _readings(rng: random.Random) -> list[dict]:
     rows = [one(BUSY, _instant(rng, step=30 * SECOND)) for _ in range(1000)]
     rows += [one(BUSY, NOW - 9 * HOUR + n * 10 * SECOND, voltage=200) for n in range(700)]
     rows += [one("flood", NOW - HOUR)] * 700 + [one("flood", _instant(rng)) for _ in range(60)]
-    rows += [one("burst", NOW) for _ in range(600)] + [one("burst", _instant(rng)) for _ in range(60)]
+    rows += [one("burst", NOW) for _ in range(600)]
+    rows += [one("burst", _instant(rng)) for _ in range(60)]
     rows += [one("frozen", _instant(rng), voltage=253, current=0) for _ in range(40)]
     rows += [one("ghost", _instant(rng), temperature=20) for _ in range(40)] + [one("lone", NOW)]
     for _ in range(60):

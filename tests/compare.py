@@ -33,7 +33,8 @@ def assert_same(
         expected = expected.toArrow()
     elif not isinstance(expected, pa.Table):
         rows = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
-        expected = pa.Table.from_pylist(rows, pa.schema(f.with_nullable(True) for f in actual.schema))
+        schema = pa.schema(field.with_nullable(True) for field in actual.schema)
+        expected = pa.Table.from_pylist(rows, schema)
     assert actual.column_names == expected.column_names
     assert actual.num_rows == expected.num_rows, f"{actual.num_rows} rows, not {expected.num_rows}"
     actual, expected = _comparable(actual, ordered), _comparable(expected, ordered)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable
 
 import pytest
 from pyspark.sql import SparkSession
@@ -49,11 +49,20 @@ def awkward_export(tmp_path_factory: pytest.TempPathFactory) -> str:
 
 
 @pytest.fixture
-def thin_slices(spark: SparkSession) -> Iterator[None]:
+def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[str, str], None]:
+    """Set a session option for the length of one test."""
+
+    def set_option(name: str, value: str) -> None:
+        spark.conf.set(name, value)
+        request.addfinalizer(lambda: spark.conf.unset(name))
+
+    return set_option
+
+
+@pytest.fixture
+def thin_slices(configure: Callable[[str, str], None]) -> None:
     """Treat groups of a few hundred rows as too large for one task."""
-    spark.conf.set(SLICE_ROWS_SETTING, "100")
-    yield
-    spark.conf.unset(SLICE_ROWS_SETTING)
+    configure(SLICE_ROWS_SETTING, "100")
 
 
 @pytest.fixture(params=["small_export", "awkward_export"])

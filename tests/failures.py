@@ -25,5 +25,6 @@ def failing_after_writing(table: Table) -> Iterator[None]:
             raise OSError(MESSAGE)
         return parts
 
-    with mock.patch.object(Change, "append", append_and_fail), pytest.raises(Exception, match=MESSAGE):
-        yield
+    with mock.patch.object(Change, "append", append_and_fail):
+        with pytest.raises(Exception, match=MESSAGE):
+            yield

@@ -28,9 +28,9 @@ def verdicts(alerts):
 
 
 def test_a_reading_is_part_of_its_own_baseline_so_it_needs_enough_others(spark):
-    rows = [row for count in (0, 4, 5, 9, 10) for row in steady_then(count, f"{count}", voltage=999)]
-    expected = [("5", "voltage", "warning"), ("9", "voltage", "warning"), ("10", "voltage", "critical")]
-    assert_same(verdicts(anomaly.replayed_alerts(frame(spark, READINGS, rows))), expected)
+    rows = [row for n in (0, 4, 5, 9, 10) for row in steady_then(n, f"{n}", voltage=999)]
+    alerts = anomaly.replayed_alerts(frame(spark, READINGS, rows)).select("sensor_id", "severity")
+    assert_same(alerts, [("5", "warning"), ("9", "warning"), ("10", "critical")])
 
 
 def test_a_flat_voltage_silences_every_metric(spark):
@@ -52,7 +52,9 @@ def test_a_value_exactly_on_a_limit_does_not_pass_it(spark):
     assert_same(alerts.select("sensor_id", "severity", "mean_1h", "stddev_1h"), expected)
 
 
-@pytest.mark.parametrize("score", [anomaly.replayed_alerts, anomaly.arrival_alerts, anomaly.bulk_alerts])
+@pytest.mark.parametrize(
+    "score", [anomaly.replayed_alerts, anomaly.arrival_alerts, anomaly.bulk_alerts]
+)
 def test_a_reading_exactly_an_hour_old_has_left_the_baseline(spark, score):
     rows = steady_then(5, "gone", time=at(60), voltage=999)
     rows += steady_then(5, "kept", time=at(60, -1), voltage=999)

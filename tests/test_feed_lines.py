@@ -16,7 +16,8 @@ def record(**fields: str | None) -> str:
     """A valid record with some fields replaced by the given JSON text, or left out for None."""
     valid = {"time": '"2025-04-15T12:00:00"', "sensor_id": '"a"'}
     valid |= {"voltage": "230", "current": "15", "temperature": "40"}
-    return "{" + ", ".join(f'"{k}": {v}' for k, v in (valid | fields).items() if v is not None) + "}"
+    members = (f'"{name}": {text}' for name, text in (valid | fields).items() if text is not None)
+    return "{" + ", ".join(members) + "}"
 
 
 REJECTED = {

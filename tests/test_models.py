@@ -138,8 +138,8 @@ def test_clusters_have_settled_and_beat_grouping_by_peak_hour(spark, medium_expo
 @pytest.mark.parametrize("shapes", [1, 3, 6])
 def test_sensors_that_peak_together_still_fill_the_clusters(spark, shapes):
     rows = [
-        reading(at(60 * hour), sensor_id=f"{shape}/{size}", current=size * (1 if hour else 2 + shape))
-        for shape in range(shapes)
+        reading(at(60 * hour), sensor_id=f"{peak}/{size}", current=size * (1 if hour else peak))
+        for peak in range(2, 2 + shapes)
         for size in (1, 7)
         for hour in range(24)
     ]
@@ -181,7 +181,9 @@ def test_fault_classifier_is_accurate_and_blind_to_later_findings(spark, medium_
     assert_same(blind.drop("finding"), predictions.drop("finding"))
 
 
-def test_every_later_inspection_gets_a_count_and_a_known_finding(spark, awkward_export, thin_slices):
+def test_every_later_inspection_gets_a_count_and_a_known_finding(
+    spark, awkward_export, thin_slices
+):
     rows, split = learning.fault_classifier(spark, awkward_export), MIDNIGHT - 12 * HOUR
     readings = grouped(read_export(awkward_export, READINGS), SENSOR)
     expected, learnt = [], set()
@@ -227,8 +229,8 @@ def test_power_factor_estimates_beat_the_mean(spark, medium_export):
 def test_power_factor_is_estimated_even_without_usable_history(spark, reported):
     training = frame(spark, READINGS, [reading(current=0, power_factor=reported)])
     readings = frame(spark, READINGS, [reading(current=99999), reading(sensor_id="new")])
-    estimates = [r["estimated_power_factor"] for r in dicts(impute_power_factor(training, readings))]
-    assert len(estimates) == 2 and all(0 <= estimate <= 1 for estimate in estimates)
+    imputed = impute_power_factor(training, readings)
+    assert imputed.where("estimated_power_factor BETWEEN 0 AND 1").count() == 2
 
 
 def test_hours_with_a_confirmed_fault_score_as_more_unusual(spark, medium_export):

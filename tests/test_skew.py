@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridsentry.operators.components import lowest_connected
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.quantiles import medians
 from gridsentry.operators.running import (
     Span,
@@ -63,7 +64,7 @@ def test_running_totals_equal_plain_windows(rows, keys):
         for aggregate in (F.sum, F.min, F.max)
         for span in Span
     }
-    plain = {name: total.aggregate(value).over(windows[total.span]) for name, total in totals.items()}
+    plain = {name: t.aggregate(value).over(windows[t.span]) for name, t in totals.items()}
     expected = rows.withColumns(plain)
     assert_same(running_totals(rows, keys, "position", totals).select(*expected.columns), expected)
 
@@ -91,6 +92,17 @@ def test_sums_over_a_range_equal_differences_of_running_sums(rows, length):
         assert_same(sums(rows, slices, length, terms), expected)
 
 
+def test_a_look_up_splits_a_busy_key_even_against_an_aggregate(rows, configure, capsys):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "100k")
+    sizes = rows.groupBy("key").count()
+    joined = look_up(rows, sizes, ["key"])
+    assert_same(joined, rows.join(sizes, "key"))
+    joined.explain()
+    assert "skew=true" in capsys.readouterr().out
+
+
 def test_medians_are_exact(rows):
     found = medians(rows, ["key"], "position").selectExpr("key", "n", "double(median) AS median")
     plain = rows.groupBy("key").agg(F.count("*").alias("n"), F.median("position").alias("median"))
@@ -120,6 +132,7 @@ def test_visible_sums_equal_a_self_join(spark, distinct):
 def test_components_span_long_chains_and_large_stars(spark):
     chain = random.Random(0).sample(range(10, 510), 500)
     pairs = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (7, 7)]
-    links = spark.createDataFrame([(max(pair), min(pair)) for pair in pairs], "node long, root long")
-    expected = [(node, 10) for node in range(11, 510)] + [(node, 1000) for node in range(1001, 1500)]
-    assert_same(lowest_connected(links), [*expected, (2000, 1000)])
+    links = spark.createDataFrame(map(sorted, pairs), "root long, node long")
+    expected = [(node, 10) for node in range(11, 510)]
+    expected += [(node, 1000) for node in (*range(1001, 1500), 2000)]
+    assert_same(lowest_connected(links).select("node", "root"), expected)

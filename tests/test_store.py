@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.functions.times import DAY, HOUR
 from gridsentry.jobs.lifecycle import compact, expire_readings
 from gridsentry.schemas import KPIS, READINGS, SENSORS
-from gridsentry.sources.store import ConcurrentChange, Store
+from gridsentry.sources.store import MANIFESTS, MANIFESTS_KEPT, ConcurrentChange, Store
 from tests.compare import assert_same
 from tests.rows import NOON, at, frame, reading, sensor
 
@@ -22,9 +23,9 @@ def append_readings(store: Store, *minutes: float) -> None:
         change.append(READINGS, frame(store.spark, READINGS, map(reading, map(at, minutes))))
 
 
-def kpi(store: Store, minute: int, sensor_id: str, count: int | None):
-    row = {"bucket": at(minute), "sensor_id": sensor_id, "reading_count": count}
-    return frame(store.spark, KPIS, [row])
+def kpis(store: Store, *rows: tuple[int, str, int | None]) -> DataFrame:
+    named = ({"bucket": at(m), "sensor_id": name, "reading_count": n} for m, name, n in rows)
+    return frame(store.spark, KPIS, named)
 
 
 def data_files(store: Store) -> set[Path]:
@@ -57,10 +58,10 @@ def test_a_reader_keeps_its_view_while_the_table_changes(store):
 
 
 def test_an_upsert_rewrites_only_the_chunks_it_touches(store):
-    store.replace(KPIS, kpi(store, 0, "a", 1).union(kpi(store, 60, "a", 2)).union(kpi(store, 60, "b", 3)))
+    store.replace(KPIS, kpis(store, (0, "a", 1), (60, "a", 2), (60, "b", 3)))
     untouched = store.read(KPIS, end=at(60)).inputFiles()
     with store.change() as change:
-        change.upsert(KPIS, kpi(store, 60, "a", None))
+        change.upsert(KPIS, kpis(store, (60, "a", None)))
     expected = [(at(0), "a", 1), (at(60), "a", None), (at(60), "b", 3)]
     assert_same(store.read(KPIS).select("bucket", "sensor_id", "reading_count"), expected)
     assert store.read(KPIS, end=at(60)).inputFiles() == untouched
@@ -75,9 +76,9 @@ def test_overlapping_appends_both_count(spark, store):
 
 def test_of_two_overlapping_upserts_the_later_is_refused(store):
     with pytest.raises(ConcurrentChange), store.change() as slow:
-        slow.upsert(KPIS, kpi(store, 0, "a", 1))
+        slow.upsert(KPIS, kpis(store, (0, "a", 1)))
         with store.change() as quick:
-            quick.upsert(KPIS, kpi(store, 0, "a", 2))
+            quick.upsert(KPIS, kpis(store, (0, "a", 2)))
     assert_same(store.read(KPIS).select("reading_count"), [(2,)])
 
 
@@ -88,11 +89,14 @@ def test_two_jobs_cannot_both_move_one_mark(store):
             quick.marks["progress"] = 1
 
 
-def test_a_new_handle_finds_the_latest_of_many_versions(spark, store):
-    for number in range(23):
+def test_a_long_run_clears_away_its_own_old_manifests(spark, store):
+    with Store(spark, store.folder.location).change() as earlier_run:
+        earlier_run.marks["number"] = -1
+    for number in range(MANIFESTS_KEPT + 5):
         with store.change() as change:
             change.marks["number"] = number
-        assert Store(spark, store.folder.location).snapshot().marks == {"number": number}
+    assert Store(spark, store.folder.location).snapshot().marks == {"number": number}
+    assert len(store.folder.names(MANIFESTS)) == MANIFESTS_KEPT + 1
 
 
 def test_a_table_cannot_be_written_with_other_columns(spark, store):

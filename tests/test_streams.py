@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import time
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from itertools import batched, groupby
 from operator import itemgetter
@@ -49,7 +50,7 @@ from tests.failures import MESSAGE, failing_after_writing
 from tests.rows import arrow, at, line, read_export, reading, spiky_feed
 
 
-def land(store: Store, table: Table, rows: list[dict]) -> DataFrame:
+def land(store: Store, table: Table, rows: Iterable[dict]) -> DataFrame:
     """Put one more file into the table's landing folder, and return the folder's stream."""
     folder = Path(store.folder.location).with_name(table.name)
     folder.mkdir(exist_ok=True)
@@ -80,7 +81,12 @@ def failing_before_the_checkpoint() -> Iterator[None]:
         (summaries.follow_hourly_summary, READINGS, HOURLY_SUMMARY, upkeep_sql.HOURLY_SUMMARY),
         (summaries.follow_zone_summary, READINGS, ZONE_SUMMARY, upkeep_sql.ZONE_SUMMARY),
         (summaries.follow_sliding_health, READINGS, SLIDING_HEALTH, streams_sql.SLIDING_HEALTH),
-        (summaries.follow_latest_readings, READINGS, LATEST_READINGS, dashboard_sql.LATEST_READINGS),
+        (
+            summaries.follow_latest_readings,
+            READINGS,
+            LATEST_READINGS,
+            dashboard_sql.LATEST_READINGS,
+        ),
     ],
     ids=["feed", "alerts", "hourly", "zones", "health", "latest"],
 )
@@ -111,7 +117,7 @@ def test_kpis_do_not_depend_on_whether_alerts_or_readings_come_first(store, awkw
 
 def test_an_hour_is_published_once_after_its_last_timely_reading(store):
     def arrive(*rows: dict) -> DataFrame:
-        closed_hours.follow_closed_hours(store, land(store, READINGS, list(rows))).awaitTermination()
+        closed_hours.follow_closed_hours(store, land(store, READINGS, rows)).awaitTermination()
         return store.read(CLOSED_HOURS).select("bucket", "reading_count")
 
     just_in_time, too_late = reading(received_at=at(180)), reading(received_at=at(180, 1))
@@ -126,7 +132,7 @@ def test_an_hour_is_published_once_after_its_last_timely_reading(store):
 
 def test_a_notice_is_stored_during_a_silence_and_closed_after_it(registered):
     def hear(*hearings: tuple) -> DataFrame:
-        rows = [reading(sensor_id=name, received_at=time) for name, time in hearings]
+        rows = [reading(sensor_id=name, received_at=heard) for name, heard in hearings]
         silence.follow_silence(registered, land(registered, READINGS, rows)).awaitTermination()
         return registered.read(SILENCE_NOTICES)
 
@@ -143,7 +149,7 @@ def test_a_notice_is_stored_during_a_silence_and_closed_after_it(registered):
 def test_the_service_catches_up_on_everything_after_a_restart(spark, registered):
     def serve(now, lines: list[dict]) -> None:
         store, feed = Store(spark, registered.folder.location), land(registered, FEED, lines)
-        service.serve(store, feed, SECOND / 5, clock=lambda: now, until=service.is_caught_up)
+        service.serve(store, feed, SECOND / 5, clock=lambda: now, until=lambda: True)
 
     serve(at(65), spiky_feed())
     status = dashboard.sensor_status(spark, registered.folder.location, at(65))
@@ -157,6 +163,23 @@ def test_the_service_catches_up_on_everything_after_a_restart(spark, registered)
     assert_same(registered.read(READINGS).select("line_id"), [(99,)])
 
 
+def test_the_running_service_takes_new_files_and_summarises_each_hour_as_it_ends(registered):
+    now, landed, deadline = at(30), False, time.monotonic() + 120
+
+    def watch_as_a_dashboard() -> bool:
+        nonlocal now, landed
+        if not landed:
+            land(registered, FEED, spiky_feed())
+            landed = True
+        if registered.read(ALERTS).count():
+            now = at(61)
+        return registered.read(KPIS).count() > 0 or time.monotonic() > deadline
+
+    feed = land(registered, FEED, [])
+    service.serve(registered, feed, SECOND / 2, clock=lambda: now, until=watch_as_a_dashboard)
+    assert_same(registered.read(KPIS).select("reading_count", "alert_count"), [(12, 1)])
+
+
 def test_the_service_run_shows_the_feed_in_the_status_panel(spark, small_export):
     newest = f"""
     SELECT sensor_id, max(time) AS last_reading_at
