@@ -15,7 +15,7 @@ from gridsentry.jobs import lifecycle, refresh
 from gridsentry.jobs.alerting import import_alerts
 from gridsentry.jobs.cycle import run_cycle
 from gridsentry.jobs.ingest import ingest
-from gridsentry.jobs.loading import load_history, register_sensors
+from gridsentry.jobs.loading import load_history, register_sensors, restore
 from gridsentry.operators.anomaly import STANDARD
 from gridsentry.operators.rollups import load_receipt
 from gridsentry.plans import (
@@ -29,7 +29,14 @@ from gridsentry.plans import (
     triage,
     upkeep,
 )
-from gridsentry.schemas import ALERT_IMPORTS, FEED, READINGS, REGISTRATIONS, SENSORS
+from gridsentry.schemas import (
+    ALERT_IMPORTS,
+    EXPORTED_TABLES,
+    FEED,
+    READINGS,
+    REGISTRATIONS,
+    SENSORS,
+)
 from gridsentry.session import build_session
 from gridsentry.sources.exports import Export
 from gridsentry.sources.landing import arriving_rows, json_lines
@@ -59,21 +66,27 @@ def _load(spark: SparkSession, arguments: Namespace) -> None:
     load_receipt(store.read(READINGS)).show(truncate=False)
 
 
+def _restore(spark: SparkSession, arguments: Namespace) -> None:
+    """Replace tables of a store by their copies in an export, unchecked."""
+    tables = [EXPORTED_TABLES[name] for name in arguments.tables]
+    restore(_store(spark, arguments), Export(spark, arguments.export), tables)
+
+
 def _register(spark: SparkSession, arguments: Namespace) -> None:
     """Add the registrations of an export to the registry."""
     registrations = Export(spark, arguments.export).read(REGISTRATIONS)
-    register_sensors(Store(spark, arguments.store), registrations, arguments.now)
+    register_sensors(_store(spark, arguments), registrations, arguments.now)
 
 
 def _import_alerts(spark: SparkSession, arguments: Namespace) -> None:
     """Add the alert imports of an export to the alert log."""
     imports = Export(spark, arguments.export).read(ALERT_IMPORTS)
-    import_alerts(Store(spark, arguments.store), imports, arguments.now)
+    import_alerts(_store(spark, arguments), imports, arguments.now)
 
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
     """Validate, store and score the batches in a feed folder that were not taken before."""
-    store, lines = Store(spark, arguments.store), _feed(spark, arguments, streaming=False)
+    store, lines = _store(spark, arguments), _feed(spark, arguments, streaming=False)
     stored = ingest(store, lines, detector=STANDARD, all_or_nothing=arguments.all_or_nothing)
     print(f"{stored} readings stored")
 
@@ -86,12 +99,12 @@ def _cycle(spark: SparkSession, arguments: Namespace) -> None:
 def _serve(spark: SparkSession, arguments: Namespace) -> None:
     """Follow a feed folder and do all upkeep, until stopped."""
     lines = _feed(spark, arguments, streaming=True)
-    serve(Store(spark, arguments.store), lines, arguments.seconds * SECOND)
+    serve(_store(spark, arguments), lines, arguments.seconds * SECOND)
 
 
 def _rebuild(spark: SparkSession, arguments: Namespace) -> None:
     """Recompute the rollups, KPIs and sketches over a span, or over all readings."""
-    store, span = Store(spark, arguments.store), (arguments.start, arguments.end)
+    store, span = _store(spark, arguments), (arguments.start, arguments.end)
     refresh.refresh_hourly(store, *span)
     refresh.refresh_zones(store, *span)
     refresh.refresh_sketches(store, *span)
@@ -100,7 +113,7 @@ def _rebuild(spark: SparkSession, arguments: Namespace) -> None:
 
 def _tidy(spark: SparkSession, arguments: Namespace) -> None:
     """Expire old readings, merge small files, and list the folders that are no longer used."""
-    store = Store(spark, arguments.store)
+    store = _store(spark, arguments)
     lifecycle.expire_readings(store, arguments.now, arguments.keep_days * DAY)
     for table in lifecycle.APPENDED_TABLES:
         lifecycle.compact(store, table, arguments.now - lifecycle.CHUNKS_CLOSE_AFTER)
@@ -118,6 +131,10 @@ def _report(spark: SparkSession, arguments: Namespace) -> None:
         result.show(arguments.rows, truncate=False)
 
 
+def _store(spark: SparkSession, arguments: Namespace) -> Store:
+    return Store.existing(spark, arguments.store)
+
+
 def _feed(spark: SparkSession, arguments: Namespace, streaming: bool) -> DataFrame:
     if arguments.format == "jsonl":
         return json_lines(spark, arguments.feed, streaming=streaming)
@@ -141,6 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     add("load", _load, "store", "export")
+    copy = add("restore", _restore, "store", "export")
+    copy.add_argument("tables", nargs="+", choices=EXPORTED_TABLES)
     add("register", _register, "store", "export")
     add("import-alerts", _import_alerts, "store", "export")
     add("ingest", _ingest, "store", "feed").add_argument("--all-or-nothing", action="store_true")

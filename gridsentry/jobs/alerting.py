@@ -15,7 +15,7 @@ from gridsentry.operators.anomaly import STANDARD, Detector
 from gridsentry.operators.validation import check_alert_imports
 from gridsentry.schemas import ALERTS, READINGS, REJECTED_ALERTS, SENSORS
 from gridsentry.session import cached
-from gridsentry.sources.store import Change, Store
+from gridsentry.sources.store import Change, Snapshot, Store
 
 # The ids are divided into a few ranges, and the store remembers the highest id used in each.
 # New ids continue in the first range with room, so one huge imported id cannot exhaust them.
@@ -23,6 +23,9 @@ HIGHEST_ALERT_IDS = "highest_alert_ids"
 _RANGE_BITS = 56
 _ROOM_FOR_ONE_WRITE = 2**54
 
+# With more late senders than this, the chunks that they need are read unfiltered.
+_MAX_LATE_SENDERS = 2000
+
 
 def store_and_score(change: Change, readings: DataFrame, detector: Detector = STANDARD) -> None:
     """Append whole batches of readings, and the alerts they raise against what is stored."""
@@ -88,14 +91,29 @@ def _by_range(ids: list[int]) -> dict[int, int]:
 def _history_for(
     change: Change, readings: DataFrame, detector: Detector
 ) -> Iterator[DataFrame | None]:
-    """What the new readings can see of the stored ones. Older chunks are not opened."""
-    chunks, length = change.chunks(READINGS), READINGS.chunk // SECOND
-    if not chunks:
+    """What the new readings can see of the stored ones, if there are any."""
+    if not change.chunks(READINGS):
         yield None
         return
     with cached(anomaly.lookback_starts(readings, detector)) as starts:
-        oldest = starts.agg(F.floor(F.min("first") / micros(SECOND))).first()[0]
-        needed = [chunk for chunk in chunks if oldest is not None and chunk + length > oldest]
-        stored = change.read_chunks(READINGS, needed)
+        stored = _stored_since(change, starts)
         with cached(anomaly.condensed_history(stored, starts, detector)) as history:
             yield history
+
+
+def _stored_since(tables: Snapshot, starts: DataFrame) -> DataFrame:
+    """At least each sensor's stored readings from the hour in which its first lookback starts.
+
+    A few late senders should not make every sensor's history be read. So the chunks that only
+    they need are filtered by their ids, which lets the scan skip most of each file.
+    """
+    earliest = starts.groupBy("sensor_id").agg((F.min("hour") / micros(SECOND)).alias("chunk"))
+    furthest_back = earliest.orderBy("chunk").limit(2 * _MAX_LATE_SENDERS).collect()
+    if not furthest_back:
+        return tables.read_chunks(READINGS, [])
+    oldest, common = furthest_back[0].chunk, furthest_back[len(furthest_back) // 2].chunk
+    late_senders = [row.sensor_id for row in furthest_back if row.chunk < common]
+    chunks = tables.chunks(READINGS)
+    older = tables.read_chunks(READINGS, (chunk for chunk in chunks if oldest <= chunk < common))
+    newer = tables.read_chunks(READINGS, (chunk for chunk in chunks if chunk >= common))
+    return newer.unionByName(older.where(F.col("sensor_id").isin(late_senders)))

@@ -28,7 +28,7 @@ def run_cycle(
     Every step publishes on its own and can be repeated, so after a failure at any point it is
     enough to run the whole cycle again.
     """
-    store = Store(spark, location)
+    store = Store.existing(spark, location)
     stored = ingest(store, lines, detector=detector)
     refresh.refresh_hourly(store, *refresh.HOURLY_POLICY.window(now))
     refresh.refresh_zones(store, *refresh.ZONE_POLICY.window(now))

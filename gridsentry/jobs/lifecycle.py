@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from datetime import datetime, timedelta
+from itertools import groupby
+from operator import attrgetter
 
 from gridsentry.functions.times import DAY, HOUR, floor_instant, utc
 from gridsentry.schemas import ALERTS, BATCH_RECEIPTS, READINGS, REJECTED_LINES, Table
@@ -51,9 +53,9 @@ def compact(
     """
     end = closed_by and floor_instant(closed_by, table.chunk)
     with store.change() as change:
-        crumbs: set[Part] = set()
-        for chunk in change.chunks(table, end=end):
-            crumbs |= _mergeable(change, change.parts_in(table, [chunk]), small_file_bytes)
+        closed, crumbs = change.parts_in(table, change.chunks(table, end=end)), set()
+        for _, parts in groupby(sorted(closed), attrgetter("chunk")):
+            crumbs |= _mergeable(change, set(parts), small_file_bytes)
         if crumbs:
             change.append(table, change.read_parts(table, crumbs))
             change.drop(crumbs)

@@ -19,10 +19,11 @@ SKETCH_PRECISION = 14
 
 
 def metric_percentiles(
-    readings: DataFrame, sensors: DataFrame, rank_error: float = 0.001
+    readings: DataFrame, sensors: DataFrame, rank_error: float = 0.0005
 ) -> DataFrame:
     """Low, middle and high percentiles of each metric per zone and day."""
-    shares, accuracy = list(PERCENTILES.values()), round(1 / rank_error)
+    # Spark's estimates can be off by twice the reciprocal of the accuracy that it is given.
+    shares, accuracy = list(PERCENTILES.values()), round(2 / rank_error)
 
     def estimates(metric: str) -> dict[str, Column]:
         found = {

@@ -74,12 +74,15 @@ class Slices:
         """
         spark, count = rows.sparkSession, rows.count()
         smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
-        size = max(smallest, 4 * math.isqrt(count), count // MAX_CUTS)
-        tasks = max(spark.sparkContext.defaultParallelism, count // (2 * size))
-        uncut = cls(tuple(keys), position, tasks)
+        cores = spark.sparkContext.defaultParallelism
+        if not keys:
+            # All rows are one group, so only cuts can give each core a share.
+            smallest = min(smallest, count // cores)
+        size = max(smallest, 4 * math.isqrt(count), count // MAX_CUTS, SAMPLES_PER_SLICE)
+        uncut = cls(tuple(keys), position, tasks=max(cores, count // (2 * size)))
         if count <= size:
             return uncut
-        sample = rows.select(*keys, position).sample(min(1.0, SAMPLES_PER_SLICE / size), seed=1)
+        sample = rows.select(*keys, position).sample(SAMPLES_PER_SLICE / size, seed=1)
         chosen = _cut_table(sample, keys, position)
         fixed = chosen.toArrow()
         if not fixed.num_rows:

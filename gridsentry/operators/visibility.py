@@ -3,12 +3,13 @@
 For every row this adds up the rows of its group with ``arrival`` at most its own and ``at``
 above its ``floor``. Late rows make the two orders disagree, so no window frame expresses it, and
 a self-join would pair up all rows of a sensor. A group that fits a task is answered there in
-``O(n log n)``. A larger group is cut along both orders, and a row's sum has three disjoint parts:
+``O(n log n)``. A larger group is cut into *turns* by arrival and into *bands* by time, and a
+row's sum has three disjoint parts:
 
-* rows of its own arrival slice;
-* rows of earlier arrival slices, in the time slice that its floor falls into;
-* rows of earlier arrival slices, in later time slices. These count by whole cells of the grid,
-  which is the same problem again on far fewer rows.
+* rows of its own turn;
+* rows of earlier turns, in the band that its floor falls into;
+* rows of earlier turns, in later bands. These count by whole cells of the grid, which is the same
+  problem again on far fewer rows.
 """
 
 from __future__ import annotations
@@ -35,7 +36,8 @@ def visible_sums(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Colum
     counts towards the sums of others but is not returned.
     """
     by_arrival = Slices.plan(rows, keys, ARRIVAL)
-    quiet = _sums_in_groups(by_arrival.quiet_rows(rows), keys, by_arrival.tasks, terms)
+    whole = _in_arrival_order(by_arrival.quiet_rows(rows), keys, by_arrival.tasks)
+    quiet = _sums_in_groups(whole, keys, terms)
     if not by_arrival.has_cuts:
         return quiet
     busy = by_arrival.assign(by_arrival.busy_rows(rows), name="_turn")
@@ -47,7 +49,7 @@ def visible_sums(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Colum
 def _with_earlier_slices(
     rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
-    """Add ``_earlier_<term>``: the sums over the arrival slices that a row sees completely."""
+    """Add ``_earlier_<term>``: the sums over the turns that a row sees completely."""
     times = rows.select(*keys, F.explode(F.array(AT, F.coalesce(FLOOR, AT))).alias(AT))
     by_time = Slices.plan(times, keys, AT)
     last_seen = F.when(on_cut("_turn"), F.col("_turn")).otherwise(F.col("_turn") - 1)
@@ -57,7 +59,7 @@ def _with_earlier_slices(
         .withColumn("_last_seen", last_seen)
     )
 
-    # Each row is offered in the time slice of its own time and asks in that of its floor.
+    # Each row is offered in the band of its own time and asks in that of its floor.
     asks = F.col("_asks")
     roles = placed.withColumn("_asks", F.explode(F.lit([False, True]))).withColumns(
         {
@@ -83,7 +85,7 @@ def _with_earlier_slices(
 def _whole_cell_sums(
     placed: DataFrame, keys: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
-    """``_far_<term>`` for each pair of last arrival slice seen and time slice of the floor."""
+    """``_far_<term>`` for each pair of last turn seen and band of the floor."""
     cell_sums = [f"_cell_{name}" for name in terms]
     cells = checkpointed(
         placed.groupBy(*keys, "_turn", "_band", "_last_seen", "_floor_band").agg(
@@ -111,15 +113,21 @@ def _sums_in_slices(
     """Sums within each slice. Slices on a cut count as whole cells and add nothing here."""
     tied = on_cut(slice_column)
     untied = {name: F.when(tied, 0).otherwise(term) for name, term in terms.items()}
-    salted = rows.withColumn(SALT, tie_salt(slice_column))
     pieces = [*slices.keys, slice_column, SALT]
-    return _sums_in_groups(salted, pieces, slices.tasks, untied).drop(SALT)
+    ordered = _in_arrival_order(rows.withColumn(SALT, tie_salt(slice_column)), pieces, slices.tasks)
+    # Once shuffled, each tied row becomes a group of its own, so a flood is never held in memory.
+    apart = ordered.withColumn(SALT, F.when(tied, F.monotonically_increasing_id()).otherwise(0))
+    return _sums_in_groups(apart, pieces, untied).drop(SALT)
+
+
+def _in_arrival_order(rows: DataFrame, groups: Sequence[str], tasks: int) -> DataFrame:
+    return rows.repartition(tasks, *groups).sortWithinPartitions(*groups, ARRIVAL)
 
 
 def _sums_in_groups(
-    rows: DataFrame, groups: Sequence[str], tasks: int, terms: Mapping[str, Column]
+    rows: DataFrame, groups: Sequence[str], terms: Mapping[str, Column]
 ) -> DataFrame:
-    """Sums within groups that each fit a task."""
+    """Sums within groups that each fit a task, for rows that are :func:`_in_arrival_order`."""
     groups, names = list(groups), list(terms)
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,12 +147,8 @@ def _sums_in_groups(
                 answered = answered.set_column(index, answered.field(index), pa.array(column))
             yield from answered.to_batches()
 
-    ordered = (
-        rows.repartition(tasks, *groups)
-        .sortWithinPartitions(*groups, ARRIVAL)
-        .withColumns({name: term.cast("long") for name, term in terms.items()})
-    )
-    return ordered.mapInArrow(add_up, ordered.schema)
+    with_terms = rows.withColumns({name: term.cast("long") for name, term in terms.items()})
+    return with_terms.mapInArrow(add_up, with_terms.schema)
 
 
 def sums_above_floor(
@@ -158,9 +162,8 @@ def sums_above_floor(
     """For rows sorted by group and arrival, the visible sums of those marked in ``asks``.
 
     A row sees a contiguous range of rows and wants those whose time has at least a certain rank.
-    All ranges descend together through the bits of the ranks, as in a wavelet matrix (Claude and
-    Navarro, 2012): at each bit the rows are stably split, and a range that wants a 0 there takes
-    all of its rows that have a 1.
+    All ranges descend together through the bits of the ranks, as in a wavelet matrix: at each bit
+    the rows are stably split, and a range that wants a 0 there takes all of its rows that have a 1.
     """
     group_start, _ = run_bounds(new_group)
     _, arrival_end = run_bounds(new_group | new_arrival)

@@ -221,6 +221,9 @@ INSPECTIONS = Table(
     },
 )
 
+_UNCHECKED = (FEED, REGISTRATIONS, ALERT_IMPORTS, HEALTH_REQUESTS, INSPECTIONS)
+EXPORTED_TABLES = {table.name: table for table in (SENSORS, READINGS, ALERTS, KPIS, *_UNCHECKED)}
+
 # What the loads set aside, and what they report.
 
 REJECTED_LINES = Table(

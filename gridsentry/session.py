@@ -33,10 +33,12 @@ def apply_defaults(spark: SparkSession) -> None:
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # A small batch that touches many chunks is bound by opening files, so it needs all cores.
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+        # Cached rows get partitions by their size, like any others.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Spark's default timestamp encoding has no min/max statistics to skip row groups by.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-        # Listing chunk folders takes one task per core instead of one per folder.
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        # Listing chunk folders takes about a task per core instead of one per folder.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(max(cores, 16)),
     }
     for name, value in defaults.items():
         if spark.conf.get(name, None) is None:

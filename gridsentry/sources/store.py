@@ -224,6 +224,14 @@ class Store:
         """A new, empty store that lasts as long as the Spark application."""
         return cls(spark, scratch_folder(spark).location)
 
+    @classmethod
+    def existing(cls, spark: SparkSession, location: str) -> Store:
+        """The store at ``location``. A mistyped location fails instead of starting a new one."""
+        store = cls(spark, location)
+        if not store.folder.exists(MANIFESTS):
+            raise FileNotFoundError(f"there is no store at {location}")
+        return store
+
     def snapshot(self) -> Snapshot:
         """The tables as they are now."""
         return self._load(self._latest_version())

@@ -24,6 +24,8 @@ def test_a_store_can_be_run_from_the_command_line(store, tmp_path, capsys):
     feed.mkdir()
     (feed / "0007.jsonl").write_text("\n".join(row["payload"] for row in spiky_feed()))
 
+    with pytest.raises(FileNotFoundError, match="no store"):
+        run("rebuild", location)
     assert "readings_inserted" in run("load", location, export)
     assert run("ingest", location, feed, "--format", "jsonl") == "12 readings stored\n"
     run("cycle", location, feed, "--format", "jsonl")
@@ -34,6 +36,8 @@ def test_a_store_can_be_run_from_the_command_line(store, tmp_path, capsys):
     run("rebuild", location)
     assert (store.read(KPIS).count(), store.read(ZONE_SUMMARY).count()) == (2, 1)
     assert "kpi_summary" in run("tidy", location)
+    run("restore", location, export, READINGS.name)
+    assert store.read(READINGS).count() == 1
 
 
 @pytest.mark.parametrize("name", ["HUB-0001", "", "never"])

@@ -20,6 +20,7 @@ from gridsentry.models.covariance import thermal_fits
 from gridsentry.models.load_forecast import forecast_day
 from gridsentry.models.power_factor import impute_power_factor
 from gridsentry.operators.sampling import sample_per_group
+from gridsentry.operators.sketches import PERCENTILES, metric_percentiles
 from gridsentry.operators.smoothing import smoothed
 from gridsentry.plans import dashboard, learning, learning_sql, power, triage
 from gridsentry.schemas import ALERTS, INSPECTIONS, METRICS, READINGS, SENSORS
@@ -100,6 +101,15 @@ def test_percentiles_are_values_of_about_the_right_rank(spark, export):
             assert np.mean(values <= row[name]) >= share - 0.002
 
 
+def test_percentiles_of_a_large_group_stay_within_the_rank_error(spark):
+    values = [f"CAST(id / 1000 AS decimal(8,3)) AS {metric}" for metric in METRICS]
+    readings = spark.range(200_000).repartition(16).selectExpr("'a' AS sensor_id", *values)
+    sensors = frame(spark, SENSORS, [sensor("a")])
+    for row in dicts(metric_percentiles(readings.withColumn("time", F.lit(NOON)), sensors)):
+        ranks = [float(row[name]) / 200 for name in PERCENTILES]
+        assert ranks == pytest.approx(list(PERCENTILES.values()), abs=0.0005)
+
+
 def test_sample_takes_equally_many_real_rows_from_each_sensor(spark, export):
     values = itemgetter("sensor_id", "time", *METRICS)
     drawn = grouped(dicts(dashboard.reading_sample(spark, export)), SENSOR)
