@@ -21,7 +21,9 @@ def first_that_applies(conditions: Mapping[str, Column]) -> Column:
 
 
 def row_per_metric(
-    metrics: Iterable[str], columns: Callable[[str], Mapping[str, Column]]
+    metrics: Iterable[str],
+    columns: Callable[[str], Mapping[str, Column]],
+    only_if: Column | bool = True,
 ) -> Column:
     """Generate one row for each metric, with its name as ``metric`` and its own ``columns``."""
     rows = (
@@ -31,4 +33,4 @@ def row_per_metric(
         )
         for metric in metrics
     )
-    return F.inline(F.array(*rows))
+    return F.inline(F.when(F.lit(only_if), F.array(*rows)))

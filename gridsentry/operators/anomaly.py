@@ -158,16 +158,14 @@ def outliers(baselines: DataFrame, metrics: Sequence[str], limits: Sequence[floa
     )
     gated = F.when(moments.varies(GATE_METRIC), highest)
     consumed = [name for metric in METRICS for name in (metric, *moment_names(metric))]
+    # Both steps drop rows by generating none. As filters, Spark would copy their long expressions
+    # into the steps before, which slows planning and makes the loop too large for the JIT compiler.
+    suspects = row_per_metric(metrics, as_value, only_if=any_of(screens.values()))
     return (
-        baselines.where(any_of(screens.values()))
-        .select("*", F.timestamp_micros(AT).alias("time"), row_per_metric(metrics, as_value))
+        baselines.select("*", F.timestamp_micros(AT).alias("time"), suspects)
         .where("_is_suspect")
-        # Filtering on the expression itself would make Spark merge it into the screen, whose
-        # generated loop would then grow too large for the JVM to compile.
-        .withColumn("_passed", F.array_compact(F.array(gated)))
-        .withColumn("sigmas", F.explode_outer("_passed"))
-        .where("sigmas IS NOT NULL")
-        .drop(AT, "_is_suspect", "_passed", *consumed)
+        .withColumn("sigmas", F.explode(F.array_compact(F.array(gated))))
+        .drop(AT, "_is_suspect", *consumed)
     )
 
 

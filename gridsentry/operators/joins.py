@@ -16,8 +16,9 @@ def look_up(
     Spark broadcasts the table only if it is under the size threshold. Otherwise adaptive execution
     splits the oversized partitions of ``rows``, but only where both sides come straight from a
     shuffle, which an aggregate or a join on the same keys does not. Joining on a hash of the keys
-    as well makes sure that they do. The keys must have the same types on both sides.
+    as well makes sure that they do.
     """
-    key_hash = F.hash(*keys).alias("_key_hash")
+    as_in_rows = (F.col(key).try_cast(rows.schema[key].dataType) for key in keys)
+    key_hash = F.hash(*as_in_rows).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")

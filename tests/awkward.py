@@ -16,6 +16,9 @@ from gridsentry import schemas
 from gridsentry.functions.times import DAY, HOUR, MICROSECOND, MINUTE, SECOND, floor_instant, utc
 from tests.rows import NOW, alert, line, reading, sensor
 
+# With slices this thin, the busy groups of these tables are cut as they would be at scale.
+THIN_SLICE_ROWS = "100"
+
 BUSY = "HUB-0001"
 ORDINARY = ["", " a", "a", "A", "é", "￮", "\U0001f50c", "m1", "m2", "m3"]
 REGISTERED = [BUSY, *ORDINARY, "flood", "burst", "frozen", "wild", "lone", "never"]

@@ -12,7 +12,7 @@ from gridsentry.operators.slices import SLICE_ROWS_SETTING
 from gridsentry.schemas import SENSORS
 from gridsentry.session import build_session
 from gridsentry.sources.store import Store
-from tests.awkward import awkward_tables
+from tests.awkward import THIN_SLICE_ROWS, awkward_tables
 from tests.rows import frame, sensor, write_export
 
 
@@ -26,8 +26,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
         "spark.log.level": "ERROR",
-        # Thousands of tiny jobs gain nothing from the optimising compiler or from large pages.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        # Thousands of tiny tasks would spend their time clearing large memory pages.
         "spark.buffer.pageSize": "1m",
     }
     return build_session("local[*]", options)
@@ -65,7 +64,7 @@ def configure(spark: SparkSession, request: pytest.FixtureRequest) -> Callable[[
 @pytest.fixture
 def thin_slices(configure: Callable[[str, str], None]) -> None:
     """Treat groups of a few hundred rows as too large for one task."""
-    configure(SLICE_ROWS_SETTING, "100")
+    configure(SLICE_ROWS_SETTING, THIN_SLICE_ROWS)
 
 
 @pytest.fixture(params=["small_export", "awkward_export"])

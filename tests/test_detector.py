@@ -12,9 +12,10 @@ from gridsentry.functions.exact import exact_mean
 from gridsentry.functions.times import MINUTE
 from gridsentry.operators import anomaly
 from gridsentry.operators.anomaly import Detector
-from gridsentry.schemas import READINGS
+from gridsentry.operators.minute_grid import expected_signal
+from gridsentry.schemas import READINGS, SENSORS
 from tests.compare import assert_same
-from tests.rows import at, frame, reading
+from tests.rows import at, frame, reading, sensor
 
 
 def steady_then(count: int, name: str, **last) -> list[dict]:
@@ -70,6 +71,20 @@ def test_later_readings_count_only_if_they_had_arrived(spark):
     assert anomaly.bulk_alerts(readings).count() == 2
 
 
+def test_the_test_spikes_on_the_nominal_curves_raise_critical_alerts(spark):
+    sensors = frame(spark, SENSORS, [sensor("plain"), sensor("test")])
+    curves = expected_signal(sensors, at(-120), at(24 * 60), "test")
+    alerts = anomaly.replayed_alerts(curves.withColumnRenamed("grid_time", "time"))
+    plain, tested = (
+        alerts.where(f"sensor_id = '{name}' AND severity = 'critical'").select("time", "metric")
+        for name in ("plain", "test")
+    )
+    spikes = [(at(60 * hour), "voltage") for hour in (4, 12, 20)]
+    spikes += [(at(minute), "temperature") for minute in (0, 1, 720, 721, 1440)]
+    # A curve without noise also stands out by itself where it leaves a plateau.
+    assert_same(tested.subtract(plain), spikes)
+
+
 def test_lookback_limits_and_metrics_can_be_chosen(spark):
     rows = steady_then(30, "a", voltage=999, current=99, temperature=99)
     detector = Detector(4 * MINUTE, warning_sigmas=1.25, critical_sigmas=1.5, metrics=("current",))
@@ -100,6 +115,15 @@ def test_the_sums_of_a_trillion_readings_neither_overflow_nor_lose_digits(spark)
     assert_same(judged, expected)
 
 
+def test_a_deviation_exactly_between_two_thousandths_rounds_up(spark):
+    # Three equal values and one that is d away have a deviation of d / 2.
+    values = spark.createDataFrame([(-99_999_000,)] * 3 + [(-99_999_003,)], "x long")
+    terms = moments.moment_terms(["x"])
+    sums = values.agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    rounded = sums.select(moments.rounded_mean("x"), moments.rounded_stddev("x"))
+    assert tuple(rounded.first()) == (-99_999_001, 2)
+
+
 def test_means_round_once_and_away_from_zero(spark):
     values = {"up": [1, 2], "down": [-1, -2], "once": [10_000] + [0] * 20_000, "none": [None]}
     rows = spark.createDataFrame(values.items(), "name string, thousandths array<int>").selectExpr(

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pyarrow.compute as pc
 import pytest
 
+from gridsentry.operators.slices import SLICE_ROWS_SETTING
 from gridsentry.plans import (
     audits,
     audits_sql,
@@ -26,6 +30,7 @@ from gridsentry.plans import (
     upkeep_sql,
 )
 from gridsentry.schemas import ALERTS
+from tests.awkward import THIN_SLICE_ROWS
 from tests.compare import assert_same, run_sql
 from tests.rows import dicts, read_export
 
@@ -110,9 +115,28 @@ ORDERED = {
 }
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, small_export, awkward_export) -> Iterator[dict[tuple, Future]]:
+    """The selected comparisons, several at a time, as one run alone leaves most cores idle."""
+    thinly_sliced = spark.newSession()
+    thinly_sliced.conf.set(SLICE_ROWS_SETTING, THIN_SLICE_ROWS)
+    inputs = {"small": (spark, small_export), "awkward": (thinly_sliced, awkward_export)}
+
+    def both_sides(tables: str, run: Callable) -> tuple:
+        session, folder = inputs[tables]
+        return run(session, folder).toArrow(), run_sql(folder, STATEMENTS[run])
+
+    tests = (item for item in request.session.items if request.fixturename in item.fixturenames)
+    cases = [(test.callspec.params["tables"], test.callspec.params["run"]) for test in tests]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(both_sides, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", ["small", "awkward"])
 @pytest.mark.parametrize("run", STATEMENTS)
-def test_run_matches_its_statement(spark, export, run):
-    assert_same(run(spark, export), run_sql(export, STATEMENTS[run]), ordered=run in ORDERED)
+def test_run_matches_its_statement(results, tables, run):
+    assert_same(*results[tables, run].result(), ordered=run in ORDERED)
 
 
 def test_accepted_imports_keep_their_ids_or_get_unused_ones(spark, export):
