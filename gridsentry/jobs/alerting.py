@@ -14,7 +14,7 @@ from gridsentry.operators import anomaly
 from gridsentry.operators.anomaly import STANDARD, Detector
 from gridsentry.operators.validation import check_alert_imports
 from gridsentry.schemas import ALERTS, READINGS, REJECTED_ALERTS, SENSORS
-from gridsentry.session import cached
+from gridsentry.session import cached, side_by_side
 from gridsentry.sources.store import Change, Snapshot, Store
 
 # The ids are divided into a few ranges, and the store remembers the highest id used in each.
@@ -28,10 +28,13 @@ _MAX_LATE_SENDERS = 2000
 
 
 def store_and_score(change: Change, readings: DataFrame, detector: Detector = STANDARD) -> None:
-    """Append whole batches of readings, and the alerts they raise against what is stored."""
-    with _history_for(change, readings, detector) as history:
-        log_alerts(change, anomaly.arrival_alerts(readings, history, detector))
-    change.append(READINGS, readings)
+    """Append whole batches of readings, and the alerts they raise against what is published."""
+
+    def score() -> None:
+        with _history_for(change.base, readings, detector) as history:
+            log_alerts(change, anomaly.arrival_alerts(readings, history, detector))
+
+    side_by_side(change.spark, score, lambda: change.append(READINGS, readings))
 
 
 def log_alerts(change: Change, alerts: DataFrame) -> None:
@@ -89,14 +92,14 @@ def _by_range(ids: list[int]) -> dict[int, int]:
 
 @contextmanager
 def _history_for(
-    change: Change, readings: DataFrame, detector: Detector
+    tables: Snapshot, readings: DataFrame, detector: Detector
 ) -> Iterator[DataFrame | None]:
     """What the new readings can see of the stored ones, if there are any."""
-    if not change.chunks(READINGS):
+    if not tables.chunks(READINGS):
         yield None
         return
     with cached(anomaly.lookback_starts(readings, detector)) as starts:
-        stored = _stored_since(change, starts)
+        stored = _stored_since(tables, starts)
         with cached(anomaly.condensed_history(stored, starts, detector)) as history:
             yield history
 

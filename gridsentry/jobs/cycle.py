@@ -11,6 +11,7 @@ from gridsentry.jobs import refresh
 from gridsentry.jobs.ingest import ingest
 from gridsentry.jobs.lifecycle import expire_readings
 from gridsentry.operators.anomaly import STANDARD, Detector
+from gridsentry.session import side_by_side
 from gridsentry.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -30,8 +31,11 @@ def run_cycle(
     """
     store = Store.existing(spark, location)
     stored = ingest(store, lines, detector=detector)
-    refresh.refresh_hourly(store, *refresh.HOURLY_POLICY.window(now))
-    refresh.refresh_zones(store, *refresh.ZONE_POLICY.window(now))
-    refresh.upsert_kpis(store, *refresh.last_completed_hour(now))
+    side_by_side(
+        spark,
+        lambda: refresh.refresh_hourly(store, *refresh.HOURLY_POLICY.window(now)),
+        lambda: refresh.refresh_zones(store, *refresh.ZONE_POLICY.window(now)),
+        lambda: refresh.upsert_kpis(store, *refresh.last_completed_hour(now)),
+    )
     expired = expire_readings(store, now)
     log.info("cycle at %s: %d readings stored, %d chunks expired", now, stored, len(expired))

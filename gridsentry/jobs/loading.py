@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from gridsentry.schemas import (
     SENSORS,
     Table,
 )
-from gridsentry.session import cached
+from gridsentry.session import cached, side_by_side
 from gridsentry.sources.exports import Export, Tables
 from gridsentry.sources.files import scratch_table
 from gridsentry.sources.store import Change, Store
@@ -55,11 +56,14 @@ def load_history(store: Store, sensors: DataFrame, readings: DataFrame) -> None:
 
 def restore(store: Store, source: Tables, tables: Iterable[Table]) -> None:
     """Replace the given tables by their copies in ``source``, as they are and without checks."""
+
+    def copy(change: Change, table: Table) -> None:
+        change.replace(table, source.read(table))
+        if table is ALERTS:
+            reserve_alert_ids(change, source.read(ALERTS))
+
     with store.change() as change:
-        for table in tables:
-            change.replace(table, source.read(table))
-            if table is ALERTS:
-                reserve_alert_ids(change, source.read(ALERTS))
+        side_by_side(store.spark, *(partial(copy, change, table) for table in set(tables)))
 
 
 def working_copy(export: Export, *tables: Table) -> Store:

@@ -27,7 +27,6 @@ from gridsentry.schemas import (
     SENSORS,
     ZONE_SUMMARY,
 )
-from gridsentry.session import checkpointed
 from gridsentry.sources.exports import Tables
 from gridsentry.sources.store import Snapshot, Store
 
@@ -107,9 +106,9 @@ def refresh_sketches(
 def repair_hourly(
     store: Store, received_after: datetime, source: Tables | None = None
 ) -> DataFrame:
-    """Recompute the sensor-hours that got readings after an instant, however old the hours are.
+    """Recompute the hours that got readings after an instant, however old the hours are.
 
-    Returns the changed rows, each with its ``previous_count`` and ``change_type``.
+    Returns the rows of the sensors that got them, with ``previous_count`` and ``change_type``.
     """
     with store.change() as change:
         source = source or change
@@ -119,16 +118,18 @@ def repair_hourly(
         previous = change.read_chunks(HOURLY_SUMMARY, hours).selectExpr(
             *SENSOR_BUCKET, "reading_count AS previous_count"
         )
-        changed = checkpointed(
-            hourly_summary(source.read_chunks(READINGS, hours))
-            .join(arrived.select(bucket(HOUR), "sensor_id").distinct(), SENSOR_BUCKET)
-            .join(previous, SENSOR_BUCKET, "left")
+        parts = change.replace(
+            HOURLY_SUMMARY, hourly_summary(source.read_chunks(READINGS, hours)), hours
+        )
+    return (
+        change.read_parts(HOURLY_SUMMARY, parts)
+        .join(arrived.select(bucket(HOUR), "sensor_id").distinct(), SENSOR_BUCKET)
+        .join(previous, SENSOR_BUCKET, "left")
+        .selectExpr(
+            *HOURLY_SUMMARY.columns,
+            "nvl(previous_count, 0) AS previous_count",
+            "if(previous_count IS NULL, 'insert', 'update') AS change_type",
         )
-        change.upsert(HOURLY_SUMMARY, changed)
-    return changed.selectExpr(
-        *HOURLY_SUMMARY.columns,
-        "nvl(previous_count, 0) AS previous_count",
-        "if(previous_count IS NULL, 'insert', 'update') AS change_type",
     )
 
 

@@ -22,7 +22,7 @@ from gridsentry.schemas import (
     REPORTING_SKETCHES,
     SENSORS,
 )
-from gridsentry.sources.exports import open_tables
+from gridsentry.sources.exports import Export, open_tables
 from gridsentry.sources.store import Store
 
 
@@ -88,7 +88,13 @@ def reading_gaps(
 
 
 def approx_reporting_sensors(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many sensors reported in each hour, day and week, from stored hourly sketches."""
-    store = Store.temporary(spark)
-    refresh_sketches(store, source=open_tables(spark, folder))
-    return sketches.reporting_sensors(store.read(REPORTING_SKETCHES))
+    """About how many sensors reported in each hour, day and week, from stored hourly sketches.
+
+    An export holds no sketches, so they are built from its readings first.
+    """
+    tables = open_tables(spark, folder)
+    if isinstance(tables, Export):
+        store = Store.temporary(spark)
+        refresh_sketches(store, source=tables)
+        tables = store.snapshot()
+    return sketches.reporting_sensors(tables.read(REPORTING_SKETCHES))

@@ -91,12 +91,6 @@ class OwnFolder(Folder):
         self.name = uuid.uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
-    def move(self, source: str, target: str) -> None:
-        """Move something inside this folder to another place inside it."""
-        self._file_system.mkdirs(self._at(target).getParent())
-        if not self._file_system.rename(self._at(source), self._at(target)):
-            raise OSError(f"could not move {self.path(source)} to {self.path(target)}")
-
     def remove(self, *parts: str) -> None:
         """Remove the folder, or something inside it."""
         self._file_system.delete(self._at(*parts), True)

@@ -45,16 +45,13 @@ def instalment_of(rows: DataFrame, order: Column, instalments: int) -> Column:
 def replay(rows: DataFrame, order: Column, instalments: int) -> Iterator[DataFrame]:
     """Let stored rows arrive again in ``order``, for streams whose result depends on it.
 
-    Each step lands one more instalment, whole, and yields the stream of the landing folder.
+    Each step lands one more instalment, whole, and yields the stream of the landing folder. Let
+    the stream end before taking the next step, so that it never sees half an instalment.
     """
-    folder = scratch_folder(rows.sparkSession)
-    numbered = rows.withColumn("instalment", instalment_of(rows, order, instalments))
-    numbered.write.partitionBy("instalment").parquet(folder.path("waiting"))
-    reader = rows.sparkSession.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
+    folder, instalment = scratch_folder(rows.sparkSession), instalment_of(rows, order, instalments)
     try:
         for number in range(instalments):
-            if folder.exists(f"waiting/instalment={number}"):
-                folder.move(f"waiting/instalment={number}", f"landed/{number}")
-                yield reader.parquet(folder.path("landed"))
+            rows.where(instalment == number).write.mode("append").parquet(folder.location)
+            yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder.location)
     finally:
         folder.remove()

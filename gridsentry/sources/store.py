@@ -58,7 +58,7 @@ class Snapshot:
         self.spark = folder.spark
         self.folder = folder
         self.schemas = dict(schemas)
-        self.parts = {Part(*part) for part in parts}
+        self.parts = frozenset(Part(*part) for part in parts)
         self.marks = dict(marks)
 
     def chunks(
@@ -97,13 +97,17 @@ class Snapshot:
 
 
 class Change(Snapshot):
-    """Edits to any number of tables that are published together. It reads its own edits."""
+    """Edits to any number of tables that are published together. It reads its own edits.
+
+    Different tables may be edited from different threads.
+    """
 
     def __init__(self, base: Snapshot) -> None:
         super().__init__(base.folder, base.schemas, base.parts, base.marks)
         self.base = base
         self.written: dict[OwnFolder, set[Part]] = {}
         self._rewritten: list[tuple[Table, set[int]]] = []
+        self._editing = threading.Lock()
 
     @property
     def is_empty(self) -> bool:
@@ -142,7 +146,8 @@ class Change(Snapshot):
             )
         chunks = (int(name.removeprefix("chunk=")) for name in folder.names())
         parts.update(Part(table.name, chunk, folder.name) for chunk in chunks)
-        self.parts |= parts
+        with self._editing:
+            self.parts |= parts
         return parts
 
     def replace(
@@ -183,7 +188,8 @@ class Change(Snapshot):
 
     def drop(self, parts: Iterable[Part]) -> None:
         """Take parts out of their tables without reading them."""
-        self.parts.difference_update(parts)
+        with self._editing:
+            self.parts = self.parts.difference(parts)
 
     def on_top_of(self, latest: Snapshot) -> dict[str, Any]:
         """The manifest of ``latest`` with these edits, if no other job has got in their way."""

@@ -5,6 +5,8 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -57,24 +59,39 @@ def run_upkeep(store: Store, now: datetime) -> None:
     """
     mark = store.snapshot().marks.get(LAST_UPKEEP)
     previous = utc(mark) if mark else now
-
-    def is_due(every: timedelta) -> bool:
-        return not mark or floor_instant(now, every) > previous
-
-    hourly, zones = refresh.HOURLY_POLICY, refresh.ZONE_POLICY
-    if not any(map(is_due, (hourly.every, zones.every, HOUR, COMPACT_EVERY))):
+    due = [duty for duty in _duties(store, previous, now) if not mark or duty.is_due(previous, now)]
+    if not due:
         return
-    if is_due(hourly.every):
-        refresh.refresh_hourly(store, previous - hourly.start_offset, now - hourly.end_offset)
-    if is_due(zones.every):
-        refresh.refresh_zones(store, previous - zones.start_offset, now - zones.end_offset)
-    if is_due(HOUR):
-        refresh.upsert_kpis(store, refresh.last_completed_hour(previous)[0], now)
-        expire_readings(store, now)
-    if is_due(COMPACT_EVERY):
-        for table in APPENDED_TABLES:
-            compact(store, table)
+    for duty in due:
+        duty.run()
     with store.change() as change:
         change.marks[LAST_UPKEEP] = now.isoformat()
     store.reclaim(READER_GRACE)
     log.info("upkeep done for %s", now)
+
+
+class _Duty(NamedTuple):
+    """A job that falls due ``delay`` after the turn of each period of length ``every``."""
+
+    run: Callable[[], object]
+    every: timedelta
+    delay: timedelta = timedelta(0)
+
+    def is_due(self, previous: datetime, now: datetime) -> bool:
+        return floor_instant(now - self.delay, self.every) + self.delay > previous
+
+
+def _duties(store: Store, previous: datetime, now: datetime) -> list[_Duty]:
+    def by_policy(job: Callable[..., None], policy: refresh.RefreshPolicy) -> _Duty:
+        span = previous - policy.start_offset, now - policy.end_offset
+        return _Duty(partial(job, store, *span), policy.every, policy.end_offset)
+
+    first_hour, _ = refresh.last_completed_hour(previous)
+    return [
+        by_policy(refresh.refresh_hourly, refresh.HOURLY_POLICY),
+        by_policy(refresh.refresh_sketches, refresh.HOURLY_POLICY),
+        by_policy(refresh.refresh_zones, refresh.ZONE_POLICY),
+        _Duty(partial(refresh.upsert_kpis, store, first_hour, now), HOUR),
+        _Duty(partial(expire_readings, store, now), HOUR),
+        *(_Duty(partial(compact, store, table), COMPACT_EVERY) for table in APPENDED_TABLES),
+    ]

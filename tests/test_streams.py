@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from gridsentry.functions.times import DAY, SECOND
 from gridsentry.jobs.loading import restore
 from gridsentry.plans import (
+    audits,
     dashboard,
     dashboard_sql,
     detection_sql,
@@ -47,7 +48,7 @@ from gridsentry.sources.store import Store
 from gridsentry.streaming import closed_hours, ingest, service, silence, summaries
 from tests.compare import assert_same, run_sql
 from tests.failures import MESSAGE, failing_after_writing
-from tests.rows import arrow, at, line, read_export, reading, spiky_feed
+from tests.rows import arrow, at, frame, line, read_export, reading, spiky_feed
 
 
 def land(store: Store, table: Table, rows: Iterable[dict]) -> DataFrame:
@@ -161,6 +162,20 @@ def test_the_service_catches_up_on_everything_after_a_restart(spark, registered)
     assert_same(registered.read(HOURLY_SUMMARY).select("bucket", "reading_count"), hours)
     assert_same(registered.read(ZONE_SUMMARY).select("reading_count"), [(13,)])
     assert_same(registered.read(READINGS).select("line_id"), [(99,)])
+    reporting = audits.approx_reporting_sensors(spark, registered.folder.location)
+    assert_same(reporting.select("bucket", "reading_count"), hours)
+
+
+def test_an_hour_is_rolled_up_as_soon_as_the_policy_allows(spark, registered):
+    registered.replace(READINGS, frame(spark, READINGS, [reading()]))
+    rolled_up = []
+    for minute in (59, 60, 61):
+        service.run_upkeep(registered, at(minute))
+        rolled_up.append(registered.read(HOURLY_SUMMARY).count())
+    assert rolled_up == [0, 0, 1]
+    before = registered.snapshot().parts
+    service.run_upkeep(registered, at(62))
+    assert registered.snapshot().parts == before
 
 
 def test_the_running_service_takes_new_files_and_summarises_each_hour_as_it_ends(registered):
