@@ -65,7 +65,7 @@ STANDARD = Detector()
 
 
 def time_slices(readings: DataFrame, *lookbacks: timedelta) -> Slices:
-    """Where to cut the busy sensors, for baselines with any of the given lookbacks."""
+    """Where to cut the busy sensors, for trailing baselines with any of the given lookbacks."""
     return slices_for_sums(_points(readings), ["sensor_id"], AT, list(map(micros, lookbacks)))
 
 
@@ -79,8 +79,8 @@ def trailing_baselines(
 
 def open_baselines(readings: DataFrame, detector: Detector = STANDARD) -> DataFrame:
     """Compare a reading at ``t`` with all its sensor's readings after ``t - lookback``."""
-    slices = time_slices(readings, detector.lookback)
-    return open_sums(_points(readings), slices, micros(detector.lookback), detector.terms)
+    lookback = micros(detector.lookback)
+    return open_sums(_points(readings), ["sensor_id"], AT, lookback, detector.terms)
 
 
 def arrival_baselines(

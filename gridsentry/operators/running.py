@@ -86,9 +86,9 @@ def with_neighbours(rows: DataFrame, slices: Slices, columns: Sequence[str] = ()
 def slices_for_sums(
     rows: DataFrame, keys: Sequence[str], position: str, lengths: Sequence[int]
 ) -> Slices:
-    """Cuts for :func:`trailing_sums` and :func:`open_sums` over any of the given lengths.
+    """Cuts for :func:`trailing_sums` over any of the given lengths.
 
-    Those place a twin of each row one length further on, so the cuts are chosen as if some of
+    That places a twin of each row one length further on, so the cuts are chosen as if some of
     the rows stood there.
     """
     offsets = f"array(0L, {', '.join(map(str, lengths))})[int(rand(0) * {len(lengths) + 1})]"
@@ -124,13 +124,14 @@ def trailing_sums(
 
 
 def open_sums(
-    rows: DataFrame, slices: Slices, length: int, terms: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], position: str, length: int, terms: Mapping[str, Column]
 ) -> DataFrame:
     """Add the sums of integer ``terms`` over all the group's rows after ``p - length``.
 
     In a cut group a row is counted through a twin at the last position that still sees it.
     """
-    newest_first = Window.partitionBy(*slices.keys).orderBy(F.desc(slices.position))
+    slices = slices_for_sums(rows, keys, position, [length - 1])
+    newest_first = Window.partitionBy(*keys).orderBy(F.desc(position))
     seen = newest_first.rangeBetween(Window.unboundedPreceding, length - 1)
     whole = _whole_groups(rows, slices).withColumns(
         {name: F.sum(term).over(seen) for name, term in terms.items()}

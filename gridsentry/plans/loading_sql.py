@@ -103,7 +103,7 @@ FROM (
 _AFTER_INGEST = f"""
 fed AS MATERIALIZED (SELECT * FROM ({_CHECKED_LINES}) WHERE reason IS NULL),
 all_readings AS (
-    SELECT -9223372036854775807 AS batch_id, time, sensor_id, {", ".join(_NUMBERS)}
+    SELECT -9223372036854775808 AS batch_id, time, sensor_id, {", ".join(_NUMBERS)}
     FROM sensor_readings
     UNION ALL
     SELECT batch_id, time, sensor_id, {", ".join(_NUMBERS)} FROM fed

@@ -16,6 +16,7 @@ from gridsentry.operators.running import (
     Total,
     open_sums,
     running_totals,
+    slices_for_sums,
     trailing_sums,
     with_neighbours,
 )
@@ -83,13 +84,14 @@ def test_neighbours_reach_across_slices(rows):
 
 @pytest.mark.parametrize("length", [1, 700])
 def test_sums_over_a_range_equal_differences_of_running_sums(rows, length):
-    slices, terms = Slices.plan(rows, ["key"], "position"), {"total": F.col("value")}
+    slices, terms = slices_for_sums(rows, ["key"], "position", [length]), {"total": F.col("value")}
     group, total = Window.partitionBy("key"), F.sum("value")
     so_far = group.orderBy("position")
     expired = F.zeroifnull(total.over(so_far.rangeBetween(Window.unboundedPreceding, -length)))
-    for sums, counted in ((trailing_sums, so_far), (open_sums, group)):
-        expected = rows.withColumn("total", total.over(counted) - expired)
-        assert_same(sums(rows, slices, length, terms), expected)
+    trailing = trailing_sums(rows, slices, length, terms)
+    assert_same(trailing, rows.withColumn("total", total.over(so_far) - expired))
+    open_ended = open_sums(rows, ["key"], "position", length, terms)
+    assert_same(open_ended, rows.withColumn("total", total.over(group) - expired))
 
 
 def test_a_look_up_splits_a_busy_key_even_against_an_aggregate(rows, configure, capsys):
