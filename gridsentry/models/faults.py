@@ -94,8 +94,9 @@ def _fit_forest(training: DataFrame, trees: int) -> PipelineModel:
     """Every finding weighs the same, so that rare faults are not drowned by healthy periods."""
     labels = StringIndexer(inputCol="finding", outputCol="label", stringOrderType="alphabetAsc")
     labels = labels.fit(training)
-    weights = training.groupBy("finding").agg((1 / F.count("*")).alias("weight"))
-    # The forest draws its samples by position, so a fixed layout gives a repeatable model.
+    # The model is repeatable because whole weights add up alike in any order, and because the
+    # examples, which the forest samples by position, are given a fixed layout.
+    weights = training.groupBy("finding").agg(F.rint(2**32 / F.count("*")).alias("weight"))
     tasks = training.sparkSession.sparkContext.defaultParallelism
     examples = (
         labels.transform(look_up(training, weights, ["finding"]))

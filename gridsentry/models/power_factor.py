@@ -49,7 +49,8 @@ def impute_power_factor(training: DataFrame, readings: DataFrame) -> DataFrame:
     )
 
     on_line = F.col("level") + F.col("slope") * _relative_load("current")
-    estimate = F.least(F.greatest(on_line, F.lit(0.0)), F.lit(1.0))
+    as_measured = F.rint(on_line * 1000) / 1000
+    estimate = F.least(F.greatest(as_measured, F.lit(0.0)), F.lit(1.0))
     return (
         readings.join(lines, "sensor_id", "left")
         .fillna({"level": fleet_level, "slope": fleet_slope})

@@ -56,7 +56,7 @@ def reporting_sensors(sketches: DataFrame) -> DataFrame:
     """Distinct sensors in each sketched hour and in the day and week that end with it."""
     age = F.col("age")
     estimates = (
-        F.hll_sketch_estimate(F.hll_union_agg(F.when(age < hours, F.col("sensors")))).alias(name)
+        _estimate(F.hll_union_agg(F.when(age < hours, F.col("sensors")))).alias(name)
         for name, hours in TRAILING_HOURS.items()
     )
     ages = F.sequence(F.lit(0), F.lit(max(TRAILING_HOURS.values()) - 1))
@@ -67,3 +67,8 @@ def reporting_sensors(sketches: DataFrame) -> DataFrame:
         .groupBy("bucket", "reading_count")
         .agg(*estimates)
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """Merging a sketch with itself makes it forget the order in which it was filled."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -19,8 +19,8 @@ from gridsentry.models.correlation import correlated_sensors
 from gridsentry.models.covariance import thermal_fits
 from gridsentry.models.load_forecast import forecast_day
 from gridsentry.models.power_factor import impute_power_factor
+from gridsentry.operators import sketches
 from gridsentry.operators.sampling import sample_per_group
-from gridsentry.operators.sketches import PERCENTILES, metric_percentiles
 from gridsentry.operators.smoothing import smoothed
 from gridsentry.plans import dashboard, learning, learning_sql, power, triage
 from gridsentry.schemas import ALERTS, INSPECTIONS, METRICS, READINGS, SENSORS
@@ -104,10 +104,21 @@ def test_percentiles_are_values_of_about_the_right_rank(spark, export):
 def test_percentiles_of_a_large_group_stay_within_the_rank_error(spark):
     values = [f"CAST(id / 1000 AS decimal(8,3)) AS {metric}" for metric in METRICS]
     readings = spark.range(200_000).repartition(16).selectExpr("'a' AS sensor_id", *values)
+    readings = readings.withColumn("time", F.lit(NOON))
     sensors = frame(spark, SENSORS, [sensor("a")])
-    for row in dicts(metric_percentiles(readings.withColumn("time", F.lit(NOON)), sensors)):
-        ranks = [float(row[name]) / 200 for name in PERCENTILES]
-        assert ranks == pytest.approx(list(PERCENTILES.values()), abs=0.0005)
+    for row in dicts(sketches.metric_percentiles(readings, sensors)):
+        ranks = [float(row[name]) / 200 for name in sketches.PERCENTILES]
+        assert ranks == pytest.approx(list(sketches.PERCENTILES.values()), abs=0.0005)
+
+
+def test_a_large_fleet_is_counted_closely_and_alike_however_its_rows_are_laid_out(spark):
+    readings = spark.range(20_000, numPartitions=1).selectExpr("string(id) AS sensor_id")
+    readings = readings.withColumn("time", F.lit(NOON))
+    once, repeated = (
+        dicts(sketches.reporting_sensors(sketches.hourly_sensor_sketches(rows)))[0]["sensors_7d"]
+        for rows in (readings, readings.union(readings).repartition(40))
+    )
+    assert once == repeated == pytest.approx(20_000, rel=0.03)
 
 
 def test_sample_takes_equally_many_real_rows_from_each_sensor(spark, export):
