@@ -31,9 +31,7 @@ def ingest(
     each batch are published together, and a batch that has a receipt is never taken again.
     """
     with store.change() as change:
-        waiting = on_all_cores(lines).join(change.read(BATCH_RECEIPTS), "batch_id", "anti")
-        checked = check_lines(waiting, change.read(SENSORS), keep_payloads=all_or_nothing)
-        with cached(checked):
+        with cached(check_waiting_lines(change, lines, keep_payloads=all_or_nothing)) as checked:
             receipts = _write_receipts(change, checked, all_or_nothing)
             judged = _refuse_whole_batches(checked, receipts) if all_or_nothing else checked
             store_checked_lines(change, judged, detector)
@@ -43,6 +41,12 @@ def ingest(
     return inserted or 0
 
 
+def check_waiting_lines(change: Change, lines: DataFrame, keep_payloads: bool = False) -> DataFrame:
+    """Check the lines of the batches that have no receipt yet against the current registry."""
+    waiting = on_all_cores(lines).join(change.read(BATCH_RECEIPTS), "batch_id", "anti")
+    return check_lines(waiting, change.read(SENSORS), keep_payloads)
+
+
 def store_checked_lines(change: Change, checked: DataFrame, detector: Detector | None) -> None:
     """Send each checked line either to the readings or, with its reason, to the quarantine."""
     change.append(REJECTED_LINES, checked.where("reason IS NOT NULL"))

@@ -48,9 +48,14 @@ def load_history(store: Store, sensors: DataFrame, readings: DataFrame) -> None:
         # The unregistered ids are usually few enough to broadcast, even where the registry is not.
         senders = readings.select("sensor_id").distinct()
         unregistered = scratch_table(senders.join(change.read(SENSORS), "sensor_id", "anti"))
-        change.append(READINGS, readings.join(unregistered, "sensor_id", "anti"))
+        known = readings.join(unregistered, "sensor_id", "anti")
         strays = readings.join(unregistered, "sensor_id", "semi")
-        change.append(REJECTED_READINGS, strays.withColumn("reason", F.lit(UNKNOWN_SENSOR)))
+        strays = strays.withColumn("reason", F.lit(UNKNOWN_SENSOR))
+        side_by_side(
+            store.spark,
+            lambda: change.append(READINGS, known),
+            lambda: change.append(REJECTED_READINGS, strays),
+        )
         change.marks[HISTORY_LOADED] = True
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from gridsentry.functions.times import HOUR, micros, shifted
 from gridsentry.operators.rollups import bucket
 from gridsentry.schemas import LAST_HEARD, SENSORS, SILENCE_NOTICES
-from gridsentry.session import cached
+from gridsentry.session import cached, side_by_side
 from gridsentry.sources.store import Change, Store
 from gridsentry.streaming.runner import follow
 
@@ -40,9 +40,12 @@ def follow_silence(
                 return
             active = hearings.join(change.read(SENSORS).where("is_active"), "sensor_id", "semi")
             heard = active.unionByName(_known(change))
-            _report(change, heard, newest)
             latest = heard.groupBy("sensor_id").agg(F.max("last_heard_at").alias("last_heard_at"))
-            change.replace(LAST_HEARD, latest)
+            side_by_side(
+                change.spark,
+                lambda: _report(change, heard, newest),
+                lambda: change.replace(LAST_HEARD, latest),
+            )
 
     arrivals = readings.select("sensor_id", "received_at")
     if clock_stop:

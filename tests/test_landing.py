@@ -5,13 +5,14 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from gridsentry.jobs.ingest import ingest
 from gridsentry.schemas import HOURLY_SUMMARY, READINGS, REJECTED_LINES
 from gridsentry.sources.exports import Export
 from gridsentry.sources.landing import MICRO_BATCH_BYTES_SETTING, instalment_of, json_lines
 from gridsentry.streaming.ingest import follow_feed
 from gridsentry.streaming.summaries import follow_hourly_summary
 from tests.compare import assert_same
-from tests.rows import arrow, reading, spiky_feed
+from tests.rows import arrow, line, reading, spiky_feed
 
 
 def test_an_export_of_many_files_is_streamed_in_bounded_steps(spark, store, tmp_path, configure):
@@ -36,6 +37,16 @@ def test_text_files_are_streamed_as_batches_named_by_their_number(spark, registe
         assert_same(registered.read(table).groupBy("batch_id").count(), [(42, count)])
 
 
+def test_a_stream_can_take_over_a_folder_from_the_batch_ingest(spark, registered, tmp_path):
+    folder = tmp_path / "feed"
+    folder.mkdir()
+    (folder / "1.jsonl").write_text(line(1)["payload"])
+    ingest(registered, json_lines(spark, str(folder)))
+    (folder / "2.jsonl").write_text(line(2)["payload"])
+    follow_feed(registered, json_lines(spark, str(folder), streaming=True)).awaitTermination()
+    assert_same(registered.read(READINGS).select("batch_id"), [(1,), (2,)])
+
+
 def test_instalments_follow_the_order_and_never_split_ties(spark):
     rows = spark.range(1000).selectExpr("greatest(id, 600) AS arrival")
     numbered = rows.groupBy(instalment_of(rows, F.col("arrival"), 4))
