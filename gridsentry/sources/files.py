@@ -27,6 +27,10 @@ class Folder:
         """The location of something inside this folder."""
         return "/".join((self.location, *parts))
 
+    def uri(self) -> str:
+        """The folder's full URI, for tasks that open its files without Spark's readers."""
+        return self._file_system.makeQualified(self._at()).toUri().toASCIIString()
+
     def exists(self, *parts: str) -> bool:
         """Whether there is such a file or subfolder."""
         return self._file_system.exists(self._at(*parts))
@@ -71,6 +75,11 @@ class Folder:
             raise OSError(f"could not create {self.path(*parts)}")
         return False
 
+    def rename(self, draft: str, name: str) -> None:
+        """Make a finished subfolder appear under a name that nothing has yet."""
+        if self.exists(name) or not self._file_system.rename(self._at(draft), self._at(name)):
+            raise OSError(f"could not create {self.path(name)}")
+
     def remove_own_text(self, *parts: str) -> None:
         """Remove a file if :meth:`create_text` of this very object made it, and else nothing."""
         if parts in self._created:
