@@ -1,45 +1,25 @@
 """A quality classifier by attention-based multiple-instance learning (Ilse et al., 2018).
 
 Labels belong to documents, but what spoils a document is often a few of its passages. So every
-passage is encoded on its own, a gated attention learns from the document labels which passages
-matter, and the attention-weighted mean of their encodings is scored.
+passage is encoded on its own, from its surface and learned embeddings of its words. A gated
+attention learns from the document labels which passages matter, and the attention-weighted mean of
+their encodings is scored.
 """
 
 from __future__ import annotations
 
-import string
+from copy import deepcopy
 from dataclasses import dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.llm.batches import Ragged, batched, ranges
+from gridsentry.llm.batches import batched
+from gridsentry.llm.passages import PACKED, SURFACE_FEATURES, WORD_BUCKETS, Bags
 from gridsentry.llm.training import Adam, Weights, bounded_sample, sigmoid
-from gridsentry.llm.words import Words, in_repeated_runs
-
-_BYTE_GROUPS = (
-    string.ascii_lowercase.encode(),
-    string.ascii_uppercase.encode(),
-    string.digits.encode(),
-    b" ",
-    b"\n",
-    bytes(range(128, 256)),
-    *(mark.encode() for mark in string.punctuation),
-)
-_BYTE_KINDS = len(_BYTE_GROUPS) + 1
-_KIND_OF_BYTE = np.array(
-    [
-        next((kind for kind, group in enumerate(_BYTE_GROUPS, 1) if byte in group), 0)
-        for byte in range(256)
-    ],
-    np.uint8,
-)
-_WORD_LENGTHS = 16
-_WORD_BUCKETS = 32
-FEATURES = _BYTE_KINDS + _WORD_LENGTHS + _WORD_BUCKETS + 5
 
 
 @dataclass(frozen=True)
@@ -54,13 +34,27 @@ class Training:
     max_bytes: int = 32 << 20
     passage_words: int = 64
     width: int = 16
-    steps: int = 800
+    embedding_width: int = 2
+    steps: int = 1000
     batch_documents: int = 64
     learning_rate: float = 0.01
-    weight_decay: float = 0.5
+    embedding_rate: float = 0.3
+    weight_decay: float = 0.15
     seed: int = 0
 
 
+class Layers(NamedTuple):
+    """The network's values: the last two per document, the others per passage."""
+
+    described: np.ndarray
+    encoded: np.ndarray
+    content: np.ndarray
+    gate: np.ndarray
+    attention: np.ndarray
+    pooled: np.ndarray
+    score: np.ndarray
+
+
 @dataclass(frozen=True)
 class QualityModel:
     """A passage encoder, a gated attention over the encodings, and a logistic output."""
@@ -75,29 +69,27 @@ class QualityModel:
         """
         return batched(self._quality_scores, "double")(text)
 
-    def forward(self, bags: Ragged) -> dict[str, np.ndarray]:
-        """The network's layers for documents given as rows of passage features."""
-        weights, starts, owners = self.weights, bags.offsets[:-1], bags.owners
-        encoded = np.tanh(bags.values @ weights["encoder"] + weights["encoder_bias"])
+    def forward(self, bags: Bags) -> Layers:
+        """Run the network on some documents."""
+        weights, starts, owners = self.weights, bags.surface.offsets[:-1], bags.surface.owners
+        words, passages = bags.words.values.astype(np.intp), bags.words.owners
+        sums = [np.bincount(passages, row[words], len(owners)) for row in weights["embedding"]]
+        described = np.column_stack([bags.surface.values, *sums])
+        described[:, SURFACE_FEATURES:] /= self.passage_words**0.5
+        encoded = np.tanh(described @ weights["encoder"] + weights["encoder_bias"])
         content = np.tanh(encoded @ weights["content"])
         gate = sigmoid(encoded @ weights["gate"])
         energy = (content * gate) @ weights["attention"]
         attention = np.exp(energy - np.maximum.reduceat(energy, starts)[owners])
         attention /= np.add.reduceat(attention, starts)[owners]
         pooled = np.add.reduceat(attention[:, None] * encoded, starts)
-        return {
-            "encoded": encoded,
-            "content": content,
-            "gate": gate,
-            "attention": attention,
-            "pooled": pooled,
-            "score": sigmoid(pooled @ weights["output"] + weights["output_bias"]),
-        }
+        score = sigmoid(pooled @ weights["output"] + weights["output_bias"])
+        return Layers(described, encoded, content, gate, attention, pooled, score)
 
-    def gradients(self, bags: Ragged, labels: np.ndarray) -> Weights:
+    def gradients(self, bags: Bags, labels: np.ndarray) -> Weights:
         """The gradients of the documents' mean cross-entropy."""
-        weights, owners = self.weights, bags.owners
-        encoded, content, gate, attention, pooled, score = self.forward(bags).values()
+        weights, owners = self.weights, bags.surface.owners
+        described, encoded, content, gate, attention, pooled, score = self.forward(bags)
         error = (score - labels) / len(labels)
         to_pooled = np.outer(error, weights["output"])[owners]
         to_energy = attention * (to_pooled * (encoded - pooled[owners])).sum(axis=1)
@@ -109,8 +101,11 @@ class QualityModel:
             + to_content @ weights["content"].T
             + to_gate @ weights["gate"].T
         )
+        to_sums = weights["encoder"][SURFACE_FEATURES:] @ to_encoded.T / self.passage_words**0.5
+        words, to_words = bags.words.values, np.repeat(to_sums, bags.words.sizes, axis=1)
         return {
-            "encoder": bags.values.T @ to_encoded,
+            "embedding": np.array([np.bincount(words, row, WORD_BUCKETS) for row in to_words]),
+            "encoder": described.T @ to_encoded,
             "encoder_bias": to_encoded.sum(axis=0),
             "content": encoded.T @ to_content,
             "gate": encoded.T @ to_gate,
@@ -120,8 +115,7 @@ class QualityModel:
         }
 
     def _quality_scores(self, texts: pa.Array) -> pa.Array:
-        scores = self.forward(passage_features(texts, self.passage_words))["score"]
-        return pa.array(scores.round(9))
+        return pa.array(self.forward(Bags.of(texts, self.passage_words)).score.round(9))
 
 
 def fit_quality_model(
@@ -133,6 +127,10 @@ def fit_quality_model(
     repeated row counts once. Other columns are ignored. Without any labelled document the model
     scores everything 0.5.
     """
+
+    def passages(texts: pa.Array) -> pa.Array:
+        return Bags.of(texts, training.passage_words).pack()
+
     drawn = (
         labels.select("doc_id", "label")
         .dropna()
@@ -144,60 +142,32 @@ def fit_quality_model(
     )
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = bounded_sample(labelled, "text", training.max_documents, training.max_bytes)
-    encode = batched(partial(_feature_lists, passage_words=training.passage_words), "array<float>")
-    examples = sample.select("ticket", "label", encode("text").alias("features")).toArrow()
-    examples = examples.sort_by("ticket")
-    flat = Ragged.of_lists(examples["features"].combine_chunks())
-    bags = Ragged(flat.values.reshape(-1, FEATURES), flat.offsets // FEATURES)
-    return _descend(bags, examples["label"].to_numpy(), training)
+    examples = sample.select("ticket", "label", batched(passages, PACKED)("text").alias("bag"))
+    examples = examples.toArrow().sort_by("ticket")
+    bags = Bags.unpack(examples["bag"].combine_chunks())
+    return _fit(bags, examples["label"].to_numpy(), training)
 
 
-def passage_features(texts: pa.Array, passage_words: int) -> Ragged:
-    """Cut each text into even passages of at most so many words, and describe each by a vector.
+def _fit(bags: Bags, labels: np.ndarray, training: Training) -> QualityModel:
+    """Learn from the surface first. Words stay in only if they help on documents held back."""
+    everything = np.arange(len(labels))
+    plain = _descend(_untrained(training), bags, labels, training, embedding_rate=0)
+    held_back, rest = np.split(everything, [len(labels) // 6])
+    if not len(held_back):
+        return plain
+    worded = _descend(plain, bags.take(rest), labels[rest], training, training.embedding_rate)
 
-    The vector holds the square roots of shares: of kinds of characters, of word lengths, of hashed
-    words, of words in phrases that the document repeats and of words said twice in a row, and how
-    full the passage is.
-    """
-    words = Words.of(texts)
-    hashes = words.hashes
-    counts = np.maximum(-(-hashes.sizes // passage_words), 1)
-    owners, places = np.repeat(np.arange(len(texts)), counts), ranges(0, counts)
-    first_words = hashes.offsets[owners] + places * hashes.sizes[owners] // counts[owners]
-    first_bytes = words.text.offsets[owners]
-    first_bytes[places > 0] = words.starts[first_words[places > 0]]
-    n_words = np.diff(first_words, append=len(words.starts))
-    n_bytes = np.diff(first_bytes, append=len(words.text.values))
-    is_echo = np.append(hashes.values == np.roll(hashes.values, 1), False)
-    is_echo[first_words] = False
-    shares = [
-        _shares(_KIND_OF_BYTE.take(words.text.values), _BYTE_KINDS, n_bytes),
-        _shares(np.minimum(words.ends - words.starts, _WORD_LENGTHS) - 1, _WORD_LENGTHS, n_words),
-        _shares((hashes.values % _WORD_BUCKETS).view(np.int64), _WORD_BUCKETS, n_words),
-        _shares(in_repeated_runs(hashes, 3), 2, n_words),
-        _shares(is_echo[:-1], 2, n_words),
-        n_words[:, None] / passage_words,
-    ]
-    return Ragged.of_sizes(np.sqrt(np.hstack(shares), dtype=np.float32), counts)
-
-
-def _shares(kinds: np.ndarray, n_kinds: int, sizes: np.ndarray) -> np.ndarray:
-    """For consecutive passages of the given sizes, the share of each kind."""
-    cells = np.repeat(np.arange(len(sizes)) * n_kinds, sizes)
-    cells += kinds
-    counts = np.bincount(cells, minlength=len(sizes) * n_kinds).reshape(-1, n_kinds)
-    return counts / np.maximum(sizes, 1)[:, None]
-
-
-def _feature_lists(texts: pa.Array, passage_words: int) -> pa.Array:
-    bags = passage_features(texts, passage_words)
-    return Ragged(bags.values.ravel(), bags.offsets * FEATURES).to_lists()
-
-
-def _descend(bags: Ragged, labels: np.ndarray, training: Training) -> QualityModel:
+    def squared_error(model: QualityModel) -> float:
+        return np.mean((model.forward(bags.take(held_back)).score - labels[held_back]) ** 2)
+
+    return min(plain, worded, key=squared_error)
+
+
+def _untrained(training: Training) -> QualityModel:
     random, width = np.random.default_rng(training.seed), training.width
     weights = {
-        "encoder": random.normal(0, 0.2, (FEATURES, width)),
+        "embedding": np.zeros((training.embedding_width, WORD_BUCKETS)),
+        "encoder": random.normal(0, 0.2, (SURFACE_FEATURES + training.embedding_width, width)),
         "encoder_bias": np.zeros(width),
         "content": random.normal(0, width**-0.5, (width, width)),
         "gate": random.normal(0, width**-0.5, (width, width)),
@@ -205,10 +175,18 @@ def _descend(bags: Ragged, labels: np.ndarray, training: Training) -> QualityMod
         "output": np.zeros(width),
         "output_bias": np.zeros(1),
     }
-    model = QualityModel(weights, training.passage_words)
-    optimiser = Adam(weights, training.weight_decay)
-    for step in range(training.steps if len(labels) else 0):
+    return QualityModel(weights, training.passage_words)
+
+
+def _descend(
+    start: QualityModel, bags: Bags, labels: np.ndarray, training: Training, embedding_rate: float
+) -> QualityModel:
+    model, random = deepcopy(start), np.random.default_rng(training.seed)
+    optimiser = Adam(model.weights, training.weight_decay)
+    for pace in np.linspace(1, 0, training.steps if len(labels) else 0):
         batch = random.integers(len(labels), size=training.batch_documents)
-        rate = training.learning_rate * (1 - step / training.steps)
-        optimiser.step(model.gradients(bags.take(batch), labels[batch]), rate)
+        gradients = model.gradients(bags.take(batch), labels[batch])
+        # Adam would move a word seen once as far as a common one, and so learn documents by heart.
+        model.weights["embedding"] -= pace * embedding_rate * gradients.pop("embedding")
+        optimiser.step(gradients, pace * training.learning_rate)
     return model

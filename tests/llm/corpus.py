@@ -16,7 +16,7 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "one",
     "One two\tthree  FOUR",
-    "Ä ä É é   😀 \x00 \x1c ﻿ ▁ end",
+    "Ä ä É\xa0é \u2003 😀 \x00 \x1c \ufeff ▁ end",
     "x" * 5000,
     "same line\nsame line\n\n \n \nsame line\r\nsame line",
 ]

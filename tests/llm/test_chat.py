@@ -25,15 +25,12 @@ def as_messages(turns) -> dict:
 
 def test_each_layout_gives_canonical_turns(spark):
     parts = [{"type": "text", "text": "Hi"}, {"type": "image"}, {"type": "text", "text": "?"}]
+    spoken = [{"from": "human", "value": "Hi?"}, {"from": "gpt", "value": "Yes."}]
     cases = [
         ("messages", as_messages(PAIR), PAIR),
         ("messages", as_messages([(None, None), ("tool", 7)]), [("", ""), ("tool", "7")]),
         ("message_parts", as_messages([("user", parts), PAIR[1]]), PAIR),
-        (
-            "speakers",
-            {"conversations": [{"from": "human", "value": "Hi?"}, {"from": "gpt", "value": "Yes."}]},
-            PAIR,
-        ),
+        ("speakers", {"conversations": spoken}, PAIR),
         ("dialog", {"dialog": {"turns": [{"author": {"role": "user"}, "text": "Hi?"}]}}, PAIR[:1]),
         ("instruction_output", {"instruction": "Hi?", "input": "", "output": "Yes."}, PAIR),
         (
@@ -93,10 +90,10 @@ def test_the_template_and_its_mask(spark):
 
 def test_hostile_and_long_conversations_read_back_exactly(spark):
     chance = random.Random(1)
-    parts = "<s> </s> [INST] [/INST] [SYS] [ANSWER] [ROLE] [/ROLE] [/TURN] \\ [ < /s> $0 😀".split()
+    parts = "<s> </s> [INST] [/INST] [SYS] [ANSWER] [ROLE] [/ROLE] [/TURN] \\ [ < /s> $0".split()
 
     def hostile() -> str:
-        return "".join(chance.choices([*parts, "\n", " ", "﻿"], k=chance.randint(0, 6)))
+        return "".join(chance.choices([*parts, *"\n 😀\ufeff"], k=chance.randint(0, 6)))
 
     chats = [
         [(chance.choice(["user", "assistant", "system", hostile()]), hostile()) for _ in range(5)]
@@ -135,5 +132,6 @@ def test_unknown_records_clashing_columns_and_no_rows(spark):
         dict.fromkeys(["turns", "layout", "formatted", "shape"], F.lit("mine"))
     )
     rows = sorted(format_chats(given.union(given)).select("id", "shape", "formatted").collect())
-    assert rows == [(0, "mine", None)] * 2 + [(1, "mine", "<s>[INST]Hi?[/INST][ANSWER]Yes.</s>")] * 2
+    expected = [(0, "mine", None), (1, "mine", "<s>[INST]Hi?[/INST][ANSWER]Yes.</s>")]
+    assert rows == sorted(expected * 2)
     assert format_chats(given.limit(0)).collect() == []

@@ -61,7 +61,7 @@ def test_null_and_repeated_ids_and_clashing_columns(spark):
         [(None, item), (1, item), (1, item), (1, "clean")], "doc_id long, text string"
     ).withColumn("item_id", F.lit("mine"))
     items = spark.createDataFrame([(None, item), (7, item), (7, item)], "item_id long, text string")
-    found = [(row.doc_id or 0, row.item_id or 0) for row in benchmark_matches(docs, items).collect()]
+    found = [(r.doc_id or 0, r.item_id or 0) for r in benchmark_matches(docs, items).collect()]
     assert sorted(found) == [(0, 0), (0, 7), (1, 0), (1, 0), (1, 7), (1, 7)]
     assert drop_contaminated(docs, items).collect() == [(1, "clean", "mine")]
 

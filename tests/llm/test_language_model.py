@@ -62,7 +62,8 @@ def test_gradients_match_finite_differences(network):
     gradients, _ = network.gradients(window, state)
     for name, gradient in gradients.items():
         direction = random.normal(size=gradient.shape) * 1e-7
-        moved = replace(network, weights=network.weights | {name: network.weights[name] + direction})
+        nudged = {name: network.weights[name] + direction}
+        moved = replace(network, weights=network.weights | nudged)
         change = network.predict(window, state)[0].mean() - moved.predict(window, state)[0].mean()
         assert change == pytest.approx((gradient * direction).sum(), rel=1e-3), name
 
@@ -72,13 +73,15 @@ def test_state_is_carried_across_windows_but_not_across_texts(spark, network):
     random = np.random.default_rng(4)
     texts = [[*random.integers(1, 12, size), END] for size in (0, 1, 15, 16, 17, 3, 90, 40)]
     together = Ragged.of_sizes(np.concatenate(texts), np.array(list(map(len, texts))))
-    alone = [network.predict(np.c_[[END, *text]], network.blank_state(1))[0].sum() for text in texts]
+    blank = network.blank_state(1)
+    alone = [network.predict(np.c_[[END, *text]], blank)[0].sum() for text in texts]
     assert predictor.log_likelihoods(together) == pytest.approx(alone, rel=1e-5)
 
 
 def test_word_order_is_learned(spark):
     sentences = [prose(at, 8) for at in range(10)]
-    texts = [f"{at} " + " ".join(np.random.default_rng(at).choice(sentences, 30)) for at in range(300)]
+    draws = (np.random.default_rng(at).choice(sentences, 30) for at in range(300))
+    texts = [f"{at} {' '.join(drawn)}" for at, drawn in enumerate(draws)]
     model = fit_language_model(documents(spark, texts).coalesce(2))
     text = " ".join(sentences)
     rows = by_id(model.score(documents(spark, [text, " ".join(reversed(text.split()))])))

@@ -21,20 +21,20 @@ from tests.llm.corpus import by_id, plan_of, prose, table_rows
 TITLE, FIRST, SECOND = prose("title", 6), prose("first", 70), prose("second", 40)
 STORY = f"<h1>{TITLE}</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
 LINKS = "".join(f'<li><a href="/{at}">{prose(at, 2)}</a></li>' for at in range(6))
-CHATTER = "".join(f"<div><span>{prose(at, 1)}</span><p>{prose(at, 90)}</p></div>" for at in range(5))
+CHATTER = "".join(f"<div><span>{prose(n, 1)}</span><p>{prose(n, 90)}</p></div>" for n in range(5))
 LAYOUTS = {
     "semantic": f"<header><h1>{prose(1, 2)}</h1><nav><ul>{LINKS}</ul></nav></header><main><article>"
     f"{STORY}</article><section id=comments>{CHATTER}</section></main>"
     f"<aside><p>{prose(2, 120)}</p></aside><footer>{prose(3, 30)}</footer>",
-    "named": f"<div id=cookieBar>{prose(4, 35)}<button>OK</button></div><div class=menu>{LINKS}</div>"
-    f'<div class="row"><div class="col post-body">{STORY}</div>'
+    "named": f"<div id=cookieBar>{prose(4, 35)}<button>OK</button></div>"
+    f'<div class=menu>{LINKS}</div><div class="row"><div class="col post-body">{STORY}</div>'
     f'<div class="col sidebar"><p>{prose(5, 80)}</p></div></div><div id=footer>{prose(6, 20)}</div>',
     "nameless": f"<div class=x1><ul>{LINKS}</ul></div><div class=x2><div class=x3>{STORY}</div>"
     f"<div class=x4>{CHATTER}</div></div><div class=x5>{prose(7, 15)}</div>",
     "table": f"<table><tr><td colspan=2>{prose(8, 4)}<tr><td>{LINKS}<td>{STORY}"
     f"<tr><td colspan=2>&copy; {prose(9, 9)}</table>",
-    "interrupted": f"<article><h1>{TITLE}</h1><p>{FIRST}<div class=ad-slot>{prose(10, 25)}</div><p>No."
-    f"<aside>{prose(11, 50)}</aside><p>{SECOND}<form><p>{prose(12, 20)}<input></form>"
+    "interrupted": f"<article><h1>{TITLE}</h1><p>{FIRST}<div class=ad-slot>{prose(10, 25)}</div>"
+    f"<p>No.<aside>{prose(11, 50)}</aside><p>{SECOND}<form><p>{prose(12, 20)}<input></form>"
     f"<div class=comments>{CHATTER}</div><footer>{prose(13, 9)}</footer></article>",
     "in a form": f"<form id=page><ul>{LINKS}</ul><div id=content>{STORY}</div>"
     f"<div class=bottom>{prose(14, 12)}</div></form>",
@@ -75,7 +75,8 @@ def test_unseen_layouts(spark, model):
 def test_marginals_equal_those_of_all_assignments():
     forest = Forest.parse(["<div><p>a</p>b</div>c", "d"])
     features, random = node_features(forest), np.random.default_rng(0)
-    node, edge = random.normal(size=(features.max() + 1, 3)), random.normal(size=(FEATURE_VALUES, 3, 3))
+    node = random.normal(size=(features.max() + 1, 3))
+    edge = random.normal(size=(FEATURE_VALUES, 3, 3))
     nodes = np.arange(len(features))
     children = nodes[forest.parent != nodes]
     expected = np.zeros((len(nodes), 3))
@@ -90,7 +91,7 @@ def test_marginals_equal_those_of_all_assignments():
     ("page", "blocks"),
     [
         ("<p>a<b>b</b>\n c<br>d<p>e</P>f", ["ab c d", "e", "f"]),
-        ("&lt;p&gt; &amp;amp; &#233;&#x1F600; a&nbsp;b 1 < 2", ["<p> &amp; é😀 a b 1 < 2"]),
+        ("&lt;p&gt; &amp;amp; &#233;&#x1F600; a&nbsp;b 1 < 2", ["<p> &amp; é😀 a\xa0b 1 < 2"]),
         ('<script>"</p>"</script>a<!-- <p>b --><STYLE>c</style ><title>d</title>', ["a"]),
         ('<p title="a > b" class=\'>\'>c<img alt="<p>">d', ["cd"]),
         ("<ul><li>a<li>b</div></ul>c<!-- open", ["a", "b", "c"]),
@@ -107,11 +108,9 @@ def test_empty_huge_and_deep_pages(spark, model):
     paragraphs = [prose(at, 30) for at in range(20_000)]
     huge = f"<nav>{LINKS}</nav><article><h1>{TITLE}</h1><p>{'<p>'.join(paragraphs)}</article>"
     deep = f"<article><h1>{TITLE}</h1>{'<div>' * 3000}{FIRST}"
-    assert extracted(spark, model, [None, "", "<html></html>", f"<nav>{LINKS}</nav>", huge, deep]) == [
-        *[""] * 4,
-        " ".join([TITLE, *paragraphs]),
-        f"{TITLE} {FIRST}",
-    ]
+    empty = [None, "", "<html></html>", f"<nav>{LINKS}</nav>"]
+    expected = [""] * len(empty) + [" ".join([TITLE, *paragraphs]), f"{TITLE} {FIRST}"]
+    assert extracted(spark, model, [*empty, huge, deep]) == expected
 
 
 def test_it_learns_what_the_labels_say(spark):

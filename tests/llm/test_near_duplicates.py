@@ -48,7 +48,8 @@ def test_odd_texts_and_pairs_on_the_threshold(spark):
     texts = [
         *(prose("on", 34), prose("on", 44)),
         *(prose("below", 33), prose("below", 44)),
-        *(long, f"{prose('head', 3000)} {long}", f"{prose('long', 60_000)} {prose('tail', 60_000)}"),
+        *(long, f"{prose('head', 3000)} {long}"),
+        f"{prose('long', 60_000)} {prose('tail', 60_000)}",
         *ODD_TEXTS,
         *ODD_TEXTS,
         "ONE TWO THREE four",
@@ -64,8 +65,9 @@ def test_floods_chains_and_boilerplate_lose_no_link(spark):
         *[prose("flood", 60)] * 200,
         *(varied(prose("original", 120), chance.randint(1, 5), chance) for _ in range(200)),
         *(" ".join(chain[at : at + 84]) for at in range(0, 300, 10)),
-        *(f"{template} {prose(at // 2, 19)} {prose(-at, chance.randint(17, 21))}" for at in range(160)),
     ]
+    for at in range(160):
+        texts.append(f"{template} {prose(at // 2, 19)} {prose(-at, chance.randint(17, 21))}")
     chance.shuffle(texts)
     assert_as_all_pairs(spark, texts)
 
@@ -81,7 +83,7 @@ def test_links_hidden_behind_the_centre_of_a_crowded_bucket_are_found(spark):
 
 def test_null_and_repeated_ids_and_clashing_columns(spark):
     one, other, third = (prose(seed, 40) for seed in range(3))
-    rows = [(None, one), (1, one), (1, one), (2, one), (2, other), (3, other), (4, third), (5, None)]
+    rows = [(at, one) for at in (None, 1, 1, 2)] + [(2, other), (3, other), (4, third), (5, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumns(
         dict.fromkeys(["kept", "root", "chosen", "count", "content"], F.lit("mine"))
     )

@@ -43,7 +43,8 @@ def test_the_sample_corpus_decodes_with_the_standard_decoder(spark, small_export
 
 
 def test_segmentations_are_drawn_in_proportion_to_their_weight():
-    weights = {b" ": 0.2, b"a": 0.3, b"b": 0.1, b"ab": 0.15, b"ba": 0.05, b" a": 0.1, b"bab": 0.02, b" abab": 0.001}
+    weights = {b" ": 0.2, b"a": 0.3, b"b": 0.1}
+    weights |= {b"ab": 0.15, b"ba": 0.05, b" a": 0.1, b"bab": 0.02, b" abab": 0.001}
     pieces = [bytes([byte]) for byte in range(256)] + list(weights)
     toy = PieceModel(pieces, [0] * 256 + list(map(math.log, weights.values())), range(256), 0.7)
 

@@ -43,9 +43,10 @@ def planted(spark, tmp_path_factory) -> str:
         205: "",
         None: prose("nameless", 80),
     }
-    docs = [(at, text, None, None, text and len(text) or None) for at, text in texts.items()]
+    docs = [(at, text, None, None, len(text) if text else None) for at, text in texts.items()]
     labels = [(at, int(not 100 <= at < 130)) for at in [*range(125), 204, 205]]
-    return write_corpus(spark, tmp_path_factory.mktemp("corpus"), docs + docs[:1], labels, [(0, ITEM)])
+    folder = tmp_path_factory.mktemp("corpus")
+    return write_corpus(spark, folder, docs + docs[:1], labels, [(0, ITEM)])
 
 
 def test_each_stage_removes_its_cases_and_nothing_else(spark, planted):
@@ -53,7 +54,8 @@ def test_each_stage_removes_its_cases_and_nothing_else(spark, planted):
         dict.fromkeys(["score", "kept", "label", "item_id", "blob", "found"], F.lit("mine"))
     )
     expected = sorted(row.doc_id or 0 for row in docs.collect())
-    for (_, stage), removed in zip(corpus_pipeline.STAGES, [range(100, 130), [0, 200, 201], [202], []]):
+    removals = [range(100, 130), [0, 200, 201], [202], []]
+    for (_, stage), removed in zip(corpus_pipeline.STAGES, removals):
         after = scratch_table(stage(spark, docs, planted))
         for doc_id in removed:
             expected.remove(doc_id)

@@ -9,7 +9,8 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gridsentry.llm.quality_classifier import Training, fit_quality_model, passage_features
+from gridsentry.llm.passages import Bags
+from gridsentry.llm.quality_classifier import Training, fit_quality_model
 from gridsentry.llm.queries import quality_scores
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, plan_of, prose, table_rows
 
@@ -25,7 +26,8 @@ def labels(spark, rows):
 def model(spark):
     """Fitted to documents of which the bad ones differ in a single passage."""
     texts = [f"{prose(at, 20 * at % 500)} {SPAM * (at % 2)} {prose(-at, 400)}" for at in range(200)]
-    return fit_quality_model(documents(spark, texts), labels(spark, [(at, 1 - at % 2) for at in range(200)]))
+    given = labels(spark, [(at, 1 - at % 2) for at in range(200)])
+    return fit_quality_model(documents(spark, texts), given)
 
 
 def test_held_out_labels_are_predicted(spark, medium_export):
@@ -36,9 +38,9 @@ def test_held_out_labels_are_predicted(spark, medium_export):
     for doc_id, row in scores.items():
         assert row.held_out == (zlib.crc32(str(doc_id).encode()) % 5 == 0)
         assert row.predicted == (row.score >= 0.3)
-    held_out = [row for row in table_rows(medium_export, "labels") if scores[row["doc_id"]].held_out]
+    labelled = [(scores[r["doc_id"]], r["quality"]) for r in table_rows(medium_export, "labels")]
     for quality in (0, 1):
-        hits = [scores[r["doc_id"]].predicted == quality for r in held_out if r["quality"] == quality]
+        hits = [row.predicted == true for row, true in labelled if row.held_out and true == quality]
         assert np.mean(hits) >= 0.9
 
 
@@ -46,15 +48,28 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(spark, model)
     good = prose("unseen", 3000)
     scores = by_id(documents(spark, [good, f"{good} {SPAM}"]).select("doc_id", model.score("text")))
     assert scores[0][1] > 0.9 and scores[1][1] < 0.3
-    attention = model.forward(passage_features(pa.array([f"{good} {SPAM}"]), 64))["attention"]
+    attention = model.forward(Bags.of(pa.array([f"{good} {SPAM}"]), 64)).attention
     assert attention[-2:].sum() > 0.5
 
 
+def test_words_that_look_like_any_others_can_be_learned_as_bad(spark):
+    def text(at: int) -> str:
+        words = prose(at, 150).split()
+        if at % 2:
+            words[3:60:7] = np.random.default_rng(at).choice(prose("rude", 6).split(), 9)
+        return " ".join(words)
+
+    docs = documents(spark, map(text, range(500)))
+    model = fit_quality_model(docs, labels(spark, [(at, 1 - at % 2) for at in range(400)]))
+    unseen = docs.where("doc_id >= 400").select("doc_id", model.score("text")).collect()
+    assert np.mean([(score < 0.5) == at % 2 for at, score in unseen]) >= 0.95
+
+
 def test_gradients_match_finite_differences(model):
-    bags, wanted = passage_features(pa.array([prose(1, 200), SPAM * 2, ""]), 64), np.array([0, 1, 1])
+    bags, wanted = Bags.of(pa.array([prose(1, 200), SPAM * 2, ""]), 64), np.array([0, 1, 1])
 
     def loss() -> float:
-        score = model.forward(bags)["score"]
+        score = model.forward(bags).score
         return -np.log(np.where(wanted, score, 1 - score)).mean()
 
     for name, gradient in model.gradients(bags, wanted).items():
@@ -76,7 +91,7 @@ def test_odd_texts_get_scores_that_do_not_depend_on_their_neighbours(spark, mode
 
 def test_odd_labels_and_clashing_columns(spark):
     rows = [(None, "a"), (1, None), (2, SPAM), (2, SPAM), (3, prose(3, 99)), (4, "b")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("label", F.lit("mine"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("label", F.lit("x"))
     given = labels(spark, [(None, 1), (1, 1), (2, 0), (3, 1), (3, 0), (4, None), (9, 1)])
     scores = by_id(docs.select("doc_id", fit_quality_model(docs, given).score("text")))
     assert scores[1][1] > 0.9 and scores[2][1] < 0.1 and scores[3][1] == pytest.approx(0.5, abs=0.1)

@@ -49,7 +49,8 @@ def test_the_sample_corpus(spark, medium_export):
     for row in table_rows(medium_export, "documents"):
         assert counted(verdicts[row["doc_id"]]) == base_counts(row["text"])
     assert not any(row.kept and row.base_failed for row in verdicts.values())
-    passed = [r for r in table_rows(medium_export, "labels") if not verdicts[r["doc_id"]].base_failed]
+    labels = table_rows(medium_export, "labels")
+    passed = [r for r in labels if not verdicts[r["doc_id"]].base_failed]
     for quality, least in ((0, 0.9), (1, 0.98)):
         right = [verdicts[r["doc_id"]].kept == quality for r in passed if r["quality"] == quality]
         assert np.mean(right) >= least
@@ -83,7 +84,7 @@ def test_limits_follow_the_source_and_fall_back_to_the_language(spark):
 
 def test_sketches_merge_exactly_and_give_close_quartiles(spark):
     measured = measure(grouped(spark, [("en", "a", prose(at, 60)) for at in range(400)]))
-    merged = merge_sketches(sketch(measured.where("doc_id < 90")), sketch(measured.where("doc_id >= 90")))
+    merged = merge_sketches(*(sketch(measured.where(f"doc_id {side} 90")) for side in ("<", ">=")))
     assert_same(merged, sketch(measured))
     (row,) = quartiles(merged, []).where("signal = 'word_length'").collect()
     lengths = [row.word_chars / row.n_words for row in measured.collect()]

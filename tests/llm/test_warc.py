@@ -30,7 +30,8 @@ def pages(spark, rows):
 
 
 def crawl(spark):
-    return pages(spark, [(at - 40, f"http://example.org/{at}", prose(at % 70, 90)) for at in range(100)])
+    rows = [(at - 40, f"http://example.org/{at}", prose(at % 70, 90)) for at in range(100)]
+    return pages(spark, rows)
 
 
 def files_in(folder: Path) -> dict[str, bytes]:
@@ -48,18 +49,20 @@ def test_the_sample_pages(spark, small_export):
 def test_odd_pages_and_revisits(spark, tmp_path):
     texts = [*ODD_TEXTS, "\r\n\r\nWARC/1.1\r\nContent-Length: 5\r\n\r\n", prose(0, 500_000)]
     rows = [(at, "http://example.org/é \r\nX: y", text) for at, text in enumerate(texts)]
-    rows += [(-(2**63), None, "one"), (None, "", "one"), (None, None, "alone")] + [(50, "u", "one")] * 2
+    rows += [(-(2**63), None, "one"), (None, "", "one"), (None, None, "alone")]
+    rows += [(50, "u", "one")] * 2
     location = str(tmp_path / "with space")
     write_archive(pages(spark, rows).withColumn("digest", F.lit("mine")), location, SMALL_FILES)
     found = read_archive(spark, location).collect()
-    assert Counter((row.page_id, row.payload_bytes, row.payload_digest) for row in found) == Counter(
+    assert Counter((r.page_id, r.payload_bytes, r.payload_digest) for r in found) == Counter(
         (at, len((text or "").encode()), sha1((text or "").encode())) for at, _, text in rows
     )
-    revisits = Counter((row.page_id, row.refers_to) for row in found if row.record_type == "revisit")
+    revisits = Counter((r.page_id, r.refers_to) for r in found if r.record_type == "revisit")
     assert revisits == Counter([(0, 1), (3, 50), (-(2**63), 50), (None, 50), (50, 50)])
     for row in found:
         assert row.payload is None if row.record_type == "revisit" else sha1(row.payload) == row[4]
-    assert {row.url for row in found} == {"http://example.org/%C3%A9%20%0D%0AX:%20y", "about:blank", "u"}
+    urls = {"http://example.org/%C3%A9%20%0D%0AX:%20y", "about:blank", "u"}
+    assert {row.url for row in found} == urls
 
 
 def test_small_payloads_can_be_spared_from_revisits(spark, tmp_path):
@@ -106,7 +109,8 @@ def test_damage_fails_the_read(spark, tmp_path):
     write_archive(pages(spark, [(1, "u", "payload")]), str(tmp_path))
     ((name, data),) = files_in(tmp_path).items()
     # The corruption is deliberate.
-    (tmp_path / name).write_bytes(gzip.compress(gzip.decompress(data).replace(b"payload", b"poyload")))
+    damaged = gzip.decompress(data).replace(b"payload", b"poyload")
+    (tmp_path / name).write_bytes(gzip.compress(damaged))
     with pytest.raises(PythonException, match="damaged"):
         read_archive(spark, str(tmp_path)).collect()
 
