@@ -41,7 +41,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
     """
     if sigmas < 1:
         raise ValueError("a limit below one deviation could remove every value")
-    by_size = Slices.plan(readings, ["sensor_id"], "time")
+    by_size = Slices.plan(readings, ["sensor_id"], "time", in_memory=True)
     quiet = (
         by_size.quiet_rows(readings)
         .groupBy("sensor_id")
@@ -58,7 +58,7 @@ def clipped_baselines(readings: DataFrame, sigmas: float = 3) -> DataFrame:
         .groupBy(*_KEYS, "value")
         .agg(F.count("*").alias("copies"))
     )
-    varied = Slices.plan(counted, _KEYS, "value")
+    varied = Slices.plan(counted, _KEYS, "value", in_memory=True)
     histograms = (
         varied.quiet_rows(counted)
         .groupBy(*_KEYS)

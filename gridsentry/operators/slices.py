@@ -21,6 +21,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridsentry.sources.files import scratch_table
+
 SLICE = "_slice"
 SALT = "_salt"
 SLICE_ROWS_SETTING = "spark.gridsentry.sliceRows"
@@ -30,6 +32,9 @@ DEFAULT_SLICE_ROWS = 100_000
 MAX_CUTS = 250_000
 SAMPLES_PER_SLICE = 64
 
+# The size of slices that Python holds in memory, which unlike a window cannot spill.
+ROWS_IN_MEMORY = 1_000_000
+
 # Cuts are looked up from coarse to fine, so a row never meets more than this many at once.
 FANOUT = 32
 STRIDES = tuple(FANOUT**level for level in range(4))
@@ -52,8 +57,9 @@ def tie_salt(slice_column: str = SLICE) -> Column:
 class Slices:
     """Where the groups of ``keys`` are cut along column ``position``.
 
-    ``busy`` lists the values that the first key has in cut groups. ``has_floods`` says whether
-    some position alone holds too many rows for one task.
+    ``busy`` lists the values that the first key has in cut groups, unless the cuts are too many to
+    collect and broadcast. ``has_floods`` says whether some position alone holds too many rows for
+    one task.
     """
 
     keys: tuple[str, ...]
@@ -61,16 +67,21 @@ class Slices:
     tasks: int
     cuts: DataFrame | None = None
     most_cuts: int = 0
-    busy: Sequence = ()
+    busy: Sequence | None = ()
     has_floods: bool = False
 
     @classmethod
-    def plan(cls, rows: DataFrame, keys: Sequence[str], position: str) -> Slices:
+    def plan(
+        cls, rows: DataFrame, keys: Sequence[str], position: str, *, in_memory: bool = False
+    ) -> Slices:
         """Choose cuts for ``rows``, whose keys and position must not be null.
 
         This counts and samples the rows, so they should be cheap to read again. Slices grow with
         the square root of the input, which keeps both the slices and their number small. The cuts
         are fixed here once, so every stage and every retry sees the same ones.
+
+        Slices that will be held ``in_memory`` stop growing at ``ROWS_IN_MEMORY``. Their cuts then
+        grow with the input, and beyond ``MAX_CUTS`` they stay a table that is joined as any other.
         """
         spark, count = rows.sparkSession, rows.count()
         smallest = int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS)))
@@ -79,11 +90,18 @@ class Slices:
             # All rows are one group, so only cuts can give each core a share.
             smallest = min(smallest, count // cores)
         size = max(smallest, 4 * math.isqrt(count), count // MAX_CUTS, SAMPLES_PER_SLICE)
+        if in_memory:
+            size = min(size, ROWS_IN_MEMORY)
         uncut = cls(tuple(keys), position, tasks=max(cores, count // (2 * size)))
         if count <= size:
             return uncut
         sample = rows.select(*keys, position).sample(SAMPLES_PER_SLICE / size, seed=1)
         chosen = _cut_table(sample, keys, position)
+        if count // MAX_CUTS > size:
+            cuts = scratch_table(chosen)
+            most_cuts, has_floods = cuts.agg(F.max("_highest"), F.bool_or("_has_floods")).first()
+            cut = replace(uncut, cuts=cuts, most_cuts=most_cuts, busy=None, has_floods=has_floods)
+            return cut if most_cuts else uncut
         fixed = chosen.toArrow()
         if not fixed.num_rows:
             return uncut
@@ -114,7 +132,8 @@ class Slices:
         for stride in reversed([stride for stride in STRIDES if stride <= self.most_cuts]):
             level = self.cuts.where(f"_stride = {stride}").select(*match, "_cuts")
             if match:
-                rows = rows.drop("_cuts").join(F.broadcast(level), match, "left")
+                level = level if self.busy is None else F.broadcast(level)
+                rows = rows.drop("_cuts").join(level, match, "left")
             else:
                 rows = rows.withColumn("_cuts", level.scalar())
             below = _cuts_below(position, 0, min(FANOUT - 1, self.most_cuts // stride))
@@ -147,10 +166,14 @@ class Slices:
 
     def busy_rows(self, rows: DataFrame) -> DataFrame:
         """The rows whose first key is busy. The filter reaches the scan, which skips the others."""
+        if self.busy is None:
+            return rows.join(self.cuts, self.keys[0], "semi")
         return rows.where(F.col(self.keys[0]).isin(*self.busy)) if self.keys else rows
 
     def quiet_rows(self, rows: DataFrame) -> DataFrame:
         """All other rows. None of their groups is cut."""
+        if self.busy is None:
+            return rows.join(self.cuts, self.keys[0], "anti")
         return rows.where(~F.col(self.keys[0]).isin(*self.busy)) if self.has_cuts else rows
 
 

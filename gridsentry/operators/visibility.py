@@ -25,6 +25,7 @@ from gridsentry.operators.batches import run_bounds, starts_of_runs, whole_group
 from gridsentry.operators.joins import look_up
 from gridsentry.operators.slices import SALT, Slices, on_cut, tie_salt
 from gridsentry.session import checkpointed
+from gridsentry.sources.files import scratch_table
 
 ARRIVAL, AT, FLOOR = "arrival", "at", "floor"
 
@@ -35,12 +36,12 @@ def visible_sums(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, Colum
     ``rows`` have the integer columns ``arrival``, ``at`` and ``floor``. A row whose floor is null
     counts towards the sums of others but is not returned.
     """
-    by_arrival = Slices.plan(rows, keys, ARRIVAL)
+    by_arrival = Slices.plan(rows, keys, ARRIVAL, in_memory=True)
     whole = _in_arrival_order(by_arrival.quiet_rows(rows), keys, by_arrival.tasks)
     quiet = _sums_in_groups(whole, keys, terms)
     if not by_arrival.has_cuts:
         return quiet
-    busy = by_arrival.assign(by_arrival.busy_rows(rows), name="_turn")
+    busy = scratch_table(by_arrival.assign(by_arrival.busy_rows(rows), name="_turn"))
     summed = _sums_in_slices(_with_earlier_slices(busy, keys, terms), by_arrival, "_turn", terms)
     totals = (f"{name} + _earlier_{name} AS {name}" for name in terms)
     return quiet.unionByName(summed.selectExpr(*rows.columns, *totals))
@@ -51,7 +52,7 @@ def _with_earlier_slices(
 ) -> DataFrame:
     """Add ``_earlier_<term>``: the sums over the turns that a row sees completely."""
     times = rows.select(*keys, F.explode(F.array(AT, F.coalesce(FLOOR, AT))).alias(AT))
-    by_time = Slices.plan(times, keys, AT)
+    by_time = Slices.plan(times, keys, AT, in_memory=True)
     last_seen = F.when(on_cut("_turn"), F.col("_turn")).otherwise(F.col("_turn") - 1)
     placed = (
         by_time.assign(by_time.assign(rows, AT, "_band"), FLOOR, "_floor_band")

@@ -131,6 +131,20 @@ def test_visible_sums_equal_a_self_join(spark, distinct):
     assert_same(visible_sums(rows, ["key"], {"total": F.col("id")}).select("id", "total"), expected)
 
 
+def test_groups_held_in_memory_have_a_ceiling_however_many_cuts_that_takes(spark, monkeypatch):
+    rows = spark.range(20_000).selectExpr(
+        "id", "id % 9 div 8 AS key", "id div 5 AS arrival", "id - pmod(hash(id), 900) AS at"
+    )
+    rows, terms = rows.withColumn("floor", F.col("at") - 300), {"total": F.col("id")}
+    expected = visible_sums(rows, ["key"], terms).toArrow()
+    monkeypatch.setattr("gridsentry.operators.slices.ROWS_IN_MEMORY", 200)
+    monkeypatch.setattr("gridsentry.operators.slices.MAX_CUTS", 10)
+    slices = Slices.plan(rows, ["key"], "arrival", in_memory=True)
+    assert slices.busy is None
+    assert slices.assign(rows).groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < 400
+    assert_same(visible_sums(rows, ["key"], terms).select(*expected.column_names), expected)
+
+
 def test_components_span_long_chains_and_large_stars(spark):
     chain = random.Random(0).sample(range(10, 510), 500)
     pairs = [*zip(chain, chain[1:]), *((2000, leaf) for leaf in range(1000, 1500)), (7, 7)]
