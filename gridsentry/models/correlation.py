@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gridsentry.operators.joins import look_up
 from gridsentry.operators.quantiles import hourly_voltage_levels
 from gridsentry.operators.rollups import with_zone
+from gridsentry.sources.files import scratch_table
 
 _PAIR = "grid_zone string, one string, other string, shared_hours bigint, correlation double"
 
@@ -48,9 +49,8 @@ def correlated_sensors(
 
     blocks = sensors.groupBy("grid_zone").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
     levels = hourly_voltage_levels(readings).where(F.size("hours") >= min_shared_hours)
-    series = look_up(with_zone(levels, sensors), blocks, ["grid_zone"]).withColumn(
-        "block", F.pmod(F.xxhash64("sensor_id"), "blocks")
-    )
+    series = look_up(with_zone(levels, sensors), blocks, ["grid_zone"])
+    series = scratch_table(series.withColumn("block", F.pmod(F.xxhash64("sensor_id"), "blocks")))
     left = _meeting_others(series, low="block", high="explode(sequence(block, blocks - 1))")
     right = _meeting_others(series, low="explode(sequence(0, block))", high="block")
     meeting = ["grid_zone", "low", "high"]
@@ -95,7 +95,15 @@ def _correlations(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.n
         # Where the subtraction cancelled most digits, the pair is centred on its own hours.
         cancelled = (spread_x < 1e-7 * squares_x) | (spread_y < 1e-7 * squares_y)
         inexact = np.maximum(squares_x, squares_y) >= 2**51
-        for row, column in zip(*np.nonzero(cancelled & inexact & (shared > 1))):
-            both = np.isfinite(left[row] + right[column])
-            correlation[row, column] = np.corrcoef(left[row, both], right[column, both])[0, 1]
+        doubtful = cancelled & inexact & (shared > 1)
+        for row in np.flatnonzero(doubtful.any(axis=1)):
+            correlation[row, doubtful[row]] = _centred(left[row], right[doubtful[row]])
     return shared, np.minimum(correlation, 1)
+
+
+def _centred(one: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The correlation of one row with each other, with both centred on the hours they share."""
+    absent = (one + others) * 0
+    x, y = (side + absent for side in (one, others))
+    x, y = (side - np.nanmean(side, axis=1, keepdims=True) for side in (x, y))
+    return np.nansum(x * y, axis=1) / np.sqrt(np.nansum(x**2, axis=1) * np.nansum(y**2, axis=1))

@@ -18,7 +18,7 @@ from gridsentry.functions import moments
 from gridsentry.functions.exact import thousandths
 from gridsentry.functions.nominal import NOMINAL_VOLTS
 from gridsentry.functions.times import DAY, HOUR, shifted
-from gridsentry.operators.joins import look_up
+from gridsentry.operators.joins import look_up, near_periods
 from gridsentry.operators.running import period_sums
 from gridsentry.schemas import METRICS
 from gridsentry.session import checkpointed
@@ -53,6 +53,7 @@ def describe_periods(inspections: DataFrame, readings: DataFrame) -> DataFrame:
         "sensor_id",
         F.stack(F.lit(len(spans)), *cells).alias("role", "starts_at", "ends_at"),
     )
+    readings = near_periods(readings.select("sensor_id", "time", *METRICS), periods)
     values = readings.withColumns({metric: thousandths(metric) for metric in METRICS})
     summed = period_sums(values, periods, "sensor_id", moments.moment_terms(METRICS))
 

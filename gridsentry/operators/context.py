@@ -3,7 +3,7 @@
 A range join would pair every alert of a busy sensor with all its nearby readings. Instead, time
 is divided into blocks as long as the reach. The span around an alert is then the tail of one
 block, the alert's own block and the head of the next, and running totals inside each block
-answer all alerts in one pass (van Herk, 1992).
+answer all alerts in one pass (van Herk, 1992). Readings of other blocks are not sorted.
 """
 
 from __future__ import annotations
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from gridsentry.functions.times import micros
 from gridsentry.operators.joins import look_up
 from gridsentry.operators.running import Span, Total, running_totals
+from gridsentry.schemas import METRICS
+from gridsentry.sources.files import scratch_table
 
 _BLOCK = ["sensor_id", "block"]
 _EXTREMES = {
@@ -67,7 +69,9 @@ def _nearby(alerts: DataFrame, readings: DataFrame, reach: int) -> DataFrame:
     for name, (aggregate, value) in measures.items():
         totals[f"head_{name}"] = Total(aggregate, value, Span.UP_TO)
         totals[f"tail_{name}"] = Total(aggregate, value, Span.FROM)
-    events = readings.unionByName(probes, allowMissingColumns=True)
+    needed = readings.join(scratch_table(probes.select(*_BLOCK).distinct()), _BLOCK, "semi")
+    needed = scratch_table(needed.select(*_BLOCK, "at", "time", *METRICS))
+    events = needed.unionByName(probes, allowMissingColumns=True)
     return (
         running_totals(events, _BLOCK, "at", totals)
         .where("alert_id IS NOT NULL")

@@ -1,12 +1,19 @@
-"""Joining rows with very uneven keys to a table that has one row per key."""
+"""Joins that stay cheap when keys are very uneven, or when few of the rows are wanted."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridsentry.functions.times import HOUR, bucket_of, micros, shifted
+from gridsentry.sources.files import scratch_table
+
+# Hours this far apart are not told apart, which bounds the work for a period of any length.
+_HOURS_TOLD_APART = 4096
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -22,3 +29,29 @@ def look_up(
     key_hash = F.hash(*as_in_rows).alias("_key_hash")
     joined = rows.select("*", key_hash).join(table.select("*", key_hash), [*keys, "_key_hash"], how)
     return joined.drop("_key_hash")
+
+
+def near_periods(rows: DataFrame, periods: DataFrame, lead: timedelta = timedelta(0)) -> DataFrame:
+    """The ``rows`` in the hours that a period of their sensor, or the ``lead`` before it, touches.
+
+    ``periods`` run from ``starts_at`` to ``ends_at``. Their whole span is a filter that reaches the
+    scan. The result is written down, so pass only the columns that are needed.
+    """
+
+    def hour_of(time: Column | str) -> Column:
+        return (F.unix_micros(bucket_of(time, HOUR)) / micros(HOUR)).cast("long")
+
+    start, end = shifted("starts_at", -lead), F.greatest("starts_at", "ends_at")
+    span = periods.agg(F.min(F.unix_micros(start)), F.max(F.unix_micros(end))).first()
+    hours = F.sequence(hour_of(start), F.least(hour_of(end), hour_of(start) + _HOURS_TOLD_APART))
+    wanted = (
+        periods.select("sensor_id", F.explode(hours).alias("_hour"))
+        .withColumn("_hour", F.pmod("_hour", F.lit(_HOURS_TOLD_APART)))
+        .distinct()
+    )
+    return scratch_table(
+        rows.where(F.col("time").between(*(F.timestamp_micros(F.lit(at or 0)) for at in span)))
+        .withColumn("_hour", F.pmod(hour_of("time"), F.lit(_HOURS_TOLD_APART)))
+        .join(scratch_table(wanted), ["sensor_id", "_hour"], "semi")
+        .drop("_hour")
+    )

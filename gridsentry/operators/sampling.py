@@ -7,35 +7,59 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridsentry.operators.joins import look_up
+from gridsentry.sources.files import scratch_table
+
+_BUCKETS_PER_DRAW = 16
+
 
 def sample_per_group(
     rows: DataFrame, key: str, columns: Sequence[str], size: int, seed: int = 0
 ) -> DataFrame:
     """Up to ``size`` rows of each group, drawn without replacement and with equal chances.
 
-    Every row gets an exponentially distributed ticket from a hash of its values, and the lowest
-    tickets win. Equal rows would hash alike, so they are counted, and their tickets are drawn in
-    ascending order from the gaps between them (Renyi, 1953). No more than ``size`` of them can
-    win, so a flood of copies costs no more than that. ``weight`` scales the sample back up.
+    A group's rows are hashed into buckets, which are only counted. A first draw decides how many
+    rows each bucket gives, and a second picks them. So of a large group, at most a sixteenth is
+    ever shuffled as rows. ``weight`` scales the sample back up.
+    """
+    bucket = F.pmod(F.xxhash64(*columns), F.lit(size * _BUCKETS_PER_DRAW)).alias("_bucket")
+    rows, keys = rows.select(key, *columns, bucket), [key, "_bucket"]
+    sizes = scratch_table(rows.groupBy(*keys).agg(F.count("*").alias("_copies")))
+    # A bucket whose lowest ticket does not win has no winner, and needs no further tickets.
+    hopeful = _lowest(sizes.withColumn("_ticket", _gap(F.lit(1), keys, seed)), [key], size)
+    winners = _draw(hopeful, [key], keys, size, seed)
+    quotas = winners.groupBy(*keys).agg(F.count("*").alias("_quota"))
+
+    values = [*keys, *columns]
+    offered = look_up(rows, scratch_table(quotas), keys).groupBy(*values, "_quota")
+    drawn = _draw(offered.agg(F.count("*").alias("_copies")), keys, values, size, seed)
+    populations = sizes.groupBy(key).agg(F.sum("_copies").alias("population"))
+    weight = f"population / least(population, {size}) AS weight"
+    sample = drawn.where("_rank <= _quota").join(populations, key)
+    return sample.selectExpr(key, *columns, "population", weight)
+
+
+def _draw(
+    counted: DataFrame, groups: Sequence[str], identity: Sequence[str], size: int, seed: int
+) -> DataFrame:
+    """A row for each of the ``_copies`` that wins in its group, ranked in the order of the draw.
+
+    Every copy gets an exponentially distributed ticket, and the lowest tickets win. The copies of
+    one ``identity`` would hash alike, so their tickets are made in ascending order from the gaps
+    between them (Renyi, 1953). No more than ``size`` can win, so a flood costs no more than that.
     """
-    values = [key, *columns]
-    copies, copy = F.col("_copies"), F.col("_copy")
-
-    def gap_before(number: Column) -> Column:
-        bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values, number), 11)
-        return -F.log((bits + 1) / float(2**53)) / (copies - number + 1)
-
-    ticket = F.aggregate(F.sequence(F.lit(1), copy), F.lit(0.0), lambda at, n: at + gap_before(n))
-    lowest_first = Window.partitionBy(key).orderBy("_ticket", *columns)
-    drawn = (
-        rows.groupBy(*values)
-        .agg(F.count("*").alias("_copies"))
-        .withColumn("_copy", F.expr(f"explode(sequence(1, int(least(_copies, {size}))))"))
-        .withColumn("_ticket", F.when(copy == 1, gap_before(copy)).otherwise(ticket))
-        .withColumn("_rank", F.row_number().over(lowest_first))
-        .where(F.col("_rank") <= size)
-    )
-    populations = rows.groupBy(key).agg(F.count("*").alias("population"))
-    return drawn.join(populations, key).selectExpr(
-        *values, "population", f"population / least(population, {size}) AS weight"
-    )
+    ticket = F.sum(_gap(F.col("_copy"), identity, seed))
+    tickets = counted.withColumn(
+        "_copy", F.expr(f"explode(sequence(1, int(least(_copies, {size}))))")
+    ).withColumn("_ticket", ticket.over(Window.partitionBy(*identity).orderBy("_copy")))
+    return _lowest(tickets, groups, size)
+
+
+def _gap(copy: Column, identity: Sequence[str], seed: int) -> Column:
+    bits = F.shiftrightunsigned(F.xxhash64(F.lit(seed), *identity, copy), 11)
+    return -F.log((bits + 1) / float(2**53)) / (F.col("_copies") - copy + 1)
+
+
+def _lowest(tickets: DataFrame, groups: Sequence[str], size: int) -> DataFrame:
+    rank = F.row_number().over(Window.partitionBy(*groups).orderBy("_ticket"))
+    return tickets.withColumn("_rank", rank).where(F.col("_rank") <= size)

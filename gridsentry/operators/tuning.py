@@ -16,6 +16,7 @@ from gridsentry.operators.anomaly import (
     time_slices,
     trailing_baselines,
 )
+from gridsentry.operators.joins import near_periods
 from gridsentry.operators.running import period_sums
 from gridsentry.schemas import METRICS
 from gridsentry.sources.files import scratch_table
@@ -60,6 +61,9 @@ def scorecard(
     readings: DataFrame, inspections: DataFrame, detector: Detector = STANDARD
 ) -> DataFrame:
     """For each kind of finding, in how many inspected periods the detector fired."""
+    inspections = inspections.where("finding IS NOT NULL")
+    measured = readings.select("sensor_id", "time", *METRICS)
+    readings = near_periods(measured, inspections, detector.lookback)
     limits = [detector.warning_sigmas, detector.critical_sigmas]
     flagged = outliers(trailing_baselines(readings, detector), detector.metrics, limits)
     events = readings.select("sensor_id", "time", F.lit(0).alias("sigmas")).unionByName(
@@ -68,7 +72,7 @@ def scorecard(
     levels = {"with_readings": 0, "with_alert": limits[0], "with_critical": limits[1]}
     terms = {name: (F.col("sigmas") >= level).cast("int") for name, level in levels.items()}
     return (
-        period_sums(events, inspections.where("finding IS NOT NULL"), "sensor_id", terms)
+        period_sums(events, inspections, "sensor_id", terms)
         .groupBy("finding")
         .agg(
             F.count("*").alias("inspection_count"),
