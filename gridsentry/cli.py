@@ -9,14 +9,17 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsentry.functions.times import DAY, SECOND, utc, wall_clock
 from gridsentry.jobs import lifecycle, refresh
 from gridsentry.jobs.alerting import import_alerts
 from gridsentry.jobs.cycle import run_cycle
-from gridsentry.jobs.ingest import ingest
-from gridsentry.jobs.loading import load_history, register_sensors, restore
+from gridsentry.jobs.history import sum_up_chunks
+from gridsentry.jobs.ingest import ingest, replay_quarantine
+from gridsentry.jobs.loading import bootstrap, load_history, register_sensors, restore
 from gridsentry.operators.anomaly import STANDARD
+from gridsentry.operators.health import DEFAULT_LOOKBACK_MINS
 from gridsentry.operators.rollups import load_receipt
 from gridsentry.plans import (
     audits,
@@ -41,6 +44,7 @@ from gridsentry.session import build_session
 from gridsentry.sources.exports import Export
 from gridsentry.sources.landing import arriving_rows, json_lines
 from gridsentry.sources.store import Store
+from gridsentry.sql import SqlAccess
 from gridsentry.streaming.service import serve
 
 REPORTS = {
@@ -49,6 +53,7 @@ REPORTS = {
     for name, run in inspect.getmembers(module, inspect.isfunction)
     if run.__module__ == module.__name__ and not name.startswith("_")
 }
+_REPORT_NUMBERS = ("minutes", "lookback_mins", "limit", "size")
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -60,12 +65,18 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _load(spark: SparkSession, arguments: Namespace) -> None:
-    """Create a store from the registry and readings of an export."""
+    """Create a store from the registry and readings of an export, and log their alerts."""
     store, export = Store(spark, arguments.store), Export(spark, arguments.export)
-    load_history(store, export.read(SENSORS), export.read(READINGS))
+    scored_at = arguments.now if arguments.alerts else None
+    load_history(store, export.read(SENSORS), export.read(READINGS), scored_at)
     load_receipt(store.read(READINGS)).show(truncate=False)
 
 
+def _bootstrap(spark: SparkSession, arguments: Namespace) -> None:
+    """Load an export with its alerts, then build the rollups and KPIs."""
+    bootstrap(spark, arguments.store, arguments.now, Export(spark, arguments.export))
+
+
 def _restore(spark: SparkSession, arguments: Namespace) -> None:
     """Replace tables of a store by their copies in an export, unchecked."""
     tables = [EXPORTED_TABLES[name] for name in arguments.tables]
@@ -85,15 +96,22 @@ def _import_alerts(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, arguments: Namespace) -> None:
-    """Validate, store and score the batches in a feed folder that were not taken before."""
+    """Validate, store and score the lines in a feed folder that were not taken before."""
     store, lines = _store(spark, arguments), _feed(spark, arguments, streaming=False)
     stored = ingest(store, lines, detector=STANDARD, all_or_nothing=arguments.all_or_nothing)
     print(f"{stored} readings stored")
 
 
+def _replay(spark: SparkSession, arguments: Namespace) -> None:
+    """Store and score the quarantined lines that have become valid."""
+    store, whole = _store(spark, arguments), arguments.all_or_nothing
+    print(f"{replay_quarantine(store, detector=STANDARD, all_or_nothing=whole)} readings stored")
+
+
 def _cycle(spark: SparkSession, arguments: Namespace) -> None:
-    """Ingest a feed folder, then refresh the rollups and KPIs and expire old readings."""
-    run_cycle(spark, arguments.store, arguments.now, _feed(spark, arguments, streaming=False))
+    """Ingest a feed folder, refresh, expire, and list the folders that have gone out of use."""
+    lines = _feed(spark, arguments, streaming=False)
+    print(*run_cycle(spark, arguments.store, arguments.now, lines), sep="\n")
 
 
 def _serve(spark: SparkSession, arguments: Namespace) -> None:
@@ -117,14 +135,46 @@ def _tidy(spark: SparkSession, arguments: Namespace) -> None:
     lifecycle.expire_readings(store, arguments.now, arguments.keep_days * DAY)
     for table in lifecycle.APPENDED_TABLES:
         lifecycle.compact(store, table, arguments.now - lifecycle.CHUNKS_CLOSE_AFTER)
+    sum_up_chunks(store, arguments.now)
     print(*store.unused_folders(), sep="\n")
 
 
 def _report(spark: SparkSession, arguments: Namespace) -> None:
     """Show a report on a store or an export, or write it to a new Parquet folder."""
     run = REPORTS[arguments.name]
-    timing = {"now": arguments.now} if "now" in inspect.signature(run).parameters else {}
-    result = run(spark, arguments.folder, **timing).where(arguments.where)
+    accepted = inspect.signature(run).parameters
+    timing = {"now": arguments.now} if "now" in accepted else {}
+    given = {name: vars(arguments)[name] for name in _REPORT_NUMBERS if name in arguments}
+    if surplus := sorted(given.keys() - accepted):
+        raise SystemExit(f"{arguments.name} takes no {' or '.join(surplus)}")
+    _deliver(run(spark, arguments.folder, **timing, **given).where(arguments.where), arguments)
+
+
+def _readings(spark: SparkSession, arguments: Namespace) -> None:
+    """Show a sensor's newest readings of the last minutes."""
+    recent = dashboard.recent_readings(spark, arguments.folder, arguments.now, arguments.minutes)
+    own = recent.where(F.col("sensor_id") == arguments.sensor)
+    _deliver(own.orderBy("recency_rank"), arguments)
+
+
+def _alerts(spark: SparkSession, arguments: Namespace) -> None:
+    """Show the newest unresolved alerts."""
+    arguments.rows = arguments.limit
+    _deliver(dashboard.active_alerts(spark, arguments.folder, arguments.limit), arguments)
+
+
+def _health(spark: SparkSession, arguments: Namespace) -> None:
+    """Show a sensor's averages, readings and alerts over a lookback."""
+    fleet = dashboard.sensor_health(spark, arguments.folder, arguments.now, arguments.lookback_mins)
+    _deliver(fleet.where(F.col("sensor_id") == arguments.sensor), arguments)
+
+
+def _sql(spark: SparkSession, arguments: Namespace) -> None:
+    """Run a SQL statement on the tables and health functions."""
+    _deliver(SqlAccess(spark, arguments.folder, arguments.now).sql(arguments.statement), arguments)
+
+
+def _deliver(result: DataFrame, arguments: Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
@@ -155,14 +205,20 @@ def _parser() -> argparse.ArgumentParser:
             options.add_argument(positional, choices=REPORTS if positional == "name" else None)
         if "feed" in positionals:
             options.add_argument("--format", choices=("parquet", "jsonl"), default="parquet")
+        if "folder" in positionals:
+            options.add_argument("--rows", type=int, default=100, help="how many rows to show")
+            options.add_argument("--output", help="a new folder to write all rows to instead")
         return options
 
-    add("load", _load, "store", "export")
+    load = add("load", _load, "store", "export")
+    load.add_argument("--alerts", action=argparse.BooleanOptionalAction, default=True)
+    add("bootstrap", _bootstrap, "store", "export")
     copy = add("restore", _restore, "store", "export")
     copy.add_argument("tables", nargs="+", choices=EXPORTED_TABLES)
     add("register", _register, "store", "export")
     add("import-alerts", _import_alerts, "store", "export")
     add("ingest", _ingest, "store", "feed").add_argument("--all-or-nothing", action="store_true")
+    add("replay", _replay, "store").add_argument("--all-or-nothing", action="store_true")
     add("cycle", _cycle, "store", "feed")
     add("serve", _serve, "store", "feed").add_argument("--seconds", type=float, default=10)
     rebuild = add("rebuild", _rebuild, "store")
@@ -172,6 +228,11 @@ def _parser() -> argparse.ArgumentParser:
     tidy.add_argument("--keep-days", type=int, default=lifecycle.KEEP_READINGS.days)
     report = add("report", _report, "name", "folder")
     report.add_argument("--where", default="true", help="a SQL condition on the result")
-    report.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    report.add_argument("--output", help="a folder that does not exist yet")
+    for name in _REPORT_NUMBERS:
+        report.add_argument(f"--{name.replace('_', '-')}", type=int, default=argparse.SUPPRESS)
+    add("readings", _readings, "folder", "sensor").add_argument("--minutes", type=int, default=10)
+    add("alerts", _alerts, "folder").add_argument("--limit", type=int, default=20)
+    health = add("health", _health, "folder", "sensor")
+    health.add_argument("--lookback-mins", type=int, default=DEFAULT_LOOKBACK_MINS)
+    add("sql", _sql, "folder", "statement")
     return parser

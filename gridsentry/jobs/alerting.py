@@ -2,20 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from gridsentry.functions.times import SECOND, micros
+from gridsentry.jobs.history import store_readings, stored_history
 from gridsentry.operators import anomaly
 from gridsentry.operators.anomaly import STANDARD, Detector
 from gridsentry.operators.validation import check_alert_imports
-from gridsentry.schemas import ALERTS, READINGS, REJECTED_ALERTS, SENSORS
+from gridsentry.schemas import ALERTS, REJECTED_ALERTS, SENSORS
 from gridsentry.session import cached, side_by_side
-from gridsentry.sources.store import Change, Snapshot, Store
+from gridsentry.sources.store import Change, Store
 
 # The ids are divided into a few ranges, and the store remembers the highest id used in each.
 # New ids continue in the first range with room, so one huge imported id cannot exhaust them.
@@ -23,18 +22,15 @@ HIGHEST_ALERT_IDS = "highest_alert_ids"
 _RANGE_BITS = 56
 _ROOM_FOR_ONE_WRITE = 2**54
 
-# With more late senders than this, the chunks that they need are read unfiltered.
-_MAX_LATE_SENDERS = 2000
-
 
 def store_and_score(change: Change, readings: DataFrame, detector: Detector = STANDARD) -> None:
     """Append whole batches of readings, and the alerts they raise against what is published."""
 
     def score() -> None:
-        with _history_for(change.base, readings, detector) as history:
+        with stored_history(change.base, readings, detector) as history:
             log_alerts(change, anomaly.arrival_alerts(readings, history, detector))
 
-    side_by_side(change.spark, score, lambda: change.append(READINGS, readings))
+    side_by_side(change.spark, score, lambda: store_readings(change, readings))
 
 
 def log_alerts(change: Change, alerts: DataFrame) -> None:
@@ -65,16 +61,25 @@ def import_alerts(store: Store, imports: DataFrame, now: datetime) -> None:
 def reserve_alert_ids(change: Change, alerts: DataFrame) -> None:
     """Make sure that the ids of ``alerts`` are never handed out."""
     per_range = alerts.where("alert_id >= 0").groupBy(F.shiftright("alert_id", _RANGE_BITS))
-    found = [row.highest for row in per_range.agg(F.max("alert_id").alias("highest")).collect()]
-    highest = _by_range([*change.marks.get(HIGHEST_ALERT_IDS, []), *found])
+    found = per_range.agg(F.max("alert_id").alias("highest")).collect()
+    _reserve(change, (row.highest for row in found))
+
+
+def _reserve(change: Change, ids: Iterable[int]) -> None:
+    highest = _by_range([*change.marks.get(HIGHEST_ALERT_IDS, []), *ids])
     change.marks[HIGHEST_ALERT_IDS] = list(highest.values())
 
 
 def _append(change: Change, alerts: DataFrame) -> None:
     """Each writing task numbers its own rows, so ids are unique but have gaps."""
-    new_id = F.monotonically_increasing_id() + _first_free_id(change)
-    parts = change.append(ALERTS, alerts, alert_id=F.coalesce("alert_id", new_id))
-    reserve_alert_ids(change, change.read_parts(ALERTS, parts))
+    new_id, written = F.monotonically_increasing_id() + _first_free_id(change), Observation()
+
+    def number(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_new_id", new_id).observe(written, F.max("_new_id").alias("id"))
+        return rows.withColumn("alert_id", F.coalesce("alert_id", "_new_id")).drop("_new_id")
+
+    if change.append(ALERTS, alerts, number):
+        _reserve(change, written.get.values())
 
 
 def _first_free_id(change: Change) -> int:
@@ -88,35 +93,3 @@ def _first_free_id(change: Change) -> int:
 
 def _by_range(ids: list[int]) -> dict[int, int]:
     return {alert_id >> _RANGE_BITS: alert_id for alert_id in sorted(ids)}
-
-
-@contextmanager
-def _history_for(
-    tables: Snapshot, readings: DataFrame, detector: Detector
-) -> Iterator[DataFrame | None]:
-    """What the new readings can see of the stored ones, if there are any."""
-    if not tables.chunks(READINGS):
-        yield None
-        return
-    with cached(anomaly.lookback_starts(readings, detector)) as starts:
-        stored = _stored_since(tables, starts)
-        with cached(anomaly.condensed_history(stored, starts, detector)) as history:
-            yield history
-
-
-def _stored_since(tables: Snapshot, starts: DataFrame) -> DataFrame:
-    """At least each sensor's stored readings from the hour in which its first lookback starts.
-
-    A few late senders should not make every sensor's history be read. So the chunks that only
-    they need are filtered by their ids, which lets the scan skip most of each file.
-    """
-    earliest = starts.groupBy("sensor_id").agg((F.min("hour") / micros(SECOND)).alias("chunk"))
-    furthest_back = earliest.orderBy("chunk").limit(2 * _MAX_LATE_SENDERS).collect()
-    if not furthest_back:
-        return tables.read_chunks(READINGS, [])
-    oldest, common = furthest_back[0].chunk, furthest_back[len(furthest_back) // 2].chunk
-    late_senders = [row.sensor_id for row in furthest_back if row.chunk < common]
-    chunks = tables.chunks(READINGS)
-    older = tables.read_chunks(READINGS, (chunk for chunk in chunks if oldest <= chunk < common))
-    newer = tables.read_chunks(READINGS, (chunk for chunk in chunks if chunk >= common))
-    return newer.unionByName(older.where(F.col("sensor_id").isin(late_senders)))

@@ -8,6 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from gridsentry.jobs import refresh
+from gridsentry.jobs.history import sum_up_chunks
 from gridsentry.jobs.ingest import ingest
 from gridsentry.jobs.lifecycle import expire_readings
 from gridsentry.operators.anomaly import STANDARD, Detector
@@ -23,13 +24,15 @@ def run_cycle(
     now: datetime,
     lines: DataFrame,
     detector: Detector = STANDARD,
-) -> None:
+) -> list[str]:
     """Ingest and score ``lines``, refresh both rollups, upsert the KPIs and expire old readings.
 
     Every step publishes on its own and can be repeated, so after a failure at any point it is
-    enough to run the whole cycle again.
+    enough to run the whole cycle again. Returns the folders that have gone out of use meanwhile.
+    Earlier runs wrote them, so they are left for the caller to delete once readers have finished.
     """
     store = Store.existing(spark, location)
+    before = store.snapshot().parts
     stored = ingest(store, lines, detector=detector)
     side_by_side(
         spark,
@@ -38,4 +41,6 @@ def run_cycle(
         lambda: refresh.upsert_kpis(store, *refresh.last_completed_hour(now)),
     )
     expired = expire_readings(store, now)
+    sum_up_chunks(store, now)
     log.info("cycle at %s: %d readings stored, %d chunks expired", now, stored, len(expired))
+    return sorted(store.folder.path(part.path) for part in before - store.snapshot().parts)

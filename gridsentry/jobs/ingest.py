@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import logging
+from collections.abc import Callable
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.jobs.alerting import store_and_score
+from gridsentry.jobs.history import store_readings
+from gridsentry.operators import receipts
 from gridsentry.operators.anomaly import Detector
+from gridsentry.operators.joins import look_up
 from gridsentry.operators.running import Total, running_totals
-from gridsentry.operators.validation import batch_tallies, check_lines
-from gridsentry.schemas import BATCH_RECEIPTS, READINGS, REJECTED_LINES, SENSORS
-from gridsentry.session import cached, on_all_cores
+from gridsentry.operators.validation import NO_BATCH, check_lines
+from gridsentry.schemas import BATCH_RECEIPTS, REJECTED_LINES, SENSORS
+from gridsentry.session import cached, on_all_cores, side_by_side
 from gridsentry.sources.store import Change, Store
 
 LINES_TAKEN = "lines_taken"
 BATCH_REFUSED = "batch_refused"
 
+# Fewer lines are parsed sooner than they are spread over the cores.
+_LINES_WORTH_SPREADING = 5000
+
+log = logging.getLogger(__name__)
+
 
 def ingest(
     store: Store,
@@ -24,53 +36,103 @@ def ingest(
     detector: Detector | None = None,
     all_or_nothing: bool = False,
 ) -> int:
-    """Take in whole batches of feed lines, and return the number of readings stored.
+    """Take in feed lines, and return the number of readings stored.
 
     With a ``detector`` the new readings are scored too. With ``all_or_nothing`` one invalid line
-    sends its whole batch to the quarantine. Readings, alerts, rejected lines and a receipt for
-    each batch are published together, and a batch that has a receipt is never taken again.
+    sends all new lines of its batch to the quarantine. Readings, alerts, rejected lines and
+    receipts are published together. No line is taken twice, and every new one is either stored or
+    quarantined, even if its batch has been seen before.
     """
     with store.change() as change:
-        with cached(check_waiting_lines(change, lines, keep_payloads=all_or_nothing)) as checked:
-            receipts = _write_receipts(change, checked, all_or_nothing)
-            judged = _refuse_whole_batches(checked, receipts) if all_or_nothing else checked
-            store_checked_lines(change, judged, detector)
-        taken, inserted = receipts.agg(F.sum("line_count"), F.sum("inserted")).first()
-        # Moving a mark makes two runs that took the same batches at the same time conflict.
-        change.marks[LINES_TAKEN] = change.marks.get(LINES_TAKEN, 0) + (taken or 0)
-    return inserted or 0
+        return take_lines(change, lines, detector, all_or_nothing)
+
 
+def take_lines(
+    change: Change, lines: DataFrame, detector: Detector | None, all_or_nothing: bool = False
+) -> int:
+    """The work of :func:`ingest`, as part of a change."""
+    batch = F.col("batch_id")
+    count, lowest, highest = lines.agg(F.count("*"), F.min(batch), F.max(batch)).first()
+    is_offered = batch.between(lowest, highest) | batch.isNull()
+    earlier = (change.read(table).where(is_offered) for table in (BATCH_RECEIPTS, REJECTED_LINES))
+    lines = on_all_cores(lines) if count >= _LINES_WORTH_SPREADING else lines
+    waiting = receipts.untaken(receipts.with_slots(lines), *earlier)
+    with cached(_judged(change, waiting, all_or_nothing)) as checked:
+        tallies = receipts.tally(checked, F.lit(1), _is_invalid("reason"))
 
-def check_waiting_lines(change: Change, lines: DataFrame, keep_payloads: bool = False) -> DataFrame:
-    """Check the lines of the batches that have no receipt yet against the current registry."""
-    waiting = on_all_cores(lines).join(change.read(BATCH_RECEIPTS), "batch_id", "anti")
-    return check_lines(waiting, change.read(SENSORS), keep_payloads)
+        def quarantine() -> None:
+            change.append(REJECTED_LINES, checked.where("reason IS NOT NULL"))
 
+        return _store_checked(change, checked, detector, tallies, quarantine)
 
-def store_checked_lines(change: Change, checked: DataFrame, detector: Detector | None) -> None:
-    """Send each checked line either to the readings or, with its reason, to the quarantine."""
-    change.append(REJECTED_LINES, checked.where("reason IS NOT NULL"))
-    valid = checked.where("reason IS NULL")
-    if detector:
-        store_and_score(change, valid, detector)
-    else:
-        change.append(READINGS, valid)
+
+def replay_quarantine(
+    store: Store, *, detector: Detector | None = None, all_or_nothing: bool = False
+) -> int:
+    """Offer the quarantined lines again, as after new registrations; return how many are stored.
+
+    Those leave the quarantine in the step that stores and scores them, and the others stay with
+    their present reasons. Pass ``all_or_nothing`` if the lines were first taken that way.
+    """
+    with store.change() as change:
+        waiting = change.read(REJECTED_LINES).withColumnRenamed("reason", "first_reason")
+        with cached(_judged(change, receipts.with_slots(waiting), all_or_nothing)) as checked:
+            changed = checked.where("reason IS DISTINCT FROM first_reason")
+            chunks = REJECTED_LINES.chunks_of(changed)
+            stays = F.isnotnull("reason") & REJECTED_LINES.chunk_of_row().isin(chunks)
+            more_invalid = _is_invalid("reason") - _is_invalid("first_reason")
+
+            def quarantine() -> None:
+                change.replace(REJECTED_LINES, checked.where(stays), chunks)
+
+            tallies = receipts.tally(changed, F.lit(0), more_invalid)
+            return _store_checked(change, changed, detector, tallies, quarantine)
 
 
 def batch_report(store: Store) -> DataFrame:
     """The receipt of every batch taken, with the running total of stored readings."""
-    total = {"total_inserted": Total(F.sum, "inserted")}
-    return running_totals(store.read(BATCH_RECEIPTS), [], "batch_id", total)
+    figures = (F.sum(name).alias(name) for name in BATCH_RECEIPTS.columns if name != "batch_id")
+    batches = store.read(BATCH_RECEIPTS).dropna(subset="batch_id").groupBy("batch_id").agg(*figures)
+    return running_totals(batches, [], "batch_id", {"total_inserted": Total(F.sum, "inserted")})
 
 
-def _write_receipts(change: Change, checked: DataFrame, all_or_nothing: bool) -> DataFrame:
-    inserted = F.col("line_count") - F.col("invalid_lines")
-    if all_or_nothing:
-        inserted = F.when(F.col("invalid_lines") == 0, inserted).otherwise(0)
-    parts = change.append(BATCH_RECEIPTS, batch_tallies(checked).withColumn("inserted", inserted))
-    return change.read_parts(BATCH_RECEIPTS, parts)
+def _judged(change: Change, lines: DataFrame, all_or_nothing: bool) -> DataFrame:
+    checked = check_lines(lines, change.read(SENSORS), keep_payloads=all_or_nothing)
+    if not all_or_nothing:
+        return checked
+    spoilt = checked.where("reason IS NOT NULL").select("batch_id").distinct()
+    refusals = spoilt.withColumn("refusal", F.lit(BATCH_REFUSED))
+    refused = look_up(checked, refusals, ["batch_id"], "left")
+    return refused.withColumn("reason", F.coalesce("reason", "refusal"))
 
 
-def _refuse_whole_batches(checked: DataFrame, receipts: DataFrame) -> DataFrame:
-    refused = F.when(F.col("inserted") == 0, BATCH_REFUSED)
-    return checked.join(receipts, "batch_id").withColumn("reason", F.coalesce("reason", refused))
+def _is_invalid(reason: str) -> Column:
+    return (F.col(reason) != BATCH_REFUSED).eqNullSafe(True).cast("int")
+
+
+def _store_checked(
+    change: Change,
+    checked: DataFrame,
+    detector: Detector | None,
+    tallies: DataFrame,
+    quarantine: Callable[[], None],
+) -> int:
+    """Write the valid lines, the receipts and the quarantine, unless there are no lines at all."""
+    by_reason = dict(checked.groupBy("reason").count().collect())
+    if not by_reason:
+        return 0
+    if NO_BATCH in by_reason:
+        log.error("%d lines quarantined: their file's name gives no batch id", by_reason[NO_BATCH])
+    # Moving a mark makes two runs that took the same lines at the same time conflict.
+    change.marks[LINES_TAKEN] = change.marks.get(LINES_TAKEN, 0) + sum(by_reason.values())
+
+    def store_valid() -> None:
+        valid = checked.where("reason IS NULL")
+        if detector:
+            store_and_score(change, valid, detector)
+        else:
+            store_readings(change, valid)
+
+    write_receipts = partial(change.append, BATCH_RECEIPTS, tallies)
+    side_by_side(change.spark, store_valid, quarantine, write_receipts)
+    return by_reason.get(None, 0)

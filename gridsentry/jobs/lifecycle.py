@@ -8,7 +8,8 @@ from operator import attrgetter
 
 from gridsentry.functions.times import DAY, HOUR, floor_instant, utc
 from gridsentry.schemas import ALERTS, BATCH_RECEIPTS, READINGS, REJECTED_LINES, Table
-from gridsentry.sources.store import Part, Snapshot, Store
+from gridsentry.sources.commits import Part
+from gridsentry.sources.store import Snapshot, Store
 
 KEEP_READINGS = 90 * DAY
 CHUNKS_CLOSE_AFTER = 3 * HOUR

@@ -6,10 +6,14 @@ from collections.abc import Iterable
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.jobs.alerting import reserve_alert_ids
+from gridsentry.functions.times import HOUR, floor_instant
+from gridsentry.jobs import refresh
+from gridsentry.jobs.alerting import log_alerts, reserve_alert_ids
+from gridsentry.jobs.history import rebuild_newest
+from gridsentry.operators.anomaly import STANDARD, Detector, bulk_alerts
 from gridsentry.operators.validation import INSERTED, UNKNOWN_SENSOR, check_registrations
 from gridsentry.schemas import (
     ALERTS,
@@ -35,10 +39,39 @@ def set_up(store: Store) -> None:
             change.create(table)
 
 
-def load_history(store: Store, sensors: DataFrame, readings: DataFrame) -> None:
+def bootstrap(
+    spark: SparkSession,
+    location: str,
+    now: datetime,
+    source: Tables,
+    detector: Detector = STANDARD,
+) -> None:
+    """Turn a history into a store that is ready for the dashboard.
+
+    This loads it at ``now`` with the alerts that it raises, and builds both rollups and the KPIs
+    up to the end of the current hour. After a stop at any step, run it again.
+    """
+    store = Store(spark, location)
+    load_history(store, source.read(SENSORS), source.read(READINGS), now, detector)
+    side_by_side(
+        spark,
+        lambda: refresh.refresh_hourly(store),
+        lambda: refresh.refresh_zones(store),
+        lambda: refresh.upsert_kpis(store, end=floor_instant(now, HOUR) + HOUR),
+    )
+
+
+def load_history(
+    store: Store,
+    sensors: DataFrame,
+    readings: DataFrame,
+    scored_at: datetime | None = None,
+    detector: Detector = STANDARD,
+) -> None:
     """Load the registry and past readings into a store, once; a second call changes nothing.
 
-    Readings of unregistered sensors are set aside. All others are kept, repeats included.
+    Readings of unregistered sensors are set aside. All others are kept, repeats included. With
+    ``scored_at`` they are scored as one batch, and their alerts are logged as detected then.
     """
     set_up(store)
     with store.change() as change:
@@ -51,24 +84,29 @@ def load_history(store: Store, sensors: DataFrame, readings: DataFrame) -> None:
         known = readings.join(unregistered, "sensor_id", "anti")
         strays = readings.join(unregistered, "sensor_id", "semi")
         strays = strays.withColumn("reason", F.lit(UNKNOWN_SENSOR))
-        side_by_side(
-            store.spark,
+        everything = READINGS.conform(known).union(change.read(READINGS))
+        steps = [
             lambda: change.append(READINGS, known),
             lambda: change.append(REJECTED_READINGS, strays),
-        )
+            lambda: rebuild_newest(change, everything),
+        ]
+        if scored_at:
+            alerts = bulk_alerts(known, detector).withColumn("detected_at", F.lit(scored_at))
+            steps.append(lambda: log_alerts(change, alerts))
+        side_by_side(store.spark, *steps)
         change.marks[HISTORY_LOADED] = True
 
 
 def restore(store: Store, source: Tables, tables: Iterable[Table]) -> None:
     """Replace the given tables by their copies in ``source``, as they are and without checks."""
-
-    def copy(change: Change, table: Table) -> None:
-        change.replace(table, source.read(table))
-        if table is ALERTS:
-            reserve_alert_ids(change, source.read(ALERTS))
-
+    copies = {table: source.read(table) for table in tables}
+    follow_ups = {ALERTS: reserve_alert_ids, READINGS: rebuild_newest}
     with store.change() as change:
-        side_by_side(store.spark, *(partial(copy, change, table) for table in set(tables)))
+        side_by_side(
+            store.spark,
+            *(partial(change.replace, table, rows) for table, rows in copies.items()),
+            *(partial(follow_ups[one], change, copies[one]) for one in copies.keys() & follow_ups),
+        )
 
 
 def working_copy(export: Export, *tables: Table) -> Store:

@@ -28,6 +28,7 @@ from gridsentry.schemas import (
     ZONE_SUMMARY,
 )
 from gridsentry.sources.exports import Tables
+from gridsentry.sources.files import scratch_table
 from gridsentry.sources.store import Snapshot, Store
 
 
@@ -106,24 +107,25 @@ def refresh_sketches(
 def repair_hourly(
     store: Store, received_after: datetime, source: Tables | None = None
 ) -> DataFrame:
-    """Recompute the hours that got readings after an instant, however old the hours are.
+    """Recompute just the sensor-hours that got readings after an instant, however old they are.
 
-    Returns the rows of the sensors that got them, with ``previous_count`` and ``change_type``.
+    Returns their rows, with ``previous_count`` and ``change_type``.
     """
     with store.change() as change:
         source = source or change
         arrived = source.read(READINGS, expired_before(change))
         arrived = arrived.where(F.col("received_at") > received_after)
-        hours = READINGS.chunks_of(arrived)
+        changed = scratch_table(arrived.select(bucket(HOUR), "sensor_id").distinct())
+        hours = HOURLY_SUMMARY.chunks_of(changed)
         previous = change.read_chunks(HOURLY_SUMMARY, hours).selectExpr(
             *SENSOR_BUCKET, "reading_count AS previous_count"
         )
-        parts = change.replace(
-            HOURLY_SUMMARY, hourly_summary(source.read_chunks(READINGS, hours)), hours
-        )
+        readings = source.read_chunks(READINGS, hours).select("*", bucket(HOUR))
+        summary = hourly_summary(readings.join(changed, SENSOR_BUCKET, "semi").drop("bucket"))
+        parts = change.upsert(HOURLY_SUMMARY, summary)
     return (
         change.read_parts(HOURLY_SUMMARY, parts)
-        .join(arrived.select(bucket(HOUR), "sensor_id").distinct(), SENSOR_BUCKET)
+        .join(changed, SENSOR_BUCKET)
         .join(previous, SENSOR_BUCKET, "left")
         .selectExpr(
             *HOURLY_SUMMARY.columns,

@@ -22,7 +22,7 @@ from gridsentry.functions import moments
 from gridsentry.functions.exact import from_thousandths, thousandths
 from gridsentry.functions.moments import COUNT, moment_names, moment_terms
 from gridsentry.functions.shapes import any_of, row_per_metric
-from gridsentry.functions.times import HOUR, micros
+from gridsentry.functions.times import HOUR, bucket_of, micros
 from gridsentry.operators.joins import look_up
 from gridsentry.operators.running import open_sums, slices_for_sums, trailing_sums
 from gridsentry.operators.slices import Slices
@@ -112,23 +112,38 @@ def lookback_starts(readings: DataFrame, detector: Detector = STANDARD) -> DataF
     return per_hour.agg(F.min(start).alias("first"), F.max(start).alias("last"))
 
 
+def hourly_sums(readings: DataFrame) -> DataFrame:
+    """Per sensor and hour, named ``bucket``, all the sums that any detector can need."""
+    points = _points(readings, bucket_of("time", HOUR).alias("bucket"))
+    sums = (F.sum(term).alias(name) for name, term in moment_terms(METRICS).items())
+    return points.groupBy("bucket", "sensor_id").agg(*sums)
+
+
 def condensed_history(
-    stored: DataFrame, starts: DataFrame, detector: Detector = STANDARD
+    stored: DataFrame,
+    starts: DataFrame,
+    detector: Detector = STANDARD,
+    whole_hours: DataFrame | None = None,
 ) -> DataFrame:
     """The sums of stored readings, only as finely divided as the :func:`lookback_starts` need.
 
-    Readings that no start separates are seen by exactly the same new readings, so they are added
-    up on the map side. For a punctual batch that leaves a few rows per sensor to shuffle.
+    Readings from before their sensor's earliest start are dropped first. Those that no start
+    separates are seen by exactly the same new readings, so they are added up on the map side. For
+    a punctual batch that leaves a few rows per sensor to shuffle. Hours in which no lookback
+    starts may come as :func:`hourly_sums`, in ``whole_hours``, instead of as ``stored`` readings.
     """
-    clamped = F.expr(f"nvl2(first, least(greatest({AT}, first), last + 1), hour) AS {AT}")
+    terms = detector.terms
+    points = _points(stored).select("sensor_id", AT, *(t.alias(name) for name, t in terms.items()))
+    if whole_hours is not None:
+        points = points.union(whole_hours.select("sensor_id", F.unix_micros("bucket"), *terms))
     earliest = starts.groupBy("sensor_id").agg(F.min("first").alias("earliest"))
-    points = _points(stored, _hour_of(F.unix_micros("time")))
-    sums = (
-        look_up(points, starts, ["sensor_id", "hour"], "left")
+    seen = look_up(points, earliest, ["sensor_id"]).where(f"{AT} > earliest")
+    clamped = F.expr(f"nvl2(first, least(greatest({AT}, first), last + 1), hour) AS {AT}")
+    return (
+        look_up(seen.select("*", _hour_of(F.col(AT))), starts, ["sensor_id", "hour"], "left")
         .groupBy("sensor_id", clamped)
-        .agg(*(F.sum(term).alias(name) for name, term in detector.terms.items()))
+        .agg(*(F.sum(name).alias(name) for name in terms))
     )
-    return look_up(sums, earliest, ["sensor_id"]).where(f"{AT} > earliest").drop("earliest")
 
 
 def baseline_statistics(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -36,25 +36,35 @@ def snapshots(
     return _finished(recent.join(alert_counts, "sensor_id", "left"), "sensor_id")
 
 
+def longest_lookback(requests: DataFrame) -> timedelta:
+    """How far back any of the requests looks."""
+    minutes = F.coalesce("lookback_mins", F.lit(DEFAULT_LOOKBACK_MINS))
+    return (requests.agg(F.max(minutes)).first()[0] or 0) * MINUTE
+
+
 def answer_requests(
     requests: DataFrame, readings: DataFrame, alerts: DataFrame, now: datetime
 ) -> DataFrame:
     """The snapshot for each request that has readings, by its own sensor and lookback.
 
-    No request is paired with readings. These are summed per minute of age, and each distinct
-    question reads its answer off the running totals. So however busy a sensor is, and however
-    often it is asked about, its window holds only a few rows per minute of lookback.
+    No request is paired with readings. Those within their own sensor's longest lookback are summed
+    per minute of age, and each distinct question reads its answer off the running totals. So
+    however busy a sensor is, and however often it is asked about, its window holds only a few rows
+    per minute of lookback.
     """
     requests = HEALTH_REQUESTS.conform(requests).fillna(DEFAULT_LOOKBACK_MINS, "lookback_mins")
-    longest = requests.agg(F.max("lookback_mins")).first()[0] or 0
-    oldest = F.timestamp_micros(F.lit(micros(now) - longest * micros(MINUTE)))
+    longest = requests.groupBy("sensor_id").agg(F.max("lookback_mins").alias("longest"))
+
+    def asked_about(rows: DataFrame, time: str) -> DataFrame:
+        aged = rows.select("*", _age(time, now))
+        return look_up(aged, longest, ["sensor_id"]).where("age < longest")
 
     question = ["sensor_id", "lookback_mins"]
     questions = requests.selectExpr(*question, "lookback_mins - 1L AS age").distinct()
-    readings_by_age = totals(readings.where(F.col("time") > oldest), "sensor_id", _age("time", now))
+    readings_by_age = totals(asked_about(readings, "time"), "sensor_id", "age")
     alerts_by_age = (
-        alerts.where(F.col("detected_at") > oldest)
-        .groupBy("sensor_id", _age("detected_at", now))
+        asked_about(alerts, "detected_at")
+        .groupBy("sensor_id", "age")
         .agg(F.count("*").alias("alert_count"))
     )
 

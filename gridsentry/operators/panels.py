@@ -12,6 +12,7 @@ from gridsentry.functions.times import HOUR, MINUTE, is_recent
 from gridsentry.operators.rollups import bucket
 from gridsentry.operators.running import Span, Total, running_totals
 from gridsentry.schemas import CRITICAL, METRICS, WARNING
+from gridsentry.sources.files import scratch_table
 
 _ALERT_HEADLINE = ["alert_id", "detected_at", "sensor_id", "metric", "value", "severity"]
 
@@ -57,14 +58,26 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     )
 
 
+def newest_readings(readings: DataFrame) -> DataFrame:
+    """Each sensor's reading with the greatest time, then batch, then measurements."""
+    newest = F.max(F.struct("time", "batch_id", *METRICS)).alias("newest")
+    return readings.groupBy("sensor_id").agg(newest).select("sensor_id", "newest.*")
+
+
+def at_last_time(readings: DataFrame) -> DataFrame:
+    """The few readings that can be their sensor's newest. Finding them takes no sort."""
+    last = scratch_table(readings.groupBy("sensor_id").agg(F.max("time").alias("time")))
+    return readings.join(last, ["sensor_id", "time"], "semi")
+
+
 def sensor_status(
     sensors: DataFrame,
-    latest: DataFrame,
+    newest: DataFrame,
     alerts: DataFrame,
     now: datetime,
     lookback: timedelta = HOUR,
 ) -> DataFrame:
-    """Every registered sensor with its row of :func:`latest_readings` and its state."""
+    """Every registered sensor with its row of :func:`newest_readings` and its state."""
     recent = (
         alerts.where(is_recent("detected_at", now, lookback))
         .groupBy("sensor_id")
@@ -83,7 +96,7 @@ def sensor_status(
     )
     shown = ["sensor_id", "grid_zone", "is_active", "last_reading_at", *METRICS, "alert_count"]
     return (
-        sensors.join(latest, "sensor_id", "left")
+        sensors.join(newest.withColumnRenamed("time", "last_reading_at"), "sensor_id", "left")
         .join(recent, "sensor_id", "left")
         .fillna(0, "alert_count")
         .select(*shown, status.alias("status"))

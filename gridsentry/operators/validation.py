@@ -20,6 +20,7 @@ from gridsentry.schemas import (
 )
 
 UNKNOWN_SENSOR = "unknown_sensor"
+NO_BATCH = "no_batch"
 INSERTED = "inserted"
 
 
@@ -39,6 +40,7 @@ def check_lines(lines: DataFrame, sensors: DataFrame, keep_payloads: bool = Fals
     overflows = (F.isnotnull(raw[name]) & F.isnull(name) for name in MEASUREMENTS)
     reason = first_that_applies(
         {
+            NO_BATCH: F.isnull("batch_id"),
             "malformed": F.isnull("_record"),
             "missing_field": any_of(absences),
             "bad_time": F.isnull("time"),
@@ -54,13 +56,6 @@ def check_lines(lines: DataFrame, sensors: DataFrame, keep_payloads: bool = Fals
     )
 
 
-def batch_tallies(checked: DataFrame) -> DataFrame:
-    """How many checked lines each batch has, and how many of them are invalid."""
-    return checked.groupBy("batch_id").agg(
-        F.count("*").alias("line_count"), F.count("reason").alias("invalid_lines")
-    )
-
-
 def check_registrations(registrations: DataFrame, sensors: DataFrame) -> DataFrame:
     """Add each registration's ``outcome``, and the ``bad_column`` if it is invalid.
 

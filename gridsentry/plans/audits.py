@@ -12,7 +12,7 @@ from gridsentry.functions.times import HOUR, utc_text
 from gridsentry.jobs.refresh import HOURLY_POLICY, ZONE_POLICY, refresh_sketches
 from gridsentry.operators import audits, minute_grid, sketches
 from gridsentry.operators.rollups import bucket
-from gridsentry.plans.clock import EXPORTED_AT
+from gridsentry.plans.clock import open_at
 from gridsentry.schemas import (
     ALERT_IMPORTS,
     ALERTS,
@@ -70,19 +70,19 @@ def chunk_catalog(spark: SparkSession, folder: str, limit: int = 10) -> DataFram
 
 
 def sensor_minute_grid(
-    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT, span: timedelta = 48 * HOUR
+    spark: SparkSession, folder: str, now: datetime | None = None, span: timedelta = 48 * HOUR
 ) -> DataFrame:
     """Every active sensor's voltage minute by minute, carried forward through empty minutes."""
-    tables = open_tables(spark, folder)
+    tables, now = open_at(spark, folder, now)
     readings = tables.read(READINGS, now - span)
     return minute_grid.filled_grid(tables.read(SENSORS), readings, now - span, now)
 
 
 def reading_gaps(
-    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT, span: timedelta = 48 * HOUR
+    spark: SparkSession, folder: str, now: datetime | None = None, span: timedelta = 48 * HOUR
 ) -> DataFrame:
     """Stretches of twenty minutes or more in which an active sensor has no readings."""
-    tables = open_tables(spark, folder)
+    tables, now = open_at(spark, folder, now)
     readings = tables.read(READINGS, now - span)
     return minute_grid.gaps(tables.read(SENSORS), readings, now - span, now)
 

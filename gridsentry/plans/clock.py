@@ -1,7 +1,23 @@
-"""The instants at which the runs take place unless they are given another ``now``."""
+"""The instants at which the runs take place unless they are given another ``now``.
 
-from gridsentry.functions.times import HOUR, utc
+A store is live, so it is looked at by the wall clock. An export stands still at one instant.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import SparkSession
+
+from gridsentry.functions.times import HOUR, utc, wall_clock
+from gridsentry.sources.exports import Export, Tables, open_tables
 
 # When the tables were exported, and when the feed that was waiting then has fully arrived.
 EXPORTED_AT = utc("2025-04-15T14:20:00")
 FEED_ENDS_AT = EXPORTED_AT + 3 * HOUR
+
+
+def open_at(spark: SparkSession, folder: str, now: datetime | None) -> tuple[Tables, datetime]:
+    """The tables in a store or an export, and the instant at which to look at them."""
+    tables = open_tables(spark, folder)
+    return tables, now or (EXPORTED_AT if isinstance(tables, Export) else wall_clock())

@@ -2,19 +2,25 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.functions.times import DAY, HOUR, MINUTE, is_recent
+from gridsentry.functions.times import DAY, EPOCH, HOUR, MINUTE, is_recent, micros
+from gridsentry.jobs.history import read_newest
+from gridsentry.jobs.ingest import ingest
+from gridsentry.jobs.loading import working_copy
 from gridsentry.jobs.refresh import refresh_hourly
 from gridsentry.operators import health, kpis, panels
+from gridsentry.operators.anomaly import STANDARD
 from gridsentry.operators.rollups import with_zone
 from gridsentry.operators.sampling import sample_per_group
-from gridsentry.plans.clock import EXPORTED_AT
+from gridsentry.plans.clock import EXPORTED_AT, FEED_ENDS_AT, open_at
 from gridsentry.schemas import (
     ALERTS,
+    FEED,
     HEALTH_REQUESTS,
     HOURLY_SUMMARY,
     KPIS,
@@ -23,47 +29,90 @@ from gridsentry.schemas import (
     SENSORS,
     ZONE_EXTRACT,
 )
-from gridsentry.sources.exports import Export, open_tables
+from gridsentry.sources.exports import Export, open_tables, write_extract
+from gridsentry.sources.files import scratch_folder
 from gridsentry.sources.store import Store
-from gridsentry.sql import register_health_function
+from gridsentry.sql import SqlAccess, since
+
+_LOOKUPS_PER_SENSOR = f"""
+    SELECT timestamp_micros(:now) AS asked_at, sensor_id, nvl(readings_10m, 0) AS readings_10m,
+           nvl(hours_24h, 0) AS hours_24h, nvl(alerts_1h, 0) AS alerts_1h, hourly_voltage,
+           avg_voltage, avg_current, avg_temperature, reading_count, alert_count, last_reading_at
+    FROM sensors
+    LEFT JOIN (
+        SELECT sensor_id, count(*) AS readings_10m
+        FROM sensor_readings WHERE {since(READINGS, f":now - {micros(10 * MINUTE)}")}
+        GROUP BY sensor_id
+    ) USING (sensor_id)
+    LEFT JOIN (
+        SELECT sensor_id, count(*) AS hours_24h, max_by(avg_voltage, bucket) AS hourly_voltage
+        FROM sensor_hourly_summary WHERE {since(HOURLY_SUMMARY, f":now - {micros(DAY)}")}
+        GROUP BY sensor_id
+    ) USING (sensor_id)
+    LEFT JOIN (
+        SELECT sensor_id, count(*) AS alerts_1h
+        FROM alert_log WHERE {since(ALERTS, f":now - {micros(HOUR)}")}
+        GROUP BY sensor_id
+    ) USING (sensor_id)
+    LEFT JOIN fleet_health(as_of => timestamp_micros(:now)) USING (sensor_id)
+"""
 
 
 def sensor_health(
     spark: SparkSession,
     folder: str,
-    now: datetime = EXPORTED_AT,
+    now: datetime | None = None,
     lookback_mins: int = health.DEFAULT_LOOKBACK_MINS,
 ) -> DataFrame:
     """Every reporting sensor's averages, readings and alerts over the lookback."""
-    tables, since = open_tables(spark, folder), now - lookback_mins * MINUTE
-    readings, alerts = tables.read(READINGS, since), tables.read(ALERTS, since)
+    tables, now = open_at(spark, folder, now)
+    start = now - lookback_mins * MINUTE
+    readings, alerts = tables.read(READINGS, start), tables.read(ALERTS, start)
     return health.snapshots(readings, alerts, now, lookback_mins)
 
 
-def sensor_health_calls(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+def sensor_health_calls(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Answer all waiting health requests, and offer ``sensor_health()`` in SQL for further ones."""
-    tables = open_tables(spark, folder)
-    register_health_function(spark, tables, now)
+    tables, asked_at = open_at(spark, folder, now)
+    SqlAccess(spark, folder, asked_at if isinstance(tables, Export) else now, tables=())
     requests = tables.read(HEALTH_REQUESTS)
-    return health.answer_requests(requests, tables.read(READINGS), tables.read(ALERTS), now)
+    longest = health.longest_lookback(requests)
+    start = asked_at - longest if longest < asked_at - EPOCH else None
+    readings, alerts = tables.read(READINGS, start), tables.read(ALERTS, start)
+    return health.answer_requests(requests, readings, alerts, asked_at)
+
+
+def live_sql_dashboard(
+    spark: SparkSession, folder: str, before: datetime = EXPORTED_AT, now: datetime = FEED_ENDS_AT
+) -> DataFrame:
+    """Ask one open SQL access for every sensor's lookups ``before`` the feed, and again after."""
+    export = Export(spark, folder)
+    store = working_copy(export, SENSORS, READINGS, ALERTS)
+    refresh_hourly(store)
+    with closing(SqlAccess(spark, store.folder.location)) as access:
+        earlier = access.sql(_LOOKUPS_PER_SENSOR, now=micros(before))
+        ingest(store, export.read(FEED), detector=STANDARD)
+        refresh_hourly(store)
+        return earlier.union(access.sql(_LOOKUPS_PER_SENSOR, now=micros(now)))
 
 
 def recent_readings(
-    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT, minutes: int = 10
+    spark: SparkSession, folder: str, now: datetime | None = None, minutes: int = 10
 ) -> DataFrame:
     """Each sensor's newest readings of the last minutes. A filter on the sensor is pushed down."""
-    readings = open_tables(spark, folder).read(READINGS, now - minutes * MINUTE)
+    tables, now = open_at(spark, folder, now)
+    readings = tables.read(READINGS, now - minutes * MINUTE)
     return panels.recent_readings(readings, now, minutes * MINUTE)
 
 
 def recent_hourly_voltage(
-    spark: SparkSession, folder: str, now: datetime = EXPORTED_AT
+    spark: SparkSession, folder: str, now: datetime | None = None
 ) -> DataFrame:
     """Hourly mean voltages of the last day from the stored rollup, newest first.
 
     An export holds no rollup, so one is built from its readings first.
     """
-    tables = open_tables(spark, folder)
+    tables, now = open_at(spark, folder, now)
     if isinstance(tables, Export):
         store = Store.temporary(spark)
         refresh_hourly(store, now - DAY, source=tables)
@@ -76,9 +125,10 @@ def recent_hourly_voltage(
     )
 
 
-def recent_alerts(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+def recent_alerts(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """All alerts of the last hour, newest first."""
-    return panels.recent_alerts(open_tables(spark, folder).read(ALERTS, now - HOUR), now, HOUR)
+    tables, now = open_at(spark, folder, now)
+    return panels.recent_alerts(tables.read(ALERTS, now - HOUR), now, HOUR)
 
 
 def active_alerts(spark: SparkSession, folder: str, limit: int = 20) -> DataFrame:
@@ -86,11 +136,11 @@ def active_alerts(spark: SparkSession, folder: str, limit: int = 20) -> DataFram
     return panels.active_alerts(open_tables(spark, folder).read(ALERTS), limit)
 
 
-def sensor_status(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+def sensor_status(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Every registered sensor's latest reading, and whether it is ok, silent or alerting."""
-    tables = open_tables(spark, folder)
-    latest, alerts = panels.latest_readings(tables.read(READINGS)), tables.read(ALERTS, now - HOUR)
-    return panels.sensor_status(tables.read(SENSORS), latest, alerts, now, HOUR)
+    tables, now = open_at(spark, folder, now)
+    alerts = tables.read(ALERTS, now - HOUR)
+    return panels.sensor_status(tables.read(SENSORS), read_newest(tables), alerts, now, HOUR)
 
 
 def anomaly_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -134,7 +184,7 @@ def reading_sample(spark: SparkSession, folder: str, size: int = 100) -> DataFra
 def readings_with_zone(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Write all readings with their sensor's details to ``target``, replacing the last extract."""
     tables = open_tables(spark, folder)
-    store = Store(spark, target) if target else Store.temporary(spark)
+    target = target or scratch_folder(spark).path(ZONE_EXTRACT.name)
     extract = with_zone(tables.read(READINGS), tables.read(SENSORS), "location", "sensor_type")
-    store.replace(ZONE_EXTRACT, extract)
-    return store.read(ZONE_EXTRACT)
+    write_extract(ZONE_EXTRACT.conform(extract), target)
+    return spark.read.schema(ZONE_EXTRACT.ddl).parquet(target)

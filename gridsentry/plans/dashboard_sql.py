@@ -1,5 +1,6 @@
 """The results of :mod:`gridsentry.plans.dashboard`, stated in DuckDB SQL."""
 
+from gridsentry.plans.loading_sql import AFTER_INGEST
 from gridsentry.plans.shared_sql import HEALTH_MEANS, HOUR, NOW, mean, milli, ratio
 
 _HOUR_AGO = f"{NOW} - INTERVAL 1 HOUR"
@@ -13,6 +14,36 @@ def _weighted(average: str, precision: int, scale: int) -> str:
     return ratio(total, f"sum(k.reading_count) {counts}", precision, scale)
 
 
+def _lookups(now: str, readings: str, alerts: str) -> str:
+    return f"""
+    SELECT {now} AS asked_at, sensor_id, coalesce(readings_10m, 0) AS readings_10m,
+           coalesce(hours, 0) AS hours_24h, coalesce(alerts, 0) AS alerts_1h, hourly_voltage,
+           avg_voltage, avg_current, avg_temperature, reading_count,
+           if(reading_count > 0, alerts_1h, NULL) AS alert_count, last_reading_at
+    FROM sensors
+    LEFT JOIN (
+        SELECT sensor_id, {HEALTH_MEANS}, count(*) AS reading_count, max(time) AS last_reading_at,
+               count(*) FILTER (time > {now} - INTERVAL 10 MINUTE) AS readings_10m
+        FROM {readings} WHERE time > {now} - INTERVAL 1 HOUR GROUP BY sensor_id
+    ) USING (sensor_id)
+    LEFT JOIN (
+        SELECT sensor_id, count(*) AS hours, arg_max(volts, bucket) AS hourly_voltage
+        FROM (SELECT sensor_id, {HOUR} AS bucket, {mean("voltage")} AS volts
+              FROM {readings} GROUP BY ALL)
+        WHERE bucket > {now} - INTERVAL 24 HOUR GROUP BY sensor_id
+    ) USING (sensor_id)
+    LEFT JOIN (
+        SELECT sensor_id, count(*) AS alerts
+        FROM {alerts} WHERE detected_at > {now} - INTERVAL 1 HOUR GROUP BY sensor_id
+    ) USING (sensor_id)"""
+
+
+LOOKUPS_BEFORE_AND_AFTER_FEED = f"""
+WITH {AFTER_INGEST}
+{_lookups(NOW, "sensor_readings", "alert_log")}
+UNION ALL
+{_lookups(f"({NOW} + INTERVAL 3 HOUR)", "all_readings", "all_alerts")}"""
+
 SENSOR_HEALTH = f"""
 SELECT sensor_id, {HEALTH_MEANS}, count(*) AS reading_count,
        (SELECT count(*) FROM alert_log a

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridsentry.jobs.alerting import import_alerts
 from gridsentry.jobs.cycle import run_cycle
-from gridsentry.jobs.ingest import batch_report, ingest
-from gridsentry.jobs.loading import load_history, register_sensors, working_copy
+from gridsentry.jobs.ingest import batch_report, ingest, replay_quarantine
+from gridsentry.jobs.loading import bootstrap, load_history, register_sensors, working_copy
 from gridsentry.jobs.refresh import last_completed_hour
 from gridsentry.operators.anomaly import ALERT_DETAILS, STANDARD
 from gridsentry.operators.rollups import load_receipt
@@ -18,13 +19,18 @@ from gridsentry.plans.clock import EXPORTED_AT, FEED_ENDS_AT
 from gridsentry.schemas import (
     ALERT_IMPORTS,
     ALERTS,
+    CRITICAL,
     FEED,
+    HOURLY_SUMMARY,
     KPIS,
     MEASUREMENTS,
     READINGS,
     REGISTRATIONS,
     REJECTED_LINES,
     SENSORS,
+    WARNING,
+    ZONE_SUMMARY,
+    Table,
 )
 from gridsentry.sources.exports import Export
 from gridsentry.sources.store import Store
@@ -37,6 +43,32 @@ def initial_load(spark: SparkSession, folder: str) -> DataFrame:
     return load_receipt(store.read(READINGS))
 
 
+def history_bootstrap(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """Make a store with alerts, rollups and KPIs from the history, and count them per sensor."""
+    store = Store.temporary(spark)
+    bootstrap(spark, store.folder.location, now, Export(spark, folder))
+
+    def per(key: str, table: Table, **figures: Column) -> DataFrame:
+        named = (figure.alias(name) for name, figure in figures.items())
+        return store.read(table).groupBy(key).agg(*named)
+
+    rows, severity = F.count("*"), F.col("severity")
+    severities = {f"{one}_count": F.count_if(severity == one) for one in (WARNING, CRITICAL)}
+    kpis = per("sensor_id", KPIS, kpi_rows=rows, kpi_alerts=F.sum("alert_count"))
+    zones = per("grid_zone", ZONE_SUMMARY, zone_readings=F.sum("reading_count"))
+    summaries = ["hourly_rows", "kpi_rows", "zone_readings", "kpi_alerts"]
+    return (
+        store.read(SENSORS)
+        .join(per("sensor_id", READINGS, stored_readings=rows), "sensor_id", "left")
+        .join(per("sensor_id", ALERTS, **severities), "sensor_id", "left")
+        .join(per("sensor_id", HOURLY_SUMMARY, hourly_rows=rows), "sensor_id", "left")
+        .join(kpis, "sensor_id", "left")
+        .join(zones, "grid_zone", "left")
+        .select("sensor_id", "stored_readings", *severities, *summaries)
+        .fillna(0)
+    )
+
+
 def registry_load(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Apply the waiting registrations, and return the registry afterwards."""
     export = Export(spark, folder)
@@ -78,6 +110,28 @@ def ingest_and_alert(spark: SparkSession, folder: str) -> DataFrame:
     return raised.select("line_id", "detected_at", *ALERT_DETAILS)
 
 
+def quarantine_replay(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
+    """Ingest the feed, register the new sensors and offer the quarantined lines again.
+
+    Returns each such line's reasons before and after, and its reading and alerts if it is stored.
+    """
+    export = Export(spark, folder)
+    store = working_copy(export, SENSORS, READINGS, ALERTS)
+    ingest(store, export.read(FEED), detector=STANDARD)
+    first = store.read(REJECTED_LINES).selectExpr("line_id", "batch_id", "reason AS first_reason")
+    register_sensors(store, export.read(REGISTRATIONS), now)
+    replay_quarantine(store, detector=STANDARD)
+
+    final = store.read(REJECTED_LINES).selectExpr("line_id", "reason AS final_reason")
+    readings, alerts = (store.read(one).where("line_id IS NOT NULL") for one in (READINGS, ALERTS))
+    stored = (
+        readings.select("line_id", "sensor_id", "time")
+        .join(alerts.groupBy("line_id").agg(F.count("*").alias("alert_count")), "line_id", "left")
+        .fillna(0, "alert_count")
+    )
+    return first.join(final, "line_id", "left").join(stored, "line_id", "left")
+
+
 def alert_log_append(spark: SparkSession, folder: str, now: datetime = EXPORTED_AT) -> DataFrame:
     """Offer the waiting imports to the alert log, and return the accepted ones as stored."""
     export = Export(spark, folder)

@@ -1,11 +1,29 @@
 """The results of :mod:`gridsentry.plans.loading`, stated in DuckDB SQL."""
 
-from gridsentry.plans.shared_sql import NOW, alerts_of, as_seen_on_arrival, kpi_rows
+from gridsentry.plans.detection_sql import BULK_LOAD_ALERTS
+from gridsentry.plans.shared_sql import HOUR, NOW, alerts_of, as_seen_on_arrival, kpi_rows
 
 LOAD_RECEIPT = """
 SELECT sensor_id, count(*) AS readings_inserted, min(time) AS earliest, max(time) AS latest
 FROM sensor_readings SEMI JOIN sensors USING (sensor_id) GROUP BY ALL ORDER BY sensor_id"""
 
+BOOTSTRAPPED_COUNTS = f"""
+WITH stored AS (
+    SELECT sensor_id, count(*) AS readings, count(DISTINCT {HOUR}) AS hours,
+           count(DISTINCT {HOUR}) FILTER ({HOUR} <= {NOW}) AS begun_hours,
+           bool_or({HOUR} = time_bucket(INTERVAL 1 HOUR, {NOW})) AS has_current_hour
+    FROM sensor_readings GROUP BY ALL
+), logged AS (
+    SELECT sensor_id, count(*) AS alerts, count(*) FILTER (severity = 'warning') AS warnings
+    FROM ({BULK_LOAD_ALERTS}) GROUP BY ALL
+)
+SELECT sensor_id, coalesce(readings, 0) AS stored_readings, coalesce(warnings, 0) AS warning_count,
+       coalesce(alerts - warnings, 0) AS critical_count, coalesce(hours, 0) AS hourly_rows,
+       coalesce(begun_hours, 0) AS kpi_rows,
+       coalesce(sum(readings) OVER (PARTITION BY grid_zone), 0)::BIGINT AS zone_readings,
+       if(has_current_hour, coalesce(alerts, 0), 0) AS kpi_alerts
+FROM sensors LEFT JOIN stored USING (sensor_id) LEFT JOIN logged USING (sensor_id)"""
+
 REGISTRATION_OUTCOMES = """
 WITH checked AS (
     SELECT *,
@@ -100,7 +118,7 @@ FROM (
     FROM ({_CHECKED_LINES}) GROUP BY batch_id
 )"""
 
-_AFTER_INGEST = f"""
+AFTER_INGEST = f"""
 fed AS MATERIALIZED (SELECT * FROM ({_CHECKED_LINES}) WHERE reason IS NULL),
 all_readings AS (
     SELECT -9223372036854775808 AS batch_id, time, sensor_id, {", ".join(_NUMBERS)}
@@ -115,10 +133,25 @@ all_alerts AS (
     SELECT sensor_id, detected_at FROM alert_log UNION ALL SELECT sensor_id, detected_at FROM raised
 )"""
 
-FEED_ALERTS = f"WITH {_AFTER_INGEST} SELECT * FROM raised"
+FEED_ALERTS = f"WITH {AFTER_INGEST} SELECT * FROM raised"
+
+# The second half is the whole ingest again, as if the registrations had come first.
+REPLAYED_LINES = f"""
+WITH first_pass AS MATERIALIZED ({QUARANTINED_LINES}),
+registry AS MATERIALIZED ({REGISTRY_AFTER_LOAD})
+SELECT line_id, batch_id, first_pass.reason AS first_reason, second_pass.reason AS final_reason,
+       sensor_id, time, alert_count
+FROM first_pass JOIN (
+    WITH sensors AS (FROM registry), {AFTER_INGEST}
+    SELECT line_id, reason, NULL AS sensor_id, NULL AS time, NULL AS alert_count
+    FROM ({QUARANTINED_LINES})
+    UNION ALL
+    SELECT line_id, NULL, fed.sensor_id, time, count(metric)
+    FROM fed LEFT JOIN raised USING (line_id) GROUP BY ALL
+) second_pass USING (line_id)"""
 
 CYCLE_KPIS = f"""
-WITH {_AFTER_INGEST}
+WITH {AFTER_INGEST}
 SELECT * FROM ({kpi_rows("all_readings", "all_alerts")})
 WHERE bucket = TIMESTAMPTZ '2025-04-15 16:00:00+00'"""
 

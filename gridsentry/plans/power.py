@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gridsentry.functions.times import HOUR
 from gridsentry.operators import minute_grid, power, sketches, smoothing, voltage_runs
-from gridsentry.plans.clock import EXPORTED_AT
+from gridsentry.plans.clock import open_at
 from gridsentry.schemas import EXPECTED_SIGNAL, READINGS, SENSORS
 from gridsentry.sources.exports import open_tables
 from gridsentry.sources.store import Store
@@ -62,12 +62,13 @@ def approx_metric_percentiles(spark: SparkSession, folder: str) -> DataFrame:
 def expected_signal(
     spark: SparkSession,
     folder: str,
-    now: datetime = EXPORTED_AT,
+    now: datetime | None = None,
     span: timedelta = 48 * HOUR,
     test_sensor: str = "HUB-0001",
 ) -> DataFrame:
     """Store the nominal curves of every active sensor, minute by minute, to draw behind charts."""
-    sensors, store = open_tables(spark, folder).read(SENSORS), Store.temporary(spark)
+    tables, now = open_at(spark, folder, now)
+    sensors, store = tables.read(SENSORS), Store.temporary(spark)
     curves = minute_grid.expected_signal(sensors, now - span, now, test_sensor)
     store.replace(EXPECTED_SIGNAL, curves)
     return store.read(EXPECTED_SIGNAL)

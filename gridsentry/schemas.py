@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.functions.exact import TOTAL_TYPE
+from gridsentry.functions.moments import COUNT, moment_names
 from gridsentry.functions.times import DAY, HOUR, bucket_of
 
 
@@ -242,10 +243,30 @@ REJECTED_REGISTRATIONS = Table(
     key=("registration_id",),
 )
 
+# A batch's figures are the sums over its rows. ``taken`` has a bit for each line of a ``block``.
 BATCH_RECEIPTS = Table(
     "batch_receipts",
     {"batch_id": "bigint", "line_count": "bigint", "invalid_lines": "bigint", "inserted": "bigint"},
-    key=("batch_id",),
+    bookkeeping={"block": "bigint", "taken": "bigint"},
+)
+
+# What spares the status panel and the detector from reading old chunks.
+
+NEWEST_READINGS = Table(
+    "newest_readings",
+    {name: READINGS.columns[name] for name in ("sensor_id", "time", "batch_id", *METRICS)},
+    key=("sensor_id",),
+)
+
+READING_SUMS = Table(
+    "reading_sums",
+    {
+        **_SENSOR_BUCKET,
+        COUNT: "bigint",
+        **{name: "bigint" for metric in METRICS for name in moment_names(metric)},
+    },
+    time_column="bucket",
+    chunk=HOUR,
 )
 
 # Extracts and summaries for dashboards.

@@ -10,11 +10,15 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridsentry.functions.times import in_range
+from gridsentry.functions.times import in_range, wall_clock
 from gridsentry.schemas import Table
 from gridsentry.session import apply_defaults
+from gridsentry.sources.commits import MANIFESTS
+from gridsentry.sources.files import Folder, OwnFolder
 from gridsentry.sources.landing import arriving_rows
-from gridsentry.sources.store import MANIFESTS, Store
+from gridsentry.sources.store import Store
+
+_EXTRACT_MARK = "_extract"
 
 
 class Tables(Protocol):
@@ -31,6 +35,9 @@ class Tables(Protocol):
     def read_chunks(self, table: Table, chunks: Iterable[int]) -> DataFrame:
         """The rows of the given chunks."""
 
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """All rows, each with its ``chunk``."""
+
 
 @dataclass(frozen=True)
 class Export:
@@ -73,13 +80,37 @@ class Export:
             .drop("chunk")
         )
 
-    def stream(self, table: Table) -> DataFrame:
-        """The table's files as a stream."""
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """All rows, each with its ``chunk``."""
+        return self.read(table).select("*", table.chunk_of_row())
+
+    def stream(self, table: Table, *, in_steps: bool = False) -> DataFrame:
+        """The table's files as a stream of :func:`arriving_rows`."""
         # A stream accepts a single file only when a pattern names it; the braces make one.
-        return arriving_rows(self.spark, table, f"{self.location}/{{{table.name}.parquet}}")
+        files = f"{self.location}/{{{table.name}.parquet}}"
+        return arriving_rows(self.spark, table, files, in_steps=in_steps)
 
 
 def open_tables(spark: SparkSession, location: str) -> Tables:
     """The current state of the store at ``location``, or else the export that lies there."""
     store = Store(spark, location)
     return store.snapshot() if store.folder.exists(MANIFESTS) else Export(spark, location)
+
+
+def write_extract(rows: DataFrame, target: str) -> None:
+    """Make ``target`` a plain Parquet folder that holds ``rows`` and nothing else.
+
+    The rows are written beside it first, so a failed write leaves an earlier extract in place.
+    That one is then kept as ``<target>.until-<time>``. Any other folder in the way is refused.
+    """
+    spark = rows.sparkSession
+    above, _, name = target.rstrip("/").rpartition("/")
+    parent = Folder(spark, above or ("/." if target.startswith("/") else "."))
+    if parent.exists(name) and parent.names(name) and not parent.exists(name, _EXTRACT_MARK):
+        raise FileExistsError(f"{target} holds something other than an extract")
+    draft = OwnFolder(spark, parent.location, prefix=f"_{name}.draft-")
+    rows.write.parquet(draft.location)
+    draft.create_text("", _EXTRACT_MARK)
+    if parent.exists(name):
+        parent.rename(name, f"{name}.until-{wall_clock():%Y%m%dT%H%M%S.%f}")
+    parent.rename(draft.name, name)

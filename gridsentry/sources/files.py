@@ -76,7 +76,7 @@ class Folder:
         return False
 
     def rename(self, draft: str, name: str) -> None:
-        """Make a finished subfolder appear under a name that nothing has yet."""
+        """Make a subfolder appear, all at once, under a name that nothing has yet."""
         if self.exists(name) or not self._file_system.rename(self._at(draft), self._at(name)):
             raise OSError(f"could not create {self.path(name)}")
 
@@ -96,8 +96,8 @@ class Folder:
 class OwnFolder(Folder):
     """A new folder with a random name, so that all it ever holds was put there by this run."""
 
-    def __init__(self, spark: SparkSession, parent: str) -> None:
-        self.name = uuid.uuid4().hex
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = "") -> None:
+        self.name = prefix + uuid.uuid4().hex
         super().__init__(spark, f"{parent}/{self.name}")
 
     def remove(self, *parts: str) -> None:

@@ -13,25 +13,42 @@ from gridsentry.sources.files import scratch_folder
 MICRO_BATCH_BYTES_SETTING = "spark.gridsentry.microBatchBytes"
 DEFAULT_MICRO_BATCH_BYTES = 64 * 2**30
 
+# Left to itself, Spark passes over a new file whose time is a week behind the newest one's.
+_ANY_AGE = {"maxFileAge": "1000000d"}
+_BATCH_FILE_NAME = r"^([0-9]+)(\.[A-Za-z].*)?\.jsonl$"
 
-def arriving_rows(spark: SparkSession, table: Table, path: str) -> DataFrame:
-    """A stream of the Parquet files at ``path``. A backlog is worked off in bounded steps."""
-    limit = spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
-    reader = spark.readStream.schema(table.ddl).option("maxBytesPerTrigger", limit)
+
+def arriving_rows(
+    spark: SparkSession, table: Table, path: str, *, in_steps: bool = False
+) -> DataFrame:
+    """A stream of the Parquet files at ``path``, however old they are when they land.
+
+    A micro-batch takes all files that have landed, so it never splits or reorders the batches in
+    them, which scoring depends on. A stream whose result is the same for any grouping of the rows
+    may instead work off a backlog ``in_steps`` of bounded size.
+    """
+    reader = spark.readStream.schema(table.ddl).options(**_ANY_AGE)
+    if in_steps:
+        limit = spark.conf.get(MICRO_BATCH_BYTES_SETTING, str(DEFAULT_MICRO_BATCH_BYTES))
+        reader = reader.option("maxBytesPerTrigger", limit)
     return reader.parquet(path).drop(*table.bookkeeping)
 
 
 def json_lines(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
-    """Feed lines from text files named ``<batch id>.jsonl``, one JSON record per line.
+    """Feed lines from ``.jsonl`` files, each with its ``file`` in place of a ``line_id``.
 
-    A file is one batch, received when it was last modified. Its lines have no ``line_id``.
+    A file is named ``<batch id>.jsonl`` or, if it adds to a batch, like ``7.repaired.jsonl``. The
+    lines of any other have no batch and end up in the quarantine. A file was received when it was
+    last modified.
     """
-    reader = spark.readStream if streaming else spark.read
-    return reader.text(folder, pathGlobFilter="[0-9]*.jsonl").selectExpr(
-        "bigint(NULL) AS line_id",
-        "bigint(regexp_substr(_metadata.file_name, '[0-9]+')) AS batch_id",
-        "_metadata.file_modification_time AS received_at",
-        "value AS payload",
+    reader = spark.readStream.options(**_ANY_AGE) if streaming else spark.read
+    name = F.col("_metadata.file_name")
+    return reader.text(folder, pathGlobFilter="*.jsonl").select(
+        F.lit(None).cast("long").alias("line_id"),
+        F.regexp_extract(name, _BATCH_FILE_NAME, 1).try_cast("long").alias("batch_id"),
+        F.col("_metadata.file_modification_time").alias("received_at"),
+        F.col("value").alias("payload"),
+        name.alias("file"),
     )
 
 

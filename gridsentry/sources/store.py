@@ -1,65 +1,51 @@
-"""The monitoring tables as folders of Parquet files, written first and published afterwards.
+"""The monitoring tables as partitioned Parquet folders, written first and published afterwards.
 
-Spark writes each result to a new folder, ``<table>/<write>/chunk=<epoch second>``. A small
-manifest then names the folders that make up each table. Because only the manifest decides what
-readers see, a failed job changes nothing, readings and their alerts appear together, and
-dashboards keep reading while chunks are merged or expired. Overwriting partitions in place
-offers none of that.
+Spark writes each result to a new folder, ``<table>/write=<id>/chunk=<epoch second>``, and one
+small commit then makes the folders of any number of tables count. So a failed job changes nothing,
+readings and their alerts appear together, and dashboards keep reading while chunks are merged or
+expired. Overwriting partitions in place offers none of that.
 """
 
 from __future__ import annotations
 
-import json
 import threading
 import time
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta
-from typing import Any, NamedTuple
+from typing import Any, ClassVar
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsentry.functions.times import in_range
 from gridsentry.schemas import Table
-from gridsentry.session import apply_defaults
+from gridsentry.session import apply_defaults, cached
+from gridsentry.sources.commits import MANIFESTS, Contents, Part, catch_up, try_commit
 from gridsentry.sources.files import Folder, OwnFolder, scratch_folder
 
-MANIFESTS = "_manifests"
-MANIFESTS_KEPT = 50
-
 
 class ConcurrentChange(RuntimeError):
     """Another job changed the same rows first. Nothing was published; run the job again."""
 
 
-class Part(NamedTuple):
-    """The files that one write put into one chunk of a table."""
-
-    table: str
-    chunk: int
-    write: str
-
-    @property
-    def path(self) -> str:
-        """The part's folder, relative to the store."""
-        return f"{self.table}/{self.write}/chunk={self.chunk}"
-
-
 class Snapshot:
-    """The tables as one manifest lists them. Later changes do not show in it.
+    """The tables as they were at one moment. Later changes do not show in it.
 
     ``marks`` are progress values, such as the last micro-batch applied, that jobs publish
     together with their rows.
     """
 
-    def __init__(
-        self, folder: Folder, schemas: dict[str, str], parts: Iterable[Part], marks: dict[str, Any]
-    ) -> None:
+    def __init__(self, folder: Folder, contents: Contents) -> None:
         self.spark = folder.spark
         self.folder = folder
-        self.schemas = dict(schemas)
-        self.parts = frozenset(Part(*part) for part in parts)
-        self.marks = dict(marks)
+        self.contents = contents
+        self.schemas = dict(contents.schemas)
+        self.marks = dict(contents.marks)
+
+    @property
+    def parts(self) -> set[Part]:
+        """The parts of all tables."""
+        return set().union(*self.contents.parts.values())
 
     def chunks(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
@@ -67,15 +53,15 @@ class Snapshot:
         """The chunks that overlap ``[start, end)``, oldest first."""
         return sorted(
             chunk
-            for chunk in {part.chunk for part in self.parts if part.table == table.name}
+            for name, chunk in self.contents.parts
+            if name == table.name
             if start is None or chunk + table.chunk.total_seconds() > start.timestamp()
             if end is None or chunk < end.timestamp()
         )
 
     def parts_in(self, table: Table, chunks: Iterable[int]) -> set[Part]:
         """The parts that make up the given chunks."""
-        wanted = set(chunks)
-        return {part for part in self.parts if part.table == table.name and part.chunk in wanted}
+        return set().union(*(self.contents.parts.get((table.name, chunk), ()) for chunk in chunks))
 
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
@@ -90,10 +76,19 @@ class Snapshot:
 
     def read_parts(self, table: Table, parts: Iterable[Part]) -> DataFrame:
         """The rows of the given parts."""
+        return self._scan(table, parts).drop("chunk")
+
+    def read_partitioned(self, table: Table) -> DataFrame:
+        """All rows with their partition column ``chunk``, by which Spark prunes the folders."""
+        return self._scan(table, self.parts_in(table, self.chunks(table)))
+
+    def _scan(self, table: Table, parts: Iterable[Part]) -> DataFrame:
+        schema = f"{table.ddl}, write string, chunk bigint"
         paths = [self.folder.path(part.path) for part in sorted(parts)]
         if not paths:
-            return self.spark.createDataFrame([], table.ddl).limit(0)
-        return self.spark.read.schema(table.ddl).parquet(*paths)
+            return self.spark.createDataFrame([], schema).limit(0).drop("write")
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path(table.name))
+        return reader.parquet(*paths).drop("write")
 
 
 class Change(Snapshot):
@@ -103,51 +98,40 @@ class Change(Snapshot):
     """
 
     def __init__(self, base: Snapshot) -> None:
-        super().__init__(base.folder, base.schemas, base.parts, base.marks)
+        super().__init__(base.folder, base.contents)
         self.base = base
         self.written: dict[OwnFolder, set[Part]] = {}
+        self._dropped: set[Part] = set()
         self._rewritten: list[tuple[Table, set[int]]] = []
         self._editing = threading.Lock()
 
-    @property
-    def is_empty(self) -> bool:
-        """Whether there is nothing to publish."""
-        base = self.base
-        return (self.schemas, self.parts, self.marks) == (base.schemas, base.parts, base.marks)
-
     def create(self, table: Table) -> None:
         """Declare an empty table, unless it exists."""
         declared = self.schemas.setdefault(table.name, table.ddl)
         if declared != table.ddl:
             raise ValueError(f"{table.name} is stored with other columns: {declared}")
 
-    def append(self, table: Table, rows: DataFrame, **filled: Column) -> set[Part]:
+    def append(
+        self, table: Table, rows: DataFrame, finish: Callable[[DataFrame], DataFrame] | None = None
+    ) -> set[Part]:
         """Add rows to a table, and return the parts that hold them.
 
         Rebalancing gives a quiet chunk one file and splits a busy one over many tasks. Files are
-        sorted by sensor, so a lookup skips most row groups. The ``filled`` columns are computed
-        last, by the task that writes the row.
+        sorted by sensor, so a lookup skips most row groups. ``finish`` is applied last, by the
+        tasks that write the rows.
         """
         self.create(table)
-        folder = OwnFolder(self.spark, self.folder.path(table.name))
+        folder = OwnFolder(self.spark, self.folder.path(table.name), prefix="write=")
         parts = self.written.setdefault(folder, set())
-        rows = table.conform(rows)
-        if table.time_column is None:
-            rows.withColumns(filled).write.parquet(folder.path("chunk=0"))
-        else:
+        rows = table.conform(rows).select("*", table.chunk_of_row())
+        if table.time_column:
             order = [name for name in ("sensor_id", table.time_column) if name in table.columns]
-            (
-                rows.select("*", table.chunk_of_row())
-                .hint("rebalance", "chunk")
-                .sortWithinPartitions("chunk", *order)
-                .withColumns(filled)
-                .write.partitionBy("chunk")
-                .parquet(folder.location)
-            )
+            rows = rows.hint("rebalance", "chunk").sortWithinPartitions("chunk", *order)
+        (finish(rows) if finish else rows).write.partitionBy("chunk").parquet(folder.location)
         chunks = (int(name.removeprefix("chunk=")) for name in folder.names())
         parts.update(Part(table.name, chunk, folder.name) for chunk in chunks)
         with self._editing:
-            self.parts |= parts
+            self.contents = self.contents.after(self.contents.version, added=parts)
         return parts
 
     def replace(
@@ -164,19 +148,15 @@ class Change(Snapshot):
     def merge(
         self, table: Table, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
     ) -> set[Part]:
-        """Add ``rows``; where a chunk holds rows already, it becomes ``combine(stored, new)``.
+        """Rewrite, once, the chunks that ``rows`` fall into as ``combine(stored, rows)``.
 
-        Returns the parts that now make up the chunks which ``rows`` fell into.
+        An empty table takes the rows as they are. Returns the parts of those chunks.
         """
-        occupied = set(self.chunks(table))
-        incoming = self.append(table, rows)
-        touched = {part.chunk for part in incoming}
-        self._rewritten.append((table, touched))
-        if meeting := self.parts_in(table, touched & occupied):
-            stored = self.read_parts(table, meeting - incoming)
-            new = self.read_parts(table, meeting & incoming)
-            self.replace(table, combine(stored, new), touched & occupied)
-        return self.parts_in(table, touched)
+        if not self.chunks(table):
+            return self.replace(table, rows)
+        with cached(table.conform(rows)) as new:
+            touched = table.chunks_of(new)
+            return self.replace(table, combine(self.read_chunks(table, touched), new), touched)
 
     def upsert(self, table: Table, rows: DataFrame) -> set[Part]:
         """Insert rows, replacing the stored rows that have the same key."""
@@ -186,25 +166,27 @@ class Change(Snapshot):
 
         return self.merge(table, rows, overlay)
 
-    def drop(self, parts: Iterable[Part]) -> None:
+    def drop(self, parts: set[Part]) -> None:
         """Take parts out of their tables without reading them."""
         with self._editing:
-            self.parts = self.parts.difference(parts)
+            self._dropped |= parts
+            self.contents = self.contents.after(self.contents.version, dropped=parts)
 
-    def on_top_of(self, latest: Snapshot) -> dict[str, Any]:
-        """The manifest of ``latest`` with these edits, if no other job has got in their way."""
-        base, dropped = self.base, self.base.parts - self.parts
+    def commit_after(self, latest: Snapshot) -> dict[str, Any]:
+        """These edits as the commit that follows ``latest``, if no job has got in their way."""
+        base, added = self.base, set().union(*self.written.values())
         moved = {name: mark for name, mark in self.marks.items() if mark != base.marks.get(name)}
         if any(latest.marks.get(name) != base.marks.get(name) for name in moved):
             raise ConcurrentChange(f"another job has moved one of {sorted(moved)}")
-        if not dropped <= latest.parts or any(
-            latest.parts_in(*chunks) != base.parts_in(*chunks) for chunks in self._rewritten
+        if any(latest.parts_in(*one) != base.parts_in(*one) for one in self._rewritten) or any(
+            part not in latest.contents.parts.get(part[:2], ()) for part in self._dropped - added
         ):
             raise ConcurrentChange("another job has changed the same chunks")
         return {
-            "schemas": latest.schemas | self.schemas,
-            "parts": sorted((latest.parts - dropped) | (self.parts - base.parts)),
-            "marks": latest.marks | moved,
+            "schemas": dict(self.schemas.items() - latest.schemas.items()),
+            "marks": moved,
+            "added": sorted(added - self._dropped),
+            "dropped": sorted(self._dropped - added),
         }
 
 
@@ -215,13 +197,15 @@ class Store:
     replace a file, as on HDFS; elsewhere the writing jobs must share one application.
     """
 
+    # Each is told the folder of any store to which this application has just published.
+    followers: ClassVar[dict[object, Callable[[Folder], None]]] = {}
     _publishing = threading.Lock()
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         apply_defaults(spark)
         self.spark = spark
         self.folder = Folder(spark, location)
-        self._published: list[int] = []
+        self._contents = Contents()
         self._written: dict[OwnFolder, set[Part]] = {}
         self._unused_since: dict[Part, float] = {}
 
@@ -240,7 +224,8 @@ class Store:
 
     def snapshot(self) -> Snapshot:
         """The tables as they are now."""
-        return self._load(self._latest_version())
+        self._contents = contents = catch_up(self.folder, self._contents)
+        return Snapshot(self.folder, contents)
 
     def read(
         self, table: Table, start: datetime | None = None, end: datetime | None = None
@@ -254,8 +239,7 @@ class Store:
         change = Change(self.snapshot())
         try:
             yield change
-            if not change.is_empty:
-                self._publish(change)
+            self._publish(change)
         finally:
             with self._publishing:
                 self._written |= {folder: set(parts) for folder, parts in change.written.items()}
@@ -297,23 +281,12 @@ class Store:
         }
         return sorted(map(self.folder.path, found - {part.path for part in current.parts}))
 
-    def _latest_version(self) -> int:
-        names = self.folder.names(MANIFESTS)
-        return max((int(name.removesuffix(".json")) for name in names), default=0)
-
-    def _load(self, version: int) -> Snapshot:
-        if not version:
-            return Snapshot(self.folder, {}, (), {})
-        manifest = json.loads(self.folder.read_text(MANIFESTS, f"{version}.json"))
-        return Snapshot(self.folder, **manifest)
-
     def _publish(self, change: Change) -> None:
         with self._publishing:
-            published = False
-            while not published:
-                version = self._latest_version()
-                manifest = json.dumps(change.on_top_of(self._load(version)))
-                published = self.folder.create_text(manifest, MANIFESTS, f"{version + 1}.json")
-            self._published.append(version + 1)
-            if len(self._published) > MANIFESTS_KEPT:
-                self.folder.remove_own_text(MANIFESTS, f"{self._published.pop(0)}.json")
+            while True:
+                latest = self.snapshot()
+                commit = change.commit_after(latest)
+                if not any(commit.values()) or try_commit(self.folder, latest.contents, commit):
+                    break
+        for follower in list(self.followers.values()):
+            follower(self.folder)

@@ -2,59 +2,121 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gridsentry.functions.exact import TOTAL_TYPE
-from gridsentry.functions.times import MINUTE, micros
+from gridsentry.functions.times import MINUTE, SECOND, micros
 from gridsentry.operators.health import DEFAULT_LOOKBACK_MINS
-from gridsentry.schemas import ALERTS, HEALTH_PRECISION, READINGS, Table
-from gridsentry.sources.exports import Tables
+from gridsentry.schemas import ALERTS, CORE_TABLES, HEALTH_PRECISION, READINGS, Table
+from gridsentry.sources.commits import MANIFESTS, Part
+from gridsentry.sources.exports import Export
+from gridsentry.sources.files import Folder
+from gridsentry.sources.store import Store
 
 
-def register_views(source: Tables, tables: Iterable[Table]) -> None:
-    """Offer each table as a temporary view under its own name, as it is now."""
-    for table in tables:
-        source.read(table).select(*table.columns).createOrReplaceTempView(table.name)
+class SqlAccess:
+    """Offers a store or an export to a session's SQL, in place of any that was offered before.
 
+    Each table becomes a view with its own name and the extra column ``chunk``: the epoch second at
+    which a row's folder starts. A condition on it keeps other folders closed. There are also two
+    table functions, in which a null or missing lookback is an hour::
 
-def register_health_function(
-    spark: SparkSession, source: Tables, now: datetime | None = None
-) -> None:
-    """Offer ``SELECT * FROM sensor_health(sensor, lookback_mins)``; the lookback is optional.
+        sensor_health(sensor, lookback_mins, as_of)
+        fleet_health(lookback_mins, as_of)
 
-    Without ``now`` each call looks back from the time at which it runs.
+    ``as_of`` defaults to ``now``, and that to the time at which the statement runs.
+
+    A statement run through :meth:`sql` sees all rows stored before it, by any application. One run
+    on the session itself sees all that this application has stored.
     """
-    source.read(READINGS).createOrReplaceTempView("sensor_health_readings")
-    source.read(ALERTS).createOrReplaceTempView("sensor_health_alerts")
-    clock = micros(now) if now else "unix_micros(current_timestamp())"
-    bound = f"timestamp_micros({clock} - lookback_mins * {micros(MINUTE)}L)"
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        now: datetime | None = None,
+        tables: Iterable[Table] = CORE_TABLES,
+    ) -> None:
+        self._store, self._tables = Store(spark, location), {READINGS, ALERTS, *tables}
+        self._shown: dict[Table, set[Part]] = {}
+        self._refreshing = threading.Lock()
+        self._is_live = self._store.folder.exists(MANIFESTS)
+        self.close()
+        if self._is_live:
+            self._refresh()
+            Store.followers[spark] = self._follow
+        for table in () if self._is_live else self._tables:
+            if self._store.folder.exists(f"{table.name}.parquet"):
+                _offer(table, Export(spark, location).read_partitioned(table))
+        _define_health_functions(spark, now)
+
+    def sql(self, statement: str, **arguments: object) -> DataFrame:
+        """Run a statement on the current rows. ``arguments`` fill its ``:name`` markers."""
+        if self._is_live:
+            self._refresh()
+        return self._store.spark.sql(statement, args=arguments)
+
+    def close(self) -> None:
+        """Stop refreshing the views whenever this application stores something."""
+        Store.followers.pop(self._store.spark, None)
+
+    def _follow(self, changed: Folder) -> None:
+        if changed.location == self._store.folder.location:
+            self._refresh()
+
+    def _refresh(self) -> None:
+        with self._refreshing:
+            current = self._store.snapshot()
+            for table in self._tables:
+                parts = current.parts_in(table, current.chunks(table))
+                if parts != self._shown.get(table):
+                    _offer(table, current.read_partitioned(table))
+                    self._shown[table] = parts
+
+
+def since(table: Table, microsecond: str) -> str:
+    """A SQL condition for the rows timed after an epoch microsecond, which also prunes folders."""
+    first_chunk = f"({microsecond} - {micros(table.chunk)}) div {micros(SECOND)}"
+    return f"{table.time_column} > timestamp_micros({microsecond}) AND chunk >= {first_chunk}"
+
+
+def _offer(table: Table, rows: DataFrame) -> None:
+    rows.select(*table.columns, "chunk").createOrReplaceTempView(table.name)
+
+
+def _define_health_functions(spark: SparkSession, now: datetime | None) -> None:
+    clock = f"timestamp_micros({micros(now)})" if now else "current_timestamp()"
+    lookback = f"nvl(lookback_mins, {DEFAULT_LOOKBACK_MINS}) * {micros(MINUTE)}L"
+    bound = f"unix_micros(nvl(as_of, {clock})) - {lookback}"
     means = ", ".join(
-        f"CAST(CAST(sum({name}) AS {TOTAL_TYPE}) / count(*) AS {kind}) AS avg_{name}"
+        f"CAST(CAST(sum({name}) AS {TOTAL_TYPE}) / count(time) AS {kind}) AS avg_{name}"
         for name, kind in HEALTH_PRECISION.items()
     )
-    spark.sql(
-        f"""
-        CREATE OR REPLACE TEMPORARY FUNCTION sensor_health(
-            sensor STRING, lookback_mins INT DEFAULT {DEFAULT_LOOKBACK_MINS}
-        )
-        RETURNS TABLE
-        RETURN
-            SELECT sensor_id, avg_voltage, avg_current, avg_temperature, reading_count,
-                   nvl(alert_count, 0) AS alert_count, last_reading_at
-            FROM (
-                SELECT sensor_id, {means}, count(*) AS reading_count, max(time) AS last_reading_at
-                FROM sensor_health_readings
-                WHERE sensor_id = sensor AND time > {bound}
-                GROUP BY sensor_id
+    for name, first_parameter, is_wanted in (
+        ("fleet_health", "", "true"),
+        ("sensor_health", "sensor STRING,", "sensor_id = sensor"),
+    ):
+        spark.sql(
+            f"""
+            CREATE OR REPLACE TEMPORARY FUNCTION {name}(
+                {first_parameter} lookback_mins INT DEFAULT NULL, as_of TIMESTAMP DEFAULT NULL
             )
-            LEFT JOIN (
-                SELECT sensor_id, count(*) AS alert_count
-                FROM sensor_health_alerts
-                WHERE sensor_id = sensor AND detected_at > {bound}
+            RETURNS TABLE
+            RETURN
+                SELECT sensor_id, {means}, count(time) AS reading_count,
+                       count_if(time IS NULL) AS alert_count, max(time) AS last_reading_at
+                FROM (
+                    SELECT sensor_id, time, voltage, current, temperature
+                    FROM {READINGS.name} WHERE {is_wanted} AND {since(READINGS, bound)}
+                    UNION ALL
+                    SELECT sensor_id, NULL, NULL, NULL, NULL
+                    FROM {ALERTS.name} WHERE {is_wanted} AND {since(ALERTS, bound)}
+                )
                 GROUP BY sensor_id
-            ) USING (sensor_id)
-        """
-    )
+                HAVING count(time) > 0
+            """
+        )

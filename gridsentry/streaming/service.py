@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from gridsentry.functions.times import HOUR, MINUTE, SECOND, floor_instant, utc, wall_clock
 from gridsentry.jobs import refresh
+from gridsentry.jobs.history import sum_up_chunks
 from gridsentry.jobs.lifecycle import APPENDED_TABLES, compact, expire_readings
 from gridsentry.operators.anomaly import STANDARD, Detector
 from gridsentry.sources.store import ConcurrentChange, Store
@@ -94,4 +95,5 @@ def _duties(store: Store, previous: datetime, now: datetime) -> list[_Duty]:
         _Duty(partial(refresh.upsert_kpis, store, first_hour, now), HOUR),
         _Duty(partial(expire_readings, store, now), HOUR),
         *(_Duty(partial(compact, store, table), COMPACT_EVERY) for table in APPENDED_TABLES),
+        _Duty(partial(sum_up_chunks, store, now), COMPACT_EVERY),
     ]

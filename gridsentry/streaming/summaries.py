@@ -32,7 +32,8 @@ from gridsentry.schemas import (
     ZONE_SUMMARY,
     Table,
 )
-from gridsentry.sources.store import Change, Part, Store
+from gridsentry.sources.commits import Part
+from gridsentry.sources.store import Change, Store
 from gridsentry.streaming.runner import follow
 
 

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from contextlib import closing
+
 import pytest
 
 from gridsentry.cli import main
 from gridsentry.functions.times import MINUTE, wall_clock
-from gridsentry.plans import dashboard_sql
-from gridsentry.schemas import KPIS, READINGS, SENSORS, ZONE_SUMMARY
-from gridsentry.sources.exports import Export
-from gridsentry.sql import register_health_function, register_views
+from gridsentry.plans import dashboard, dashboard_sql
+from gridsentry.schemas import ALERTS, HEALTH_REQUESTS, KPIS, READINGS, SENSORS, ZONE_SUMMARY
+from gridsentry.sql import SqlAccess
 from tests.compare import assert_same, run_sql
-from tests.rows import NOW, at, frame, reading, sensor, spiky_feed, write_export
+from tests.rows import NOW, alert, at, frame, reading, sensor, spiky_feed, write_export
 
 
 def test_a_store_can_be_run_from_the_command_line(store, tmp_path, capsys):
@@ -42,7 +44,7 @@ def test_a_store_can_be_run_from_the_command_line(store, tmp_path, capsys):
 
 @pytest.mark.parametrize("name", ["HUB-0001", "", "never"])
 def test_the_health_function_gives_one_sensors_snapshot(spark, awkward_export, name):
-    register_health_function(spark, Export(spark, awkward_export), NOW)
+    SqlAccess(spark, awkward_export, NOW)
     expected = f"FROM ({dashboard_sql.SENSOR_HEALTH}) WHERE sensor_id = '{name}'"
     found = spark.sql(f"SELECT * FROM sensor_health('{name}')")
     assert_same(found, run_sql(awkward_export, expected))
@@ -51,10 +53,83 @@ def test_the_health_function_gives_one_sensors_snapshot(spark, awkward_export, n
 def test_the_health_function_takes_a_lookback_and_follows_the_clock(spark, store):
     rows = [reading(wall_clock() - minutes * MINUTE) for minutes in (5, 30, 90)]
     store.replace(READINGS, frame(spark, READINGS, rows))
-    register_health_function(spark, store.snapshot())
-    register_views(store.snapshot(), [READINGS])
+    SqlAccess(spark, store.folder.location)
     counts = """
     SELECT (SELECT reading_count FROM sensor_health(sensor => 'a', lookback_mins => 20)) AS short,
            (SELECT reading_count FROM sensor_health('a')) AS usual,
+           (SELECT reading_count FROM sensor_health('a', NULL)) AS unstated,
            (SELECT count(*) FROM sensor_readings) AS whole"""
-    assert_same(spark.sql(counts), [(1, 2, 3)])
+    assert_same(spark.sql(counts), [(1, 2, 2, 3)])
+
+
+def test_the_health_function_answers_every_request_as_the_batch_does(spark, awkward_export):
+    access = SqlAccess(spark, awkward_export, NOW, [HEALTH_REQUESTS])
+    called = access.sql(
+        """
+        SELECT request_id, health.*
+        FROM health_requests AS asked,
+             LATERAL sensor_health(asked.sensor_id, asked.lookback_mins) AS health"""
+    )
+    assert_same(called, dashboard.sensor_health_calls(spark, awkward_export).drop("lookback_mins"))
+
+
+def test_sql_sees_rows_that_are_stored_after_access_was_opened(spark, registered):
+    def store_one() -> None:
+        with registered.change() as change:
+            change.append(READINGS, frame(spark, READINGS, [reading()]))
+
+    counts = "SELECT reading_count, (SELECT count(*) FROM sensor_readings) FROM sensor_health('a')"
+    with closing(SqlAccess(spark, registered.folder.location, at(5))) as access:
+        store_one()
+        assert_same(spark.sql(counts), [(1, 1)])
+    # Closed, it is told of no writes, just as if another application made them.
+    store_one()
+    assert_same(access.sql(counts), [(2, 2)])
+
+
+def test_a_lookback_in_sql_prunes_chunks(spark, store, capsys):
+    store.replace(READINGS, frame(spark, READINGS, [reading(at(m)) for m in (-600, -1, 0, 30)]))
+    health = SqlAccess(spark, store.folder.location, at(58)).sql("SELECT * FROM sensor_health('a')")
+    health.explain("formatted")
+    plan = capsys.readouterr().out
+    assert re.search(r"PartitionFilters: \[.*chunk#\d+L >= ", plan)
+    assert "EqualTo(sensor_id,a)" in plan
+    assert_same(health.select("reading_count"), [(3,)])
+
+
+def test_reports_on_a_store_look_back_from_the_present(spark, store):
+    alerts = [alert(minutes, wall_clock() - minutes * MINUTE) for minutes in (5, 90)]
+    store.replace(ALERTS, frame(spark, ALERTS, alerts))
+    assert_same(dashboard.recent_alerts(spark, store.folder.location).select("alert_id"), [(5,)])
+
+
+@pytest.mark.parametrize(
+    ("arguments", "column", "expected"),
+    [
+        ("readings {} a", "recency_rank", [1]),
+        ("readings {} a --minutes 45", "recency_rank", [1, 2]),
+        ("alerts {}", "alert_id", range(5, 25)),
+        ("alerts {} --limit 2", "alert_id", [23, 24]),
+        ("health {} a", "reading_count", [2]),
+        ("health {} a --lookback-mins 120", "reading_count", [3]),
+        ("report sensor_health {} --lookback-mins 10", "reading_count", [1, 1]),
+        ("sql {} SELECT*FROM(sensor_health('b'))", "reading_count", [1]),
+    ],
+)
+def test_lookups_take_their_arguments(spark, tmp_path, arguments, column, expected):
+    readings = [reading(at(-m)) for m in (5, 30, 90)] + [reading(sensor_id="b")]
+    export = write_export(tmp_path / "export", {READINGS: readings, ALERTS: map(alert, range(25))})
+    output = str(tmp_path / "answer")
+    main(["--now", at().isoformat(), *arguments.format(export).split(), "--output", output])
+    assert_same(spark.read.parquet(output).select(column), [(value,) for value in expected])
+
+
+def test_an_extract_takes_the_place_of_the_last_one_and_of_nothing_else(spark, tmp_path):
+    target = str(tmp_path / "extract")
+    for voltage in (229, 231):
+        tables = {SENSORS: [sensor()], READINGS: [reading(voltage=voltage)]}
+        export = write_export(tmp_path / "export", tables)
+        dashboard.readings_with_zone(spark, export, target)
+    assert_same(spark.read.parquet(target).select("voltage", "grid_zone"), [(231, "north")])
+    with pytest.raises(FileExistsError):
+        dashboard.readings_with_zone(spark, export, export)

@@ -9,16 +9,16 @@ from gridsentry.functions.times import DAY, HOUR, utc
 from gridsentry.jobs import refresh
 from gridsentry.jobs.alerting import import_alerts
 from gridsentry.jobs.cycle import run_cycle
-from gridsentry.jobs.ingest import ingest
+from gridsentry.jobs.ingest import batch_report, ingest, replay_quarantine
 from gridsentry.jobs.lifecycle import compact, expire_readings
-from gridsentry.jobs.loading import load_history, register_sensors, restore
+from gridsentry.jobs.loading import bootstrap, load_history, register_sensors, restore
 from gridsentry.operators.anomaly import STANDARD
 from gridsentry.plans import upkeep_sql
 from gridsentry.schemas import ALERTS, FEED, HOURLY_SUMMARY, KPIS, READINGS, SENSORS, ZONE_SUMMARY
 from gridsentry.sources.exports import Export
 from tests.compare import assert_same, run_sql
 from tests.failures import failing_after_writing
-from tests.rows import NOW, at, frame, line, reading, sensor, spiky_feed
+from tests.rows import NOW, at, frame, line, reading, sensor, spiky_feed, write_export
 
 
 def counts(store, *tables) -> list[int]:
@@ -82,6 +82,53 @@ def test_a_refused_batch_is_kept_whole(spark, registered):
     assert_same(registered.read(schemas.REJECTED_LINES).select("payload", "reason"), expected)
 
 
+@pytest.mark.parametrize("ids", [(1, 2), (3, 4)], ids=["same ids", "new ids"])
+def test_a_refused_batch_is_stored_once_it_is_repaired(spark, registered, ids):
+    broken = [line(1), line(2, voltage="high")]
+    repaired = [line(line_id) | {"received_at": at(5)} for line_id in ids]
+    offers = [frame(spark, FEED, lines) for lines in (broken, broken + repaired, broken + repaired)]
+    assert [ingest(registered, lines, all_or_nothing=True) for lines in offers] == [0, 2, 0]
+    assert counts(registered, READINGS, schemas.REJECTED_LINES) == [2, 2]
+    assert_same(batch_report(registered), [(1, 4, 1, 2, 2)])
+
+
+def test_every_new_line_of_a_known_batch_is_stored(spark, registered):
+    ids = [0, 63, -1, 2**63 - 1, 1, 64, 127, -64, -65, -(2**63)]
+    offers = [frame(spark, FEED, map(line, some)) for some in (ids[:4], ids)]
+    assert [ingest(registered, lines) for lines in offers] == [4, 6]
+
+
+def test_a_replay_stores_recovered_lines_once_however_it_is_stopped(spark, store):
+    lines, written = frame(spark, FEED, spiky_feed()), (READINGS, ALERTS, schemas.REJECTED_LINES)
+    assert ingest(store, lines, detector=STANDARD) == 0
+    store.replace(SENSORS, frame(spark, SENSORS, [sensor()]))
+    with failing_after_writing(ALERTS):
+        replay_quarantine(store, detector=STANDARD)
+    assert counts(store, *written) == [0, 0, 13]
+    assert [replay_quarantine(store, detector=STANDARD) for _ in range(2)] == [12, 0]
+    assert ingest(store, lines, detector=STANDARD) == 0
+    assert counts(store, *written) == [12, 1, 1]
+    assert_same(batch_report(store), [(1, 13, 1, 12, 12)])
+
+
+def test_a_bootstrap_logs_the_alerts_of_the_history_once(spark, store, tmp_path):
+    history = [reading(at(minute), 300 if minute == 0 else 230) for minute in range(12)]
+    export = write_export(tmp_path / "export", {SENSORS: [sensor()], READINGS: history})
+    arguments = (spark, store.folder.location, at(20), Export(spark, export))
+    for table in (ALERTS, KPIS):
+        with failing_after_writing(table):
+            bootstrap(*arguments)
+    bootstrap(*arguments)
+    assert_same(store.read(ALERTS).select("detected_at", "resolved"), [(at(20), False)])
+    assert_same(store.read(KPIS).select("reading_count", "alert_count"), [(12, 1)])
+
+
+def test_a_cycle_reports_the_folders_that_it_has_expired(spark, registered):
+    registered.replace(READINGS, frame(spark, READINGS, [reading()]))
+    unused = run_cycle(spark, registered.folder.location, NOW + 100 * DAY, frame(spark, FEED, []))
+    assert len(unused) == 1 and unused == registered.unused_folders()
+
+
 def test_a_cycle_that_stops_at_each_step_in_turn_adds_nothing_twice(spark, registered):
     arguments = (spark, registered.folder.location, at(70), frame(spark, FEED, spiky_feed()))
     for table in (ALERTS, HOURLY_SUMMARY, KPIS):

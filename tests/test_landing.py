@@ -2,51 +2,111 @@
 
 from __future__ import annotations
 
+import os
+import time
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
+from gridsentry.functions.times import DAY
 from gridsentry.jobs.ingest import ingest
-from gridsentry.schemas import HOURLY_SUMMARY, READINGS, REJECTED_LINES
+from gridsentry.operators.anomaly import STANDARD
+from gridsentry.schemas import ALERTS, FEED, HOURLY_SUMMARY, READINGS, REJECTED_LINES
 from gridsentry.sources.exports import Export
-from gridsentry.sources.landing import MICRO_BATCH_BYTES_SETTING, instalment_of, json_lines
+from gridsentry.sources.landing import (
+    MICRO_BATCH_BYTES_SETTING,
+    arriving_rows,
+    instalment_of,
+    json_lines,
+)
 from gridsentry.streaming.ingest import follow_feed
 from gridsentry.streaming.summaries import follow_hourly_summary
 from tests.compare import assert_same
 from tests.rows import arrow, line, reading, spiky_feed
 
 
+@pytest.fixture
+def feed(tmp_path):
+    """An empty landing folder."""
+    (tmp_path / "feed").mkdir()
+    return tmp_path / "feed"
+
+
 def test_an_export_of_many_files_is_streamed_in_bounded_steps(spark, store, tmp_path, configure):
     folder = tmp_path / "sensor_readings.parquet"
     folder.mkdir()
     for voltage in (229, 230, 234):
         pq.write_table(arrow(READINGS, [reading(voltage=voltage)]), folder / f"{voltage}.parquet")
     configure(MICRO_BATCH_BYTES_SETTING, "1")
-    stream = follow_hourly_summary(store, Export(spark, str(tmp_path)).stream(READINGS))
+    readings = Export(spark, str(tmp_path)).stream(READINGS, in_steps=True)
+    stream = follow_hourly_summary(store, readings)
     stream.awaitTermination()
     assert len(stream.recentProgress) == 3
     assert_same(store.read(HOURLY_SUMMARY).select("avg_voltage", "reading_count"), [(231, 3)])
 
 
-def test_text_files_are_streamed_as_batches_named_by_their_number(spark, registered, tmp_path):
-    folder = tmp_path / "feed"
-    folder.mkdir()
-    (folder / "0042.jsonl").write_text("\n".join(row["payload"] for row in spiky_feed()))
-    (folder / "0043.jsonl.partial").write_text("still being written")
-    follow_feed(registered, json_lines(spark, str(folder), streaming=True)).awaitTermination()
+def test_text_files_are_streamed_as_batches_named_by_their_number(spark, registered, feed):
+    (feed / "0042.jsonl").write_text("\n".join(row["payload"] for row in spiky_feed()))
+    (feed / "0043.jsonl.partial").write_text("still being written")
+    follow_feed(registered, json_lines(spark, str(feed), streaming=True)).awaitTermination()
     for table, count in ((READINGS, 12), (REJECTED_LINES, 1)):
         assert_same(registered.read(table).groupBy("batch_id").count(), [(42, count)])
 
 
-def test_a_stream_can_take_over_a_folder_from_the_batch_ingest(spark, registered, tmp_path):
-    folder = tmp_path / "feed"
-    folder.mkdir()
-    (folder / "1.jsonl").write_text(line(1)["payload"])
-    ingest(registered, json_lines(spark, str(folder)))
-    (folder / "2.jsonl").write_text(line(2)["payload"])
-    follow_feed(registered, json_lines(spark, str(folder), streaming=True)).awaitTermination()
+def test_a_stream_can_take_over_a_folder_from_the_batch_ingest(spark, registered, feed):
+    (feed / "1.jsonl").write_text(line(1)["payload"])
+    ingest(registered, json_lines(spark, str(feed)))
+    (feed / "2.jsonl").write_text(line(2)["payload"])
+    follow_feed(registered, json_lines(spark, str(feed), streaming=True)).awaitTermination()
     assert_same(registered.read(READINGS).select("batch_id"), [(1,), (2,)])
 
 
+def test_the_batch_ingest_doubles_nothing_that_a_stream_has_taken(spark, registered, feed):
+    (feed / "1.jsonl").write_text("\n".join([line(1)["payload"]] * 2 + ["cut off {"]))
+    follow_feed(registered, json_lines(spark, str(feed), streaming=True)).awaitTermination()
+    os.utime(feed / "1.jsonl", (0, 0))
+    assert ingest(registered, json_lines(spark, str(feed))) == 0
+    assert [registered.read(table).count() for table in (READINGS, REJECTED_LINES)] == [2, 1]
+
+
+def test_a_batch_that_spans_files_is_scored_whole_at_any_byte_limit(
+    spark, registered, feed, configure
+):
+    *steady, spike, _ = spiky_feed()
+    pq.write_table(arrow(FEED, [spike]), feed / "first.parquet")
+    pq.write_table(arrow(FEED, steady), feed / "second.parquet")
+    os.utime(feed / "first.parquet", (time.time() - 60,) * 2)
+    configure(MICRO_BATCH_BYTES_SETTING, "1")
+    lines = arriving_rows(spark, FEED, str(feed))
+    follow_feed(registered, lines, detector=STANDARD).awaitTermination()
+    assert_same(registered.read(ALERTS).select("line_id", "severity"), [(11, "critical")])
+
+
+@pytest.mark.parametrize("suffix", ["parquet", "jsonl"])
+def test_an_old_file_that_lands_after_a_restart_is_taken(spark, registered, feed, suffix):
+    for number, age in ((1, 0), (2, 30 * DAY.total_seconds())):
+        path = feed / f"{number}.{suffix}"
+        if suffix == "jsonl":
+            path.write_text(line(number)["payload"])
+            lines = json_lines(spark, str(feed), streaming=True)
+        else:
+            pq.write_table(arrow(FEED, [line(number, number)]), path)
+            lines = arriving_rows(spark, FEED, str(feed))
+        os.utime(path, (time.time() - age,) * 2)
+        follow_feed(registered, lines).awaitTermination()
+    assert_same(registered.read(READINGS).select("batch_id"), [(1,), (2,)])
+
+
+def test_no_file_is_passed_over_because_of_its_name(spark, registered, feed, caplog):
+    for name in ("2025-04-15", "2025-04-16", "7", "7.more"):
+        (feed / f"{name}.jsonl").write_text(line(1)["payload"])
+        ingest(registered, json_lines(spark, str(feed)))
+    assert_same(registered.read(READINGS).select("batch_id"), [(7,), (7,)])
+    assert_same(registered.read(REJECTED_LINES).select("reason"), [("no_batch",)] * 2)
+    assert caplog.text.count("gives no batch id") == 2
+
+
 def test_instalments_follow_the_order_and_never_split_ties(spark):
     rows = spark.range(1000).selectExpr("greatest(id, 600) AS arrival")
     numbered = rows.groupBy(instalment_of(rows, F.col("arrival"), 4))

@@ -274,6 +274,9 @@ def test_an_unheard_of_waveform_ranks_first(spark):
             values = {"current": rng.gauss(15, 1), "temperature": rng.gauss(40 + swing, 1)}
             rows.append(reading(at(minute), rng.gauss(230, 1), sensor_id=name, **values))
     sensors = frame(spark, SENSORS, [sensor("b")])
-    top = waveforms.most_unusual_hours(frame(spark, READINGS, rows), sensors, limit=1)
+    rows += [reading(at(-60)), reading(at(0), sensor_id="heard once")]
+    ranked = waveforms.rank_hours(frame(spark, READINGS, rows), sensors)
+    assert_same(ranked.select("rank"), [(rank + 1,) for rank in range(3 * 30 + 2)])
+    top = ranked.where("rank = 1")
     found = top.select("rank", "bucket", "sensor_id", "leading_metric", "grid_zone")
     assert_same(found, [(1, at(7 * 60), "b", "temperature", "north")])

@@ -36,12 +36,14 @@ from tests.rows import dicts, read_export
 
 STATEMENTS = {
     loading.initial_load: loading_sql.LOAD_RECEIPT,
+    loading.history_bootstrap: loading_sql.BOOTSTRAPPED_COUNTS,
     loading.registry_load: loading_sql.REGISTRY_AFTER_LOAD,
     loading.registry_outcomes: loading_sql.REGISTRATION_OUTCOMES,
     loading.ingest_readings: loading_sql.VALID_LINES,
     loading.ingest_quarantine: loading_sql.QUARANTINED_LINES,
     loading.ingest_atomic_batches: loading_sql.WHOLE_BATCH_RECEIPTS,
     loading.ingest_and_alert: loading_sql.FEED_ALERTS,
+    loading.quarantine_replay: loading_sql.REPLAYED_LINES,
     loading.monitoring_cycle: loading_sql.CYCLE_KPIS,
     detection.anomaly_alerts: detection_sql.REPLAYED_ALERTS,
     detection.slow_anomaly_alerts: detection_sql.SIX_HOUR_ALERTS,
@@ -61,6 +63,7 @@ STATEMENTS = {
     upkeep.retention_purge: upkeep_sql.CHUNKS_AFTER_RETENTION,
     dashboard.sensor_health: dashboard_sql.SENSOR_HEALTH,
     dashboard.sensor_health_calls: dashboard_sql.ANSWERED_HEALTH_REQUESTS,
+    dashboard.live_sql_dashboard: dashboard_sql.LOOKUPS_BEFORE_AND_AFTER_FEED,
     dashboard.recent_readings: dashboard_sql.RECENT_READINGS,
     dashboard.recent_hourly_voltage: dashboard_sql.RECENT_HOURLY_VOLTAGE,
     dashboard.recent_alerts: dashboard_sql.RECENT_ALERTS,
@@ -118,12 +121,12 @@ ORDERED = {
 @pytest.fixture(scope="module")
 def results(request, spark, small_export, awkward_export) -> Iterator[dict[tuple, Future]]:
     """The selected comparisons, several at a time, as one run alone leaves most cores idle."""
-    thinly_sliced = spark.newSession()
-    thinly_sliced.conf.set(SLICE_ROWS_SETTING, THIN_SLICE_ROWS)
-    inputs = {"small": (spark, small_export), "awkward": (thinly_sliced, awkward_export)}
+    folders = {"small": small_export, "awkward": awkward_export}
 
     def both_sides(tables: str, run: Callable) -> tuple:
-        session, folder = inputs[tables]
+        session, folder = spark.newSession(), folders[tables]
+        if tables == "awkward":
+            session.conf.set(SLICE_ROWS_SETTING, THIN_SLICE_ROWS)
         return run(session, folder).toArrow(), run_sql(folder, STATEMENTS[run])
 
     tests = (item for item in request.session.items if request.fixturename in item.fixturenames)

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gridsentry.functions.times import DAY, HOUR
 from gridsentry.jobs.lifecycle import compact, expire_readings
 from gridsentry.schemas import KPIS, READINGS, SENSORS
-from gridsentry.sources.store import MANIFESTS, MANIFESTS_KEPT, ConcurrentChange, Store
+from gridsentry.sources.commits import MANIFESTS, MANIFESTS_KEPT
+from gridsentry.sources.store import ConcurrentChange, Store
 from tests.compare import assert_same
 from tests.rows import NOON, at, frame, reading, sensor
 
@@ -67,6 +68,34 @@ def test_an_upsert_rewrites_only_the_chunks_it_touches(store):
     assert store.read(KPIS, end=at(60)).inputFiles() == untouched
 
 
+def test_an_upsert_writes_each_chunk_once(store):
+    store.replace(KPIS, kpis(store, (0, "a", 1)))
+    before = data_files(store)
+    with store.change() as change:
+        change.upsert(KPIS, kpis(store, (0, "b", 2), (60, "b", 3)))
+    assert len(data_files(store) - before) == 2
+
+
+def test_a_commit_names_only_its_own_folders(store):
+    for minutes in ([0], range(0, 3000, 60), [0]):
+        append_readings(store, *minutes)
+    first, _, last = (store.folder.read_text(MANIFESTS, f"{number}.json") for number in (1, 2, 3))
+    assert len(last) <= len(first)
+
+
+def test_readers_catch_up_however_far_behind_they_are(spark, store):
+    append_readings(store, 0)
+    behind = Store(spark, store.folder.location)
+    behind.snapshot()
+    append_readings(store, 60)
+    for number in range(3 * MANIFESTS_KEPT):
+        with store.change() as change:
+            change.marks |= {"number": number, f"at {number}": 1, f"at {number - 1}": None}
+    for reader in (behind, Store(spark, store.folder.location)):
+        assert reader.snapshot().marks == {"number": number, f"at {number}": 1}
+        assert reader.read(READINGS).count() == 2
+
+
 def test_overlapping_appends_both_count(spark, store):
     with store.change() as change:
         change.append(READINGS, frame(spark, READINGS, [reading()]))
