@@ -154,6 +154,8 @@ class Change(Snapshot):
         """
         if not self.chunks(table):
             return self.replace(table, rows)
+        if table.time_column is None:
+            return self.replace(table, combine(self.read(table), table.conform(rows)))
         with cached(table.conform(rows)) as new:
             touched = table.chunks_of(new)
             return self.replace(table, combine(self.read_chunks(table, touched), new), touched)
