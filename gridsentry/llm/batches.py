@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -106,15 +106,25 @@ def slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[list[pa.Arra
         yield [column.slice(start, end - start) for column in columns]
 
 
-def batched(
-    kernel: Callable[..., pa.Array], returns: str, size: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def gathered(texts: Iterable[pa.Array], size: int) -> Iterator[pa.Array]:
+    """Consecutive arrays joined until they hold about ``size`` bytes."""
+    pending: list[pa.Array] = []
+    for array in filter(len, texts):
+        pending.append(array)
+        if sum(part.nbytes for part in pending) >= size:
+            whole, pending = pa.concat_arrays(pending), []
+            yield whole
+    if pending:
+        yield pa.concat_arrays(pending)
+
+
+def batched(kernel: Callable[..., pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that applies ``kernel`` to :func:`slices` of its arguments."""
 
     def apply(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(*part) for part in slices(*columns, size=size)])
+        return pa.concat_arrays([kernel(*part) for part in slices(*columns)])
 
-    apply.__name__ = getattr(kernel, "func", kernel).__name__
+    apply.__name__ = kernel.__name__
     return F.arrow_udf(apply, returns)
 
 

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.llm.batches import Ragged, batched, ranges, slices, struct_of
+from gridsentry.llm.batches import Ragged, gathered, ranges, slices, struct_of
 from gridsentry.llm.gru import END, Network
 from gridsentry.llm.training import Adam
 from gridsentry.llm.words import folded_words
@@ -34,7 +34,8 @@ RARE = END + 1
 _FIRST_WORD = RARE + 1
 _LANES = range(8, 513)
 _UPDATES_PER_BATCH = 128
-_BATCH_BYTES = 32 << 20
+# The text that shares one set of lanes: enough to keep them full beside a very long document.
+_BATCH_BYTES = 16 << 20
 _PARTIAL_SCORES = (
     "n_tokens long, network double, log_counts double, n_rare long, rare_log_counts double,"
     " unlisted array<long>"
@@ -116,8 +117,8 @@ class Predictor:
         """One task's weights after learning from its texts, and the ``tokens`` that it saw."""
         network = self.network.with_flat(self.network.flat())
         optimiser, steps, seen = Adam(network.weights), self.settings.window, 0
-        for batch in batches:
-            stream = np.concatenate([self.symbols(*part) for part in self.ranks(batch["text"])])
+        for texts in _texts_of(batches):
+            stream = np.concatenate([self.symbols(*part) for part in self.ranks(texts)])
             lanes = np.clip(len(stream) // (steps * _UPDATES_PER_BATCH), _LANES[0], _LANES[-1])
             depth = -(-len(stream) // lanes)
             # Each lane goes on where the one before it stops, and the last wraps around.
@@ -163,12 +164,17 @@ class LanguageModel:
         columns of the same names; others are passed on, null or repeated. A null or empty text is
         just an end, and no rows give no rows.
         """
-        partial = batched(self.predictor.partial_scores, _PARTIAL_SCORES, _BATCH_BYTES)("text")
+        predictor = self.predictor
+
+        @F.arrow_udf(_PARTIAL_SCORES)
+        def partial_scores(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return map(predictor.partial_scores, gathered(texts, _BATCH_BYTES))
+
         rows = scratch_table(
             docs.select(
                 F.monotonically_increasing_id().alias("row"),
                 F.struct("*").withField("text", F.lit("")).alias("given"),
-                partial.alias("partial"),
+                partial_scores("text").alias("partial"),
             ).select("row", "given", "partial.*")
         )
         looked_up = (
@@ -222,13 +228,17 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     return LanguageModel(predictor, counts, documents, words, distinct_words)
 
 
+def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
+    return gathered((batch["text"] for batch in batches), _BATCH_BYTES)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's count of each word. The count of its texts has a null word."""
-    for batch in batches:
-        words = np.concatenate([folded_words(part).values for (part,) in slices(batch["text"])])
+    for texts in _texts_of(batches):
+        words = np.concatenate([folded_words(part).values for (part,) in slices(texts)])
         words, counts = np.unique(words.view(np.int64), return_counts=True)
         yield pa.record_batch({"word": words, "count": counts})
-        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(batch)]})
+        yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(texts)]})
 
 
 def _most_frequent(counts: DataFrame, most: int) -> DataFrame:

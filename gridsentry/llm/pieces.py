@@ -31,7 +31,6 @@ _SPACE_MARK = "▁"
 _FALLBACK_LOG_WEIGHT = -100.0
 # No unigram model has a log probability this low, so such scores are the ranks of merges.
 _LOWEST_LOG_PROBABILITY = -100.0
-_SLICE_BYTES = 2 << 20
 _ENCODED = "piece_ids array<int>, lossless boolean"
 
 
@@ -116,7 +115,7 @@ class PieceModel:
         null ids; both are lossless. Equal keys, null ones too, draw equally for equal texts.
         """
         row_seed = F.xxhash64(key, F.lit(seed))
-        return batched(self._sampled_pieces, _ENCODED, _SLICE_BYTES)(text, row_seed)
+        return batched(self._sampled_pieces, _ENCODED)(text, row_seed)
 
     def decode(self, piece_ids: Column | str) -> Column:
         """The text of an array of ids, or null for null. Bytes that are no UTF-8 give U+FFFD."""

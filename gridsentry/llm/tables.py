@@ -10,8 +10,8 @@ _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Open one table. Unless the session says otherwise, Python gets texts 16 MiB at a time."""
+    """Open one table. Unless the session says otherwise, Python gets texts 4 MiB at a time."""
     apply_defaults(spark)
     if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
-        spark.conf.set(_ARROW_BATCH_SETTING, "16m")
+        spark.conf.set(_ARROW_BATCH_SETTING, "4m")
     return spark.read.parquet(f"{folder}/{name}.parquet")
