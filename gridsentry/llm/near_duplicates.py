@@ -4,10 +4,10 @@
 2. Each set gets two small collections of half keys, and every pair of a left and a right half is
    the key of one hash table (Christiani, 2019). Only left halves that sets share are expanded.
 3. Each member of a bucket is compared with the bucket's most central member alone.
-4. Where that leaves a bucket's members in different groups, an exact filter on their rarest
-   shingles finds every remaining link among them.
+4. Where that leaves a bucket's members in different groups, :mod:`~gridsentry.llm.block_links`
+   finds every remaining link among them, exactly.
 
-No step pairs the members of a bucket or a group with each other, or gathers them in one task.
+No step lists the pairs within a bucket or a group, or gathers a large one in one task.
 """
 
 from __future__ import annotations
@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.llm.batches import Ragged, batched, struct_of
+from gridsentry.llm.block_links import links_between_groups
+from gridsentry.llm.sieve import sieve
 from gridsentry.llm.words import minhashes, mix, overlaps, shingle_sets
 from gridsentry.operators.components import lowest_connected
 from gridsentry.operators.joins import look_up
@@ -100,12 +102,12 @@ def near_duplicates(docs: DataFrame, minhash: TensoredMinHash = TensoredMinHash(
     followers = scratch_table(_followers(_bucket_members(sets)))
     candidates = scratch_table(followers.select("doc_id", "other_id").distinct())
     suspects = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-    texts = docs.join(scratch_table(suspects.distinct()), "doc_id", "left_semi")
-    texts = scratch_table(texts.distinct())
+    likely, _ = sieve(docs, docs["doc_id"], suspects)
+    texts = scratch_table(likely.join(suspects.distinct(), "doc_id", "left_semi").distinct())
     groups = scratch_table(lowest_connected(copies.union(_confirm(candidates, texts, minhash))))
 
-    contested = texts.join(scratch_table(_contested(followers, groups)), "doc_id")
-    further = scratch_table(_confirm(_pairs_across_groups(contested, minhash), texts, minhash))
+    crowds = scratch_table(_crowds(followers, groups))
+    further = scratch_table(_further_links(crowds, texts, minhash))
     if not further.isEmpty():
         groups = _merge(groups, further)
     return _with_component(sketches.select("doc_id", "n_shingles"), groups).withColumn(
@@ -124,13 +126,15 @@ def drop_near_duplicates(
     affected = scratch_table(
         verdicts.groupBy("doc_id", "kept").count().where("NOT kept OR count > 1").drop("count")
     )
+    likely, untouched = sieve(docs, docs["doc_id"], affected)
     one_of_each = (
-        docs.join(affected.where("kept"), "doc_id", "left_semi")
+        likely.join(affected.where("kept"), "doc_id", "left_semi")
         .groupBy("doc_id")
         .agg(F.max_by(F.struct("*"), F.xxhash64("text")).alias("chosen"))
         .select("chosen.*")
     )
-    return docs.join(affected, "doc_id", "left_anti").unionByName(one_of_each)
+    spared = likely.join(affected, "doc_id", "left_anti")
+    return untouched.unionByName(spared).unionByName(one_of_each)
 
 
 def _collapse_copies(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -188,78 +192,29 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component_id"))
 
 
-def _contested(followers: DataFrame, groups: DataFrame) -> DataFrame:
-    """The documents that share a bucket with one of another group without having met it."""
-    followers = _with_component(followers.where("members > 2").select("bucket", "doc_id"), groups)
+def _crowds(followers: DataFrame, groups: DataFrame) -> DataFrame:
+    """Each centre, as a ``crowd``, with the followers that share a bucket with another group."""
+    followers = _with_component(followers.where("members > 2").drop("members"), groups)
     divided = (
         followers.groupBy("bucket")
         .agg((F.min("component_id") != F.max("component_id")).alias("is_divided"))
         .where("is_divided")
     )
-    return look_up(followers, divided, ["bucket"]).select("doc_id", "component_id").distinct()
+    contested = look_up(followers, divided, ["bucket"])
+    return contested.selectExpr("other_id AS crowd", "doc_id", "component_id").distinct()
 
 
-def _pairs_across_groups(contested: DataFrame, minhash: TensoredMinHash) -> DataFrame:
-    """All pairs from different groups that can be linked, by an exact prefix filter.
-
-    With all sets in one order, two of them have no more in common than either has left at their
-    first common shingle (Xiao et al., 2008). Members of a shingle's usual group never look for
-    partners under it, so a huge group is not joined with itself.
-    """
-    offers = scratch_table(_rarest_shingles(contested, minhash))
-    one = offers.where("NOT is_usual").alias("one")
-    can_link = minhash.is_enough(
-        F.least("one.remaining", "other.remaining"), F.col("one.size") + F.col("other.size")
-    )
-    return (
-        one.join(offers.alias("other"), "shingle")
-        .where("other.is_usual OR one.component_id < other.component_id")
-        .where(can_link)
-        .select("one.doc_id", F.col("other.doc_id").alias("other_id"))
-        .distinct()
-    )
-
-
-def _rarest_shingles(contested: DataFrame, minhash: TensoredMinHash) -> DataFrame:
-    """The shingles at which a set may first meet a partner, and how many it has ``remaining``.
-
-    Shingles that only one group has come first in the order and are not listed. So a document
-    with enough text of its own lists nothing, however many others share its boilerplate.
-    """
-    occurrences = contested.select(
-        "doc_id",
-        "component_id",
-        F.hash("text").alias("version"),
-        batched(minhash.shingle_lists, "array<long>")("text").alias("set"),
-    ).select("*", F.size("set").cast("long").alias("size"), F.explode_outer("set").alias("shingle"))
-    occurrences = occurrences.drop("set")
-    crossing = occurrences.groupBy("shingle").agg(
-        F.count("*").alias("frequency"),
-        F.min_by("component_id", F.xxhash64("doc_id")).alias("usual"),
-        (F.min("component_id") != F.max("component_id")).alias("crosses"),
-    )
-    is_usual = (F.col("component_id") == F.col("usual")).alias("is_usual")
-    entries = F.collect_list(F.struct("frequency", "shingle", is_usual))
-    return (
-        look_up(occurrences, crossing.where("crosses"), ["shingle"])
-        .groupBy("doc_id", "component_id", "version", "size")
-        .agg(F.sort_array(entries, asc=False).alias("commonest_first"))
-        .selectExpr("doc_id", "component_id", "size", "posexplode(commonest_first) AS (at, entry)")
-        .selectExpr("* EXCEPT (at, entry)", "at + 1L AS remaining", "entry.*")
-        .where(100 * F.col("remaining") >= minhash.percent * F.col("size"))
-    )
+def _further_links(crowds: DataFrame, texts: DataFrame, minhash: TensoredMinHash) -> DataFrame:
+    """The links between groups that no centre has revealed."""
+    whole_set = batched(minhash.shingle_lists, "array<long>")("text").alias("set")
+    contested = texts.join(crowds.drop("crowd").distinct(), "doc_id")
+    sets = scratch_table(contested.select("doc_id", "component_id", whole_set).distinct())
+    return links_between_groups(sets, crowds.drop("component_id"), minhash.is_enough)
 
 
 def _merge(groups: DataFrame, links: DataFrame) -> DataFrame:
-    """The groups after further links. Only the links between their roots are iterated over."""
-
-    def at_root(rows: DataFrame, end: str, roots: DataFrame) -> DataFrame:
-        roots = roots.select(F.col("node").alias(end), F.col("root").alias("above"))
-        moved = rows.join(roots, end, "left").withColumn(end, F.coalesce("above", end))
-        return moved.select("node", "root")
-
-    between = at_root(at_root(links, "node", groups), "root", groups)
-    merged = lowest_connected(
-        between.selectExpr("greatest(node, root) AS node", "least(node, root) AS root")
-    )
-    return at_root(groups, "root", merged).unionByName(merged)
+    """The groups after further links between their roots."""
+    merged = lowest_connected(links)
+    above = merged.selectExpr("node AS root", "root AS above")
+    moved = groups.join(above, "root", "left").selectExpr("node", "nvl(above, root) AS root")
+    return moved.unionByName(merged)

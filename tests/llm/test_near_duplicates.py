@@ -57,7 +57,8 @@ def test_odd_texts_and_pairs_on_the_threshold(spark):
     assert assert_as_all_pairs(spark, texts)[:7] == [0, 0, 2, 3, 4, 4, 6]
 
 
-def test_floods_chains_and_boilerplate_lose_no_link(spark):
+def test_floods_chains_and_boilerplate_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr("gridsentry.llm.block_links.BLOCK_VALUES", 8000)
     chance = random.Random(5)
     chain = prose("chain", 400).split()
     template = prose("template", 100)
