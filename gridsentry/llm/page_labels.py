@@ -145,6 +145,8 @@ class _Typesetter:
 
     def _advert(self) -> str:
         inner = self._link(3, 20) if self._chance.random() > self._telling - 0.3 else self._line()
+        if self._chance.random() < 0.15 * self._telling:
+            return f'<p></p><span class="ad"{_NOT_MAIN}>{inner}</span>'
         return self._box("div", ["ad", "advert", "promo", "sponsored-content"], inner)
 
     def _notice(self) -> str:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+import string
 import zlib
 from collections import Counter
 from collections.abc import Iterable
@@ -13,16 +14,17 @@ import numpy as np
 
 from gridsentry.llm.batches import Ragged
 
-# The HTML elements that break a run of text. All others, but for hidden ones, are inline.
+# The HTML elements that break a run of text. All others are inline.
 _BLOCK_TAGS = (
     "address article aside blockquote button caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav"
     " ol p pre section select summary svg table tbody td tfoot th thead tr ul"
 ).split()
-_KINDS = {name: kind for kind, name in enumerate(["#text", "#page", "#hidden", *_BLOCK_TAGS])}
-_TEXT, _PAGE, _HIDDEN_INLINE = range(3)
-_EMPTY_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_KINDS = {name: kind for kind, name in enumerate(["#text", "#page", "#inline", *_BLOCK_TAGS])}
+_TEXT, _PAGE, _INLINE = range(3)
+_NO_NODES = frozenset("area base body col embed html img input link meta source track wbr".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE_TAGS = _HEADINGS | {"p", "li", "pre", "blockquote"}
 # The open elements that the start of another ends, besides a paragraph.
 _ENDED_BY = {
     "li": {"li"},
@@ -58,6 +60,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_MAY_HINT = re.compile("class|id|role|hidden|style")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
@@ -211,7 +214,7 @@ class _TreeBuilder:
                 self._end(tag.lower())
             elif tag:
                 self._start(tag.lower(), attributes)
-            if text:
+            if text and (self._run or text.strip(string.whitespace)):
                 self._run.append(text := html.unescape(text))
                 self._linked += len(text) * self._in_link
         self._end_run()
@@ -226,11 +229,13 @@ class _TreeBuilder:
                 self._pop()
             if not (tag == "svg" and attributes.endswith("/")):
                 self._push(tag, _KINDS[tag], *_describe(tag, attributes))
-        elif tag not in _EMPTY_TAGS and ("hidden" in attributes or "none" in attributes):
+        elif tag not in _NO_NODES and _MAY_HINT.search(attributes):
+            # An inline element is a node only if it is hidden, or named as clutter between blocks.
             hint, name, label = _describe(tag, attributes)
-            if hint >= HIDDEN_HINT and tag not in ("html", "body"):
+            is_between_blocks = self._open[-1][0] not in _PROSE_TAGS and not self._run
+            if hint >= HIDDEN_HINT or (hint & CLUTTER_HINT and is_between_blocks):
                 self._end_run()
-                self._push(tag, _HIDDEN_INLINE, hint, name, label)
+                self._push(tag, _INLINE, hint, name, label)
 
     def _end(self, tag: str) -> None:
         self._in_link &= tag != "a"

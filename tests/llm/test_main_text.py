@@ -28,7 +28,8 @@ LAYOUTS = {
     f"<aside><p>{prose(2, 120)}</p></aside><footer>{prose(3, 30)}</footer>",
     "named": f"<div id=cookieBar>{prose(4, 35)}<button>OK</button></div>"
     f'<div class=menu>{LINKS}</div><div class="row"><div class="col post-body">{STORY}</div>'
-    f'<div class="col sidebar"><p>{prose(5, 80)}</p></div></div><div id=footer>{prose(6, 20)}</div>',
+    f'<div class="col sidebar"><p>{prose(5, 80)}</p></div></div>'
+    f"<div id=footer>{prose(6, 20)}</div>",
     "nameless": f"<div class=x1><ul>{LINKS}</ul></div><div class=x2><div class=x3>{STORY}</div>"
     f"<div class=x4>{CHATTER}</div></div><div class=x5>{prose(7, 15)}</div>",
     "table": f"<table><tr><td colspan=2>{prose(8, 4)}<tr><td>{LINKS}<td>{STORY}"
@@ -38,6 +39,8 @@ LAYOUTS = {
     f"<div class=comments>{CHATTER}</div><footer>{prose(13, 9)}</footer></article>",
     "in a form": f"<form id=page><ul>{LINKS}</ul><div id=content>{STORY}</div>"
     f"<div class=bottom>{prose(14, 12)}</div></form>",
+    "inline": f"<main><h1>{TITLE}</h1><p>{FIRST}<i hidden>{prose(15, 5)}</i></p>\n"
+    f"<ins class=sponsored>{prose(16, 20)}</ins><p><b class=alert>No</b>.<p>{SECOND}</main>",
     "bare": STORY,
 }
 
