@@ -12,7 +12,6 @@ from __future__ import annotations
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gridsentry.llm.decontamination import drop_contaminated
 from gridsentry.llm.near_duplicates import drop_near_duplicates
