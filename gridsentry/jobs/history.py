@@ -6,14 +6,14 @@ and hour are made later, by the upkeep, and stand in only for the parts that the
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from gridsentry.functions.times import SECOND, floor_instant, in_range, micros
+from gridsentry.functions.times import floor_instant, in_range, shifted
 from gridsentry.jobs.lifecycle import expired_before
 from gridsentry.operators import anomaly
 from gridsentry.operators.anomaly import Detector
@@ -74,14 +74,16 @@ def stored_history(
     if not tables.chunks(READINGS):
         yield None
         return
-    with cached(anomaly.lookback_starts(readings, detector)) as starts:
-        divided = {hour // micros(SECOND) for hour in starts.agg(F.collect_set("hour")).first()[0]}
-        seen = {chunk for chunk in tables.chunks(READINGS) if divided and chunk >= min(divided)}
-        summed = _summed_parts(tables, seen - divided)
-        stored = tables.read_parts(READINGS, tables.parts_in(READINGS, seen) - summed)
-        sums = tables.read_chunks(READING_SUMS, {part.chunk for part in summed}) if summed else None
-        with cached(anomaly.condensed_history(stored, starts, detector, sums)) as history:
-            yield history
+    looked_back_to = readings.select(shifted("time", -detector.lookback).alias("time"))
+    divided = set(READINGS.chunks_of(looked_back_to))
+    oldest = min(divided, default=math.inf)
+    seen = {chunk for chunk in tables.chunks(READINGS) if chunk >= oldest}
+    summed = _summed_parts(tables, seen - divided)
+    stored = tables.read_parts(READINGS, tables.parts_in(READINGS, seen) - summed)
+    sums = tables.read_chunks(READING_SUMS, {part.chunk for part in summed}) if summed else None
+    starts = anomaly.lookback_starts(readings, detector)
+    with cached(anomaly.condensed_history(stored, starts, detector, sums)) as history:
+        yield history
 
 
 def _summed_parts(tables: Snapshot, chunks: Iterable[int]) -> set[Part]:

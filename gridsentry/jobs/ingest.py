@@ -15,13 +15,14 @@ from gridsentry.operators import receipts
 from gridsentry.operators.anomaly import Detector
 from gridsentry.operators.joins import look_up
 from gridsentry.operators.running import Total, running_totals
-from gridsentry.operators.validation import NO_BATCH, check_lines
+from gridsentry.operators.validation import check_lines
 from gridsentry.schemas import BATCH_RECEIPTS, REJECTED_LINES, SENSORS
 from gridsentry.session import cached, on_all_cores, side_by_side
 from gridsentry.sources.store import Change, Store
 
 LINES_TAKEN = "lines_taken"
 BATCH_REFUSED = "batch_refused"
+NO_BATCH = "no_batch"
 
 # Fewer lines are parsed sooner than they are spread over the cores.
 _LINES_WORTH_SPREADING = 5000
@@ -97,7 +98,9 @@ def batch_report(store: Store) -> DataFrame:
 
 
 def _judged(change: Change, lines: DataFrame, all_or_nothing: bool) -> DataFrame:
-    checked = check_lines(lines, change.read(SENSORS), keep_payloads=all_or_nothing)
+    is_stray = F.isnull("batch_id")
+    checked = check_lines(lines, change.read(SENSORS), keep_payloads=is_stray | all_or_nothing)
+    checked = checked.withColumn("reason", F.when(is_stray, NO_BATCH).otherwise(F.col("reason")))
     if not all_or_nothing:
         return checked
     spoilt = checked.where("reason IS NOT NULL").select("batch_id").distinct()

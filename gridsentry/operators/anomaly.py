@@ -106,10 +106,18 @@ def arrival_baselines(
 
 
 def lookback_starts(readings: DataFrame, detector: Detector = STANDARD) -> DataFrame:
-    """Per sensor and hour, the ``first`` and ``last`` microsecond at which a lookback starts."""
+    """Per sensor, the ``earliest`` microsecond at which a lookback starts, and a map ``starts``.
+
+    That has the ``first`` and ``last`` start in each hour that holds any.
+    """
     start = F.unix_micros("time") - micros(detector.lookback)
-    per_hour = readings.groupBy("sensor_id", _hour_of(start))
-    return per_hour.agg(F.min(start).alias("first"), F.max(start).alias("last"))
+    by_hour = "map_from_entries(collect_list((hour, (first, last)))) AS starts"
+    return (
+        readings.groupBy("sensor_id", _hour_of(start))
+        .agg(F.min(start).alias("first"), F.max(start).alias("last"))
+        .groupBy("sensor_id")
+        .agg(F.min("first").alias("earliest"), F.expr(by_hour))
+    )
 
 
 def hourly_sums(readings: DataFrame) -> DataFrame:
@@ -132,18 +140,21 @@ def condensed_history(
     a punctual batch that leaves a few rows per sensor to shuffle. Hours in which no lookback
     starts may come as :func:`hourly_sums`, in ``whole_hours``, instead of as ``stored`` readings.
     """
+    hour = f"({AT} - pmod({AT}, {micros(HOUR)}))"
+    first, last = f"starts[{hour}].first", f"starts[{hour}].last"
+    clamped = F.expr(f"nvl2({first}, least(greatest({AT}, {first}), {last} + 1), {hour}) AS {AT}")
+
+    def condensed(points: DataFrame, terms: dict[str, Column]) -> DataFrame:
+        seen = look_up(points, starts, ["sensor_id"]).where(f"{AT} > earliest")
+        sums = (F.sum(term).alias(name) for name, term in terms.items())
+        return seen.groupBy("sensor_id", clamped).agg(*sums)
+
     terms = detector.terms
-    points = _points(stored).select("sensor_id", AT, *(t.alias(name) for name, t in terms.items()))
-    if whole_hours is not None:
-        points = points.union(whole_hours.select("sensor_id", F.unix_micros("bucket"), *terms))
-    earliest = starts.groupBy("sensor_id").agg(F.min("first").alias("earliest"))
-    seen = look_up(points, earliest, ["sensor_id"]).where(f"{AT} > earliest")
-    clamped = F.expr(f"nvl2(first, least(greatest({AT}, first), last + 1), hour) AS {AT}")
-    return (
-        look_up(seen.select("*", _hour_of(F.col(AT))), starts, ["sensor_id", "hour"], "left")
-        .groupBy("sensor_id", clamped)
-        .agg(*(F.sum(name).alias(name) for name in terms))
-    )
+    history = condensed(_points(stored), terms)
+    if whole_hours is None:
+        return history
+    hours = whole_hours.withColumn(AT, F.unix_micros("bucket"))
+    return history.union(condensed(hours, {name: F.col(name) for name in terms}))
 
 
 def baseline_statistics(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridsentry.functions import records
@@ -20,11 +20,12 @@ from gridsentry.schemas import (
 )
 
 UNKNOWN_SENSOR = "unknown_sensor"
-NO_BATCH = "no_batch"
 INSERTED = "inserted"
 
 
-def check_lines(lines: DataFrame, sensors: DataFrame, keep_payloads: bool = False) -> DataFrame:
+def check_lines(
+    lines: DataFrame, sensors: DataFrame, keep_payloads: Column | bool = False
+) -> DataFrame:
     """Add to each feed line its typed values, and the ``reason`` if it cannot be stored.
 
     A valid line no longer needs its bulky ``payload``, and keeps it only with ``keep_payloads``.
@@ -40,7 +41,6 @@ def check_lines(lines: DataFrame, sensors: DataFrame, keep_payloads: bool = Fals
     overflows = (F.isnotnull(raw[name]) & F.isnull(name) for name in MEASUREMENTS)
     reason = first_that_applies(
         {
-            NO_BATCH: F.isnull("batch_id"),
             "malformed": F.isnull("_record"),
             "missing_field": any_of(absences),
             "bad_time": F.isnull("time"),
