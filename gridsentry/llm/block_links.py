@@ -19,9 +19,11 @@ from gridsentry.llm.batches import Ragged
 from gridsentry.operators.joins import look_up
 from gridsentry.sources.files import scratch_table
 
-# A block holds about so many values, and a set counts as at least so many.
+# A block holds at most about so many values, and a set counts as at least so many.
 BLOCK_VALUES = 1 << 20
 _LEAST_VALUES = 256
+# A crowd that would just fill one block is spread over so many, so that several tasks share it.
+_SPREAD = 8
 _STRIPE = 512
 
 _MEETINGS = """inline(concat(
@@ -43,15 +45,15 @@ def links_between_groups(sets: DataFrame, crowds: DataFrame, is_enough: Callable
         return _links_in(meeting, is_enough)
 
     members = crowds.join(scratch_table(_hopeful(sets, is_enough)), "doc_id")
-    total, most = F.sum("weight"), F.max("weight")
+    total, most = F.sum("weight") / BLOCK_VALUES, F.max("weight") / BLOCK_VALUES
     layouts = (
         members.groupBy("crowd", "component_id")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("crowd")
         .agg(
             F.max(F.struct("weight", "component_id"))["component_id"].alias("largest"),
-            F.ceil((total - most) / BLOCK_VALUES).alias("asking_blocks"),
-            F.ceil(total / BLOCK_VALUES).alias("blocks"),
+            F.ceil(total - most).alias("asking_blocks"),
+            F.ceil(F.greatest(total, _SPREAD * F.sqrt(total))).alias("blocks"),
         )
     )
     return (

@@ -99,14 +99,13 @@ def near_duplicates(docs: DataFrame, minhash: TensoredMinHash = TensoredMinHash(
     sketches = scratch_table(docs.select("doc_id", sketch).select("doc_id", "sketch.*"))
     sets, copies = _collapse_copies(sketches)
 
-    followers = scratch_table(_followers(_bucket_members(sets)))
-    candidates = scratch_table(followers.select("doc_id", "other_id").distinct())
+    candidates = scratch_table(_candidates(_bucket_members(sets)))
     suspects = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
     likely, _ = sieve(docs, docs["doc_id"], suspects)
     texts = scratch_table(likely.join(suspects.distinct(), "doc_id", "left_semi").distinct())
     groups = scratch_table(lowest_connected(copies.union(_confirm(candidates, texts, minhash))))
 
-    crowds = scratch_table(_crowds(followers, groups))
+    crowds = scratch_table(_crowds(candidates, groups))
     further = scratch_table(_further_links(crowds, texts, minhash))
     if not further.isEmpty():
         groups = _merge(groups, further)
@@ -167,14 +166,21 @@ def _bucket_members(sets: DataFrame) -> DataFrame:
     )
 
 
-def _followers(members: DataFrame) -> DataFrame:
-    """Every member of a bucket but its most central one, whose id they get as ``other_id``."""
+def _candidates(members: DataFrame) -> DataFrame:
+    """Each set with the most central member of any of its buckets, as ``other_id``.
+
+    ``is_crowded`` says whether such a bucket has further members, which the set has yet to meet.
+    """
     centres = members.groupBy("bucket").agg(
         F.max(F.struct("reach", "doc_id"))["doc_id"].alias("other_id"),
         F.count("*").alias("members"),
     )
-    placed = look_up(members.drop("reach"), centres.where("members > 1"), ["bucket"])
-    return placed.where("doc_id != other_id")
+    return (
+        look_up(members.drop("reach"), centres.where("members > 1"), ["bucket"])
+        .where("doc_id != other_id")
+        .groupBy("doc_id", "other_id")
+        .agg((F.max("members") > 2).alias("is_crowded"))
+    )
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, minhash: TensoredMinHash) -> DataFrame:
@@ -192,16 +198,16 @@ def _with_component(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return joined.select(*rows.columns, F.coalesce("root", "doc_id").alias("component_id"))
 
 
-def _crowds(followers: DataFrame, groups: DataFrame) -> DataFrame:
-    """Each centre, as a ``crowd``, with the followers that share a bucket with another group."""
-    followers = _with_component(followers.where("members > 2").drop("members"), groups)
+def _crowds(candidates: DataFrame, groups: DataFrame) -> DataFrame:
+    """The documents around each centre, named ``crowd``, unless they are all in one group."""
+    crowded = candidates.where("is_crowded").selectExpr("other_id AS crowd", "doc_id")
+    crowded = _with_component(crowded, groups)
     divided = (
-        followers.groupBy("bucket")
+        crowded.groupBy("crowd")
         .agg((F.min("component_id") != F.max("component_id")).alias("is_divided"))
         .where("is_divided")
     )
-    contested = look_up(followers, divided, ["bucket"])
-    return contested.selectExpr("other_id AS crowd", "doc_id", "component_id").distinct()
+    return look_up(crowded, divided.select("crowd"), ["crowd"])
 
 
 def _further_links(crowds: DataFrame, texts: DataFrame, minhash: TensoredMinHash) -> DataFrame:
