@@ -18,6 +18,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridsentry.llm.sieve import sieve
 from gridsentry.llm.spans import excerpts, let, running
 from gridsentry.sources.files import Folder, scratch_folder, scratch_table
 
@@ -123,7 +124,7 @@ class BlobLedger:
         """
         found = self._findings(versions)
         findings = F.coalesce(found["found"], F.array().cast(_FINDINGS))
-        return _joined(versions, found, {"findings": findings})
+        return _joined(_addressed(versions), found, {"findings": findings})
 
     def redact(
         self, versions: DataFrame, marker: str = "[SECRET]", length_column: str | None = None
@@ -132,12 +133,15 @@ class BlobLedger:
 
         ``length_column`` is set to the new length. Rows without findings stay as they are.
         """
-        found, text = self._findings(versions), versions["text"]
+        found = self._findings(versions)
+        likely, clean = sieve(_addressed(versions), F.col(_address_column(versions)), found)
+        # Spark can tell this use of the findings from the sieve's only if they are defined anew.
+        found, text = found.selectExpr("blob AS blob", "found AS found"), likely["text"]
         cleaned = F.when(found["found"].isNotNull(), _redacted(text, found["found"], marker))
         changes = {"text": F.coalesce(cleaned, text)}
         if length_column:
             changes[length_column] = F.coalesce(F.length(cleaned), length_column)
-        return _joined(versions, found, changes)
+        return clean.drop(_address_column(versions)).union(_joined(likely, found, changes))
 
     def _findings(self, versions: DataFrame) -> DataFrame:
         """Bring the ledger up to date, and list what the current rules ``found`` in any blob."""
@@ -167,13 +171,21 @@ def _address() -> Column:
     return F.unhex(F.sha2(_content(), 256))
 
 
-def _joined(versions: DataFrame, found: DataFrame, columns: dict[str, Column]) -> DataFrame:
-    """``versions`` with columns computed from what was found in their blobs."""
-    # Addressing the rows before the join keeps texts out of its shuffle unless they are wanted.
-    address = "_" * max(map(len, versions.columns)) + "blob"
-    addressed = versions.withColumn(address, _address())
-    joined = addressed.join(found, addressed[address] == found["blob"], "left")
-    return joined.withColumns(columns).drop(addressed[address], found["blob"], found["found"])
+def _address_column(versions: DataFrame) -> str:
+    """A name that none of the columns has."""
+    return "_" * max(map(len, versions.columns)) + "blob"
+
+
+def _addressed(versions: DataFrame) -> DataFrame:
+    """With its address as the last column, a row's text is shuffled only if it is wanted."""
+    return versions.withColumn(_address_column(versions), _address())
+
+
+def _joined(addressed: DataFrame, found: DataFrame, columns: dict[str, Column]) -> DataFrame:
+    """Addressed rows with columns that are computed from what was found in their blobs."""
+    address = addressed[addressed.columns[-1]]
+    joined = addressed.join(found, address == found["blob"], "left")
+    return joined.withColumns(columns).drop(address, found["blob"], found["found"])
 
 
 def _spans(rule: Rule) -> Column:
