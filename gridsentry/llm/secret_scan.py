@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gridsentry.llm.sieve import sieve
 from gridsentry.llm.spans import excerpts, let, running
-from gridsentry.sources.files import Folder, scratch_folder, scratch_table
+from gridsentry.sources.files import Folder, OwnFolder, scratch_folder, scratch_table
 
 _SPANS = "array<struct<start: long, end: long>>"
 _ENTRIES = f"blob binary, scans array<struct<rule: string, spans: {_SPANS}>>"
@@ -75,8 +75,8 @@ RULES = (
 class BlobLedger:
     """An append-only Parquet folder of scans.
 
-    Each entry is true on its own and repeated ones are ignored, so a run that fails halfway or
-    runs twice does no harm. All methods take rows with a ``text`` and any other columns, such as a
+    Each entry is true on its own and repeated ones are ignored, so a run that fails halfway, or
+    two at once, do no harm. All methods take rows with a ``text`` and any other columns, such as a
     path and a revision, which may be null or repeated. A null text is the empty blob.
     """
 
@@ -94,27 +94,18 @@ class BlobLedger:
         spark = self._folder.spark
         if not self._folder.exists():
             return spark.createDataFrame([], _ENTRIES).limit(0)
-        return spark.read.schema(_ENTRIES).parquet(self._folder.location)
+        return spark.read.schema(_ENTRIES).parquet(self._folder.location, recursiveFileLookup=True)
 
     def record(self, versions: DataFrame) -> None:
         """Scan the pairs of blob and rule version that the ledger lacks, and append them."""
-        wanted = F.lit([rule.version for rule in self._rules])
-        seen = self.entries().groupBy("blob").agg(F.collect_set("scans.rule").alias("runs"))
-        unseen = F.coalesce(F.array_except(wanted, F.flatten("runs")), wanted)
-        due = (
-            versions.select(_address().alias("blob"), _content().alias("text"))
-            .dropDuplicates(["blob"])
-            .join(seen, "blob", "left")
-            .select("blob", "text", unseen.alias("unseen"))
-            .where(F.size("unseen") > 0)
-        )
 
         def scan_if_unseen(rule: Rule) -> Column:
             scan = F.struct(F.lit(rule.version).alias("rule"), _spans(rule).alias("spans"))
             return F.when(F.array_contains("unseen", rule.version), scan)
 
         scans = F.array_compact(F.array(*map(scan_if_unseen, self._rules)))
-        due.select("blob", scans.alias("scans")).write.mode("append").parquet(self._folder.location)
+        entries = self._due(versions).select("blob", scans.alias("scans"))
+        entries.write.parquet(OwnFolder(self._folder.spark, self._folder.location).location)
 
     def scan(self, versions: DataFrame) -> DataFrame:
         """``versions`` with their ``findings``, which replace a column of that name.
@@ -143,6 +134,20 @@ class BlobLedger:
             changes[length_column] = F.coalesce(F.length(cleaned), length_column)
         return clean.drop(_address_column(versions)).union(_joined(likely, found, changes))
 
+    def _due(self, versions: DataFrame) -> DataFrame:
+        """Each distinct ``blob`` that has ``unseen`` rule versions, with its ``text``."""
+        wanted = F.lit([rule.version for rule in self._rules])
+        blobs = versions.select(_address().alias("blob"), _content().alias("text"))
+        if not self._folder.exists():
+            return blobs.dropDuplicates(["blob"]).withColumn("unseen", wanted)
+        # The addresses alone meet the ledger, so that texts scanned before are not shuffled.
+        seen = self.entries().groupBy("blob").agg(F.collect_set("scans.rule").alias("runs"))
+        unseen = F.coalesce(F.array_except(wanted, F.flatten("runs")), wanted).alias("unseen")
+        known = blobs.select("blob").distinct().join(seen, "blob", "left")
+        due = scratch_table(known.select("blob", unseen).where(F.size("unseen") > 0))
+        likely, _ = sieve(blobs, blobs["blob"], due)
+        return likely.dropDuplicates(["blob"]).join(due, "blob")
+
     def _findings(self, versions: DataFrame) -> DataFrame:
         """Bring the ledger up to date, and list what the current rules ``found`` in any blob."""
         self.record(versions)
