@@ -134,8 +134,9 @@ def canonical_turns(
 
     A turn has a ``role`` and a ``text``; where either is null or missing it is empty. ``pinned``
     maps fingerprints to the names of layouts, overriding the first fit. A record that is null, is
-    not JSON or fits no layout stays, with a null layout and null turns. Each row is converted on
-    its own and in full. The three columns replace any of the same names.
+    not JSON or fits no layout stays, with a null layout and null turns. The turns are also null,
+    never partial, where Spark's JSON reader refuses a record: for a repeated field, or a text of
+    over 20 million characters. The three columns replace any of the same names.
     """
 
     def turns(record: Column) -> Column:
@@ -143,7 +144,7 @@ def canonical_turns(
             F.when(F.col("layout") == one.name, F.concat(*(p.turns(record) for p in one.parts)))
             for one in layouts
         )
-        return F.coalesce(*chosen)
+        return F.when(record.isNotNull(), F.coalesce(*chosen))
 
     shape = _shape("record", layouts, pinned or {})
     named = records.withColumns({"fingerprint": shape["fingerprint"], "layout": shape["layout"]})

@@ -107,8 +107,8 @@ def format_chats(
 ) -> DataFrame:
     """The :func:`canonical_turns` of ``records`` with their ``formatted`` text and ``loss_spans``.
 
-    Both are null where a record has no layout, and replace columns of the same names. An empty
-    trained turn has an empty span. Texts of any length are rendered in full, repeated rows stay,
+    Both are null where a record has no turns, and replace columns of the same names. An empty
+    trained turn has an empty span. Long texts are rendered in full, repeated rows stay,
     no rows give no rows, and nothing is shuffled.
     """
     rendered = template.render(F.col("turns"))

@@ -45,6 +45,7 @@ def test_each_layout_gives_canonical_turns(spark):
             {"system_prompt": "Be brief.", "question": "Hi?", "answer": "Yes."},
             [("system", "Be brief."), *PAIR],
         ),
+        ("prompt_completion", '{"prompt": "a", "prompt": "b", "completion": "c"}', None),
         *((None, odd, None) for odd in (None, "", "{", "[1]", {"prompt": "alone"}, "[" * 100_000)),
     ]
     rows = by_id(canonical_turns(records(spark, [case[1] for case in cases])))
