@@ -103,10 +103,21 @@ def apply_rules(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
     return judge(measured, limits(scratch_table(sketch(measured, rules)), rules), rules)
 
 
+def drop_failing(docs: DataFrame, rules: Rules = Rules()) -> DataFrame:
+    """The rows that :func:`apply_rules` keeps, with all their columns.
+
+    The texts are measured a second time rather than joined to their verdicts by id.
+    """
+    rows = measure(docs.select(F.struct("*").alias("row"), *_GROUP, "text")).drop("text")
+    sketches = scratch_table(sketch(scratch_table(rows.drop("row")), rules))
+    return judge(rows, limits(sketches, rules), rules).where("kept").select("row.*")
+
+
 def measure(docs: DataFrame) -> DataFrame:
     """``docs`` with the ``COUNTS`` of their ``text``, which replace columns of the same names."""
     counts = batched(_text_counts, ", ".join(f"{name} long" for name in COUNTS))("text")
-    return docs.withColumns({name: counts[name] for name in COUNTS})
+    # Spark does not copy a generated column into the filters on it, so each text is counted once.
+    return docs.drop(*COUNTS).select("*", F.inline_outer(F.array(counts)))
 
 
 def sketch(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:

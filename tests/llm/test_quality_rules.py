@@ -8,10 +8,17 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gridsentry.llm.quality_rules import apply_rules, measure, merge_sketches, quartiles, sketch
+from gridsentry.llm.quality_rules import (
+    apply_rules,
+    drop_failing,
+    measure,
+    merge_sketches,
+    quartiles,
+    sketch,
+)
 from gridsentry.llm.queries import quality_rule_verdicts
 from tests.compare import assert_same
-from tests.llm.corpus import ODD_TEXTS, by_id, prose, table_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, by_id, plan_of, prose, table_rows, words_of
 
 
 def base_counts(text: str | None) -> tuple:
@@ -82,6 +89,15 @@ def test_limits_follow_the_source_and_fall_back_to_the_language(spark):
     assert verdicts[0].out_of_range == ["symbols"]
 
 
+def test_filtering_keeps_all_columns_and_measures_once_more(spark):
+    texts = [None, with_marks(0), *(prose(at, 80) for at in range(40))]
+    docs = grouped(spark, [("en", None, text) for text in texts])
+    docs = docs.withColumns(dict.fromkeys(["kept", "n_words", "row"], F.lit("mine")))
+    kept = drop_failing(docs)
+    assert plan_of(kept).count("_text_counts") == 1
+    assert_same(kept, docs.where("doc_id >= 2"))
+
+
 def test_sketches_merge_exactly_and_give_close_quartiles(spark):
     measured = measure(grouped(spark, [("en", "a", prose(at, 60)) for at in range(400)]))
     merged = merge_sketches(*(sketch(measured.where(f"doc_id {side} 90")) for side in ("<", ">=")))
