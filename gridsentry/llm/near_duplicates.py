@@ -100,9 +100,10 @@ def near_duplicates(docs: DataFrame, minhash: TensoredMinHash = TensoredMinHash(
     sets, copies = _collapse_copies(sketches)
 
     candidates = scratch_table(_candidates(_bucket_members(sets)))
-    suspects = candidates.select(F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
+    suspects = candidates.select("doc_id").union(candidates.select("other_id"))
+    suspects = scratch_table(suspects.distinct())
     likely, _ = sieve(docs, docs["doc_id"], suspects)
-    texts = scratch_table(likely.join(suspects.distinct(), "doc_id", "left_semi").distinct())
+    texts = scratch_table(likely.join(suspects, "doc_id", "left_semi").distinct())
     groups = scratch_table(lowest_connected(copies.union(_confirm(candidates, texts, minhash))))
 
     crowds = scratch_table(_crowds(candidates, groups))
