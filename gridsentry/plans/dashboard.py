@@ -74,7 +74,7 @@ def sensor_health(
 def sensor_health_calls(spark: SparkSession, folder: str, now: datetime | None = None) -> DataFrame:
     """Answer all waiting health requests, and offer ``sensor_health()`` in SQL for further ones."""
     tables, asked_at = open_at(spark, folder, now)
-    SqlAccess(spark, folder, asked_at if isinstance(tables, Export) else now, tables=())
+    SqlAccess(spark, folder, asked_at if isinstance(tables, Export) else now)
     requests = tables.read(HEALTH_REQUESTS)
     longest = health.longest_lookback(requests)
     start = asked_at - longest if longest < asked_at - EPOCH else None
