@@ -143,24 +143,36 @@ def fit_quality_model(
     labelled = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     sample = bounded_sample(labelled, "text", training.max_documents, training.max_bytes)
     examples = sample.select("ticket", "label", batched(passages, PACKED)("text").alias("bag"))
-    examples = examples.toArrow().sort_by("ticket")
-    bags = Bags.unpack(examples["bag"].combine_chunks())
-    return _fit(bags, examples["label"].to_numpy(), training)
+    model = _fit(examples.toArrow(), training)
+    pa.default_memory_pool().release_unused()
+    return model
 
 
-def _fit(bags: Bags, labels: np.ndarray, training: Training) -> QualityModel:
+def _fit(examples: pa.Table, training: Training) -> QualityModel:
     """Learn from the surface first. Words stay in only if they help on documents held back."""
-    everything = np.arange(len(labels))
-    plain = _descend(_untrained(training), bags, labels, training, embedding_rate=0)
-    held_back, rest = np.split(everything, [len(labels) // 6])
-    if not len(held_back):
-        return plain
-    worded = _descend(plain, bags.take(rest), labels[rest], training, training.embedding_rate)
+    bags, labels = Bags.unpack(examples["bag"].combine_chunks()), examples["label"].to_numpy()
+    order = np.argsort(examples["ticket"].to_numpy())
+    held_back, rest = np.split(order, [len(order) // 6])
+
+    def descend(start: QualityModel, documents: np.ndarray, embedding_rate: float) -> QualityModel:
+        model, random = deepcopy(start), np.random.default_rng(training.seed)
+        optimiser = Adam(model.weights, training.weight_decay)
+        for pace in np.linspace(1, 0, training.steps if len(documents) else 0):
+            batch = random.choice(documents, training.batch_documents)
+            gradients = model.gradients(bags.take(batch), labels[batch])
+            # Adam would move a rare word as far as a common one, and so learn documents by heart.
+            model.weights["embedding"] -= pace * embedding_rate * gradients.pop("embedding")
+            optimiser.step(gradients, pace * training.learning_rate)
+        return model
 
     def squared_error(model: QualityModel) -> float:
-        return np.mean((model.forward(bags.take(held_back)).score - labels[held_back]) ** 2)
+        parts = np.array_split(held_back, 1 + len(held_back) // training.batch_documents)
+        return sum(((model.forward(bags.take(at)).score - labels[at]) ** 2).sum() for at in parts)
 
-    return min(plain, worded, key=squared_error)
+    plain = descend(_untrained(training), order, embedding_rate=0)
+    if not len(held_back):
+        return plain
+    return min(plain, descend(plain, rest, training.embedding_rate), key=squared_error)
 
 
 def _untrained(training: Training) -> QualityModel:
@@ -176,17 +188,3 @@ def _untrained(training: Training) -> QualityModel:
         "output_bias": np.zeros(1),
     }
     return QualityModel(weights, training.passage_words)
-
-
-def _descend(
-    start: QualityModel, bags: Bags, labels: np.ndarray, training: Training, embedding_rate: float
-) -> QualityModel:
-    model, random = deepcopy(start), np.random.default_rng(training.seed)
-    optimiser = Adam(model.weights, training.weight_decay)
-    for pace in np.linspace(1, 0, training.steps if len(labels) else 0):
-        batch = random.integers(len(labels), size=training.batch_documents)
-        gradients = model.gradients(bags.take(batch), labels[batch])
-        # Adam would move a word seen once as far as a common one, and so learn documents by heart.
-        model.weights["embedding"] -= pace * embedding_rate * gradients.pop("embedding")
-        optimiser.step(gradients, pace * training.learning_rate)
-    return model
