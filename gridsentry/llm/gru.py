@@ -14,19 +14,21 @@ from itertools import pairwise
 import numpy as np
 
 from gridsentry.llm.batches import offsets_of
-from gridsentry.llm.training import Weights, sigmoid
+from gridsentry.llm.training import Weights
 
 END = 0
 
 
 @dataclass(frozen=True)
 class _Trace:
-    """What backpropagation needs of a window. Arrays are indexed by step, unit and lane."""
+    """What backpropagation needs of a window. Arrays are indexed by step, unit and lane.
+
+    A step is ``fed`` the embedded symbol, the previous state and a 1. Its ``gates`` are the update
+    gate, the reset gate, the candidate state, and what the candidate recalls after the reset.
+    """
 
-    embedded: np.ndarray
     carried: np.ndarray
-    previous: np.ndarray
-    recalled: np.ndarray
+    fed: np.ndarray
     gates: np.ndarray
     states: np.ndarray
 
@@ -53,10 +55,8 @@ class Network:
             "recurrent": random.normal(0, 0.5 * units**-0.5, (3 * units, units)),
             # The update gates start out with memories from one word to about twenty.
             "bias": np.concatenate([np.linspace(-1, 3, units), np.zeros(2 * units)])[:, None],
-            "class": np.zeros((len(sizes), units)),
-            "class_bias": np.log(class_counts / counts.sum())[:, None],
-            "symbol": np.zeros((len(counts), units)),
-            "symbol_bias": np.log(counts / np.repeat(class_counts, sizes))[:, None],
+            "class": _only_biases(class_counts / counts.sum(), units),
+            "symbol": _only_biases(counts / np.repeat(class_counts, sizes), units),
         }
         return cls({name: value.astype(np.float32) for name, value in weights.items()}, starts)
 
@@ -93,22 +93,37 @@ class Network:
         self._unroll(window[:-1], trace, np.ascontiguousarray(to_states), gradients)
         return {name: sum_ / window[1:].size for name, sum_ in gradients.items()}, trace.states[-1]
 
+    def _step_matrix(self) -> np.ndarray:
+        """The weights laid out so that one product gives all four parts of a step's gates."""
+        weights, units = self.weights, self.weights["input"].shape[1]
+        matrix = np.zeros((4 * units, 2 * units + 1), weights["input"].dtype)
+        matrix[:-units] = np.hstack([weights["input"], weights["recurrent"], weights["bias"]])
+        matrix[2 * units :, units:-1] = np.roll(matrix[2 * units :, units:-1], units, axis=0)
+        return matrix
+
     def _recur(self, inputs: np.ndarray, state: np.ndarray) -> _Trace:
-        weights, units = self.weights, len(state)
-        embedded = weights["embedding"].take(inputs, axis=0)
-        gates = weights["input"] @ embedded.transpose(0, 2, 1)
-        gates += weights["bias"]
-        carried = (inputs != END).astype(state.dtype)
-        recalled = np.empty_like(gates)
-        previous, states = np.empty((2, len(inputs), *state.shape), state.dtype)
-        for step, (gate, recall) in enumerate(zip(gates, recalled)):
-            before = np.multiply(state, carried[step], out=previous[step])
-            np.matmul(weights["recurrent"], before, out=recall)
-            gate[: 2 * units] = sigmoid(gate[: 2 * units] + recall[: 2 * units])
-            update, reset, candidate = gate.reshape(3, *state.shape)
-            np.tanh(candidate + reset * recall[2 * units :], out=candidate)
-            state = np.add(candidate, update * (before - candidate), out=states[step])
-        return _Trace(embedded, carried, previous, recalled, gates, states)
+        matrix, (units, lanes) = self._step_matrix(), state.shape
+        # The logistic function is (1 + tanh(x / 2)) / 2.
+        matrix[: 2 * units] /= 2
+        fed, gates, states = (
+            np.empty((len(inputs), height, lanes), state.dtype)
+            for height in (2 * units + 1, 4 * units, units)
+        )
+        fed[:, :units] = self.weights["embedding"].take(inputs, axis=0).transpose(0, 2, 1)
+        fed[:, -1], carried = 1, (inputs != END).astype(state.dtype)
+        for step in range(len(inputs)):
+            update, reset, candidate, recall = gates[step].reshape(4, units, lanes)
+            before = np.multiply(state, carried[step], out=fed[step, units:-1])
+            both = np.matmul(matrix, fed[step], out=gates[step])[: 2 * units]
+            np.tanh(both, out=both)
+            both += 1
+            both *= 0.5
+            recall *= reset
+            candidate += recall
+            state = np.subtract(before, np.tanh(candidate, out=candidate), out=states[step])
+            state *= update
+            state += candidate
+        return _Trace(carried, fed, gates, states)
 
     def _emit(
         self, states: np.ndarray, targets: np.ndarray, gradients: Weights | None
@@ -118,23 +133,26 @@ class Network:
         classes = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)[targets]
         order = np.argsort(classes, kind="stable")
         classes, targets = classes[order], targets[order]
-        states = states.transpose(0, 2, 1).reshape(len(order), -1).take(order, axis=0)
-        log_probabilities, to_states = np.zeros(len(order), states.dtype), np.zeros_like(states)
+        # A further unit that is always 1 lets the matrix products take care of the biases.
+        widened = np.ones((len(states), states.shape[2], states.shape[1] + 1), states.dtype)
+        widened[..., :-1] = states.transpose(0, 2, 1)
+        states = widened.reshape(len(order), -1).take(order, axis=0)
+        log_probabilities, columns = np.zeros(len(order), states.dtype), np.arange(len(order))
+        to_states = np.zeros_like(states[:, :-1] if gradients else states[:, :0])
 
         def choose(layer: str, options: slice, rows: slice, chosen: np.ndarray) -> None:
-            matrix, picked = self.weights[layer][options], (chosen, np.arange(len(chosen)))
+            matrix = self.weights[layer][options]
             odds = matrix @ states[rows].T
-            odds += self.weights[f"{layer}_bias"][options]
             odds -= odds.max(axis=0)
-            log_probabilities[rows] += odds[picked]
+            cells, picked = odds.ravel(), columns[: len(chosen)] + np.int64(len(chosen)) * chosen
+            own = cells[picked]
             total = np.exp(odds, out=odds).sum(axis=0)
-            log_probabilities[rows] -= np.log(total)
-            if gradients is not None:
-                odds /= total
-                odds[picked] -= 1
+            log_probabilities[rows] += own - np.log(total)
+            if gradients:
+                odds *= 1 / total
+                cells[picked] -= 1
                 gradients[layer][options] = odds @ states[rows]
-                gradients[f"{layer}_bias"][options, 0] = odds.sum(axis=1)
-                to_states[rows] += odds.T @ matrix
+                to_states[rows] += odds.T @ matrix[:, :-1]
 
         choose("class", slice(None), slice(None), classes)
         row_starts = np.searchsorted(classes, np.arange(len(sizes) + 1)).tolist()
@@ -142,32 +160,37 @@ class Network:
             if end > start and last - first > 1:
                 choose("symbol", slice(first, last), slice(start, end), targets[start:end] - first)
         place = np.empty_like(order)
-        place[order] = np.arange(len(order))
+        place[order] = columns
         return log_probabilities[place], to_states.take(place, axis=0)
 
     def _unroll(
         self, inputs: np.ndarray, trace: _Trace, to_states: np.ndarray, gradients: Weights
     ) -> None:
         """Backpropagate through the window's steps."""
-        weights, (units, lanes) = self.weights, to_states.shape[1:]
-        to_gates, to_recalled = np.empty((2, *trace.gates.shape), to_states.dtype)
-        flowing = np.zeros((units, lanes), to_states.dtype)
+        matrix, (units, lanes) = self._step_matrix(), to_states.shape[1:]
+        backwards, to_matrix = np.ascontiguousarray(matrix[:, :-1].T), np.zeros_like(matrix)
+        to_gates, to_embedded = np.empty_like(trace.gates[0]), np.empty((units, *inputs.shape))
+        to_update, to_reset, to_candidate, to_recall = to_gates.reshape(4, units, lanes)
+        flowing = np.zeros_like(to_update)
         for step in reversed(range(len(inputs))):
-            update, reset, candidate = trace.gates[step].reshape(3, units, lanes)
-            to_update, to_reset, to_candidate = to_gates[step].reshape(3, units, lanes)
+            update, reset, candidate, recall = trace.gates[step].reshape(4, units, lanes)
             flowing += to_states[step]
             passed_on = flowing * update
             flowing -= passed_on
-            np.multiply(flowing * update, trace.previous[step] - candidate, out=to_update)
+            np.multiply(flowing, trace.states[step] - candidate, out=to_update)
             np.multiply(flowing, 1 - candidate * candidate, out=to_candidate)
-            through_reset = np.multiply(to_candidate, reset, out=to_recalled[step, -units:])
-            np.multiply(through_reset * (1 - reset), trace.recalled[step, -units:], out=to_reset)
-            to_recalled[step, :-units] = to_gates[step, :-units]
-            flowing = (passed_on + weights["recurrent"].T @ to_recalled[step]) * trace.carried[step]
-        gradients["recurrent"] = (to_recalled @ trace.previous.transpose(0, 2, 1)).sum(axis=0)
-        gradients["input"] = (to_gates @ trace.embedded).sum(axis=0)
-        gradients["bias"] = to_gates.sum(axis=0).sum(axis=1, keepdims=True)
-        symbols = inputs.astype(np.intp).ravel()
-        for unit, share in enumerate((weights["input"].T @ to_gates).transpose(1, 0, 2)):
-            sums = np.bincount(symbols, share.ravel(), len(weights["embedding"]))
-            gradients["embedding"][:, unit] = sums
+            np.multiply(to_candidate, reset, out=to_recall)
+            np.multiply(to_candidate - to_recall, recall, out=to_reset)
+            to_matrix += to_gates @ trace.fed[step].T
+            to_embedded[:, step], flowing = (backwards @ to_gates).reshape(2, units, lanes)
+            flowing += passed_on
+            flowing *= trace.carried[step]
+        gradients["input"], gradients["bias"] = to_matrix[:-units, :units], to_matrix[:-units, -1:]
+        gradients["recurrent"] = np.delete(to_matrix[:, units:-1], slice(2 * units, -units), axis=0)
+        symbols, embedding = inputs.astype(np.intp).ravel(), gradients["embedding"]
+        embedding.T[:] = [np.bincount(symbols, one.ravel(), len(embedding)) for one in to_embedded]
+
+
+def _only_biases(probabilities: np.ndarray, units: int) -> np.ndarray:
+    """An output layer that ignores the state. Its last column holds the biases."""
+    return np.column_stack([np.zeros((len(probabilities), units)), np.log(probabilities)])

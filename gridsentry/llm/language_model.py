@@ -87,7 +87,8 @@ class Predictor:
         grid[cells] = texts.values
         grid = np.vstack([np.full(width, END, np.int32), grid.reshape(width, depth).T])
         logs, state = np.empty((width, depth), np.float32), self.network.blank_state(width)
-        for at in range(0, depth, steps := self.settings.window):
+        steps = self.settings.window * (_LANES[-1] // width)
+        for at in range(0, depth, steps):
             logs.T[at : at + steps], state = self.network.predict(grid[at : at + steps + 1], state)
         return np.add.reduceat(logs.ravel()[cells], texts.offsets[:-1], dtype=np.float64)
 
