@@ -18,6 +18,10 @@ def build_session(master: str | None = None, options: dict[str, str] | None = No
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # A service runs the same plans on every trigger. Their compiled code is reused only if all
+        # of it fits the cache, and if streams do not each get a class loader of their own.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config(map=options or {})
