@@ -24,7 +24,7 @@ LINES_TAKEN = "lines_taken"
 BATCH_REFUSED = "batch_refused"
 NO_BATCH = "no_batch"
 
-# Fewer lines are parsed sooner than they are spread over the cores.
+# Fewer lines are parsed and added up by one task sooner than they are shuffled.
 _LINES_WORTH_SPREADING = 5000
 
 log = logging.getLogger(__name__)
@@ -56,13 +56,17 @@ def take_lines(
     count, lowest, highest = lines.agg(F.count("*"), F.min(batch), F.max(batch)).first()
     is_offered = batch.between(lowest, highest) | batch.isNull()
     earlier = (change.read(table).where(is_offered) for table in (BATCH_RECEIPTS, REJECTED_LINES))
-    lines = on_all_cores(lines) if count >= _LINES_WORTH_SPREADING else lines
+    are_few = count < _LINES_WORTH_SPREADING
+    lines = lines if are_few else on_all_cores(lines)
     waiting = receipts.untaken(receipts.with_slots(lines), *earlier)
-    with cached(_judged(change, waiting, all_or_nothing)) as checked:
+    with cached(_judged(change, waiting, all_or_nothing)) as judged:
+        checked = judged.coalesce(1) if are_few else judged
         tallies = receipts.tally(checked, F.lit(1), _is_invalid("reason"))
 
-        def quarantine() -> None:
-            change.append(REJECTED_LINES, checked.where("reason IS NOT NULL"))
+        def quarantine(rejected: int) -> None:
+            change.create(REJECTED_LINES)
+            if rejected:
+                change.append(REJECTED_LINES, checked.where("reason IS NOT NULL"))
 
         return _store_checked(change, checked, detector, tallies, quarantine)
 
@@ -83,7 +87,7 @@ def replay_quarantine(
             stays = F.isnotnull("reason") & REJECTED_LINES.chunk_of_row().isin(chunks)
             more_invalid = _is_invalid("reason") - _is_invalid("first_reason")
 
-            def quarantine() -> None:
+            def quarantine(_: int) -> None:
                 change.replace(REJECTED_LINES, checked.where(stays), chunks)
 
             tallies = receipts.tally(changed, F.lit(0), more_invalid)
@@ -118,16 +122,20 @@ def _store_checked(
     checked: DataFrame,
     detector: Detector | None,
     tallies: DataFrame,
-    quarantine: Callable[[], None],
+    quarantine: Callable[[int], None],
 ) -> int:
-    """Write the valid lines, the receipts and the quarantine, unless there are no lines at all."""
+    """Write the valid lines, the receipts and the quarantine, unless there are no lines at all.
+
+    ``quarantine`` is told how many of the lines are rejected.
+    """
     by_reason = dict(checked.groupBy("reason").count().collect())
     if not by_reason:
         return 0
     if NO_BATCH in by_reason:
         log.error("%d lines quarantined: their file's name gives no batch id", by_reason[NO_BATCH])
+    taken, stored = sum(by_reason.values()), by_reason.get(None, 0)
     # Moving a mark makes two runs that took the same lines at the same time conflict.
-    change.marks[LINES_TAKEN] = change.marks.get(LINES_TAKEN, 0) + sum(by_reason.values())
+    change.marks[LINES_TAKEN] = change.marks.get(LINES_TAKEN, 0) + taken
 
     def store_valid() -> None:
         valid = checked.where("reason IS NULL")
@@ -137,5 +145,5 @@ def _store_checked(
             store_readings(change, valid)
 
     write_receipts = partial(change.append, BATCH_RECEIPTS, tallies)
-    side_by_side(change.spark, store_valid, quarantine, write_receipts)
-    return by_reason.get(None, 0)
+    side_by_side(change.spark, store_valid, partial(quarantine, taken - stored), write_receipts)
+    return stored
