@@ -13,7 +13,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from gridsentry.functions.times import floor_instant, in_range, shifted
+from gridsentry.functions.times import floor_instant, in_range
 from gridsentry.jobs.lifecycle import expired_before
 from gridsentry.operators import anomaly
 from gridsentry.operators.anomaly import Detector
@@ -74,16 +74,24 @@ def stored_history(
     if not tables.chunks(READINGS):
         yield None
         return
-    looked_back_to = readings.select(shifted("time", -detector.lookback).alias("time"))
-    divided = set(READINGS.chunks_of(looked_back_to))
+    # Once the starts are cached Spark knows their size, and unless they are many it condenses the
+    # stored readings where it reads them.
+    with cached(anomaly.lookback_starts(readings, detector)) as starts:
+        stored, sums = _seen_from(tables, starts)
+        with cached(anomaly.condensed_history(stored, starts, detector, sums)) as history:
+            yield history
+
+
+def _seen_from(tables: Snapshot, starts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The single readings and the hourly sums that together cover all lookbacks."""
+    hours = starts.selectExpr("explode(map_keys(starts)) AS hour")
+    divided = set(READINGS.chunks_of(hours.selectExpr("timestamp_micros(hour) AS time")))
     oldest = min(divided, default=math.inf)
     seen = {chunk for chunk in tables.chunks(READINGS) if chunk >= oldest}
     summed = _summed_parts(tables, seen - divided)
     stored = tables.read_parts(READINGS, tables.parts_in(READINGS, seen) - summed)
     sums = tables.read_chunks(READING_SUMS, {part.chunk for part in summed}) if summed else None
-    starts = anomaly.lookback_starts(readings, detector)
-    with cached(anomaly.condensed_history(stored, starts, detector, sums)) as history:
-        yield history
+    return stored, sums
 
 
 def _summed_parts(tables: Snapshot, chunks: Iterable[int]) -> set[Part]:

@@ -48,6 +48,18 @@ def test_a_late_sender_opens_one_old_chunk_and_takes_the_rest_from_sums(spark, s
     assert len(files_of(history.select("*"), READINGS)) == 2
 
 
+def test_stored_readings_are_condensed_before_any_shuffle(spark, store, capsys):
+    old = [reading(at(-step), sensor_id=name) for name in "ab" for step in range(90)]
+    store.replace(READINGS, frame(spark, READINGS, old))
+    # As with a micro-batch, Spark cannot tell the size of these rows from their source.
+    new = spark.createDataFrame([("a", at(0))], "sensor_id string, time timestamp")
+    with stored_history(store.snapshot(), new, STANDARD) as history:
+        history.explain()
+        assert history.agg(F.sum("window_count")).first()[0] == 60
+    plan = capsys.readouterr().out
+    assert "Inner, BuildRight" in plan and "SortMergeJoin" not in plan
+
+
 def test_scoring_is_the_same_whatever_has_been_summed_or_merged(spark, store, awkward_export):
     for number, rows in enumerate(thirds(read_export(awkward_export, READINGS))):
         with store.change() as change:
