@@ -62,13 +62,16 @@ def instalment_of(rows: DataFrame, order: Column, instalments: int) -> Column:
 def replay(rows: DataFrame, order: Column, instalments: int) -> Iterator[DataFrame]:
     """Let stored rows arrive again in ``order``, for streams whose result depends on it.
 
-    Each step lands one more instalment, whole, and yields the stream of the landing folder. Let
-    the stream end before taking the next step, so that it never sees half an instalment.
+    All instalments are written in one pass. Each step then lands one more, all at once, and yields
+    the stream of the landed ones.
     """
     folder, instalment = scratch_folder(rows.sparkSession), instalment_of(rows, order, instalments)
     try:
+        numbered = rows.withColumn("instalment", instalment)
+        numbered.write.partitionBy("instalment").parquet(folder.location)
         for number in range(instalments):
-            rows.where(instalment == number).write.mode("append").parquet(folder.location)
-            yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder.location)
+            if folder.exists(f"instalment={number}"):
+                folder.rename(f"instalment={number}", f"landed-{number}")
+            yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder.path("landed-*"))
     finally:
         folder.remove()
