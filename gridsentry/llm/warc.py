@@ -78,13 +78,15 @@ class ArchiveFormat:
     """How pages are laid out in files.
 
     A shard, which is one task's work, takes about ``shard_bytes`` of pages, and there are
-    ``least_shards`` if the pages allow. A file holds at most ``file_bytes`` after compression,
-    unless a single record is larger. Repeats of a payload of ``revisit_bytes`` or more become
-    revisit records. All records bear ``date``.
+    ``least_shards`` if the pages allow. Beyond ``most_shards`` they grow instead, which bounds
+    what is collected to place them and what each task is sent; a shard of any size is streamed. A
+    file holds at most ``file_bytes`` after compression, unless a single record is larger. Repeats
+    of a payload of ``revisit_bytes`` or more become revisit records. All records bear ``date``.
     """
 
     shard_bytes: int = 256 << 20
     least_shards: int = 32
+    most_shards: int = 1 << 15
     file_bytes: int = 64 << 20
     revisit_bytes: int = 0
     compression: int = 6
@@ -179,6 +181,7 @@ def _shard_bounds(index: DataFrame, layout: ArchiveFormat) -> list[str]:
     weight = F.col("size").cast("long") + _HEADER_BYTES
     total = index.agg(F.sum(weight)).first()[0] or 1
     shards = max(math.ceil(total / layout.shard_bytes), layout.least_shards)
+    shards = min(shards, layout.most_shards)
     bytes_per_draw = math.ceil(total / (shards * _DRAWS_PER_SHARD))
     drawn = index.where(F.pmod(F.xxhash64(_place()), F.lit(bytes_per_draw)) < weight)
     places = drawn.select(_place()).distinct().toArrow().column(0).sort()

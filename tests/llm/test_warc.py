@@ -93,6 +93,13 @@ def test_files_are_sorted_bounded_well_formed_and_always_the_same(spark, tmp_pat
         assert sha1(block.encode()) == check[1] and rest.startswith("\r\n\r\n")
 
 
+def test_shards_grow_rather_than_exceed_their_number(spark, tmp_path):
+    layout = ArchiveFormat(shard_bytes=100, most_shards=4)
+    manifest = write_archive(crawl(spark), str(tmp_path), layout)
+    assert len({name[:6] for name in files_in(tmp_path)}) == 4
+    assert manifest.agg(F.sum("pages")).first()[0] == 100
+
+
 def test_an_archive_appears_only_with_its_manifest(spark, tmp_path, monkeypatch):
     with monkeypatch.context() as patch:
         patch.setattr(Folder, "rename", lambda *_: 1 / 0)
