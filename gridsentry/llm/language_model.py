@@ -4,8 +4,10 @@ A text's tokens are its lower-cased words and one end. Every training token is c
 The most frequent words are the network's symbols. All others share the symbol ``RARE`` and divide
 its probability by their smoothed counts, so the model is a distribution over all words.
 
-Training is one pass over all the text, in rounds. In each round every task improves the current
-weights on its own documents by truncated backpropagation, and Spark averages the results.
+Training is one pass over all the text. A hash of each document gives it a round, a shard and a
+place there, and only its symbols are shuffled. In a round every shard improves the current weights
+by truncated backpropagation, and Spark averages the results. So each shard sees all sources mixed,
+and the model is the same however the corpus is ordered or divided into files.
 
 The counts grow with the corpus and stay a table. A bounded number of them travel with the scoring
 tasks, and the rest are joined, so no frequent word ever becomes a key of that join.
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridsentry.llm.batches import Ragged, gathered, ranges, slices, struct_of
+from gridsentry.llm.batches import Ragged, batched, gathered, ranges, slices, struct_of
 from gridsentry.llm.gru import END, Network
 from gridsentry.llm.training import Adam
 from gridsentry.llm.words import folded_words
@@ -36,6 +38,13 @@ _LANES = range(8, 513)
 _UPDATES_PER_BATCH = 128
 # The text that shares one set of lanes: enough to keep them full beside a very long document.
 _BATCH_BYTES = 16 << 20
+# The symbols that a task learns from at a time.
+_BLOCK_SYMBOLS = 1 << 22
+# A round of up to this many tokens is one shard. Beyond, both the shards and their number grow.
+_SMALLEST_SHARD = 1 << 16
+_LARGEST_SHARD = 1 << 26
+# Weights are added up as integers with this unit, so that the order of the terms cannot matter.
+_WEIGHT_UNIT = 2.0**-48
 _PARTIAL_SCORES = (
     "n_tokens long, network double, log_counts double, n_rare long, rare_log_counts double,"
     " unlisted array<long>"
@@ -55,6 +64,11 @@ class Settings:
     learning_rate: float = 0.02
     seed: int = 0
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        """The smallest integer type that holds every symbol."""
+        return np.min_scalar_type(self.vocabulary + _FIRST_WORD)
+
 
 @dataclass(frozen=True)
 class Predictor:
@@ -114,17 +128,25 @@ class Predictor:
         natural = self.log_likelihoods(Ragged.of_sizes(np.concatenate(symbols), n_tokens))
         return struct_of(n_tokens=n_tokens, network=natural / math.log(10), **fields)
 
+    def encoded(self, texts: pa.Array) -> pa.Array:
+        """Each text's symbols, packed into bytes."""
+        kind, parts = self.settings.symbol_type, []
+        for words, ranks in self.ranks(texts):
+            packed = self.symbols(words, ranks).astype(kind).view(np.uint8)
+            parts.append(Ragged.of_sizes(packed, (words.sizes + 1) * kind.itemsize).to_binary())
+        return pa.concat_arrays(parts).cast(pa.binary())
+
     def improved(self, batches: Iterator[pa.RecordBatch], rate: float) -> Iterator[pa.RecordBatch]:
-        """One task's weights after learning from its texts, and the ``tokens`` that it saw."""
+        """The weights after learning from a shard's ``symbols``, and the ``tokens`` in it."""
         network = self.network.with_flat(self.network.flat())
         optimiser, steps, seen = Adam(network.weights), self.settings.window, 0
-        for texts in _texts_of(batches):
-            stream = np.concatenate([self.symbols(*part) for part in self.ranks(texts)])
+        for stream in _blocks(batches, self.settings.symbol_type):
             lanes = np.clip(len(stream) // (steps * _UPDATES_PER_BATCH), _LANES[0], _LANES[-1])
             depth = -(-len(stream) // lanes)
             # Each lane goes on where the one before it stops, and the last wraps around.
-            cells = np.arange(-1, depth)[:, None] + depth * np.arange(lanes)
-            grid, state = stream.take(cells, mode="wrap"), network.blank_state(lanes)
+            grid, state = np.empty((depth + 1, lanes), np.int32), network.blank_state(lanes)
+            grid[0] = stream.take(depth * np.arange(lanes) - 1, mode="wrap")
+            grid[1:] = np.resize(stream, (lanes, depth)).T
             for at in range(0, depth, steps):
                 gradients, state = network.gradients(grid[at : at + steps + 1], state)
                 optimiser.step(gradients, rate * math.sqrt(lanes / _LANES[-1]))
@@ -201,9 +223,10 @@ class LanguageModel:
 
 
 def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> LanguageModel:
-    """Count and learn from every token in the ``text`` of ``docs``.
+    """Count and learn from every token in ``docs`` (``doc_id``, ``text``).
 
-    A null text is an empty one, a repeated row counts each time, and other columns are ignored.
+    The id, which may be null or repeated, only spreads the copies of a text over the shards. A
+    null text is an empty one, a repeated row counts each time, and other columns are ignored.
     Without rows, the model gives an end and any word the same probability.
     """
     texts = docs.select("text")
@@ -222,10 +245,11 @@ def fit_language_model(docs: DataFrame, settings: Settings = Settings()) -> Lang
     smoothed = np.concatenate([[documents + 1, words + distinct_words + 1 - own.sum()], own])
     network = Network.of_counts(smoothed, settings.units, settings.classes, settings.seed)
     predictor = Predictor(network, pd.Index(listed["word"].to_numpy()), listed_counts, settings)
-    for number in range(settings.rounds):
-        share = texts.where(F.pmod(F.xxhash64("text"), F.lit(settings.rounds)) == number)
+    drawn = docs.select(F.xxhash64("doc_id", "text").alias("ticket"), "text")
+    for number in range(settings.rounds if documents else 0):
+        share = drawn.where(F.pmod("ticket", F.lit(settings.rounds)) == number)
         rate = settings.learning_rate * (1 - number / settings.rounds)
-        predictor = _train(predictor, share, rate)
+        predictor = _train(predictor, share, (words + documents) / settings.rounds, rate)
     return LanguageModel(predictor, counts, documents, words, distinct_words)
 
 
@@ -233,6 +257,18 @@ def _texts_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Array]:
     return gathered((batch["text"] for batch in batches), _BATCH_BYTES)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[np.ndarray]:
+    """All ``symbols`` in order, cut into blocks that do not depend on how they were batched."""
+    pending, size = bytearray(), _BLOCK_SYMBOLS * kind.itemsize
+    for batch in batches:
+        pending += Ragged.of_texts(batch["symbols"]).values.data
+        while len(pending) >= size:
+            yield np.frombuffer(pending[:size], kind)
+            del pending[:size]
+    if pending:
+        yield np.frombuffer(pending, kind)
+
+
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each batch's count of each word. The count of its texts has a null word."""
     for texts in _texts_of(batches):
@@ -253,16 +289,22 @@ def _most_frequent(counts: DataFrame, most: int) -> DataFrame:
     return frequent.orderBy(F.desc("count"), "word").limit(most)
 
 
-def _train(predictor: Predictor, texts: DataFrame, rate: float) -> Predictor:
-    """One round: the mean of the tasks' improved weights, by the tokens that each has seen."""
+def _train(predictor: Predictor, texts: DataFrame, tokens: float, rate: float) -> Predictor:
+    """One round of about so many ``tokens``: the mean of the shards' weights, by their sizes."""
 
     def improve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return predictor.improved(batches, rate)
 
+    shards = math.ceil(max(math.sqrt(tokens / _SMALLEST_SHARD), tokens / _LARGEST_SHARD))
+    unit = tokens * _WEIGHT_UNIT
+    weighted = (F.col("weight").cast("double") * F.col("tokens") / unit).cast("long")
     means = (
-        texts.mapInArrow(improve, "at long, weight float, tokens long")
+        texts.select("ticket", batched(predictor.encoded, "binary")("text").alias("symbols"))
+        .repartitionById(shards, F.pmod(F.hash("ticket"), F.lit(shards)))
+        .sortWithinPartitions("ticket")
+        .mapInArrow(improve, "at long, weight float, tokens long")
         .groupBy("at")
-        .agg(F.expr("sum(double(weight) * tokens) / sum(tokens) AS weight"))
+        .agg((F.sum(weighted) * unit / F.sum("tokens")).alias("weight"))
         .toArrow()
     )
     if not len(means):

@@ -8,6 +8,7 @@ from collections import Counter
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,26 @@ def test_word_order_is_learned(spark):
     assert rows[0].score > rows[1].score + 10
 
 
+def test_the_model_does_not_depend_on_files_order_or_batches(spark, configure):
+    docs = documents(spark, [*ODD_TEXTS, *(prose(at % 40, 700) for at in range(300))])
+    settings = Settings(vocabulary=500, rounds=2)
+    first = fit_language_model(docs.coalesce(1), settings).predictor.network
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    shuffled = docs.repartition(5).sortWithinPartitions(F.desc("doc_id"))
+    second = fit_language_model(shuffled, settings).predictor.network
+    assert first.weights["class"][:, :-1].any()
+    assert np.array_equal(first.flat(), second.flat())
+
+
+def test_a_shard_of_several_blocks_is_learned_in_full(spark, monkeypatch):
+    texts = [prose(at, 150) for at in range(9)] + [None]
+    predictor = fit_language_model(documents(spark, texts), Settings(rounds=0)).predictor
+    batches = pa.table({"symbols": predictor.encoded(pa.array(texts))}).to_batches(4)
+    monkeypatch.setattr("gridsentry.llm.language_model._BLOCK_SYMBOLS", 97)
+    (learned,) = predictor.improved(iter(batches), 0.01)
+    assert learned["tokens"].unique().to_pylist() == [9 * 151 + 1]
+
+
 def test_odd_rows_are_counted_exactly_when_most_words_are_unlisted(spark):
     training = [*ODD_TEXTS, *ODD_TEXTS, prose(1, 500)]
     model = fit_language_model(documents(spark, training), Settings(vocabulary=3, listed_words=6))
