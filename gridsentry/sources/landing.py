@@ -68,7 +68,7 @@ def replay(rows: DataFrame, order: Column, instalments: int) -> Iterator[DataFra
     folder, instalment = scratch_folder(rows.sparkSession), instalment_of(rows, order, instalments)
     try:
         numbered = rows.withColumn("instalment", instalment)
-        numbered.write.partitionBy("instalment").parquet(folder.location)
+        numbered.write.mode("append").partitionBy("instalment").parquet(folder.location)
         for number in range(instalments):
             if folder.exists(f"instalment={number}"):
                 folder.rename(f"instalment={number}", f"landed-{number}")
