@@ -15,6 +15,9 @@ KEEP_READINGS = 90 * DAY
 CHUNKS_CLOSE_AFTER = 3 * HOUR
 SMALL_FILE_BYTES = 16 * 2**20
 
+# A settled part is rewritten once the smaller ones of its chunk amount to this share of it.
+_GROWTH_WORTH_MERGING = 0.25
+
 # The tables to which every ingest adds a few more files.
 APPENDED_TABLES = (READINGS, ALERTS, REJECTED_LINES, BATCH_RECEIPTS)
 
@@ -46,23 +49,34 @@ def compact(
     table: Table,
     closed_by: datetime | None = None,
     small_file_bytes: int = SMALL_FILE_BYTES,
+    settled_bytes: int = SMALL_FILE_BYTES,
 ) -> None:
     """Merge the small files of each chunk that ends by ``closed_by``, or of every chunk.
 
     Large files are left where they are, so a few late rows never cause a whole chunk to be
-    rewritten. Appends may go on meanwhile.
+    rewritten. Beside a part of ``settled_bytes`` or more, late rows are likewise merged with each
+    other until they amount to a quarter of it. Appends may go on meanwhile.
     """
     end = closed_by and floor_instant(closed_by, table.chunk)
     with store.change() as change:
         closed, crumbs = change.parts_in(table, change.chunks(table, end=end)), set()
         for _, parts in groupby(sorted(closed), attrgetter("chunk")):
-            crumbs |= _mergeable(change, set(parts), small_file_bytes)
+            crumbs |= _mergeable(change, set(parts), small_file_bytes, settled_bytes)
         if crumbs:
             change.append(table, change.read_parts(table, crumbs))
             change.drop(crumbs)
 
 
-def _mergeable(tables: Snapshot, parts: set[Part], small_file_bytes: int) -> set[Part]:
-    if len(parts) > 1:
-        parts = {p for p in parts if tables.folder.mean_file_size(p.path) < small_file_bytes}
-    return parts if len(parts) > 1 else set()
+def _mergeable(
+    tables: Snapshot, parts: set[Part], small_file_bytes: int, settled_bytes: int
+) -> set[Part]:
+    if len(parts) < 2:
+        return set()
+    sizes = ((*tables.folder.file_sizes(part.path), part) for part in parts)
+    small = sorted((total, part) for total, mean, part in sizes if mean < small_file_bytes)
+    while len(small) > 1:
+        *others, largest = (total for total, _ in small)
+        if largest < settled_bytes or sum(others) >= largest * _GROWTH_WORTH_MERGING:
+            return {part for _, part in small}
+        small.pop()
+    return set()

@@ -104,7 +104,10 @@ def restore(store: Store, source: Tables, tables: Iterable[Table]) -> None:
     with store.change() as change:
         side_by_side(
             store.spark,
-            *(partial(change.replace, table, rows) for table, rows in copies.items()),
+            *(
+                partial(change.replace, table, rows, count=rows.count() if table is READINGS else 0)
+                for table, rows in copies.items()
+            ),
             *(partial(follow_ups[one], change, copies[one]) for one in copies.keys() & follow_ups),
         )
 

@@ -15,6 +15,7 @@ from gridsentry.jobs import refresh
 from gridsentry.jobs.history import sum_up_chunks
 from gridsentry.jobs.lifecycle import APPENDED_TABLES, compact, expire_readings
 from gridsentry.operators.anomaly import STANDARD, Detector
+from gridsentry.session import side_by_side
 from gridsentry.sources.store import ConcurrentChange, Store
 from gridsentry.streaming.ingest import follow_feed
 from gridsentry.streaming.runner import READER_GRACE
@@ -22,6 +23,9 @@ from gridsentry.streaming.runner import READER_GRACE
 LAST_UPKEEP = "last_upkeep"
 COMPACT_EVERY = 15 * MINUTE
 
+# In a large fleet some late row reaches every chunk of the last days between any two compactions.
+SETTLED_BYTES = 2**20
+
 log = logging.getLogger(__name__)
 
 
@@ -60,11 +64,14 @@ def run_upkeep(store: Store, now: datetime) -> None:
     """
     mark = store.snapshot().marks.get(LAST_UPKEEP)
     previous = utc(mark) if mark else now
-    due = [duty for duty in _duties(store, previous, now) if not mark or duty.is_due(previous, now)]
-    if not due:
+    due = [
+        [duty.run for duty in independent if not mark or duty.is_due(previous, now)]
+        for independent in _duties(store, previous, now)
+    ]
+    if not any(due):
         return
-    for duty in due:
-        duty.run()
+    for jobs in due:
+        side_by_side(store.spark, *jobs)
     with store.change() as change:
         change.marks[LAST_UPKEEP] = now.isoformat()
     store.reclaim(READER_GRACE)
@@ -82,18 +89,23 @@ class _Duty(NamedTuple):
         return floor_instant(now - self.delay, self.every) + self.delay > previous
 
 
-def _duties(store: Store, previous: datetime, now: datetime) -> list[_Duty]:
+def _duties(store: Store, previous: datetime, now: datetime) -> list[list[_Duty]]:
+    """The duties in groups that follow each other. Those of one group can run at once."""
+
     def by_policy(job: Callable[..., None], policy: refresh.RefreshPolicy) -> _Duty:
         span = previous - policy.start_offset, now - policy.end_offset
         return _Duty(partial(job, store, *span), policy.every, policy.end_offset)
 
+    merge = partial(compact, store, settled_bytes=SETTLED_BYTES)
     first_hour, _ = refresh.last_completed_hour(previous)
     return [
-        by_policy(refresh.refresh_hourly, refresh.HOURLY_POLICY),
-        by_policy(refresh.refresh_sketches, refresh.HOURLY_POLICY),
-        by_policy(refresh.refresh_zones, refresh.ZONE_POLICY),
-        _Duty(partial(refresh.upsert_kpis, store, first_hour, now), HOUR),
-        _Duty(partial(expire_readings, store, now), HOUR),
-        *(_Duty(partial(compact, store, table), COMPACT_EVERY) for table in APPENDED_TABLES),
-        _Duty(partial(sum_up_chunks, store, now), COMPACT_EVERY),
+        [
+            by_policy(refresh.refresh_hourly, refresh.HOURLY_POLICY),
+            by_policy(refresh.refresh_sketches, refresh.HOURLY_POLICY),
+            by_policy(refresh.refresh_zones, refresh.ZONE_POLICY),
+            _Duty(partial(refresh.upsert_kpis, store, first_hour, now), HOUR),
+        ],
+        [_Duty(partial(expire_readings, store, now), HOUR)],
+        [_Duty(partial(merge, table), COMPACT_EVERY) for table in APPENDED_TABLES],
+        [_Duty(partial(sum_up_chunks, store, now), COMPACT_EVERY)],
     ]

@@ -12,11 +12,14 @@ from pyspark.sql import functions as F
 
 from gridsentry.functions.times import DAY, HOUR
 from gridsentry.jobs.lifecycle import compact, expire_readings
+from gridsentry.jobs.loading import restore
 from gridsentry.schemas import KPIS, READINGS, SENSORS
 from gridsentry.sources.commits import MANIFESTS, MANIFESTS_KEPT
+from gridsentry.sources.exports import Export
 from gridsentry.sources.store import ConcurrentChange, Store
+from gridsentry.streaming.service import run_upkeep
 from tests.compare import assert_same
-from tests.rows import NOON, at, frame, reading, sensor
+from tests.rows import NOON, at, frame, reading, sensor, write_export
 
 
 def append_readings(store: Store, *minutes: float) -> None:
@@ -155,3 +158,33 @@ def test_only_the_run_that_wrote_files_removes_them(spark, store):
     assert data_files(store) == written and len(later_run.unused_folders()) == 1
     store.reclaim()
     assert len(data_files(store)) == 1 and not later_run.unused_folders()
+
+
+def test_a_history_that_one_task_reads_is_written_by_many(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridsentry.sources.store.ROWS_PER_WRITER", 100)
+    count = 200 * spark.sparkContext.defaultParallelism
+    rows = [reading(at(0, number)) for number in range(count)]
+    export = Export(spark, write_export(tmp_path / "export", {READINGS: rows}))
+    restore(store, export, [READINGS])
+    per_file = store.read(READINGS).select(F.input_file_name().alias("file")).groupBy("file")
+    assert per_file.count().agg(F.max("count")).first()[0] < 200
+    assert_same(store.read(READINGS).select(*READINGS.columns), export.read(READINGS))
+
+
+def test_the_upkeep_merges_late_rows_without_rewriting_their_whole_chunk(spark, store):
+    def append_many() -> None:
+        rows = spark.range(200_000).crossJoin(frame(spark, READINGS, [reading()]))
+        with store.change() as change:
+            change.append(READINGS, rows.withColumn("batch_id", F.xxhash64("id")))
+
+    append_many()
+    (settled,) = store.read(READINGS).inputFiles()
+    append_readings(store, 1)
+    append_readings(store, 2)
+    run_upkeep(store, at(5))
+    files = store.read(READINGS).inputFiles()
+    assert settled in files and len(files) == 2
+    append_many()
+    run_upkeep(store, at(20))
+    assert len(store.read(READINGS).inputFiles()) == 1
+    assert store.read(READINGS).count() == 400_002
