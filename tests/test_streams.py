@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from gridsentry.functions.times import DAY, SECOND
 from gridsentry.jobs.loading import restore
+from gridsentry.operators.panels import newest_readings
 from gridsentry.plans import (
     audits,
     dashboard,
@@ -34,6 +35,7 @@ from gridsentry.schemas import (
     HOURLY_SUMMARY,
     KPIS,
     LATEST_READINGS,
+    NEWEST_READINGS,
     READINGS,
     SENSORS,
     SILENCE_NOTICES,
@@ -205,3 +207,21 @@ def test_the_service_run_shows_the_feed_in_the_status_panel(spark, small_export)
     status = streams.live_monitoring_service(spark, small_export)
     assert_same(status.select("sensor_id", "last_reading_at"), run_sql(small_export, newest))
     assert not spark.streams.active
+
+
+def test_a_large_micro_batch_is_never_sorted_whole(spark, store, monkeypatch):
+    count, sorted_rows = 200 * spark.sparkContext.defaultParallelism, []
+
+    def counting(readings: DataFrame) -> DataFrame:
+        sorted_rows.append(readings.count())
+        return newest_readings(readings)
+
+    monkeypatch.setattr("gridsentry.sources.store.ROWS_PER_WRITER", 100)
+    monkeypatch.setattr("gridsentry.jobs.history.MANY_READINGS", 100)
+    monkeypatch.setattr("gridsentry.jobs.history.newest_readings", counting)
+    rows = [reading(at(0, number)) for number in range(count)]
+    ingest.follow_and_score(store, land(store, READINGS, rows)).awaitTermination()
+    assert sorted_rows == [1]
+    assert_same(store.read(NEWEST_READINGS).select("time"), [(at(0, count - 1),)])
+    stored = store.read(READINGS)
+    assert (stored.count(), len(stored.inputFiles())) == (count, count // 100)
