@@ -53,11 +53,11 @@ def bootstrap(
     """
     store = Store(spark, location)
     load_history(store, source.read(SENSORS), source.read(READINGS), now, detector)
+    refresh.refresh_hourly(store)
     side_by_side(
         spark,
-        lambda: refresh.refresh_hourly(store),
-        lambda: refresh.refresh_zones(store),
-        lambda: refresh.upsert_kpis(store, end=floor_instant(now, HOUR) + HOUR),
+        lambda: refresh.refresh_zones(store, from_hourly=True),
+        lambda: refresh.upsert_kpis(store, end=floor_instant(now, HOUR) + HOUR, from_hourly=True),
     )
 
 
@@ -86,7 +86,7 @@ def load_history(
         strays = strays.withColumn("reason", F.lit(UNKNOWN_SENSOR))
         everything = READINGS.conform(known).union(change.read(READINGS))
         steps = [
-            lambda: change.append(READINGS, known),
+            lambda: change.append(READINGS, known, count=readings.count()),
             lambda: change.append(REJECTED_READINGS, strays),
             lambda: rebuild_newest(change, everything),
         ]

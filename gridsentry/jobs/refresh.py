@@ -72,11 +72,15 @@ def refresh_zones(
     start: datetime | None = None,
     end: datetime | None = None,
     source: Tables | None = None,
+    from_hourly: bool = False,
 ) -> None:
-    """Recompute the zone rollup for the days that lie wholly in ``[start, end)``."""
+    """Recompute the zone rollup for the days that lie wholly in ``[start, end)``.
+
+    ``from_hourly`` takes the readings' totals from the hourly rollup, which must be up to date.
+    """
     with store.change() as change:
         span, source = _whole_buckets(change, start, end, DAY), source or change
-        summary = zone_daily_summary(source.read(READINGS, *span), source.read(SENSORS))
+        summary = zone_daily_summary(_readings(source, *span, from_hourly), source.read(SENSORS))
         change.replace(ZONE_SUMMARY, summary, change.chunks(ZONE_SUMMARY, *span))
 
 
@@ -85,11 +89,16 @@ def upsert_kpis(
     start: datetime | None = None,
     end: datetime | None = None,
     source: Tables | None = None,
+    from_hourly: bool = False,
 ) -> None:
-    """Compute the KPIs of the hours that lie wholly in ``[start, end)``, and upsert them."""
+    """Compute the KPIs of the hours that lie wholly in ``[start, end)``, and upsert them.
+
+    ``from_hourly`` takes the readings' totals from the hourly rollup, which must be up to date.
+    """
     with store.change() as change:
         span, source = _whole_buckets(change, start, end, HOUR), source or change
-        change.upsert(KPIS, hourly_kpis(source.read(READINGS, *span), source.read(ALERTS, *span)))
+        readings = _readings(source, *span, from_hourly)
+        change.upsert(KPIS, hourly_kpis(readings, source.read(ALERTS, *span)))
 
 
 def refresh_sketches(
@@ -135,6 +144,14 @@ def repair_hourly(
     )
 
 
+def _readings(
+    source: Tables, start: datetime | None, end: datetime | None, from_hourly: bool
+) -> DataFrame:
+    if from_hourly:
+        return source.read(HOURLY_SUMMARY, start, end).withColumnRenamed("bucket", "time")
+    return source.read(READINGS, start, end)
+
+
 def _whole_buckets(
     tables: Snapshot, start: datetime | None, end: datetime | None, step: timedelta
 ) -> tuple[datetime | None, datetime | None]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unittest import mock
+
 import pytest
 
 from gridsentry import schemas
@@ -12,6 +14,7 @@ from gridsentry.jobs.cycle import run_cycle
 from gridsentry.jobs.ingest import batch_report, ingest, replay_quarantine
 from gridsentry.jobs.lifecycle import compact, expire_readings
 from gridsentry.jobs.loading import bootstrap, load_history, register_sensors, restore
+from gridsentry.operators import rollups
 from gridsentry.operators.anomaly import STANDARD
 from gridsentry.plans import upkeep_sql
 from gridsentry.schemas import ALERTS, FEED, HOURLY_SUMMARY, KPIS, READINGS, SENSORS, ZONE_SUMMARY
@@ -180,3 +183,16 @@ def test_a_span_without_a_whole_bucket_refreshes_nothing(spark, registered):
     before = registered.snapshot().parts
     refresh.refresh_hourly(registered, at(1), at(59))
     assert registered.snapshot().parts == before
+
+
+def test_a_history_is_written_in_ranges_and_summed_once(spark, store, tmp_path, monkeypatch):
+    monkeypatch.setattr("gridsentry.sources.store.ROWS_PER_WRITER", 100)
+    count = 200 * spark.sparkContext.defaultParallelism
+    tables = {SENSORS: [sensor()], READINGS: [reading(at(0, number)) for number in range(count)]}
+    export = Export(spark, write_export(tmp_path / "export", tables))
+    with mock.patch.object(rollups, "totals", wraps=rollups.totals) as totals:
+        bootstrap(spark, store.folder.location, NOW, export)
+    assert [call.args[0].count() for call in totals.call_args_list] == [count, 1, 1]
+    assert len(store.read(READINGS).inputFiles()) == count // 100
+    for table in (HOURLY_SUMMARY, ZONE_SUMMARY, KPIS):
+        assert_same(store.read(table).select("reading_count", "avg_voltage"), [(count, 230)])
