@@ -8,7 +8,8 @@ from collections.abc import Callable
 import pytest
 from pyspark.sql import DataFrame
 
-from gridsentry.operators import anomaly
+from gridsentry.functions.times import HOUR
+from gridsentry.operators import anomaly, rollups
 from gridsentry.operators.validation import check_lines
 from gridsentry.plans import audits, dashboard, detection, learning, power, triage
 from gridsentry.schemas import FEED, READINGS, SENSORS
@@ -96,3 +97,13 @@ def test_the_newest_alerts_are_found_without_a_sort(spark, small_export, explain
 def test_a_feed_line_is_parsed_once(spark, small_export, explain):
     export = Export(spark, small_export)
     assert explain(check_lines(export.read(FEED), export.read(SENSORS))).count("from_json") == 1
+
+
+def test_sliding_windows_get_tasks_by_the_input_and_fill_no_hash_table(
+    spark, small_export, explain, monkeypatch
+):
+    readings = Export(spark, small_export).read(READINGS)
+    monkeypatch.setattr(rollups, "READINGS_PER_TASK", 10)
+    plan = explain(rollups.sliding_totals(readings, HOUR, HOUR / 4))
+    assert re.search(rf"hashpartitioning\(sensor_id#\d+, {readings.count() // 10}\)", plan)
+    assert not re.search(r"Keys .*window_start", plan)
