@@ -23,7 +23,7 @@ from gridsentry.functions.exact import from_thousandths, thousandths
 from gridsentry.functions.moments import COUNT, moment_names, moment_terms
 from gridsentry.functions.shapes import any_of, row_per_metric
 from gridsentry.functions.times import HOUR, bucket_of, micros
-from gridsentry.operators.joins import look_up
+from gridsentry.operators.joins import look_up, may_match
 from gridsentry.operators.running import open_sums, slices_for_sums, trailing_sums
 from gridsentry.operators.slices import Slices
 from gridsentry.operators.visibility import ARRIVAL, AT, FLOOR, visible_sums
@@ -135,26 +135,29 @@ def condensed_history(
 ) -> DataFrame:
     """The sums of stored readings, only as finely divided as the :func:`lookback_starts` need.
 
-    Readings from before their sensor's earliest start are dropped first. Those that no start
-    separates are seen by exactly the same new readings, so they are added up on the map side. For
-    a punctual batch that leaves a few rows per sensor to shuffle. Hours in which no lookback
+    Readings that no start separates are seen by exactly the same new readings. So an hour in which
+    none of its sensor's lookbacks starts is added up on the map side, and only the readings of the
+    other hours meet the starts. They do so hour by hour, which spreads a busy sensor over many
+    tasks. Whatever lies before a sensor's earliest start is dropped. Hours in which no lookback
     starts may come as :func:`hourly_sums`, in ``whole_hours``, instead of as ``stored`` readings.
     """
-    hour = f"({AT} - pmod({AT}, {micros(HOUR)}))"
-    first, last = f"starts[{hour}].first", f"starts[{hour}].last"
-    clamped = F.expr(f"nvl2({first}, least(greatest({AT}, {first}), {last} + 1), {hour}) AS {AT}")
-
-    def condensed(points: DataFrame, terms: dict[str, Column]) -> DataFrame:
-        seen = look_up(points, starts, ["sensor_id"]).where(f"{AT} > earliest")
-        sums = (F.sum(term).alias(name) for name, term in terms.items())
-        return seen.groupBy("sensor_id", clamped).agg(*sums)
-
-    terms = detector.terms
-    history = condensed(_points(stored), terms)
-    if whole_hours is None:
-        return history
-    hours = whole_hours.withColumn(AT, F.unix_micros("bucket"))
-    return history.union(condensed(hours, {name: F.col(name) for name in terms}))
+    terms, sensor_hour = detector.terms, ["sensor_id", "hour"]
+    spans = starts.selectExpr("sensor_id", "earliest", "explode(starts) AS (hour, span)")
+    points = may_match(_points(stored, _hour_of(F.unix_micros("time"))), spans, sensor_hour)
+    divided = (
+        look_up(points, spans, sensor_hour)
+        .where(f"{AT} > earliest")
+        .groupBy("sensor_id", F.expr(f"least(greatest({AT}, span.first), span.last + 1) AS {AT}"))
+        .agg(*(F.sum(term).alias(name) for name, term in terms.items()))
+    )
+    hours = hourly_sums(stored)
+    hours = hours if whole_hours is None else hours.unionByName(whole_hours)
+    undivided = (
+        look_up(hours.withColumn(AT, F.unix_micros("bucket")), starts, ["sensor_id"])
+        .where(f"{AT} > earliest AND NOT map_contains_key(starts, {AT})")
+        .select(*divided.columns)
+    )
+    return divided.union(undivided)
 
 
 def baseline_statistics(baselines: DataFrame, detector: Detector = STANDARD) -> DataFrame:

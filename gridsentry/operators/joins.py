@@ -14,6 +14,9 @@ from gridsentry.sources.files import scratch_table
 # Hours this far apart are not told apart, which bounds the work for a period of any length.
 _HOURS_TOLD_APART = 4096
 
+# The keys of a table of any size are marked in at most this many 64-bit words.
+_SIEVE_WORDS = 2**18
+
 
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -31,6 +34,20 @@ def look_up(
     return joined.drop("_key_hash")
 
 
+def may_match(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` are in ``table``, and a few others, found without a shuffle.
+
+    Each key of the table sets one bit, and only the bits are broadcast. This thins out the rows
+    before an exact join to a table that may be too large to broadcast itself.
+    """
+    mixed = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    word = F.pmod(F.shiftright(mixed, 6), F.lit(_SIEVE_WORDS)).alias("_word")
+    bit = F.call_function("shiftleft", F.expr("1L"), mixed.bitwiseAND(63).cast("int"))
+    sieve = table.groupBy(word).agg(F.bit_or(bit).alias("_bits"))
+    marked = rows.select("*", word).join(F.broadcast(sieve), "_word")
+    return marked.where(bit.bitwiseAND(F.col("_bits")) != 0).drop("_word", "_bits")
+
+
 def near_periods(rows: DataFrame, periods: DataFrame, lead: timedelta = timedelta(0)) -> DataFrame:
     """The ``rows`` in the hours that a period of their sensor, or the ``lead`` before it, touches.
 

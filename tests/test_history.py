@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from unittest import mock
+
 from pyspark.sql import functions as F
 
 from gridsentry.functions.times import DAY, HOUR, utc
@@ -12,7 +15,7 @@ from gridsentry.jobs.lifecycle import compact, expire_readings
 from gridsentry.jobs.loading import restore
 from gridsentry.operators import anomaly
 from gridsentry.operators.anomaly import STANDARD
-from gridsentry.operators.joins import near_periods
+from gridsentry.operators.joins import look_up, near_periods
 from gridsentry.plans import dashboard, dashboard_sql, detection_sql
 from gridsentry.schemas import ALERTS, FEED, READING_SUMS, READINGS, SENSORS
 from gridsentry.sources.exports import Export
@@ -105,3 +108,25 @@ def test_only_the_hours_around_a_sensors_own_periods_are_kept(spark):
     kept = near_periods(frame(spark, READINGS, rows).select("sensor_id", "time"), periods, HOUR)
     hours = {"a": (1, 2, 6, 7), "b": range(10)}
     assert_same(kept, [(name, at(60 * hour)) for name in hours for hour in hours[name]])
+
+
+def test_a_busy_sensors_history_is_spread_when_the_starts_are_too_many_to_broadcast(
+    spark, configure
+):
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stored = frame(spark, READINGS, [reading(at(-minute)) for minute in range(2400)])
+    late = frame(spark, READINGS, [reading(at(-minute)) for minute in range(0, 2400, 20)])
+
+    class Probe(anomaly.Detector):
+        terms = {"window_count": F.lit(1), "voltage_sum": F.col("_task")}
+
+    def noting_tasks(*arguments):
+        return look_up(*arguments).withColumn("_task", F.spark_partition_id())
+
+    with mock.patch.object(anomaly, "look_up", noting_tasks):
+        history = anomaly.condensed_history(stored, anomaly.lookback_starts(late), Probe())
+    sums = history.collect()
+    assert sum(row.window_count for row in sums) == 2400
+    per_task = Counter(row.voltage_sum for row in sums if row.window_count == 1)
+    assert max(per_task.values()) < per_task.total() / 2
