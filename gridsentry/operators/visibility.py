@@ -60,9 +60,11 @@ def _with_earlier_slices(
         .withColumn("_last_seen", last_seen)
     )
 
-    # Each row is offered in the band of its own time and asks in that of its floor.
-    asks = F.col("_asks")
-    roles = placed.withColumn("_asks", F.explode(F.lit([False, True]))).withColumns(
+    # Each row is offered in the band of its own time and asks in that of its floor. Only rows that
+    # ask come out again, which one without a floor needs only to be counted within its own turn.
+    asks, is_spent = F.col("_asks"), on_cut("_turn") & F.isnull(FLOOR)
+    parts = F.when(is_spent, F.lit([False])).otherwise(F.lit([False, True]))
+    roles = placed.withColumn("_asks", F.explode(parts)).withColumns(
         {
             "_own_arrival": F.col(ARRIVAL),
             "_own_floor": F.col(FLOOR),

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridsentry.operators import visibility
 from gridsentry.operators.components import lowest_connected
 from gridsentry.operators.joins import look_up
 from gridsentry.operators.quantiles import medians
@@ -152,3 +154,16 @@ def test_components_span_long_chains_and_large_stars(spark):
     expected = [(node, 10) for node in range(11, 510)]
     expected += [(node, 1000) for node in (*range(1001, 1500), 2000)]
     assert_same(lowest_connected(links).select("node", "root"), expected)
+
+
+def test_a_busy_groups_history_is_counted_without_being_carried_along(spark):
+    rows = spark.range(3000).selectExpr(
+        "0 AS key",
+        "greatest(id - 2989, 0) AS arrival",
+        "id AS at",
+        "if(id >= 2990, id - 1000, NULL) AS floor",
+    )
+    with mock.patch.object(visibility, "_sums_in_slices", wraps=visibility._sums_in_slices) as step:
+        summed = visible_sums(rows, ["key"], {"total": F.lit(1)})
+    assert_same(summed.select("at", "total"), [(at, 1000) for at in range(2990, 3000)])
+    assert step.call_args.args[0].count() == 10
