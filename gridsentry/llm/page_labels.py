@@ -79,7 +79,9 @@ class _Typesetter:
             cells = self._chance.choice([cells, cells[::-1], [f"<td>{one}" for one in columns]])
             top, bottom = (self._chance.choice([part, self._line()]) for part in (top, bottom))
             return f"<table><tr><td>{top}<tr>{''.join(cells)}<tr><td>{bottom}</table>"
-        return self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
+        body = self._maybe_wrapped(top + self._maybe_wrapped("".join(columns)) + bottom)
+        # Some web frameworks put the whole page into one form.
+        return f"<form>{body}</form>" if self._chance.random() < 0.05 else body
 
     def _article(self) -> str:
         tag = self._chance.choice(["article", "article", "main"])
